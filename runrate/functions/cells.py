@@ -20,7 +20,10 @@ TEMPORAL_NAME_PARTS = ("date", "dt", "time")
 
 # The accepted ways to write a date: yyyy-MM-dd with an optional time of day, and MM/dd/yyyy.
 _ISO_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_US_FORM = r"\A(\d\d)/(\d\d)/(\d{4})\z"
+_US_FORM = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})\z"
+
+# A double holds any decimal number of this many digits without loss.
+_DOUBLE_DIGITS = 15
 
 
 def this_cell() -> Column:
@@ -69,10 +72,11 @@ def as_number(cell: Column) -> Column:
 
 def as_whole_number(cell: Column) -> Column:
     """A number cell that is whole and fits 64 bits, such as ``30.0`` or ``7E3``, exactly."""
-    exact = _text_if(cell, "number").try_cast("decimal(38,19)")
-    # A tiny number such as 1E-30 becomes 0 in the decimal, but is not whole.
-    is_whole = (exact % 1 == 0) & ((exact != 0) | (as_number(cell) == 0))
-    return F.when(is_whole, exact.try_cast("long"))
+    number, exact = as_number(cell), cell.cell_value.try_cast("decimal(38,19)")
+    # A double is exact for short numbers and far cheaper to parse, so it settles nearly all cells.
+    is_short = (F.length(cell.cell_value) <= _DOUBLE_DIGITS) & (F.abs(number) < 10**_DOUBLE_DIGITS)
+    whole = F.when(is_short, number.cast("long")).when(exact % 1 == 0, exact.try_cast("long"))
+    return F.when(number == F.rint(number), whole)
 
 
 def as_money(cell: Column) -> Column:
@@ -82,8 +86,10 @@ def as_money(cell: Column) -> Column:
 
 def as_timestamp(cell: Column) -> Column:
     """A date or text cell that is a real date in one of the accepted forms."""
-    text = F.regexp_replace(_text_if(cell, "date", "text"), _US_FORM, "$3-$1-$2")
-    return F.when(text.rlike(_ISO_FORM), text.try_cast("timestamp_ntz"))
+    text = _text_if(cell, "date", "text")
+    reordered = F.regexp_replace(text, _US_FORM, "$3-$1-$2")
+    iso = F.when(text.rlike(_ISO_FORM), text).when(text.rlike(_US_FORM), reordered)
+    return iso.try_cast("timestamp_ntz")
 
 
 def as_date(cell: Column) -> Column:

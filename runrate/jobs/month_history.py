@@ -4,13 +4,19 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.functions.money import or_zero
+from runrate.functions.money import zero_filled
 from runrate.functions.periods import first_day_of, month_of
 from runrate.operators import spans
-from runrate.operators.changes import latest_changes, newer_than, surviving_rows
+from runrate.operators.changes import (
+    latest_changes,
+    newer_than,
+    surviving_rows,
+    touched_by,
+    untouched_by,
+)
 from runrate.operators.revenue import described_spans, mrr_extension, subscription_months
 from runrate.sources.releases import PartedTable
 from runrate.sources.scratch import materialize
@@ -20,10 +26,6 @@ log = logging.getLogger(__name__)
 MONTHS_PER_STEP = 12
 
 
-def _month_name() -> Column:
-    return F.col("month_start").cast("string")
-
-
 class MonthHistory:
     """The rows of ``mrr_extension``, stored so that any month can be read or replaced alone."""
 
@@ -33,7 +35,7 @@ class MonthHistory:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The stored rows of all months, or only of those whose first days are given."""
-        return self._months.read(None if months is None else [str(month) for month in months])
+        return self._months.read(months)
 
     def completed(self) -> dict[date, int]:
         """The months that are complete, each with the number of the run that wrote it."""
@@ -94,7 +96,7 @@ class MonthHistory:
         days = [first_day_of(month) for month in months]
         rows = subscription_months(clipped).where(F.col("month_start").isin(days))
         notes = {"completed": {str(month): run_no for month, run_no in completed.items()}}
-        self._months.commit(rows, _month_name(), [str(day) for day in days], notes)
+        self._months.commit(rows, F.col("month_start"), days, notes)
 
     def refresh(self, customers: DataFrame, changes: DataFrame) -> DataFrame:
         """Apply a batch of the change log to the stored months, and show how each was restated.
@@ -108,11 +110,11 @@ class MonthHistory:
             latest = newer_than(latest, self._applied.read())
         latest = materialize(latest)
         fresh = mrr_extension(customers, surviving_rows(latest), max(self.completed()))
-        stale = before.join(latest, "subscription_id", "left_semi")
+        stale = touched_by(latest, before)
         if months := _months_that_differ(stale, fresh):
-            kept = self.read(months).join(latest, "subscription_id", "left_anti")
+            kept = untouched_by(latest, self.read(months))
             rows = fresh.where(F.col("month_start").isin(months)).unionByName(kept)
-            self._months.commit(rows, _month_name(), [str(month) for month in months])
+            self._months.commit(rows, F.col("month_start"), months)
         # Should the job stop right here, its rerun finds no month that differs and ends the same.
         self._remember(latest.select("subscription_id", "change_id"))
         log.info("restated %d months", len(months))
@@ -131,15 +133,13 @@ def _months_that_differ(stale: DataFrame, fresh: DataFrame) -> list[date]:
 
 
 def _restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    is_after, price = F.col("is_after"), F.col("price_mrr")
-    return (
-        before.withColumn("is_after", F.lit(False))
-        .unionByName(after.withColumn("is_after", F.lit(True)))
-        .groupBy("month_start")
-        .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            or_zero(F.sum(F.when(~is_after, price))).alias("mrr_before"),
-            or_zero(F.sum(F.when(is_after, price))).alias("mrr_after"),
+    def totals(rows: DataFrame, when: str) -> DataFrame:
+        return rows.groupBy("month_start").agg(
+            F.count("*").alias(f"rows_{when}"), F.sum("price_mrr").alias(f"mrr_{when}")
         )
+
+    return (
+        totals(before, "before")
+        .join(totals(after, "after"), "month_start", "full")
+        .select("month_start", *zero_filled("rows_before", "rows_after", "mrr_before", "mrr_after"))
     )

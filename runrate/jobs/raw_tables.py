@@ -18,7 +18,7 @@ from runrate.jobs.concurrency import write_each
 from runrate.operators.sheets import NoDataError, read_fields
 from runrate.operators.workbook_tables import Layout, WorkbookTables
 from runrate.sources import catalog
-from runrate.sources.scratch import unique_name
+from runrate.sources.scratch import materialize, unique_name
 
 # No sheet or header can be given these names: slugs have no leading or double underscores.
 UPLOAD_LOG = "upload__log"
@@ -133,13 +133,13 @@ class RawTables:
                 self._rewrite(table, rows.withColumn(LOAD_ID, F.lit(load_id)))
 
         failed = write_each(self.spark, write, layouts)
-        uploads = batch.uploads()
+        uploads = materialize(batch.uploads())
         # The log comes last and takes a load only if it is whole, so a rerun completes any other.
-        finished = uploads.where(F.lit(not failed))
-        if append and catalog.table_exists(self.spark, self._name(UPLOAD_LOG)):
-            catalog.add_partition(self.spark, self._name(UPLOAD_LOG), finished, LOAD_ID, load_id)
-        else:
+        if not (append and catalog.table_exists(self.spark, self._name(UPLOAD_LOG))):
+            finished = uploads.where(F.lit(not failed))
             self._rewrite(UPLOAD_LOG, finished.withColumn(LOAD_ID, F.lit(load_id)))
+        elif not failed:
+            catalog.add_partition(self.spark, self._name(UPLOAD_LOG), uploads, LOAD_ID, load_id)
         return LoadReport([table for table in layouts if table not in failed], failed, uploads)
 
     def _rewrite(self, table: str, rows: DataFrame) -> None:
@@ -147,10 +147,8 @@ class RawTables:
 
     def _not_stored_yet(self, table: str, rows: DataFrame) -> DataFrame:
         """``rows`` without the files that an unfinished load has already put into this table."""
-        loads = catalog.partition_values(self.spark, self._name(table)).toDF(LOAD_ID)
-        if catalog.table_exists(self.spark, self._name(UPLOAD_LOG)):
-            loads = loads.join(self.upload_log(), LOAD_ID, "left_anti")
-        unfinished = [row[LOAD_ID] for row in loads.collect()]
+        loads = catalog.partition_values(self.spark, self._name(table))
+        unfinished = loads - catalog.partition_values(self.spark, self._name(UPLOAD_LOG))
         if not unfinished:
             return rows
         stored = self.table(table).where(F.col(LOAD_ID).isin(unfinished))

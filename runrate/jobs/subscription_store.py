@@ -12,6 +12,8 @@ from runrate.operators.changes import (
     is_delete,
     latest_changes,
     surviving_rows,
+    touched_by,
+    untouched_by,
 )
 from runrate.sources.releases import PartedTable
 from runrate.sources.scratch import materialize
@@ -31,7 +33,7 @@ class MergeCounts:
 
 
 def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("subscription_id"), F.lit(buckets)).cast("string")
+    return F.pmod(F.xxhash64("subscription_id"), F.lit(buckets))
 
 
 class SubscriptionStore:
@@ -42,7 +44,7 @@ class SubscriptionStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = PartedTable(spark, root)
+        self._table = PartedTable(spark, root, rebalance=True)
 
     def exists(self) -> bool:
         """Whether the store has been loaded."""
@@ -65,10 +67,10 @@ class SubscriptionStore:
     def merge(self, changes: DataFrame) -> MergeCounts:
         """Apply a batch of the change log in one step."""
         bucket = _bucket(self._table.manifest().notes["buckets"])
-        effective = materialize(self._effective(latest_changes(changes)))
+        effective = materialize(self._effective(materialize(latest_changes(changes))))
         tally = effective.groupBy(bucket.alias("bucket"), "outcome").count().collect()
         if touched := {row.bucket for row in tally}:
-            kept = self._table.read(touched).join(effective, "subscription_id", "left_anti")
+            kept = untouched_by(effective, self._table.read(touched))
             self._table.commit(kept.unionByName(effective.drop("outcome")), bucket, touched)
         outcomes: Counter[str] = Counter()
         for row in tally:
@@ -80,7 +82,7 @@ class SubscriptionStore:
     def _effective(self, latest: DataFrame) -> DataFrame:
         """The changes that are newer than what is stored, each with its ``outcome``."""
         stored = (
-            self._table.read()
+            touched_by(latest, self._table.read())
             .groupBy("subscription_id")
             .agg(F.max("change_id").alias("applied_id"), F.bool_or(~is_delete()).alias("existed"))
         )

@@ -28,11 +28,11 @@ def _once(share: Share, build: Callable[[], DataFrame]) -> Callable[[], DataFram
 class RevenueModel:
     """Revenue, movements, retention and unit economics by month.
 
-    Nearly every result is a view of three series with one row per month: the reporting months,
-    the revenue and the ledger's movements. Each takes one pass over a raw table. A job that needs
-    many results passes ``share=materialize``, so that those passes are made only once.
+    Nearly every result is a view of four series with one row per month: the reporting months, the
+    revenue, the customers and the ledger's movements. Each takes a pass over the raw tables. A job
+    that needs many results passes ``share=materialize``, so that those passes are made only once.
 
-    Results are lazy DataFrames in no particular order, with money as exact decimals.
+    Results are DataFrames in no particular order, with money as exact decimals.
     """
 
     def __init__(
@@ -43,8 +43,10 @@ class RevenueModel:
     ) -> None:
         self._sources = sources
         self._assumptions = assumptions or Assumptions()
-        self._spine = _once(share, self._build_spine)
-        self._revenue = _once(share, self.revenue_by)
+        as_of = self._assumptions.as_of
+        self._spine = _once(share, lambda: revenue.date_spine(*self._accounts, as_of))
+        self._revenue = _once(share, lambda: revenue.monthly_mrr(*self._accounts, as_of))
+        self._customers = _once(share, lambda: revenue.monthly_customers(*self._accounts, as_of))
         self._movements = _once(share, lambda: bridge.monthly_movements(self._events))
         self._summary = _once(share, self._build_summary)
 
@@ -56,17 +58,16 @@ class RevenueModel:
     def _events(self) -> DataFrame:
         return self._sources.table("mrr_events", "event_date", "event_type", "delta_mrr")
 
-    def _build_spine(self) -> DataFrame:
-        return revenue.date_spine(*self._accounts, self._assumptions.as_of)
+    def _revenue_per_customer(self) -> DataFrame:
+        return revenue.with_arpu(self._revenue(), self._customers())
 
     def _retention(self) -> DataFrame:
         return retention.with_retention(self._revenue(), self._movements())
 
     def _build_summary(self) -> DataFrame:
+        retained = retention.with_retention(self._revenue_per_customer(), self._movements())
         signups = economics.monthly_signups(self._sources.customers)
-        return economics.monthly_summary(
-            self._spine(), self._retention(), signups, self._assumptions
-        )
+        return economics.monthly_summary(self._spine(), retained, signups, self._assumptions)
 
     def check_sources(self) -> tuple[DataFrame, ...]:
         """Open the three raw tables now. That checks their schemas and fixes their files."""
@@ -91,7 +92,7 @@ class RevenueModel:
 
     def revenue_by(self, *dimensions: str) -> DataFrame:
         """Monthly revenue and customers by any of plan, segment and acquisition channel."""
-        return revenue.monthly_revenue(*self._accounts, self._assumptions.as_of, dimensions)
+        return revenue.revenue_by(*self._accounts, self._assumptions.as_of, dimensions)
 
     def mrr(self) -> DataFrame:
         """Monthly recurring revenue at each month end."""
@@ -103,7 +104,7 @@ class RevenueModel:
 
     def active_customers(self) -> DataFrame:
         """Distinct customers at each month end."""
-        return self._revenue().select("month_start", "active_customers")
+        return self._revenue_per_customer().select("month_start", "active_customers")
 
     def mrr_change(self) -> DataFrame:
         """New, expansion, contraction and churn MRR."""

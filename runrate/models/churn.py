@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from runrate.functions.money import or_zero, ratio
 from runrate.functions.periods import month_number, month_of, month_start
+from runrate.functions.windows import before, so_far
 from runrate.jobs.concurrency import run_all
 from runrate.operators import spans
 from runrate.operators.accounts import identified, mrr_runs
-from runrate.operators.skew import before, so_far
 from runrate.sources.releases import new_release, published_path
 from runrate.sources.scratch import materialize, store
 

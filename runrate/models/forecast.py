@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runrate.functions.money import or_zero, ratio
 from runrate.functions.periods import month_of, month_start
 from runrate.operators import spans
-from runrate.operators.accounts import active_runs, with_profile
+from runrate.operators.accounts import mrr_by
 
 # The lengths of past, in months, that the trends are taken from.
 TREND_MONTHS = (3, 6, 12, 24)
@@ -27,8 +27,7 @@ ERROR_FLOOR = 1e-4
 
 def _segment_series(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Each segment's ``mrr`` in every numbered month from its first through ``as_of``."""
-    accounts = with_profile(active_runs(subscriptions, as_of), customers, "segment")
-    runs = spans.runs(accounts, ["segment"], mrr="mrr")
+    runs = mrr_by("segment", customers, subscriptions, as_of)
     gapless = spans.with_span(runs, F.col("start"), F.coalesce("stop", F.lit(month_of(as_of) + 1)))
     return spans.each_period(gapless).withColumn("mrr", F.col("mrr").cast("double"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from runrate.functions.money import or_zero
 from runrate.functions.periods import MONTHS_PER_YEAR, month_number, month_of
 from runrate.operators import spans
-from runrate.operators.accounts import ATTRIBUTES, identified, profiles
+from runrate.operators.accounts import ATTRIBUTES, identified, look_up_profile, profiles
 from runrate.operators.skew import join_null_safe
 from runrate.sources.releases import new_release, read_published
 from runrate.sources.scratch import materialize, store
@@ -36,18 +36,19 @@ def first_year_revenue(customers: DataFrame, subscriptions: DataFrame, as_of: da
     """Each account's attributes and ``actual_revenue``, which is null until its first year is over."""
     signup = month_number("signup_date")
     year_end = signup + MONTHS_PER_YEAR
-    # A step in MRR counts once for each month of the first year from the step on.
-    months_counted = F.greatest(year_end - F.greatest("start", signup), F.lit(0))
-    active = spans.month_spans(identified(subscriptions), as_of)
+    active = identified(spans.priced_spans(subscriptions, as_of))
+    first_year = spans.with_span(
+        look_up_profile(active, customers, "signup_date"),
+        F.greatest("start", signup),
+        F.least("stop", year_end),
+    )
+    earned = first_year.groupBy("customer_id").agg(F.expr("sum(price_mrr * (stop - start)) earned"))
+    actual = F.when(year_end <= month_of(as_of) + 1, or_zero("earned"))
     return (
         profiles(customers)
-        .where(F.col("signup_date").isNotNull())
-        .join(spans.steps(active, ["customer_id"], mrr="price_mrr"), "customer_id", "left")
-        .groupBy("customer_id", *ATTRIBUTES)
-        .agg(or_zero(F.sum(F.col("mrr") * months_counted)).alias("actual_revenue"))
-        .withColumn(
-            "actual_revenue", F.when(year_end <= month_of(as_of) + 1, F.col("actual_revenue"))
-        )
+        .where(F.isnotnull("signup_date"))
+        .join(earned, "customer_id", "left")
+        .select("customer_id", *ATTRIBUTES, actual.alias("actual_revenue"))
     )
 
 

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from runrate.assumptions import Assumptions
 from runrate.functions.money import or_zero, zero_filled
 from runrate.functions.periods import month_of, month_start
+from runrate.functions.windows import before
 from runrate.operators import spans
-from runrate.operators.skew import before
+from runrate.operators.skew import lookup_join
 
 ATTRIBUTES = ("signup_date", "segment", "acquisition_channel", "cac")
 
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that name a customer."""
-    return rows.where(F.col("customer_id").isNotNull())
+    return rows.where(F.isnotnull("customer_id"))
 
 
 def profiles(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -33,18 +34,28 @@ def with_profile(rows: DataFrame, customers: DataFrame, *attributes: str) -> Dat
     return rows.join(profiles(customers, attributes), "customer_id", "left")
 
 
+def look_up_profile(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
+    """Add account attributes to raw rows, of which one account may hold any share."""
+    return lookup_join(rows, profiles(customers, attributes), ["customer_id"])
+
+
+def mrr_by(attribute: str, customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """The runs of ``mrr`` of all accounts with each value of an attribute, each counted once."""
+    active = identified(spans.priced_spans(subscriptions, as_of))
+    return spans.runs(look_up_profile(active, customers, attribute), [attribute], mrr="price_mrr")
+
+
 def dedupe_customers(customers: DataFrame) -> DataFrame:
     """One row per account, since every repeated row multiplies that account's revenue.
 
     An account's rows are ranked by their attributes, nulls last, and each attribute takes its
     first non-null value. ``conflicting`` marks accounts whose rows disagree on a value.
     """
-    rank = F.struct(
-        *[F.struct(F.isnull(name).alias("missing"), name).alias(name) for name in ATTRIBUTES]
-    )
-    first_known = [
-        F.min_by(name, F.when(F.col(name).isNotNull(), rank)).alias(name) for name in ATTRIBUTES
-    ]
+    first_known, rank = [], []
+    for name in ATTRIBUTES:
+        first = F.min(F.when(F.isnotnull(name), F.struct(*rank, name)))
+        first_known.append(first[name].alias(name))
+        rank += [F.isnull(name), F.col(name)]
     disagree = reduce(or_, [~F.min(name).eqNullSafe(F.max(name)) for name in ATTRIBUTES])
     return (
         identified(customers)

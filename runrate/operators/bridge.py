@@ -11,7 +11,7 @@ from runrate.functions.columns import named, sums
 from runrate.functions.money import annualized, or_zero, zero_filled
 from runrate.functions.movements import MOVEMENT_COLUMNS, MOVEMENTS, movement_amounts
 from runrate.functions.periods import previous_month
-from runrate.operators.accounts import identified, with_profile
+from runrate.operators.accounts import identified, look_up_profile
 from runrate.operators.revenue import align_months
 
 
@@ -38,16 +38,9 @@ def monthly_movements(events: DataFrame, *keys: str) -> DataFrame:
 
 
 def movements_by(attribute: str, customers: DataFrame, events: DataFrame) -> DataFrame:
-    """The movements per month and account attribute.
-
-    Entries are summed per account and month first, so a large account cannot skew the join.
-    """
-    per_account = monthly_movements(identified(events), "customer_id")
-    return (
-        with_profile(per_account, customers, attribute)
-        .groupBy("month_start", attribute)
-        .agg(*sums(*MOVEMENT_COLUMNS))
-    )
+    """The movements per month and value of an account attribute."""
+    entries = identified(events).select("customer_id", "event_date", "event_type", "delta_mrr")
+    return monthly_movements(look_up_profile(entries, customers, attribute), attribute)
 
 
 def mrr_change(spine: DataFrame, movements: DataFrame) -> DataFrame:

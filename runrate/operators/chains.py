@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.shipping import ship_with_tasks
+from runrate.operators.skew import lookup_join
 from runrate.operators.spans import valid_periods
 from runrate.sources.scratch import materialize
 
@@ -89,7 +90,7 @@ def renewal_chains(subscriptions: DataFrame) -> DataFrame:
     several, the most expensive, then the one with the smallest id.
     """
     periods = materialize(_unambiguous_periods(subscriptions))
-    return periods.join(_traced_links(periods), ["customer_id", "start_date"], "left").select(
+    return lookup_join(periods, _traced_links(periods), ["customer_id", "start_date"]).select(
         "subscription_id",
         F.coalesce("origin.subscription_id", "subscription_id").alias("origin_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"),

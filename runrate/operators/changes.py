@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.operators.skew import OrderedGroups
+from runrate.operators.skew import OrderedGroups, lookup_join
 
 VALUE_COLUMNS = ("customer_id", "plan", "start_date", "end_date", "price_mrr")
 SUBSCRIPTION_COLUMNS = ("subscription_id", *VALUE_COLUMNS)
@@ -25,6 +25,16 @@ def surviving_rows(latest: DataFrame) -> DataFrame:
     return latest.where(~is_delete()).select(*SUBSCRIPTION_COLUMNS)
 
 
+def touched_by(latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of the subscriptions that have a change in ``latest``."""
+    return lookup_join(rows, latest.select("subscription_id"), ["subscription_id"], "left_semi")
+
+
+def untouched_by(latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """All other ``rows``, those without an id included."""
+    return lookup_join(rows, latest.select("subscription_id"), ["subscription_id"], "left_anti")
+
+
 def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """The changes in ``latest`` that come after the one ``applied`` to their subscription."""
     marks = applied.select("subscription_id", F.col("change_id").alias("applied_id"))

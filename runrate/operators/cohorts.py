@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.assumptions import Assumptions
-from runrate.functions.columns import sums
-from runrate.functions.money import ratio
+from runrate.functions.money import or_zero, ratio, zero_filled
 from runrate.functions.periods import month_number, month_of, month_start
+from runrate.functions.windows import so_far
 from runrate.operators import spans
-from runrate.operators.accounts import active_runs, identified, profiles
-from runrate.operators.revenue import known_mrr, priced_amounts
-from runrate.operators.skew import so_far
+from runrate.operators.accounts import identified, profiles
+from runrate.operators.activity import activity_bits, count_active
+from runrate.operators.revenue import weighted_mrr
+from runrate.operators.skew import lookup_join
 
 CHANNEL = "acquisition_channel"
 CHANNEL_COHORT = ("cohort_month", CHANNEL)
@@ -24,14 +25,31 @@ BISECTION_STEPS = 52
 
 
 def _by_age(months: DataFrame) -> DataFrame:
-    return months.withColumns(
-        {
-            "cohort_month": month_start("cohort"),
-            AGE: (F.col("period") - F.col("cohort")).cast("long"),
-        }
+    age = month_number("month_start") - F.col("cohort")
+    return months.withColumns({"cohort_month": month_start("cohort"), AGE: age.cast("long")})
+
+
+def _since_signup(members: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """The members' subscriptions as spans of months, from their ``cohort`` month on."""
+    active = identified(spans.priced_spans(subscriptions, as_of))
+    joined = lookup_join(active, members, ["customer_id"], "inner")
+    return spans.with_span(joined, F.greatest("start", "cohort"), F.col("stop"))
+
+
+def _members(customers: DataFrame, as_of: date, *attributes: str) -> DataFrame:
+    """Each account that has signed up by the as-of month, once, with its numbered ``cohort``."""
+    return (
+        profiles(customers, ["signup_date", *attributes])
+        .select("customer_id", month_number("signup_date").alias("cohort"), *attributes)
+        .where(F.col("cohort") <= month_of(as_of))
     )
 
 
+def _lifelong(members: DataFrame, as_of: date) -> DataFrame:
+    """Membership as a span to the end, which gives even the ages with nothing active a row."""
+    return spans.with_span(members, F.col("cohort"), F.lit(month_of(as_of) + 1))
+
+
 def _at_age(age: int, value: str) -> Column:
     return F.max(F.when(F.col(AGE) == age, F.col(value)))
 
@@ -48,71 +66,51 @@ def retention_cohorts(customers: DataFrame, subscriptions: DataFrame, as_of: dat
         identified(customers)
         .groupBy("customer_id", month_number("signup_date").alias("cohort"))
         .count()
-        .select("customer_id", "cohort", F.col("count").alias("in_cohort"), listed.alias("listed"))
-        .where(F.col("cohort").isNotNull())
-    )
-    active = spans.month_spans(identified(subscriptions), as_of)
-    # Steps before the signup month move up to it, which drops the earlier months.
-    cohort_steps = (
-        spans.steps(active, ["customer_id"], **priced_amounts())
-        .join(members, "customer_id")
-        .withColumn("mrr", F.col("mrr") * F.col("listed") * F.col("in_cohort"))
-        .groupBy("cohort", F.greatest("start", "cohort").alias("start"))
-        .agg(*sums("live", "priced", "mrr"))
+        .withColumn("count", F.col("count").cast("decimal(19,0)") * listed)
+        .where(F.isnotnull("cohort"))
     )
-    months = spans.each_period(spans.accumulate(cohort_steps, ["cohort"]).where(F.col("live") > 0))
-    baseline = _at_age(0, "cohort_mrr").over(Window.partitionBy("cohort"))
+    months = weighted_mrr(_since_signup(members, subscriptions, as_of), ["cohort"])
+    baseline = _at_age(0, "mrr").over(Window.partitionBy("cohort"))
     return (
         _by_age(months)
-        .withColumn("cohort_mrr", known_mrr())
-        .select("cohort_month", AGE, "cohort_mrr", baseline.alias("beg_cohort_mrr"))
+        .withColumns({"cohort_mrr": F.col("mrr"), "beg_cohort_mrr": baseline})
+        .select("cohort_month", AGE, "cohort_mrr", "beg_cohort_mrr")
         .withColumn("retention_rate", ratio("cohort_mrr", "beg_cohort_mrr"))
     )
 
 
-def cohort_triangle(
-    customers: DataFrame, subscriptions: DataFrame, as_of: date, *labels: str
-) -> DataFrame:
-    """Every age of every cohort through ``as_of``, each account counted once.
-
-    Rows hold the cohort's ``cohort_size`` and ``cac_total``, and its ``active_customers`` and
-    ``mrr`` at that age. ``labels`` are account attributes that divide the cohorts further.
-    """
-    members = (
-        profiles(customers)
-        .select("customer_id", month_number("signup_date").alias("cohort"), *labels, "cac")
-        .where(F.col("cohort") <= month_of(as_of))
-    )
-    # Membership lasts to the end, which gives the ages with nothing active their rows.
-    membership = spans.with_span(members, F.col("cohort"), F.lit(month_of(as_of) + 1))
-    activity = spans.with_span(
-        active_runs(subscriptions, as_of).join(members.drop("cac"), "customer_id"),
-        F.greatest("start", "cohort"),
-        F.col("stop"),
-    )
-    is_activity = F.col("mrr").isNotNull()
-    totals = spans.monthly_sums(
-        membership.unionByName(activity, allowMissingColumns=True),
-        ["cohort", *labels],
-        cohort_size=(~is_activity).cast("int"),
-        cac_total="cac",
-        active_customers=is_activity.cast("int"),
-        mrr="mrr",
-    )
-    return _by_age(totals).select(
-        "cohort_month", *labels, AGE, "cohort_size", "cac_total", "active_customers", "mrr"
-    )
-
-
 def logo_cohorts(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """The share of each signup month's accounts that is active at each age."""
-    return cohort_triangle(customers, subscriptions, as_of).select(
+    """The share of each signup month's accounts that is active at each age, 0 included."""
+    members = _members(customers, as_of)
+    sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    activity = activity_bits(spans.month_spans(subscriptions, as_of)).join(members, "customer_id")
+    triangle = spans.each_month(_lifelong(sizes, as_of)).join(
+        count_active(activity, ["cohort"]), ["cohort", "month_start"], "left"
+    )
+    return _by_age(triangle).select(
         "cohort_month",
         AGE,
         "cohort_size",
-        "active_customers",
-        ratio("active_customers", "cohort_size").alias("retention_rate"),
+        *zero_filled("active_customers"),
+        ratio(or_zero("active_customers"), "cohort_size").alias("retention_rate"),
+    )
+
+
+def channel_cohorts(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Every age of every cohort and channel: its ``cohort_size``, ``cac_total`` and ``mrr``."""
+    members = _members(customers, as_of, CHANNEL, "cac")
+    groups = members.groupBy("cohort", CHANNEL).agg(
+        F.count("*").alias("accounts"), F.sum("cac").alias("cost")
+    )
+    earning = _since_signup(members.drop("cac"), subscriptions, as_of)
+    totals = spans.monthly_sums(
+        _lifelong(groups, as_of).unionByName(earning, allowMissingColumns=True),
+        ["cohort", CHANNEL],
+        cohort_size="accounts",
+        cac_total="cost",
+        mrr="price_mrr",
     )
+    return _by_age(totals).select(*CHANNEL_COHORT, AGE, "cohort_size", "cac_total", "mrr")
 
 
 def channel_cohort_matrix(
@@ -125,7 +123,7 @@ def channel_cohort_matrix(
     base = _at_age(0, "mrr")
     shares = [F.when(base > 0, ratio(_at_age(age, "mrr"), base)).alias(f"m{age}") for age in ages]
     return (
-        cohort_triangle(customers, subscriptions, as_of, CHANNEL)
+        channel_cohorts(customers, subscriptions, as_of)
         .groupBy(*CHANNEL_COHORT, "cohort_size")
         .agg(base.alias("base_mrr"), *shares)
     )
@@ -134,7 +132,7 @@ def channel_cohort_matrix(
 def _cohort_margins(
     customers: DataFrame, subscriptions: DataFrame, assumptions: Assumptions
 ) -> DataFrame:
-    triangle = cohort_triangle(customers, subscriptions, assumptions.as_of, CHANNEL)
+    triangle = channel_cohorts(customers, subscriptions, assumptions.as_of)
     return triangle.withColumn("margin", F.col("mrr") * F.lit(assumptions.exact_margin))
 
 

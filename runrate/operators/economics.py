@@ -11,7 +11,8 @@ from runrate.functions.money import or_zero, ratio, zero_filled
 from runrate.functions.movements import counts_as
 from runrate.functions.periods import previous_month
 from runrate.operators import spans
-from runrate.operators.accounts import active_runs, profiles, with_profile
+from runrate.operators.accounts import mrr_by, profiles, with_profile
+from runrate.operators.activity import activity_bits, count_active
 from runrate.operators.bridge import movements_by
 from runrate.operators.revenue import align_months
 from runrate.operators.skew import join_null_safe
@@ -109,10 +110,10 @@ def channel_unit_economics(
     """Lifetime value against acquisition cost per month and channel, each account counted once."""
     channel = "acquisition_channel"
     group = ["month_start", channel]
-    accounts = with_profile(active_runs(subscriptions, assumptions.as_of), customers, channel)
-    revenue = spans.monthly_sums(accounts, [channel], mrr="mrr").withColumn(
-        "beg_mrr", previous_month("mrr", channel)
-    )
+    revenue = spans.each_month(mrr_by(channel, customers, subscriptions, assumptions.as_of))
+    revenue = revenue.withColumn("beg_mrr", previous_month("mrr", channel))
+    activity = activity_bits(spans.month_spans(subscriptions, assumptions.as_of))
+    groups = count_active(with_profile(activity, customers, channel), [channel])
     churn = movements_by(channel, customers, events.where(counts_as("churn")))
     cost = (
         _signed_up(profiles(customers))
@@ -121,17 +122,15 @@ def channel_unit_economics(
     )
     churn_rate = F.when(F.col("beg_mrr") > 0, ratio(or_zero("churn_mrr"), "beg_mrr")).otherwise(0.0)
     ltv = lifetime_value(assumptions.gross_margin, assumptions.fallback_lifetime_months)
-    return (
-        join_null_safe(join_null_safe(revenue, churn, group, "left"), cost, group, "left")
-        .withColumns({"arpu": ratio("mrr", "live"), "churn_rate": churn_rate})
-        .select(
-            *group,
-            "arpu",
-            "churn_rate",
-            ltv.alias("ltv"),
-            "cac_per_customer",
-            F.when(F.col("cac_per_customer") > 0, ratio(ltv, "cac_per_customer")).alias(
-                "ltv_to_cac"
-            ),
-        )
+    for figures in (revenue, churn, cost):
+        groups = join_null_safe(groups, figures, group, "left")
+    return groups.withColumns(
+        {"arpu": ratio("mrr", "active_customers"), "churn_rate": churn_rate}
+    ).select(
+        *group,
+        "arpu",
+        "churn_rate",
+        ltv.alias("ltv"),
+        "cac_per_customer",
+        F.when(F.col("cac_per_customer") > 0, ratio(ltv, "cac_per_customer")).alias("ltv_to_cac"),
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from runrate.functions.money import or_zero
 from runrate.functions.movements import movement_name
-from runrate.operators.accounts import identified, profiles
-from runrate.operators.skew import OrderedGroups, join_null_safe, salted_left_join
+from runrate.operators.accounts import identified, look_up_profile
+from runrate.operators.skew import OrderedGroups, join_null_safe
 from runrate.operators.spans import live_on, valid_periods
 from runrate.sources.scratch import materialize
 
@@ -126,9 +126,7 @@ def ledger_outliers(customers: DataFrame, events: DataFrame, factor: int = 50) -
     amounts = events.where(F.col("delta_mrr") != 0).select(
         "event_id", "customer_id", "event_type", "delta_mrr"
     )
-    entries = salted_left_join(
-        amounts, materialize(profiles(customers, ["segment"])), "customer_id"
-    ).withColumn("size", F.abs("delta_mrr"))
+    entries = look_up_profile(amounts, customers, "segment").withColumn("size", F.abs("delta_mrr"))
     typical = materialize(_lower_medians(entries, group, "size").toDF(*group, "typical_mrr"))
     return (
         join_null_safe(entries, typical, group, "inner")

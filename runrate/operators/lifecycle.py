@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.money import annualized, or_zero
+from runrate.functions.windows import before, so_far
 from runrate.operators.accounts import identified, profiles
-from runrate.operators.skew import before, so_far
+from runrate.operators.skew import lookup_join
 from runrate.operators.spans import valid_periods
+from runrate.sources.scratch import materialize
 
 # Stands for the last day of an open subscription: later than any day a date can name.
 OPEN_END = 2**31 - 1
@@ -57,7 +59,7 @@ def overlapping_subscriptions(subscriptions: DataFrame) -> DataFrame:
     is_end = F.col("is_end")
     days = Window.partitionBy(*group).orderBy("day")
     at_once = F.col("started") - F.col("ended")
-    counts = (
+    counts = materialize(
         rows.withColumn("is_end", F.explode(F.lit([False, True])))
         .groupBy(
             *group, F.when(is_end, F.col("last_day")).otherwise(F.col("first_day")).alias("day")
@@ -74,20 +76,15 @@ def overlapping_subscriptions(subscriptions: DataFrame) -> DataFrame:
         .where(F.col("most_at_once") > 1)
     )
 
-    def count_on(day: str, count: str) -> DataFrame:
-        return counts.select(*group, F.col("day").alias(day), count)
+    def with_count(joined: DataFrame, count: str, day: str) -> DataFrame:
+        on_day = counts.select(*group, F.col("day").alias(day), count)
+        return lookup_join(joined, on_day, [*group, day], "inner", keys_from=rows)
 
     return (
-        rows.join(count_on("first_day", "ended"), [*group, "first_day"])
-        .join(count_on("last_day", "started"), [*group, "last_day"])
-        .where(at_once > 1)
-        .select(
-            "subscription_id",
-            *group,
-            "start_date",
-            "end_date",
-            (at_once - 1).alias("overlap_count"),
-        )
+        with_count(with_count(rows, "ended", "first_day"), "started", "last_day")
+        .withColumn("overlap_count", at_once - 1)
+        .where("overlap_count > 0")
+        .select("subscription_id", *group, "start_date", "end_date", "overlap_count")
     )
 
 

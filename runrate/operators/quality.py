@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.movements import GAIN_TYPES, LOSS_TYPES
 from runrate.operators.accounts import identified
-from runrate.operators.skew import salted_left_join
+from runrate.operators.skew import lookup_join, measured
 from runrate.sources.schemas import REVENUE_TABLES
 
 
@@ -41,8 +41,8 @@ def offending_rows(rows: DataFrame, table: str, customers: DataFrame) -> DataFra
     marked = rows
     if table != "customers":
         listed = identified(customers).select("customer_id", F.lit(True).alias("_listed"))
-        marked = salted_left_join(marked, listed.distinct(), "customer_id")
-    marked = salted_left_join(marked, repeated, id_column, keys_from=rows)
+        marked = lookup_join(marked, listed.distinct(), ["customer_id"])
+    marked = lookup_join(marked, measured(repeated), [id_column], keys_from=rows)
     names = F.array(*[F.when(broken, name) for name, broken in rules(table).items()])
     return marked.where(F.greatest(*rules(table).values())).select(
         *rows.columns, F.array_compact(names).alias("broken_rules")

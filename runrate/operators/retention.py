@@ -15,11 +15,12 @@ from runrate.functions.periods import (
     month_start,
     numbers_through,
 )
+from runrate.functions.windows import so_far
 from runrate.operators import spans
-from runrate.operators.accounts import active_runs, identified, mrr_runs, with_profile
+from runrate.operators.accounts import identified, mrr_by, mrr_runs, with_profile
 from runrate.operators.bridge import movements_by
 from runrate.operators.revenue import align_months
-from runrate.operators.skew import join_null_safe, so_far
+from runrate.operators.skew import join_null_safe
 
 RETENTION_MOVEMENTS = ("expansion_mrr", "contraction_mrr", "churn_mrr")
 
@@ -44,11 +45,10 @@ def segment_retention(
     customers: DataFrame, subscriptions: DataFrame, events: DataFrame, as_of: date
 ) -> DataFrame:
     """Monthly gross and net revenue retention of each segment that opens with positive MRR."""
-    accounts = with_profile(active_runs(subscriptions, as_of), customers, "segment")
     opening = (
-        spans.monthly_sums(accounts, ["segment"], beg_mrr="mrr")
-        .where((F.col("beg_mrr") > 0) & (F.col("period") < month_of(as_of)))
-        .withColumn("month_start", F.add_months("month_start", 1))
+        spans.each_month(mrr_by("segment", customers, subscriptions, as_of).where("mrr > 0"))
+        .where(F.col("period") < month_of(as_of))
+        .withColumns({"month_start": F.add_months("month_start", 1), "beg_mrr": F.col("mrr")})
     )
     movements = movements_by("segment", customers, events)
     return (

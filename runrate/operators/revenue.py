@@ -8,16 +8,19 @@ unwanted.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import sums
 from runrate.functions.money import annualized, ratio, zero_filled
 from runrate.functions.periods import day_of, month_number, month_of, month_start, numbers_through
+from runrate.functions.windows import so_far
 from runrate.operators import spans
 from runrate.operators.accounts import identified
-from runrate.operators.skew import salted_left_join, so_far
+from runrate.operators.activity import activity_bits, count_active
+from runrate.operators.skew import join_null_safe, lookup_join, measured
 
 CUSTOMER_DIMENSIONS = ("segment", "acquisition_channel")
 DIMENSIONS = (*CUSTOMER_DIMENSIONS, "plan")
@@ -26,9 +29,9 @@ DIMENSIONS = (*CUSTOMER_DIMENSIONS, "plan")
 def date_spine(
     customers: DataFrame, subscriptions: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """Every month from the first signup or subscription start through ``as_of`` (default today)."""
+    """Every month from the first signup or subscription through ``as_of``, by default today."""
     signups = customers.select(F.col("signup_date").alias("day"))
-    starts = subscriptions.select(F.to_date("start_date").alias("day"))
+    starts = subscriptions.select(F.to_date("start_date"))
     months = numbers_through(F.col("first"), F.lit(month_of(as_of or date.today())))
     return (
         signups.union(starts)
@@ -49,7 +52,7 @@ def described_spans(customers: DataFrame, subscriptions: DataFrame, as_of: date)
     """Subscriptions as spans of months, once per customer row, with its segment and channel."""
     attributes = customers.select("customer_id", *CUSTOMER_DIMENSIONS)
     active = spans.month_spans(subscriptions, as_of).drop("start_date", "end_date")
-    return salted_left_join(active, attributes, "customer_id")
+    return lookup_join(active, attributes, ["customer_id"])
 
 
 def subscription_months(described: DataFrame) -> DataFrame:
@@ -72,118 +75,150 @@ def mrr_extension(customers: DataFrame, subscriptions: DataFrame, as_of: date) -
     return subscription_months(described_spans(customers, subscriptions, as_of))
 
 
-def priced_amounts() -> dict[str, Column]:
-    """The amounts that :func:`known_mrr` needs: the price, and whether there is one."""
-    return {"mrr": F.col("price_mrr"), "priced": F.col("price_mrr").isNotNull().cast("int")}
+def weighted_mrr(counted_spans: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Per month and labels with a span: the ``mrr`` of each price taken ``count`` times.
 
-
-def known_mrr() -> Column:
-    """Summed ``mrr``, or null where none of the rows behind it has a price."""
-    return F.when(F.col("priced") > 0, F.col("mrr"))
+    A null count means once. Prices that are null are skipped, and if all are, so is the sum.
+    """
+    price, count = F.col("price_mrr"), F.col("count")
+    totals = spans.monthly_sums(
+        counted_spans,
+        labels,
+        mrr=F.when(count > 1, price * count).otherwise(price),
+        priced=F.isnotnull(price).cast("int"),
+    )
+    return totals.select("month_start", *labels, F.expr("if(priced > 0, mrr, NULL) AS mrr"))
 
 
-def _account_steps(active: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """Steps per account and label. ``active_customers`` is +1 where it arrives, -1 where it leaves.
+def _split(dimensions: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The dimensions that describe the customer, and those that describe the subscription."""
+    if unknown := set(dimensions) - set(DIMENSIONS):
+        raise ValueError(f"unknown dimensions {sorted(unknown)}; choose from {DIMENSIONS}")
+    of_customer = [name for name in dimensions if name in CUSTOMER_DIMENSIONS]
+    return of_customer, [name for name in dimensions if name not in of_customer]
 
-    Summing these steps counts distinct customers exactly, without listing them period by period.
-    """
-    keys = ["customer_id", *labels]
-    changes = spans.steps(active, keys, **priced_amounts())
-    if labels:
-        # One shuffle by account then serves both the window and the join to customers.
-        changes = changes.repartition("customer_id")
-    live_after = F.sum("live").over(so_far(spans.timeline(*keys)))
-    arrivals = (live_after > 0).cast("int") - (live_after > F.col("live")).cast("int")
-    return changes.withColumn(
-        "active_customers", F.when(F.col("customer_id").isNotNull(), arrivals).otherwise(0)
-    )
 
+def monthly_mrr(
+    customers: DataFrame, subscriptions: DataFrame, as_of: date, dimensions: Sequence[str] = ()
+) -> DataFrame:
+    """``mrr`` and ``arr`` per month and value of ``dimensions`` with an active subscription.
 
-def _once_per_customer_row(account_steps: DataFrame, listed: DataFrame) -> DataFrame:
-    """Join counted customer rows, multiplying revenue by their ``count`` instead of repeating it."""
-    return account_steps.join(listed, "customer_id", "left").withColumn(
-        "mrr", F.col("mrr") * F.coalesce("count", F.lit(1))
-    )
+    Repeated customer rows are counted and multiply the price, rather than being joined one by one.
+    """
+    of_customer, of_subscription = _split(dimensions)
+    listed = identified(customers).groupBy("customer_id", *of_customer).count()
+    if not of_customer:
+        # Only repeated accounts change the total, and they are usually few enough to broadcast.
+        listed = measured(listed.where("count > 1"))
+    active = spans.priced_spans(subscriptions, as_of, *of_subscription)
+    totals = weighted_mrr(lookup_join(active, listed, ["customer_id"]), dimensions)
+    return totals.withColumn("arr", annualized("mrr"))
 
 
-def _total_runs(account_steps: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    totals = account_steps.groupBy(*labels, "start").agg(
-        *sums("live", "priced", "mrr", "active_customers")
-    )
-    return spans.accumulate(totals, labels).where(F.col("live") > 0)
+def monthly_customers(
+    customers: DataFrame, subscriptions: DataFrame, as_of: date, dimensions: Sequence[str] = ()
+) -> DataFrame:
+    """Exact distinct ``active_customers`` per month and value of ``dimensions`` that has any."""
+    of_customer, of_subscription = _split(dimensions)
+    activity = activity_bits(spans.month_spans(subscriptions, as_of), of_subscription)
+    if of_customer:
+        labels = identified(customers).select("customer_id", *of_customer).distinct()
+        activity = activity.join(labels, "customer_id", "left")
+    return count_active(activity, dimensions)
 
 
-def _monthly_totals(account_steps: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    return spans.each_month(_total_runs(account_steps, labels)).select(
-        "month_start",
-        *labels,
-        known_mrr().alias("mrr"),
-        annualized(known_mrr()).alias("arr"),
-        "active_customers",
-        ratio(known_mrr(), "active_customers").alias("arpu"),
+def with_arpu(totals: DataFrame, counts: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Add ``active_customers`` from ``counts``, and ``arpu``, to monthly revenue ``totals``."""
+    if labels:
+        joined = join_null_safe(totals, counts, ["month_start", *labels], "left")
+    else:
+        joined = align_months(totals, counts)
+    return joined.select(
+        *totals.columns,
+        *zero_filled("active_customers"),
+        ratio("mrr", "active_customers").alias("arpu"),
     )
 
 
-def monthly_revenue(
-    customers: DataFrame, subscriptions: DataFrame, as_of: date, dimensions: Sequence[str] = ()
+def revenue_by(
+    customers: DataFrame, subscriptions: DataFrame, as_of: date, dimensions: Sequence[str]
 ) -> DataFrame:
-    """``mrr``, ``arr``, ``active_customers`` and ``arpu`` per month and value of ``dimensions``.
+    """``mrr``, ``arr``, ``active_customers`` and ``arpu`` by any of :data:`DIMENSIONS`.
 
     Months and groups without an active subscription have no row. Null is a group like any other.
     """
-    if unknown := set(dimensions) - set(DIMENSIONS):
-        raise ValueError(f"unknown dimensions {sorted(unknown)}; choose from {DIMENSIONS}")
-    of_customer = [name for name in dimensions if name in CUSTOMER_DIMENSIONS]
-    of_subscription = [name for name in dimensions if name not in CUSTOMER_DIMENSIONS]
-    listed = identified(customers).groupBy("customer_id", *of_customer).count()
-    changes = _account_steps(spans.month_spans(subscriptions, as_of), of_subscription)
-    return _monthly_totals(_once_per_customer_row(changes, listed), dimensions)
+    inputs = customers, subscriptions, as_of, dimensions
+    return with_arpu(monthly_mrr(*inputs), monthly_customers(*inputs), dimensions)
 
 
 def active_customers(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """The exact number of distinct customers with a subscription at each month end."""
-    changes = _account_steps(spans.month_spans(subscriptions, as_of))
-    return _monthly_totals(changes).select("month_start", "active_customers")
+    """The exact number of distinct customers in each month that has an active subscription."""
+    active = spans.month_spans(subscriptions, as_of)
+    months = spans.monthly_sums(active, [])
+    return align_months(months, count_active(activity_bits(active))).select(
+        "month_start", *zero_filled("active_customers")
+    )
+
+
+def _each_subset(rows: DataFrame, always: Sequence[str], optional: Sequence[str]) -> GroupedData:
+    """Group by ``always`` together with each subset of ``optional``."""
+    subsets = [
+        [*always, *kept] for size in range(len(optional) + 1) for kept in combinations(optional, size)
+    ]
+    return rows.groupingSets(subsets, *always, *optional)
 
 
 def revenue_cube(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """:func:`monthly_revenue` for every subset of segment, channel and plan.
+    """:func:`revenue_by` every subset of segment, channel and plan.
 
-    ``rolled_up`` adds 4, 2 and 1 for the dimensions left out, so 7 marks the month's total. Each
-    table is rolled up over its own dimensions before the join, which yields all eight subsets.
+    ``rolled_up`` adds 4, 2 and 1 for the dimensions left out, so 7 marks the month's total.
+    Revenue is rolled up from its finest totals. Customers cannot be, so for them each table is
+    rolled up over its own dimensions before the join, which yields all eight subsets.
     """
-    segment, channel = CUSTOMER_DIMENSIONS
-    subsets = [["customer_id", *kept] for kept in ([segment, channel], [segment], [channel], [])]
-    listed = (
-        identified(customers)
-        .groupingSets(subsets, "customer_id", segment, channel)
-        .agg(F.grouping_id().alias("labels_left_out"), F.count("*").alias("count"))
+    finest = monthly_mrr(customers, subscriptions, as_of, DIMENSIONS)
+    totals = _each_subset(finest, ["month_start"], DIMENSIONS).agg(
+        F.grouping_id().alias("rolled_up"), *sums("mrr")
     )
-    with_and_without_plan = (
-        spans.month_spans(subscriptions, as_of)
-        .withColumn("plan_left_out", F.explode(F.lit([0, 1])))
-        .withColumn("plan", F.when(F.col("plan_left_out") == 0, F.col("plan")))
+    by_plan = activity_bits(spans.month_spans(subscriptions, as_of), ["plan"])
+    activity = _each_subset(by_plan, ["customer_id", "word"], ["plan"]).agg(
+        F.grouping_id().alias("plan_left_out"), F.bit_or("bits").alias("bits")
     )
-    changes = _account_steps(with_and_without_plan, ["plan_left_out", "plan"])
-    # An unlisted account has no labels, and belongs to the null group of all four subsets.
-    levels = F.when(F.isnull("labels_left_out"), F.lit([0, 1, 2, 3])).otherwise(
-        F.array("labels_left_out")
+    labels = _each_subset(identified(customers), ["customer_id"], CUSTOMER_DIMENSIONS).agg(
+        F.grouping_id().alias("labels_left_out")
     )
+    # An unlisted account has no labels, and belongs to the null group of all four subsets.
+    levels = "explode(if(labels_left_out IS NULL, array(0, 1, 2, 3), array(labels_left_out)))"
     cubed = (
-        _once_per_customer_row(changes, listed)
-        .withColumn("level", F.explode(levels))
-        .withColumn("rolled_up", F.col("level") * 2 + F.col("plan_left_out"))
+        activity.join(labels, "customer_id", "left")
+        .withColumn("level", F.expr(levels))
+        .withColumn("rolled_up", F.expr("2 * level + plan_left_out"))
     )
-    return _monthly_totals(cubed, ["rolled_up", *DIMENSIONS]).drop("arr")
+    group = ["rolled_up", *DIMENSIONS]
+    return with_arpu(totals.select("month_start", *group, "mrr"), count_active(cubed, group), group)
+
+
+def _arrivals() -> Column:
+    """For an account's steps: 1 where it goes from no subscription to some, -1 the other way."""
+    live_after = F.sum("live").over(so_far(spans.timeline("customer_id")))
+    change = (live_after > 0).cast("int") - (live_after > F.col("live")).cast("int")
+    return F.when(F.isnotnull("customer_id"), change).otherwise(0)
 
 
 def daily_mrr(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Subscriptions, MRR and distinct customers on every day from the first start to ``as_of``."""
-    totals = spans.each_period(_total_runs(_account_steps(spans.day_spans(subscriptions, as_of))))
+    live = spans.day_spans(subscriptions, as_of)
+    arrivals = (
+        spans.steps(live, ["customer_id"])
+        .withColumn("active_customers", _arrivals())
+        .groupBy("start")
+        .agg(*sums("active_customers"))
+    )
+    # Both broadcasts have one row per day, so the calendar bounds them.
+    changes = spans.steps(live, [], mrr="price_mrr").join(F.broadcast(arrivals), "start")
+    totals = spans.each_period(spans.accumulate(changes, []))
     days = subscriptions.agg(F.unix_date(F.to_date(F.min("start_date"))).alias("first")).select(
         numbers_through(F.col("first"), F.lit(day_of(as_of))).alias("period")
     )
-    # One row per day: the calendar bounds the broadcast.
     return days.join(F.broadcast(totals), "period", "left").select(
         F.date_from_unix_date("period").alias("calendar_date"),
         F.coalesce("live", F.lit(0)).alias("live_subscriptions"),

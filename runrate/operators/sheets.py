@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions import cells as cell
 from runrate.functions import names
+from runrate.operators.skew import lookup_join, measured
 from runrate.sources.scratch import materialize
 
 SHEET_COLUMN = ["sheet_id", "col_no"]
@@ -157,16 +158,17 @@ def coerce_temporal(cells: DataFrame) -> DataFrame:
 
     One unreadable value leaves its whole column unconverted, so that nothing is lost.
     """
-    values = cells.where(cell.is_data()).withColumn(
-        "parsed_at", cell.as_timestamp(cell.this_cell())
-    )
     candidates = _headers(cells).where(cell.has_temporal_name("header_slug"))
-    verdicts = (
-        values.groupBy(*SHEET_COLUMN)
-        .agg(F.bool_and(F.col("parsed_at").isNotNull()).alias("converted"))
-        .join(candidates.select(*SHEET_COLUMN), SHEET_COLUMN)
+    values = lookup_join(
+        cells.where(cell.is_data()),
+        materialize(candidates.select(*SHEET_COLUMN)),
+        SHEET_COLUMN,
+        "left_semi",
+    ).withColumn("parsed_at", cell.as_timestamp(cell.this_cell()))
+    verdicts = values.groupBy(*SHEET_COLUMN).agg(
+        F.bool_and(F.isnotnull("parsed_at")).alias("converted")
     )
-    return values.join(verdicts, SHEET_COLUMN).select(
+    return lookup_join(values, measured(verdicts), SHEET_COLUMN, "inner", keys_from=cells).select(
         "sheet_id",
         "row_no",
         "col_no",
@@ -184,10 +186,9 @@ def names_by_position(columns: DataFrame) -> DataFrame:
 
 def with_column_names(cells: DataFrame, named_sheets: DataFrame) -> DataFrame:
     """The data cells of ``named_sheets``, each with the ``column_name`` that its sheet gives it."""
+    values = cells.where(cell.is_data()).select(*SHEET_ROW, "col_no", "kind", "cell_value")
     return (
-        cells.where(cell.is_data())
-        .select(*SHEET_ROW, "col_no", "kind", "cell_value")
-        .join(named_sheets, "sheet_id")
+        lookup_join(values, named_sheets, ["sheet_id"], "inner")
         .withColumn("column_name", F.try_element_at("names", "col_no"))
         .drop("names")
     )
@@ -221,8 +222,6 @@ def stack_sheets(
         .groupBy("sheet_id", F.col("header_slug").alias("column_name"))
         .agg(F.min("col_no").alias("col_no"))
     )
-    # Stored, the sheets are broadcast if they are few. If not, both sides of the join are plain
-    # shuffles, of which Spark splits the partition that holds an oversized sheet.
     named_sheets = materialize(chosen.join(names_by_position(leftmost), "sheet_id", "left"))
     rows = assemble_rows(with_column_names(cells, named_sheets))
     return rows.select(*SHEET_ROW, *read_fields(fields))

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from runrate.functions.columns import sums
 from runrate.functions.money import or_zero, ratio
 from runrate.functions.periods import month_number, month_of, month_start
+from runrate.functions.windows import before, so_far
 from runrate.operators import spans
 from runrate.operators.accounts import identified, with_profile
 from runrate.operators.bridge import monthly_movements
 from runrate.operators.plan_moves import plan_runs
-from runrate.operators.skew import before, so_far
 from runrate.sources.scratch import materialize
 
 DIMENSIONS = ("segment", "acquisition_channel", "plan", "cohort")

@@ -12,26 +12,49 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import ColumnOrName, named
 from runrate.functions.money import or_zero
+from runrate.functions.windows import before, so_far
 from runrate.sources.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.runrate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Only this many of the largest keys are spread out. Any other key holds less than a thousandth of
-# the rows and takes the ordinary path, with the same result.
-MAX_HOT_KEYS = 1_000
+# Hot keys are looked for in this many shares of the key space, and this many are taken from each.
+# Any other key is a small fraction of the rows and takes the ordinary path, with the same result.
+SKETCHES = 32
+HOT_KEYS_PER_SKETCH = 32
 
 _SALT = "_salt"
 _SLICE = "_slice"
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the keys too large for one task, or None if there are none."""
+    """A condition that is true for the keys too large for one task, or None if there are none.
+
+    This takes one pass over the key columns, and shuffles only frequent-item sketches.
+    """
     most_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    hottest = sizes.where(F.col("count") > most_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    frequent = f"approx_top_k(key_hash, {HOT_KEYS_PER_SKETCH}, {8 * HOT_KEYS_PER_SKETCH})"
+    hottest = (
+        rows.select(key_hash.alias("key_hash"))
+        .groupBy(F.pmod("key_hash", F.lit(SKETCHES)))
+        .agg(F.expr(frequent).alias("frequent"))
+        .select(F.inline("frequent"))
+        .where(f"count > {most_rows}")
+        .collect()
+    )
+    return key_hash.isin([row.item for row in hottest]) if hottest else None
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that may be far fewer than Spark can foresee, stored unless known to be small anyway."""
+    return rows if is_broadcastable(rows) else materialize(rows)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -41,35 +64,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, key: str, keys_from: DataFrame | None = None
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, key, "left")`` with the rows of each hot key spread over all tasks.
+    """A left, inner, semi or anti join of ``rows``, which may be skewed, to ``lookup``.
 
-    Only the lookup rows of hot keys are replicated. A flood of null keys is spread out too.
-    Finding them takes a pass over the key column, of ``keys_from`` if that is cheaper to read.
+    A lookup that is small enough is broadcast, and skew does not matter. Otherwise the rows of
+    each hot key, null included, are salted over all tasks and only its lookup rows are replicated.
+    Hot keys are looked for in ``keys_from`` if that is cheaper to read than ``rows``.
     """
-    is_hot = hot_key_filter(rows if keys_from is None else keys_from, [key])
+    if is_broadcastable(lookup):
+        return rows.join(lookup, list(keys), how)
+    is_hot = hot_key_filter(rows if keys_from is None else keys_from, keys)
     if is_hot is None:
-        return rows.join(lookup, key, "left")
+        return rows.join(lookup, list(keys), how)
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, ways).otherwise(1)
     # The input partition tells exact copies apart and, unlike a random number, survives a retry.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    replicated = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.join(replicated, [key, _SALT], "left").drop(_SALT)
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows up to and including the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def before(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    replicated = lookup.withColumns(
+        {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    ).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -166,5 +186,5 @@ class OrderedGroups:
             .agg(*named(summaries))
             .withColumns({name: across(name, slices) for name in summaries})
         )
-        # At most MAX_HOT_KEYS rows plus one per shuffle partition.
+        # One row per hot key, of which there is a fixed most, plus one per shuffle partition.
         return join_null_safe(rows, F.broadcast(carried), slice_key, "left")

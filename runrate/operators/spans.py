@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from runrate.functions.columns import ColumnOrName, column
-from runrate.functions.money import or_zero
+from runrate.functions.columns import ColumnOrName, named
 from runrate.functions.periods import day_of, month_number, month_of, month_start
-from runrate.operators.skew import so_far
+from runrate.functions.windows import so_far
 
 
 def month_spans(subscriptions: DataFrame, as_of: date) -> DataFrame:
@@ -34,6 +33,12 @@ def month_spans(subscriptions: DataFrame, as_of: date) -> DataFrame:
     return with_span(subscriptions, start, stop)
 
 
+def priced_spans(subscriptions: DataFrame, as_of: date, *labels: str) -> DataFrame:
+    """:func:`month_spans` with only the account, the price and ``labels``, ready for a join."""
+    active = month_spans(subscriptions, as_of)
+    return active.select("customer_id", *labels, "start", "stop", "price_mrr")
+
+
 def day_spans(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Subscriptions as spans of the days on which they are live, through ``as_of``."""
     stop = F.least(F.unix_date("end_date"), F.lit(day_of(as_of))) + 1
@@ -68,18 +73,12 @@ def steps(spans: DataFrame, keys: Sequence[str], **amounts: ColumnOrName) -> Dat
 
     Null amounts count as 0.
     """
-    sign = F.col("_sign")
-
-    def signed(amount: Column) -> Column:
-        return F.when(sign > 0, amount).otherwise(-amount)
-
+    changes = [F.expr(f"coalesce(sum(if(sign > 0, {name}, -{name})), 0) {name}") for name in amounts]
     return (
-        spans.withColumn("_sign", F.explode(F.lit([1, -1])))
-        .groupBy(*keys, F.when(sign > 0, F.col("start")).otherwise(F.col("stop")).alias("start"))
-        .agg(
-            F.sum(sign).alias("live"),
-            *[or_zero(F.sum(signed(column(value)))).alias(name) for name, value in amounts.items()],
-        )
+        spans.select(*keys, "start", "stop", *named(amounts))
+        .withColumn("sign", F.expr("explode(array(1, -1))"))
+        .groupBy(*keys, F.expr("if(sign > 0, start, stop) AS start"))
+        .agg(F.expr("sum(sign) AS live"), *changes)
     )
 
 

@@ -104,7 +104,9 @@ def add_partition(spark: SparkSession, name: str, rows: DataFrame, key: str, val
     spark.sql(f"ALTER TABLE {quoted(name)} ADD PARTITION ({quoted(key)} = {_string(value)})")
 
 
-def partition_values(spark: SparkSession, name: str) -> DataFrame:
-    """The ``value`` of each partition of a table with one partition column, from the catalog."""
-    partitions = spark.sql(f"SHOW PARTITIONS {quoted(name)}")
-    return partitions.selectExpr("substring_index(partition, '=', -1) AS value")
+def partition_values(spark: SparkSession, name: str) -> set[str]:
+    """The values of a table's one partition column, from the catalog; none if it is missing."""
+    if not table_exists(spark, name):
+        return set()
+    partitions = spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect()
+    return {row.partition.partition("=")[2] for row in partitions}

@@ -9,6 +9,7 @@ import json
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ COMPLETE_MARKER = "_COMPLETE"
 MANIFEST = "manifest.json"
 _PART = "_part"
 
+PartName = str | int | date
+
 
 def _release_numbers(spark: SparkSession, root: str) -> list[int]:
     names = [name for name in files.list_names(spark, root) if name.startswith(RELEASE_PREFIX)]
@@ -69,6 +72,21 @@ def published_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
+def superseded_releases(spark: SparkSession, root: str) -> list[str]:
+    """The older release folders under ``root`` that the current one does not need.
+
+    The library never deletes them, because only their owner knows when the last reader is done.
+    """
+    current = current_release(spark, root)
+    if current is None:
+        return []
+    folders = [_release_folder(root, number) for number in _release_numbers(spark, root)]
+    is_parted = files.exists(spark, f"{current}/{MANIFEST}")
+    parts = PartedTable(spark, root).manifest().parts if is_parted else {}
+    needed = {f"{root}/{path.partition('/')[0]}" for path in parts.values()}
+    return [folder for folder in folders[: folders.index(current)] if folder not in needed]
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One state of a :class:`PartedTable`: the folder of each part, and its writer's notes."""
@@ -84,11 +102,15 @@ class PartedTable:
     A release holds only the parts it rewrote, and a manifest that also points to the unchanged
     parts of earlier releases. Progress notes are part of the manifest, so they can never disagree
     with the rows.
+
+    Each task writes a file for every part it has rows of. With ``rebalance`` the rows are shuffled
+    first, which gives a small part one file and still splits a large one over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, rebalance: bool = False) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._rebalance = rebalance
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
@@ -101,12 +123,12 @@ class PartedTable:
             return Manifest()
         return Manifest(**json.loads(files.read_text(self.spark, f"{folder}/{MANIFEST}")))
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[PartName] | None = None) -> DataFrame:
         """The current rows of all parts, or of those named. Later commits do not affect them."""
         manifest = self.manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been stored under {self.root}")
-        wanted = manifest.parts if parts is None else manifest.parts.keys() & set(parts)
+        wanted = manifest.parts if parts is None else manifest.parts.keys() & map(str, parts)
         paths = [f"{self.root}/{manifest.parts[name]}" for name in wanted]
         schema = StructType.fromJson(manifest.schema)
         if not paths:
@@ -117,7 +139,7 @@ class PartedTable:
         self,
         rows: DataFrame,
         part: Column | str,
-        replacing: Collection[str] = (),
+        replacing: Collection[PartName] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Store ``rows`` in the place of the parts in ``replacing`` and of those they belong to.
@@ -128,10 +150,10 @@ class PartedTable:
             replacing: Parts that go even if no new row belongs to them.
             notes: Entries to set in the manifest's notes.
         """
-        previous = self.manifest()
+        previous, dropped = self.manifest(), set(map(str, replacing))
         with new_release(self.spark, self.root) as folder:
             written = self._write(rows, part, f"{folder}/rows")
-            kept = {name: path for name, path in previous.parts.items() if name not in replacing}
+            kept = {name: path for name, path in previous.parts.items() if name not in dropped}
             manifest = Manifest(
                 rows.schema.jsonValue(), kept | written, {**previous.notes, **(notes or {})}
             )
@@ -142,8 +164,10 @@ class PartedTable:
         if isinstance(part, str):
             rows.write.parquet(path)
             return {part: relative}
-        # Rebalancing gives a small part one file and splits a large one over many tasks.
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        parted = rows.withColumn(_PART, part)
+        if self._rebalance:
+            parted = parted.hint("rebalance", _PART)
+        parted.write.parquet(path, partitionBy=_PART)
         prefix = f"{_PART}="
         folders = [name for name in files.list_names(self.spark, path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{relative}/{name}" for name in folders}

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +51,16 @@ def _as_uploads(binary_files: DataFrame) -> DataFrame:
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files under ``folder`` as a workbooks table. A file's path decides its id."""
-    return _as_uploads(spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS))
+    found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
+    # Spark lists files of no bytes but gives them no row, and they must be reported too.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(found, "path", "left_anti").withColumn("content", F.lit(b""))
+    return _as_uploads(found.unionByName(empty, allowMissingColumns=True))
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_workbook_folder`, as a stream of the files as they land."""
+    """Like :func:`read_workbook_folder`, as a stream. It passes over files of no bytes."""
     reader = spark.readStream
     return _as_uploads(reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_FOLDER_OPTIONS))
 

@@ -43,9 +43,9 @@ def is_date_format(code: str) -> bool:
     return bool(re.search("[dmyhs]", _FORMAT_LITERALS.sub("", code), re.IGNORECASE))
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -83,8 +83,8 @@ class Workbook:
             for row in self._elements(self._links[link][1], "row"):
                 row_no, col_no = int(row.get("r", row_no + 1)), 0
                 for element in row:
-                    address = element.get("r")
-                    col_no = _column_number(address) if address else col_no + 1
+                    letters = element.get("r", "").rstrip("0123456789")
+                    col_no = _column_number(letters) if letters else col_no + 1
                     kind, value = self._value(element)
                     if value:
                         yield sheet_no, sheet_name, row_no, col_no, kind, value

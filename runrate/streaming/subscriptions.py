@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import sums
 from runrate.functions.money import or_zero
-from runrate.operators.changes import latest_changes, newer_than, surviving_rows
+from runrate.operators.changes import latest_changes, newer_than, surviving_rows, touched_by
 from runrate.operators.spans import live_on
 from runrate.sources.scratch import materialize
 from runrate.streaming.job import StreamJob, UpsertTable
@@ -45,7 +45,7 @@ class PlanRevenueStream(StreamJob):
             first_changes = effective.join(earlier, "subscription_id", "left_anti")
             outdated = earlier.join(effective, "subscription_id", "left_semi")
             adjustments = self._contribution(surviving_rows(outdated), -1)
-        replaced = self._exported.join(first_changes, "subscription_id", "left_semi")
+        replaced = touched_by(first_changes, self._exported.where(live_on(self._closing_day)))
         adjustments = adjustments.union(self._contribution(replaced, -1)).union(
             self._contribution(surviving_rows(effective), 1)
         )

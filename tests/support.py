@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,40 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from runrate.sources.schemas import SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other session settings."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Let a function or method raise :class:`Stopped` whenever its arguments meet ``when``."""
+    original = getattr(owner, name)
+
+    def stopping(*args, **kwargs):
+        if when(*args):
+            raise Stopped(f"stopped at {name}")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stopping):
+        yield
+
+
 def _typed(value: object, kind: pa.DataType) -> object:
     if value is None:
         return None
