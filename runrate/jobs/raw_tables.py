@@ -18,6 +18,7 @@ from runrate.jobs.concurrency import write_each
 from runrate.operators.sheets import NoDataError, read_fields
 from runrate.operators.workbook_tables import Layout, WorkbookTables
 from runrate.sources import catalog
+from runrate.sources.schemas import has_no_values
 from runrate.sources.scratch import materialize, unique_name
 
 # No sheet or header can be given these names: slugs have no leading or double underscores.
@@ -174,13 +175,14 @@ class RawTables:
         catalog.add_partition(self.spark, name, rows, LOAD_ID, load_id)
 
 
-def _lossless_type(column: str, *tables: DataFrame) -> DataType:
-    """The narrowest type that holds the values of ``column`` in all of ``tables``."""
-    by_type = {rows.schema[column].dataType: rows for rows in tables}
-    if len(by_type) == 1:
-        return next(iter(by_type))
-    if by_type.keys() == {LongType(), DoubleType()}:
+def _lossless_type(column: str, stored: DataFrame, added: DataFrame) -> DataType:
+    """The narrowest type that holds both the stored and the added values of ``column``."""
+    old, new = stored.schema[column].dataType, added.schema[column].dataType
+    if old == new or has_no_values(stored, column):
+        return new
+    if {old, new} == {LongType(), DoubleType()}:
+        whole_numbers = stored if old == LongType() else added
         exact = F.col(column).between(-LARGEST_EXACT_DOUBLE, LARGEST_EXACT_DOUBLE)
-        if by_type[LongType()].where(~exact).isEmpty():
+        if whole_numbers.where(~exact).isEmpty():
             return DoubleType()
     return StringType()

@@ -37,14 +37,17 @@ def _features() -> list[Column]:
 
 def assign_tiers(accounts: DataFrame, tiers: int = 5) -> DataFrame:
     """Add each account's ``tier``. Tiers are numbered from 0 by rising typical MRR."""
-    moments = [F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in _features()]
-    count, *scales = accounts.agg(F.count("*"), *moments).first()
-    if count == 0:
-        return accounts.withColumn("tier", F.lit(0))
+    moments = [
+        F.struct(F.avg(feature), F.stddev_pop(feature), F.min(feature) < F.max(feature))
+        for feature in _features()
+    ]
     standardized = [
-        (feature - mean) / spread if spread else F.lit(0.0)
-        for feature, (mean, spread) in zip(_features(), scales)
+        (feature - mean) / spread
+        for feature, (mean, spread, varies) in zip(_features(), accounts.agg(*moments).first())
+        if varies
     ]
+    if not standardized:
+        return accounts.withColumn("tier", F.lit(0))
     points = accounts.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=tiers, seed=SEED, tol=0.01).fit(points)
     centres = model.clusterCenters()

@@ -83,11 +83,16 @@ def _usable_type(declared: T.StructField, found: T.DataType) -> T.DataType | Non
     return None
 
 
+def has_no_values(rows: DataFrame, column: str) -> bool:
+    """Whether a column is null throughout. Whoever stored it could then only guess its type."""
+    return rows.where(F.isnotnull(column)).isEmpty()
+
+
 def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFrame:
     """The declared columns of ``table`` (or just ``columns``), in their declared types.
 
     Raises:
-        SchemaError: If a column is missing or its type is unusable.
+        SchemaError: If a column is missing or holds values of an unusable type.
     """
     found = {field.name.lower(): field.dataType for field in rows.schema}
     selected = []
@@ -96,10 +101,13 @@ def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFra
         if name not in found:
             raise SchemaError(f"table {table} lacks column {name}")
         usable = _usable_type(declared, found[name])
-        if usable is None:
+        if usable is not None:
+            selected.append(name if usable == found[name] else F.col(name).cast(usable).alias(name))
+        elif has_no_values(rows, name):
+            selected.append(F.lit(None).cast(declared.dataType).alias(name))
+        else:
             raise SchemaError(
                 f"column {name} of table {table} is {found[name].simpleString()}, "
                 f"but must be usable as {declared.dataType.simpleString()}"
             )
-        selected.append(name if usable == found[name] else F.col(name).cast(usable).alias(name))
     return rows.select(*selected)

@@ -55,11 +55,23 @@ def messy_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Nothing is small enough to broadcast, and a key with a few dozen rows is hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "25"}):
+    """Nothing is small enough to broadcast or coalesce, and a key with a few dozen rows is hot."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HOT_KEY_ROWS_SETTING: "25",
+    }
+    with settings(spark, limits):
         yield
 
 
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run a test twice, the second time as if its tables were huge."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+
 @pytest.fixture
 def schema() -> str:
     return unique_name("test")

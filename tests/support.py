@@ -85,6 +85,14 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows: Iterable[Sequence]) -> str:
+    """Add one more file to a raw table that is read as a stream, and return the tables' folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    return str(folder)
+
+
 def read_rows(folder: str, name: str) -> list[tuple]:
     """A raw table as tuples."""
     return tuples(pq.read_table(f"{folder}/{name}.parquet"))
