@@ -27,8 +27,8 @@ def movement_name() -> Column:
 
 
 def movement_amounts() -> dict[str, Column]:
-    """What an entry adds to each movement: its magnitude to at most one, 0 to the others."""
+    """By column name, the size of ``delta_mrr`` for the row's ``movement`` and 0 for the others."""
     return {
-        f"{movement}_mrr": F.when(counts_as(movement), F.abs("delta_mrr")).otherwise(0)
-        for movement in MOVEMENTS
+        column: F.expr(f"if(movement = '{movement}', abs(delta_mrr), 0)")
+        for movement, column in zip(MOVEMENTS, MOVEMENT_COLUMNS)
     }

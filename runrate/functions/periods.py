@@ -5,7 +5,7 @@ date arithmetic and does not depend on the session's time zone.
 """
 
 import calendar
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def last_day_of(month: int) -> date:
     return first.replace(day=calendar.monthrange(first.year, first.month)[1])
 
 
+def last_close(day: date) -> date:
+    """The latest month end on or before ``day``."""
+    return last_day_of(month_of(day + timedelta(days=1)) - 1)
+
+
 def month_number(day: ColumnOrName) -> Column:
     """The number of the month that holds a date or timestamp."""
     return (F.year(day) - EPOCH.year) * MONTHS_PER_YEAR + F.month(day) - 1

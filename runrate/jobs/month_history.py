@@ -71,7 +71,7 @@ class MonthHistory:
         last = month_of(min(as_of, stop_after or as_of))
         earliest = F.least(F.min("start"), F.lit(last))
         first = spans.month_spans(subscriptions, as_of).agg(earliest).first()[0]
-        missing = [month for month in range(first, last + 1) if first_day_of(month) not in completed]
+        missing = sorted(set(range(first, last + 1)) - set(map(month_of, completed)))
         if not missing:
             return []
         step = months_per_step or len(missing)

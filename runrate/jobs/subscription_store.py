@@ -44,7 +44,7 @@ class SubscriptionStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = PartedTable(spark, root, rebalance=True)
+        self._table = PartedTable(spark, root)
 
     def exists(self) -> bool:
         """Whether the store has been loaded."""
@@ -57,8 +57,8 @@ class SubscriptionStore:
             F.lit(None).cast("long").alias("change_id"),
             F.lit(None).cast("string").alias("op"),
         )
-        everything = self._table.manifest().parts
-        self._table.commit(unchanged, _bucket(buckets), everything, {"buckets": buckets})
+        everything, notes = self._table.manifest().parts, {"buckets": buckets}
+        self._table.commit(unchanged, _bucket(buckets), everything, notes)
 
     def read(self) -> DataFrame:
         """The current subscriptions."""
@@ -71,7 +71,8 @@ class SubscriptionStore:
         tally = effective.groupBy(bucket.alias("bucket"), "outcome").count().collect()
         if touched := {row.bucket for row in tally}:
             kept = untouched_by(effective, self._table.read(touched))
-            self._table.commit(kept.unionByName(effective.drop("outcome")), bucket, touched)
+            merged = kept.unionByName(effective.drop("outcome"))
+            self._table.commit(merged, bucket, touched)
         outcomes: Counter[str] = Counter()
         for row in tally:
             outcomes[row.outcome] += row["count"]

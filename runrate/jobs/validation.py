@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runrate.functions.columns import named
 from runrate.jobs.concurrency import run_all
 from runrate.operators.accounts import dedupe_customers
 from runrate.operators.quality import offending_rows, rules
@@ -15,9 +16,9 @@ from runrate.sources.tables import Sources
 
 
 def _rule_counts(table: str, quarantined: DataFrame, total_rows: int) -> DataFrame:
-    counts = [F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in rules(table)]
+    counts = {name: F.count_if(F.array_contains("broken_rules", name)) for name in rules(table)}
     return (
-        quarantined.agg(*counts)
+        quarantined.agg(*named(counts))
         .unpivot([], None, "rule", "bad_rows")
         .select(
             F.lit(table).alias("table_name"),
@@ -45,7 +46,7 @@ def validate_sources(spark: SparkSession, sources: Sources, quarantine: str) ->
 
 
 def clean_customers(customers: DataFrame, target: str) -> DataFrame:
-    """Publish ``customers`` with one row per account, and its rows without an id as ``quarantine``."""
+    """Publish ``customers`` with one row per account, and those without an id as ``quarantine``."""
     stored = publish(
         target,
         customers=dedupe_customers(customers),

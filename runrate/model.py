@@ -157,6 +157,11 @@ class RevenueModel:
             "payback_period",
         )
 
+    def growth_efficiency(self) -> DataFrame:
+        """The quick ratio and net new ARR per unit of acquisition cost, over trailing quarters."""
+        signups = economics.monthly_signups(self._sources.customers)
+        return economics.growth_efficiency(self.mrr_change(), signups)
+
     def retention_cohorts(self) -> DataFrame:
         """Each signup cohort's MRR by age."""
         return cohorts.retention_cohorts(*self._accounts, self._assumptions.as_of)

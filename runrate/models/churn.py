@@ -41,7 +41,7 @@ HASHED_FEATURES = 4096
 def snapshots(
     customers: DataFrame, subscriptions: DataFrame, as_of: date, months: Sequence[int]
 ) -> DataFrame:
-    """Per numbered month and account paying then: its features, and if known whether it ``churned``."""
+    """Per numbered month and account paying then: its features and, if known, ``churned``."""
     history, whole = spans.timeline("customer_id"), Window.partitionBy("customer_id")
     start, stop, month, mrr = F.col("start"), F.col("stop"), F.col("month"), F.col("mrr")
     later = month + HORIZON_MONTHS

@@ -16,7 +16,7 @@ from runrate.functions.money import or_zero
 from runrate.functions.periods import MONTHS_PER_YEAR, month_number, month_of
 from runrate.operators import spans
 from runrate.operators.accounts import ATTRIBUTES, identified, look_up_profile, profiles
-from runrate.operators.skew import join_null_safe
+from runrate.operators.skew import lookup_join
 from runrate.sources.releases import new_release, read_published
 from runrate.sources.scratch import materialize, store
 
@@ -33,7 +33,7 @@ OUTLIER_QUANTILE = 0.999
 
 
 def first_year_revenue(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Each account's attributes and ``actual_revenue``, which is null until its first year is over."""
+    """Each account's attributes and ``actual_revenue``, null until its first year is over."""
     signup = month_number("signup_date")
     year_end = signup + MONTHS_PER_YEAR
     active = identified(spans.priced_spans(subscriptions, as_of))
@@ -77,7 +77,8 @@ def predict(model: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``predicted_revenue``. An unseen group simply keeps the estimate of the wider one."""
     overall = model.where(F.col("depth") == 0).first()
     estimate = overall.revenue / overall.accounts if overall else 0.0
-    scored = _with_cost_band(accounts).withColumn("predicted_revenue", F.lit(estimate))
+    banded = _with_cost_band(accounts)
+    scored = banded.withColumn("predicted_revenue", F.lit(estimate))
     blended = (or_zero("revenue") + HALF_CREDIBILITY * F.col("predicted_revenue")) / (
         or_zero("accounts") + HALF_CREDIBILITY
     )
@@ -85,7 +86,7 @@ def predict(model: DataFrame, accounts: DataFrame) -> DataFrame:
         keys = LEVELS[:depth]
         groups = model.where(F.col("depth") == depth).select(*keys, "accounts", "revenue")
         scored = (
-            join_null_safe(scored, groups, keys, "left")
+            lookup_join(scored, groups, keys, keys_from=banded, null_safe=True)
             .withColumn("predicted_revenue", blended)
             .drop("accounts", "revenue")
         )

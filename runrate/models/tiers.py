@@ -70,7 +70,7 @@ def tier_centres(tiered: DataFrame) -> DataFrame:
 def customer_clusters(
     subscriptions: DataFrame, as_of: date, target: str, tiers: int = 5
 ) -> DataFrame:
-    """The paying accounts with their tiers. The tiers' ``centres`` are published under ``target``."""
+    """The paying accounts with their tiers, whose ``centres`` are published under ``target``."""
     tiered = assign_tiers(materialize(paying_accounts(subscriptions, as_of)), tiers)
     publish(target, centres=tier_centres(tiered))
     return tiered

@@ -39,10 +39,13 @@ def look_up_profile(rows: DataFrame, customers: DataFrame, *attributes: str) ->
     return lookup_join(rows, profiles(customers, attributes), ["customer_id"])
 
 
-def mrr_by(attribute: str, customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+def mrr_by(
+    attribute: str, customers: DataFrame, subscriptions: DataFrame, as_of: date
+) -> DataFrame:
     """The runs of ``mrr`` of all accounts with each value of an attribute, each counted once."""
     active = identified(spans.priced_spans(subscriptions, as_of))
-    return spans.runs(look_up_profile(active, customers, attribute), [attribute], mrr="price_mrr")
+    pooled = spans.pooled_prices(look_up_profile(active, customers, attribute), [attribute])
+    return spans.runs(pooled, [attribute], mrr="price_mrr")
 
 
 def dedupe_customers(customers: DataFrame) -> DataFrame:

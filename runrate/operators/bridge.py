@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import named, sums
 from runrate.functions.money import annualized, or_zero, zero_filled
-from runrate.functions.movements import MOVEMENT_COLUMNS, MOVEMENTS, movement_amounts
+from runrate.functions.movements import MOVEMENT_COLUMNS, MOVEMENTS, movement_amounts, movement_name
 from runrate.functions.periods import previous_month
 from runrate.operators.accounts import identified, look_up_profile
 from runrate.operators.revenue import align_months
@@ -17,7 +17,7 @@ from runrate.operators.revenue import align_months
 
 def classify_movements(events: DataFrame) -> DataFrame:
     """Every ledger entry with what it adds to new, expansion, contraction and churn revenue."""
-    return events.select(
+    return events.withColumn("movement", movement_name()).select(
         "event_id",
         "customer_id",
         F.trunc("event_date", "month").alias("month_start"),
@@ -27,16 +27,30 @@ def classify_movements(events: DataFrame) -> DataFrame:
     )
 
 
-def monthly_movements(events: DataFrame, *keys: str) -> DataFrame:
-    """Per month of a batch or stream of entries: the movements, ``delta_mrr`` and ``event_count``."""
+def movement_totals(events: DataFrame, *keys: str) -> DataFrame:
+    """The ``delta_mrr`` and ``event_count`` per month and ``movement`` of a batch or a stream."""
+    month, movement = F.trunc("event_date", "month"), movement_name()
+    return (
+        events.where(F.isnotnull("event_date"))
+        .groupBy(month.alias("month_start"), *keys, movement.alias("movement"))
+        .agg(*sums("delta_mrr"), F.count("*").alias("event_count"))
+    )
+
+
+def pivot_movements(totals: DataFrame, *keys: str) -> DataFrame:
+    """:func:`movement_totals` with one row per month, and each movement's size as a column."""
     return (
-        events.where(F.col("event_date").isNotNull())
-        .withColumns(movement_amounts())
-        .groupBy(F.trunc("event_date", "month").alias("month_start"), *keys)
-        .agg(*sums(*MOVEMENT_COLUMNS, "delta_mrr"), F.count("*").alias("event_count"))
+        totals.withColumns(movement_amounts())
+        .groupBy("month_start", *keys)
+        .agg(*sums(*MOVEMENT_COLUMNS, "delta_mrr", "event_count"))
     )
 
 
+def monthly_movements(events: DataFrame, *keys: str) -> DataFrame:
+    """Per month with entries: the four movements, the net ``delta_mrr`` and the ``event_count``."""
+    return pivot_movements(movement_totals(events, *keys), *keys)
+
+
 def movements_by(attribute: str, customers: DataFrame, events: DataFrame) -> DataFrame:
     """The movements per month and value of an account attribute."""
     entries = identified(events).select("customer_id", "event_date", "event_type", "delta_mrr")

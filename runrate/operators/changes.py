@@ -10,7 +10,7 @@ SUBSCRIPTION_COLUMNS = ("subscription_id", *VALUE_COLUMNS)
 
 
 def is_delete() -> Column:
-    """Whether a change removes its subscription. Every other op, and a row without one, keeps it."""
+    """Whether a change removes its subscription. Any other op, or none, keeps it."""
     return F.col("op").eqNullSafe("delete")
 
 

@@ -11,7 +11,7 @@ from runrate.functions.periods import month_start
 from runrate.operators import spans
 from runrate.operators.accounts import paying_runs, with_profile
 from runrate.operators.revenue import align_months
-from runrate.operators.skew import OrderedGroups, join_null_safe
+from runrate.operators.skew import OrderedGroups, join_null_safe, spread
 from runrate.sources.scratch import materialize
 
 
@@ -30,7 +30,8 @@ def top_customers(
     paying = with_profile(paying_runs(subscriptions, as_of), customers, "segment")
     totals = spans.monthly_sums(paying, ["segment"], total="mrr")
     # A run that is beaten by enough runs over the very same months cannot lead in any of them.
-    contenders = spans.each_month(leaders(paying, "segment", "start", "stop"))
+    unbeaten = leaders(paying, "segment", "start", "stop")
+    contenders = spans.each_month(spread(unbeaten, "start", "stop"))
     group = ["month_start", "segment"]
     return join_null_safe(leaders(contenders, *group), totals, group, "inner").select(
         *group,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from runrate.assumptions import Assumptions
 from runrate.functions.formulas import lifetime_value, margin_payback, payback_period
-from runrate.functions.money import or_zero, ratio, zero_filled
-from runrate.functions.movements import counts_as
-from runrate.functions.periods import previous_month
+from runrate.functions.money import annualized, or_zero, ratio, zero_filled
+from runrate.functions.movements import MOVEMENT_COLUMNS, counts_as
+from runrate.functions.periods import month_order, previous_month
 from runrate.operators import spans
 from runrate.operators.accounts import mrr_by, profiles, with_profile
 from runrate.operators.activity import activity_bits, count_active
@@ -78,6 +78,27 @@ def dimension_kpi(
     )
 
 
+def growth_efficiency(changes: DataFrame, signups: DataFrame, months: int = 3) -> DataFrame:
+    """How efficiently revenue grew over the ``months`` that end with each reporting month.
+
+    ``quick_ratio`` is the MRR gained per unit lost, and ``arr_per_cac`` the net new ARR per unit
+    spent on acquisition. ``changes`` must have a row for every month.
+    """
+    trailing = month_order().rowsBetween(1 - months, 0)
+    new, expansion, contraction, churn = map(F.col, MOVEMENT_COLUMNS)
+    gained, lost = F.sum(new + expansion).over(trailing), F.sum(contraction + churn).over(trailing)
+    return (
+        align_months(changes, signups)
+        .select(
+            "month_start",
+            ratio(gained, lost).alias("quick_ratio"),
+            annualized(gained - lost).alias("net_new_arr"),
+            or_zero(F.sum("cac_total").over(trailing)).alias("cac_total"),
+        )
+        .withColumn("arr_per_cac", ratio("net_new_arr", "cac_total"))
+    )
+
+
 def ltv_sensitivity(
     summary: DataFrame,
     margin_percentages: Sequence[int] = (70, 80, 90),

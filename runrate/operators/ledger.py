@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runrate.functions.money import or_zero
 from runrate.functions.movements import movement_name
 from runrate.operators.accounts import identified, look_up_profile
-from runrate.operators.skew import OrderedGroups, join_null_safe
+from runrate.operators.skew import OrderedGroups, lookup_join, measured
 from runrate.operators.spans import live_on, valid_periods
 from runrate.sources.scratch import materialize
 
@@ -114,7 +114,7 @@ def _lower_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     ranked = OrderedGroups.of(histogram, keys, [value]).running_sums(rank="count").rows
     rank, middle = F.col("rank"), F.col("middle")
     return (
-        join_null_safe(ranked, middles, keys, "inner")
+        lookup_join(ranked, measured(middles), keys, keys_from=histogram, null_safe=True)
         .where((rank >= middle) & (rank - F.col("count") < middle))
         .select(*keys, value)
     )
@@ -129,7 +129,7 @@ def ledger_outliers(customers: DataFrame, events: DataFrame, factor: int = 50) -
     entries = look_up_profile(amounts, customers, "segment").withColumn("size", F.abs("delta_mrr"))
     typical = materialize(_lower_medians(entries, group, "size").toDF(*group, "typical_mrr"))
     return (
-        join_null_safe(entries, typical, group, "inner")
+        lookup_join(entries, typical, group, null_safe=True)
         .where(F.col("size") > F.col("typical_mrr") * factor)
         .select("event_id", "customer_id", *group, "delta_mrr", "typical_mrr")
     )

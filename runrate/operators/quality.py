@@ -1,12 +1,23 @@
-"""Rules for the raw rows that would silently distort revenue metrics."""
+"""Finding the raw rows, labels and files that would silently distort revenue metrics."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.movements import GAIN_TYPES, LOSS_TYPES
+from runrate.functions.names import slug
 from runrate.operators.accounts import identified
 from runrate.operators.skew import lookup_join, measured
 from runrate.sources.schemas import REVENUE_TABLES
+from runrate.sources.scratch import materialize
+
+LABEL_COLUMNS = {
+    "customers": ["segment", "acquisition_channel"],
+    "subscriptions": ["plan"],
+    "mrr_events": ["event_type"],
+}
 
 
 def rules(table: str) -> dict[str, Column]:
@@ -47,3 +58,46 @@ def offending_rows(rows: DataFrame, table: str, customers: DataFrame) -> DataFra
     return marked.where(F.greatest(*rules(table).values())).select(
         *rows.columns, F.array_compact(names).alias("broken_rules")
     )
+
+
+def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The labels that differ from a more common one only in case, spacing, accents or marks.
+
+    Labels compare exactly everywhere else, so each variant splits off a group of its own, and a
+    misspelled event type drops out of the movements altogether.
+    """
+    counts = [
+        tables[table]
+        .unpivot([], columns, "column_name", "label")
+        .groupBy(F.lit(table).alias("table_name"), "column_name", "label")
+        .agg(F.count("*").alias("row_count"))
+        for table, columns in LABEL_COLUMNS.items()
+    ]
+    # A label without Latin letters or digits has an empty slug, and is like no other.
+    labels = materialize(
+        reduce(DataFrame.union, counts).withColumn("slug", slug("label")).where("slug != ''")
+    )
+    family = ["table_name", "column_name", "slug"]
+    most_common = F.min(F.struct(-F.col("row_count"), "label")).label
+    usual = labels.groupBy(*family).agg(most_common.alias("usual_label"))
+    return (
+        lookup_join(labels, usual, family)
+        .where("label != usual_label")
+        .select("table_name", "column_name", "label", "usual_label", "row_count")
+    )
+
+
+def duplicate_uploads(workbooks: DataFrame) -> DataFrame:
+    """The files whose very bytes were uploaded before, and whose rows therefore load twice."""
+    digests = materialize(
+        workbooks.select(
+            "workbook_id", "file_name", "uploaded_at", F.sha2("file_bytes", 256).alias("digest")
+        )
+    )
+    earliest = F.min(F.struct("uploaded_at", "workbook_id")).workbook_id
+    originals = digests.groupBy("digest").agg(earliest.alias("original_id"))
+    return (
+        lookup_join(digests, originals, ["digest"])
+        .where("workbook_id != original_id")
+        .drop("digest")
+    )

@@ -80,12 +80,11 @@ def weighted_mrr(counted_spans: DataFrame, labels: Sequence[str]) -> DataFrame:
 
     A null count means once. Prices that are null are skipped, and if all are, so is the sum.
     """
-    price, count = F.col("price_mrr"), F.col("count")
     totals = spans.monthly_sums(
-        counted_spans,
+        spans.pooled_prices(counted_spans, [*labels, "count"]),
         labels,
-        mrr=F.when(count > 1, price * count).otherwise(price),
-        priced=F.isnotnull(price).cast("int"),
+        mrr=F.expr("price_mrr * coalesce(count, 1)"),
+        priced=F.expr("int(price_mrr IS NOT NULL)"),
     )
     return totals.select("month_start", *labels, F.expr("if(priced > 0, mrr, NULL) AS mrr"))
 
@@ -162,9 +161,8 @@ def active_customers(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 def _each_subset(rows: DataFrame, always: Sequence[str], optional: Sequence[str]) -> GroupedData:
     """Group by ``always`` together with each subset of ``optional``."""
-    subsets = [
-        [*always, *kept] for size in range(len(optional) + 1) for kept in combinations(optional, size)
-    ]
+    sizes = range(len(optional) + 1)
+    subsets = [[*always, *kept] for size in sizes for kept in combinations(optional, size)]
     return rows.groupingSets(subsets, *always, *optional)
 
 
@@ -224,3 +222,19 @@ def daily_mrr(subscriptions: DataFrame, as_of: date) -> DataFrame:
         F.coalesce("live", F.lit(0)).alias("live_subscriptions"),
         *zero_filled("mrr", "active_customers"),
     )
+
+
+def recognized_revenue(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """The ``revenue`` earned in each month through ``as_of``, with prices prorated by the day.
+
+    Unlike month-end MRR this includes subscriptions that begin and end within a month, and counts
+    a late start only in part. ``days`` is how many of the month's days had a live subscription.
+    """
+    live = spans.runs(spans.day_spans(subscriptions, as_of), [], mrr="price_mrr").where("live > 0")
+    days_in_month = F.dayofmonth(F.last_day("month_start"))
+    return (
+        spans.each_period(live)
+        .groupBy(F.trunc(F.date_from_unix_date("period"), "month").alias("month_start"))
+        .agg(F.count("*").alias("days"), *sums("mrr"))
+        .select("month_start", "days", ratio("mrr", days_in_month).alias("revenue"))
+    )

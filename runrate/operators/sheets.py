@@ -8,7 +8,7 @@ header row is ever gathered in one place.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions import cells as cell
@@ -78,11 +78,15 @@ def with_routes(sheets: DataFrame, overrides: Mapping[str, str] | None = None) -
     """
     sheet_name = F.col("sheet_name")
     chosen = [F.when(sheet_name == name, table) for name, table in (overrides or {}).items()]
-    rivals = Window.partitionBy("book_id", "table_name")
+    routed = sheets.withColumn("table_name", names.slug(sheet_name)).withColumn(
+        "table_name", F.coalesce(*chosen, names.table_name(F.col("table_name")))
+    )
+    rivals = ["book_id", "table_name"]
+    last = routed.groupBy(*rivals).agg(F.max("sheet_no").alias("last_no"))
     return (
-        sheets.withColumn("table_name", names.slug(sheet_name))
-        .withColumn("table_name", F.coalesce(*chosen, names.table_name(F.col("table_name"))))
-        .withColumn("wins", F.col("sheet_no") == F.max("sheet_no").over(rivals))
+        lookup_join(routed, last, rivals)
+        .withColumn("wins", F.col("sheet_no") == F.col("last_no"))
+        .drop("last_no")
     )
 
 
@@ -100,9 +104,12 @@ def normalize_columns(cells: DataFrame) -> DataFrame:
     in_order = F.transform(F.sequence(F.lit(1), "width"), lambda at: F.try_element_at("known", at))
     return (
         cells.where(cell.has_value() & (F.col("col_no") >= 1))
+        .groupBy("sheet_id", header.alias("header"))
+        .agg(F.max("col_no").alias("width"))
         .groupBy("sheet_id")
         .agg(
-            F.max("col_no").alias("width"), F.map_from_entries(F.collect_set(header)).alias("known")
+            F.max("width").alias("width"),
+            F.map_from_entries(F.collect_list("header")).alias("known"),
         )
         .select("sheet_id", in_order.alias("header"))
         .withColumn("column_name", names.column_names("header"))

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import sums
 from runrate.functions.money import or_zero, ratio
-from runrate.functions.periods import month_number, month_of, month_start
+from runrate.functions.movements import movement_name
+from runrate.functions.periods import last_close, month_number, month_of, month_start
 from runrate.functions.windows import before, so_far
 from runrate.operators import spans
 from runrate.operators.accounts import identified, with_profile
-from runrate.operators.bridge import monthly_movements
 from runrate.operators.plan_moves import plan_runs
 from runrate.sources.scratch import materialize
 
@@ -48,10 +48,11 @@ def _cells(
     holdings = plan_runs(subscriptions, as_of).select(
         "customer_id", "start", F.struct("plan", "mrr").alias("holding")
     )
-    booked = monthly_movements(identified(events), "customer_id").select(
-        "customer_id",
-        month_number("month_start").alias("start"),
-        (F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churn_mrr")).alias("retention"),
+    booked = (
+        identified(events)
+        .where(movement_name() != "new")
+        .groupBy("customer_id", month_number("event_date").alias("start"))
+        .agg(F.sum("delta_mrr").alias("retention"))
     )
     held = F.last("holding", ignorenulls=True)
     eventful_months = (
@@ -104,7 +105,7 @@ def _cells(
 
 def _median(values: Column) -> Column:
     ordered, size = F.array_sort(values), F.size(values)
-    return (F.get(ordered, ((size - 1) / 2).cast("int")) + F.get(ordered, (size / 2).cast("int"))) / 2
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
 def _unusual_months(cells: DataFrame, count: int, baseline_months: int) -> DataFrame:
@@ -174,12 +175,14 @@ def explain_retention_shifts(
 ) -> DataFrame:
     """For the most unusual ``months`` of each metric, the ``places`` best explanations.
 
+    Only closed months are judged, since a running one lacks days and would always stand out.
+
     ``surprise`` is the month's distance from ``usual_rate`` in robust standard deviations. A
     dimension that an explanation does not restrict reads ``(any)``. ``explained_share`` is its
     part of the month's excess and may pass 1 if others moved the opposite way; ``revenue_share``
     is its part of the revenue at stake.
     """
-    cells = materialize(_cells(customers, subscriptions, events, as_of))
+    cells = materialize(_cells(customers, subscriptions, events, last_close(as_of)))
     # At most ``months`` rows per metric, which bounds every broadcast below.
     shifts = materialize(_unusual_months(cells, months, baseline_months))
     excess = materialize(_cell_excess(cells, shifts, baseline_months))

@@ -57,6 +57,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_broadcastable(rows) else materialize(rows)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out few rows to all cores, before a step that turns each of them into many."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on ``keys`` in which null is a value like any other."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -70,6 +75,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """A left, inner, semi or anti join of ``rows``, which may be skewed, to ``lookup``.
 
@@ -77,11 +83,13 @@ def lookup_join(
     each hot key, null included, are salted over all tasks and only its lookup rows are replicated.
     Hot keys are looked for in ``keys_from`` if that is cheaper to read than ``rows``.
     """
-    if is_broadcastable(lookup):
-        return rows.join(lookup, list(keys), how)
-    is_hot = hot_key_filter(rows if keys_from is None else keys_from, keys)
-    if is_hot is None:
-        return rows.join(lookup, list(keys), how)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
+
+    inspected = rows if keys_from is None else keys_from
+    if is_broadcastable(lookup) or (is_hot := hot_key_filter(inspected, keys)) is None:
+        return join(rows, lookup, list(keys))
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, ways).otherwise(1)
     # The input partition tells exact copies apart and, unlike a random number, survives a retry.
@@ -89,7 +97,7 @@ def lookup_join(
     replicated = lookup.withColumns(
         {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     ).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+    return join(salted, replicated, [*keys, _SALT]).drop(_SALT)
 
 
 @dataclass(frozen=True)

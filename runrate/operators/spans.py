@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from runrate.functions.columns import ColumnOrName, named
+from runrate.functions.columns import ColumnOrName, named, sums
 from runrate.functions.periods import day_of, month_number, month_of, month_start
 from runrate.functions.windows import so_far
 
@@ -63,6 +63,14 @@ def with_span(rows: DataFrame, start: Column, stop: Column) -> DataFrame:
     return rows.withColumns({"start": start, "stop": stop}).where(F.col("start") < F.col("stop"))
 
 
+def pooled_prices(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One span per key and pair of bounds, with the summed ``price_mrr`` of all that share them.
+
+    Where keys are few, this is the cheapest first step: one addition per row, on the map side.
+    """
+    return spans.groupBy(*keys, "start", "stop").agg(*sums("price_mrr"))
+
+
 def timeline(*keys: str) -> WindowSpec:
     """The window over one key's steps or runs, which are at most one per period."""
     return Window.partitionBy(*keys).orderBy("start")
@@ -73,12 +81,12 @@ def steps(spans: DataFrame, keys: Sequence[str], **amounts: ColumnOrName) -> Dat
 
     Null amounts count as 0.
     """
-    changes = [F.expr(f"coalesce(sum(if(sign > 0, {name}, -{name})), 0) {name}") for name in amounts]
+    changes = {name: F.expr(f"coalesce(sum(if(sign > 0, {name}, -{name})), 0)") for name in amounts}
     return (
         spans.select(*keys, "start", "stop", *named(amounts))
         .withColumn("sign", F.expr("explode(array(1, -1))"))
         .groupBy(*keys, F.expr("if(sign > 0, start, stop) AS start"))
-        .agg(F.expr("sum(sign) AS live"), *changes)
+        .agg(F.expr("sum(sign) AS live"), *named(changes))
     )
 
 

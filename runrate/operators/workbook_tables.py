@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runrate.functions import cells as cell
 from runrate.functions.money import zero_filled
 from runrate.operators import sheets
+from runrate.operators.skew import spread
 from runrate.sources.scratch import materialize
 from runrate.sources.workbooks import UNREADABLE, DecodedWorkbooks
 
@@ -75,7 +76,9 @@ class WorkbookTables:
         if tables is not None:
             loaded = loaded.where(F.col("table_name").isin(*tables))
         row_numbers = F.sequence(F.lit(cell.HEADER_ROW + 1), F.col("row_count") + cell.HEADER_ROW)
-        every_row = loaded.select("sheet_id", "table_name", F.explode(row_numbers).alias("row_no"))
+        every_row = spread(loaded, "sheet_id").select(
+            "sheet_id", "table_name", F.explode(row_numbers).alias("row_no")
+        )
         filled = sheets.with_column_names(
             self.decoded.cells, loaded.select("sheet_id", "table_name", "names")
         )
@@ -87,7 +90,7 @@ class WorkbookTables:
         )
 
     def uploads(self) -> DataFrame:
-        """Per file: its ``status``, the sheets and rows it loads, and the ``error`` if unreadable."""
+        """Per file: its ``status``, the sheets and rows it loads, and any ``error``."""
         totals = self.loaded.groupBy(F.col("book_id").alias("workbook_id")).agg(
             F.count("*").alias("sheet_count"), F.sum("row_count").alias("row_count")
         )

@@ -42,6 +42,13 @@ def channel_kpi(
     return monthly_report(rows, "acquisition_channel")
 
 
+def growth_efficiency(
+    spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
+) -> DataFrame:
+    """Over trailing quarters: revenue gained per unit lost, and net new ARR per unit spent."""
+    return monthly_report(model_at(spark, location, assumptions).growth_efficiency())
+
+
 def ltv_sensitivity(
     spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
 ) -> DataFrame:

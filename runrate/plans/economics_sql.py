@@ -39,6 +39,18 @@ SEGMENT_KPI = MONTH_END_TABLES + _KPI_BY_LABEL.format(label="segment", prefix="s
 
 CHANNEL_KPI = MONTH_END_TABLES + _KPI_BY_LABEL.format(label="acquisition_channel", prefix="ch")
 
+GROWTH_EFFICIENCY = f"""{COMPANY_TABLES},
+months AS (SELECT * FROM movements LEFT JOIN signups USING (month_start))
+SELECT calendar.month_start,
+       sum(new_mrr + expansion_mrr) / nullif(sum(contraction_mrr + churn_mrr), 0) AS quick_ratio,
+       (12 * sum(new_mrr + expansion_mrr - contraction_mrr - churn_mrr))::DOUBLE AS net_new_arr,
+       ifnull(sum(cac_total), 0)::DOUBLE AS cac_total,
+       net_new_arr / nullif(sum(cac_total), 0) AS arr_per_cac
+FROM calendar JOIN months
+    ON datediff('month', months.month_start, calendar.month_start) BETWEEN 0 AND 2
+GROUP BY calendar.month_start
+"""
+
 LTV_SENSITIVITY = f"""{COMPANY_TABLES},
 scenarios AS (
     SELECT *, unnest([70, 70, 80, 80, 90, 90])::BIGINT AS gross_margin_pct,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.assumptions import Assumptions
-from runrate.functions.periods import last_day_of, month_of
+from runrate.functions.periods import last_close, last_day_of, month_of
 from runrate.operators import bridge, ledger
 from runrate.plans.common import MID_JUNE_2025, model_at, monthly_report, report
 from runrate.sources.tables import Sources
@@ -24,7 +24,7 @@ def bridge_reconciliation(
 def derive_ledger(
     spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
 ) -> DataFrame:
-    """A ledger through the as-of month, made from subscriptions where the real one is unreliable."""
+    """A ledger made from subscriptions alone, for when the real one is missing or unreliable."""
     through = last_day_of(month_of(assumptions.as_of))
     return report(ledger.derive_ledger(Sources.at(spark, location).subscriptions, through))
 
@@ -34,8 +34,8 @@ def ledger_mismatches(
 ) -> DataFrame:
     """The customers whose ledger and subscriptions disagree at the last closed month end."""
     raw = Sources.at(spark, location)
-    last_close = last_day_of(month_of(assumptions.as_of) - 1)
-    return report(ledger.ledger_mismatches(raw.subscriptions, raw.events, last_close))
+    day = last_close(assumptions.as_of)
+    return report(ledger.ledger_mismatches(raw.subscriptions, raw.events, day))
 
 
 def ledger_running_balance(spark: SparkSession, location: str) -> DataFrame:

@@ -60,3 +60,30 @@ rules AS (
 SELECT table_name, rule, count(*) FILTER (breaks[rule]) AS bad_rows, count(breaks) AS total_rows
 FROM rules LEFT JOIN judged USING (table_name) GROUP BY ALL
 """
+
+# Stripping accents stands in for decomposition. The two differ on ligatures and the like.
+LABEL_VARIANTS = """
+WITH labels AS (
+    SELECT 'customers' AS table_name, 'segment' AS column_name, segment AS label FROM customers
+    UNION ALL SELECT 'customers', 'acquisition_channel', acquisition_channel FROM customers
+    UNION ALL SELECT 'subscriptions', 'plan', plan FROM subscriptions
+    UNION ALL SELECT 'mrr_events', 'event_type', event_type FROM mrr_events
+),
+spellings AS (
+    SELECT *, regexp_extract_all(lower(strip_accents(label)), '[a-z0-9]+') AS words,
+           count(*) AS row_count
+    FROM labels GROUP BY ALL
+)
+SELECT table_name, column_name, label,
+       first(label) OVER (PARTITION BY column_name, words ORDER BY row_count DESC, label)
+           AS usual_label,
+       row_count
+FROM spellings WHERE len(words) > 0 QUALIFY label <> usual_label
+"""
+
+DUPLICATE_UPLOADS = """
+SELECT workbook_id, file_name, uploaded_at,
+       first(workbook_id) OVER (PARTITION BY file_bytes ORDER BY uploaded_at, workbook_id)
+           AS original_id
+FROM workbooks QUALIFY workbook_id <> original_id
+"""

@@ -65,8 +65,8 @@ SELECT * REPLACE (price_mrr::DOUBLE AS price_mrr) FROM ({CHANGED_SUBSCRIPTIONS})
 SUBSCRIPTION_HISTORY = """
 WITH states AS (
     SELECT DISTINCT *,
-           if(op = 'delete', 'gone', to_json((customer_id, plan, start_date, end_date, price_mrr))::TEXT)
-               AS state
+           if(op = 'delete', 'gone',
+              to_json((customer_id, plan, start_date, end_date, price_mrr))::TEXT) AS state
     FROM subscription_changes
 ),
 turns AS (

@@ -105,6 +105,14 @@ def daily_mrr(
     return report(revenue.daily_mrr(subscriptions, assumptions.as_of), "calendar_date")
 
 
+def recognized_revenue(
+    spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
+) -> DataFrame:
+    """The revenue actually earned in each month, with prices prorated by the day."""
+    subscriptions = Sources.at(spark, location).subscriptions
+    return monthly_report(revenue.recognized_revenue(subscriptions, assumptions.as_of))
+
+
 def top_customers(
     spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
 ) -> DataFrame:

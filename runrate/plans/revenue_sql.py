@@ -77,6 +77,12 @@ LEFT JOIN subscriptions
 GROUP BY calendar_date
 """
 
+RECOGNIZED_REVENUE = f"""
+SELECT date_trunc('month', calendar_date)::DATE AS month_start, count(*) AS days,
+       sum(mrr / day(last_day(calendar_date))) AS revenue
+FROM ({DAILY_MRR}) WHERE live_subscriptions > 0 GROUP BY 1
+"""
+
 TOP_CUSTOMERS = f"""{MONTH_END_TABLES}
 SELECT month_start, segment, row_number() OVER (peers ORDER BY mrr DESC, customer_id) AS place,
        customer_id, mrr::DOUBLE AS mrr, mrr / sum(mrr) OVER peers AS mrr_share

@@ -7,10 +7,19 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports share most of their generated code; the default cache is too small to notice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams keep state for every account, which would outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
 
-def create_session(name: str = "runrate", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    name: str = "runrate", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The active session or a new one. Master, memory and catalog are left to the cluster."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()

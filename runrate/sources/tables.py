@@ -10,6 +10,9 @@ from runrate.sources.schemas import SCHEMAS, conform
 
 CATALOG_PREFIX = "catalog:"
 
+# A stream works off a backlog in batches of about this size, which is the most a stop can cost.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a folder of raw tables keeps one of them, as a Parquet file or a folder of files."""
@@ -77,12 +80,10 @@ class Sources:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A raw table in ``folder`` as a stream of Parquet files with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a plain path for a folder; a pattern may match a single file as well.
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
     return reader.parquet(table_path(literal_folder, f"{{{table}}}"))

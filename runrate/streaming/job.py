@@ -32,7 +32,7 @@ class StreamJob(ABC):
         """The stored result of all batches so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as "1 minute", or else until the input is used up."""
+        """Run a batch ``every`` interval, such as "1 minute", or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

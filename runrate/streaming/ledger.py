@@ -15,7 +15,7 @@ from runrate.functions.columns import sums
 from runrate.functions.money import or_zero
 from runrate.functions.movements import counts_as
 from runrate.operators.accounts import identified, profiles
-from runrate.operators.bridge import monthly_movements
+from runrate.operators.bridge import movement_totals, pivot_movements
 from runrate.sources.scratch import materialize
 from runrate.streaming.job import StreamJob, UpsertTable
 
@@ -23,11 +23,11 @@ from runrate.streaming.job import StreamJob, UpsertTable
 DELIVERY_RANK = ("recorded_at", "delta_mrr", "event_date", "event_type", "customer_id")
 
 
-def _most_complete(updates: DataFrame, key: str) -> DataFrame:
+def _most_complete(updates: DataFrame, *keys: str) -> DataFrame:
     """The newest version of each running total, which is the one that has seen most events."""
-    values = F.struct(*[name for name in updates.columns if name != key])
+    values = F.struct(*[name for name in updates.columns if name not in keys])
     newest = F.max_by(values, "event_count").alias("newest")
-    return updates.groupBy(key).agg(newest).select(key, "newest.*")
+    return updates.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
 class KeyedStreamJob(StreamJob):
@@ -52,10 +52,13 @@ class MrrChangeStream(KeyedStreamJob):
     """The four revenue movements of every month. A late entry restates its month."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return monthly_movements(stream).drop("delta_mrr")
+        return movement_totals(stream)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return _most_complete(rows, "month_start")
+        return _most_complete(rows, "month_start", "movement")
+
+    def result(self) -> DataFrame:
+        return pivot_movements(self.table.read()).drop("delta_mrr")
 
 
 class CleanLedgerStream(KeyedStreamJob):

@@ -15,6 +15,8 @@ CHANNELS = ["organic", "organic", "paid", "Paid", ""]
 PLANS = ["team", "team", "starter", "Team", "addon", ""]
 PRICES = [0, 10, 10, 25.5, 49.99, 100, 100, 250.01, -10, -120]
 EVENT_TYPES = ["new", "upgrade", "reactivation", "downgrade", "churn", "churn", "Churn", "new ", ""]
+DAYS_FROM_MONTH_START = [-2, -1, -1, 0, 0, 1, 14, 15]
+STRAY_DATES = [date(1969, 12, 30), date(2052, 1, 9)]
 
 # A trial long before the rest: a month of nameless revenue, one without any price, one free of
 # charge, and then nothing at all.
@@ -39,7 +41,7 @@ def tables(seed: int = 11) -> dict[str, list[tuple]]:
 
     def day() -> date:
         year, month = divmod(rng.randrange(35) + 9, 12)
-        return date(2022 + year, month + 1, 1) + timedelta(rng.choice([-2, -1, -1, 0, 0, 1, 14, 15]))
+        return date(2022 + year, month + 1, 1) + timedelta(rng.choice(DAYS_FROM_MONTH_START))
 
     def customer() -> int:
         return HOT_CUSTOMER if rng.random() < 1 / 3 else rng.randrange(2, 70)
@@ -70,7 +72,7 @@ def tables(seed: int = 11) -> dict[str, list[tuple]]:
 
     events = []
     for _ in range(600):
-        effective = day() if rng.random() < 0.97 else rng.choice([date(1969, 12, 30), date(2052, 1, 9)])
+        effective = day() if rng.random() < 0.97 else rng.choice(STRAY_DATES)
         posted = datetime.combine(effective + timedelta(rng.choice([0, 0, 5, 6, 7, 40])), time())
         amount = rng.choice(PRICES) * rng.choice([1, -1]) if rng.random() < 0.95 else 9000
         number = 1 if rng.random() < 1 / 3 else rng.randrange(2, 500)
@@ -87,7 +89,8 @@ def tables(seed: int = 11) -> dict[str, list[tuple]]:
         if number not in previous or rng.random() < 0.6:
             start = day()
             previous[number] = with_nulls(customer(), *terms(start, end_of(start)))
-        changes.append((change_id, moment, op, number, *(() if op == "delete" else previous[number])))
+        values = () if op == "delete" else previous[number]
+        changes.append((change_id, moment, op, number, *values))
 
     return {
         "customers": with_copies(customers),

@@ -61,7 +61,7 @@ def _rows(rows: Iterable[Sequence]) -> str:
 def xlsx(sheets: dict[str, list | str], shared: str = "", date1904: bool = False) -> bytes:
     """An XLSX file. A sheet is a list of rows or their XML. Parts are named against tab order."""
     parts = [f"worksheets/sheet{len(sheets) - at}.xml" for at in range(len(sheets))]
-    tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{at}"/>' for at, name in enumerate(sheets))
+    tabs = "".join(f'<sheet name={quoteattr(tab)} r:id="r{at}"/>' for at, tab in enumerate(sheets))
     members = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">'
@@ -75,8 +75,8 @@ def xlsx(sheets: dict[str, list | str], shared: str = "", date1904: bool = False
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
     }
     for part, rows in zip(parts, sheets.values()):
-        data = rows if isinstance(rows, str) else _rows(rows)
-        members[f"xl/{part}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        data = f"<sheetData>{rows if isinstance(rows, str) else _rows(rows)}</sheetData>"
+        members[f"xl/{part}"] = f'<worksheet xmlns="{MAIN}">{data}</worksheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, text in members.items():

@@ -38,7 +38,9 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+def stopped_at(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
     """Let a function or method raise :class:`Stopped` whenever its arguments meet ``when``."""
     original = getattr(owner, name)
 

@@ -64,7 +64,8 @@ def test_batches_may_be_merged_in_any_order_and_twice(spark, messy_tables, store
     store.merge(raw.changes.where("change_id < 120"))
 
     assert store.merge(raw.changes) == MergeCounts(0, 0, 0)
-    assert_matches_sql(report(store.read()), messy_tables, publishing_sql.MERGE_SUBSCRIPTION_CHANGES)
+    merged = report(store.read())
+    assert_matches_sql(merged, messy_tables, publishing_sql.MERGE_SUBSCRIPTION_CHANGES)
 
 
 def test_a_merge_is_counted_and_takes_effect_whole_or_not_at_all(spark, store, subscriptions):
@@ -127,7 +128,9 @@ def test_a_refresh_touches_only_the_months_that_change(spark, history, customers
     history.backfill(customers, subscriptions, AS_OF)
     first_quarter = [date(2024, month, 1) for month in (1, 2, 3)]
     unchanged_files = set(history.read(first_quarter).inputFiles())
-    changes = log(spark, (5, "update", SUBSCRIPTIONS[0]), (6, "delete", (107,)), (7, "delete", (108,)))
+    changes = log(
+        spark, (5, "update", SUBSCRIPTIONS[0]), (6, "delete", (107,)), (7, "delete", (108,))
+    )
     with stopped_before_completing(), pytest.raises(Stopped):
         history.refresh(customers, changes)
 

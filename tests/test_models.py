@@ -98,7 +98,8 @@ def test_tiers_explain_most_of_the_variance(spark, sample_tables, tmp_path):
     within = (points - points.groupby(tier).transform("mean")) ** 2
     assert within.sum().sum() <= 0.5 * (points**2).sum().sum()
     centres = read_published(spark, str(tmp_path), "centres").orderBy("mrr")
-    assert_rows(centres.select("tier", "customers"), [(at, sum(tier == at)) for at in range(5)], True)
+    sizes = [(number, sum(tier == number)) for number in range(5)]
+    assert_rows(centres.select("tier", "customers"), sizes, ordered=True)
 
 
 def test_the_forecast_is_close_in_the_back_test(spark, larger_tables):

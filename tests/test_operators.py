@@ -32,9 +32,8 @@ def test_customers_are_counted_exactly_across_many_words_and_before_1970(spark,
 
 def test_the_largest_amounts_are_summed_to_the_cent(spark):
     rows = [(1, 1, "team", JUN, None, "9999999999999999.99")] * 20
-    totals = revenue.monthly_mrr(
-        frame(spark, "customers", [(1,)] * 5), frame(spark, "subscriptions", rows), ASSUMPTIONS.as_of
-    )
+    customers = frame(spark, "customers", [(1,)] * 5)
+    totals = revenue.monthly_mrr(customers, frame(spark, "subscriptions", rows), ASSUMPTIONS.as_of)
     assert str(totals.first().mrr) == "999999999999999999.00"
 
 
@@ -77,7 +76,9 @@ def test_origins_are_those_found_by_walking_back(lengths_by_last_day):
 
 
 def test_payback_is_judged_below_the_cent(spark):
-    customers = frame(spark, "customers", [(1, MAY, None, "short", 8.01), (2, MAY, None, "even", 8)])
+    customers = frame(
+        spark, "customers", [(1, MAY, None, "short", 8.01), (2, MAY, None, "even", 8)]
+    )
     subscriptions = frame(
         spark, "subscriptions", [(1, 1, "team", MAY, None, 10.01), (2, 2, "team", MAY, None, 10)]
     )

@@ -49,7 +49,8 @@ def test_an_export_replaces_the_previous_one_in_month_order(
     spark, small_tables, messy_tables, tmp_path
 ):
     target = str(tmp_path)
-    as_text = marts.export_dashboard(spark, Sources.at(spark, small_tables), target, ASSUMPTIONS, "csv")
+    small = Sources.at(spark, small_tables)
+    as_text = marts.export_dashboard(spark, small, target, ASSUMPTIONS, "csv")
     april = as_text["kpi_health"].where("month_start = '2024-04-01'")
     assert_rows(april.select("arr", "nrr_ok"), [(None, None)])
 

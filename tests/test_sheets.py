@@ -199,8 +199,8 @@ def test_schema_drift(spark, folder, grids, tabs_with_data):
             key = plain.slug(name), plain.slug(header)
             seen[key].append((sheet_id, header, col_no))
             kinds[key] |= {kind for kind, _ in grids[sheet_id].columns.get(col_no, {}).values()}
-    expected = [
-        (*key, totals[key[0]], *[len(set(part)) for part in zip(*uses)], ",".join(sorted(kinds[key])))
-        for key, uses in seen.items()
-    ]
+    expected = []
+    for key, uses in seen.items():
+        distinct = [len(set(values)) for values in zip(*uses)]
+        expected.append((*key, totals[key[0]], *distinct, ",".join(sorted(kinds[key]))))
     assert_rows(sheets.schema_drift(spark, folder), expected)

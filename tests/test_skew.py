@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.windows import so_far
 from runrate.operators.skew import OrderedGroups, hot_key_filter, lookup_join
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import checkpoint
 from tests.support import assert_rows
 
 HOT_ROWS = 400
@@ -14,12 +14,13 @@ HOT_ROWS = 400
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Two hot keys, one of them null, and some small ones."""
+    """Two hot keys, one of them null, and some small ones, all spread over eight partitions."""
     rng = random.Random(5)
     keys = [1] * HOT_ROWS + [None] * 100 + [rng.randrange(2, 30) for _ in range(100)]
     rng.shuffle(keys)
     values = [(key, position, rng.choice([None, -3, 1, 8])) for position, key in enumerate(keys)]
-    return materialize(spark.createDataFrame(values, "key long, position long, value long"))
+    table = spark.createDataFrame(values, "key long, position long, value long")
+    return checkpoint(table.repartition(8, "position"))
 
 
 def largest_task(rows) -> int:

@@ -74,6 +74,25 @@ def test_validation_of_huge_skewed_tables(spark, messy_tables, as_if_huge):
     assert_matches_sql(counts, messy_tables, loading_sql.VALIDATE_SOURCES)
 
 
+def test_misspelled_labels_are_listed_with_their_usual_spelling(spark, messy_tables):
+    variants = loading.label_variants(spark, messy_tables)
+    assert_matches_sql(variants, messy_tables, loading_sql.LABEL_VARIANTS)
+    assert_rows(variants.where("label = 'SMB '").select("usual_label"), [("SMB",)])
+
+
+def test_a_repeated_upload_points_to_the_earliest_one(spark, tmp_path):
+    uploads = [
+        (1, "again", "2025-04-02", b"same"),
+        (2, "first", "2025-04-01", b"same"),
+        (3, "at the same time", "2025-04-01", b"same"),
+        (4, "first", "2025-04-01", b"other"),
+    ]
+    folder = write_tables(tmp_path, workbooks=uploads)
+    repeats = loading.duplicate_uploads(spark, folder)
+    assert_matches_sql(repeats, folder, loading_sql.DUPLICATE_UPLOADS)
+    assert_rows(repeats.select("workbook_id", "original_id"), [(1, 2), (3, 2)])
+
+
 def test_customers_without_an_id_are_quarantined(spark, tmp_path):
     folder = write_tables(tmp_path / "raw", customers=[(1, None, "SMB"), (None, None, "lost")])
     accounts.dedupe_customers(spark, folder, str(tmp_path))

@@ -80,14 +80,15 @@ def test_each_batch_emits_the_customers_it_changes(spark, tmp_path):
 def test_a_winback_takes_the_earliest_return_within_ninety_days_in_any_order(spark, tmp_path):
     for batch in (
         [(1, 1, "2024-03-31", "reactivation"), (2, 2, "2024-04-01", "reactivation")],
-        [(3, 1, "2024-01-01", "churn"), (4, 2, "2024-01-01", "churn"), (5, 1, "2023-12-31", "churn")],
+        [(3, 1, "2024-01-01", "churn"), (4, 2, "2024-01-01", "churn")],
+        [(5, 1, "2023-12-31", "churn")],
         [(6, 3, "2024-01-01", "churn"), (7, 3, "2024-02-01", "reactivation")],
         [(8, 3, "2024-01-01", "reactivation"), (9, 3, "2023-12-31", "reactivation")],
     ):
         folder = deliver(tmp_path, "mrr_events", batch)
     job = WinbackStream(spark, str(tmp_path / "job"))
     assert_rows(
-        job.catch_up(stream_table(spark, folder, "mrr_events", files_per_batch=1)),
+        job.catch_up(stream_table(spark, folder, "mrr_events", bytes_per_batch=1)),
         [(1, "2024-01-01", "2024-03-31", 90), (3, "2024-01-01", "2024-01-01", 0)],
     )
 

@@ -78,7 +78,9 @@ VALUES = st.one_of(
     st.text(st.characters(categories=["L", "N", "P", "Zs"], exclude_characters="_"), min_size=1),
     st.integers(),
     st.floats(allow_nan=False, allow_infinity=False),
-    st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)).map(lambda at: at.replace(microsecond=0)),
+    st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)).map(
+        lambda moment: moment.replace(microsecond=0)
+    ),
 )
 
 
