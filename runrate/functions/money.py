@@ -28,7 +28,17 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(column(numerator).cast("double"), column(denominator).cast("double"))
 
 
+def _decimal_scales(rows: DataFrame) -> dict[str, int]:
+    decimals = [field for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return {field.name: field.dataType.scale for field in decimals}
+
+
 def with_doubles(rows: DataFrame) -> DataFrame:
     """``rows`` with every decimal column as a double, the form in which reports are handed out."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return rows.withColumns({name: F.col(name).cast("double") for name in _decimal_scales(rows)})
+
+
+def with_widest_decimals(rows: DataFrame) -> DataFrame:
+    """``rows`` with every decimal column at Spark's greatest precision."""
+    widest = {name: DecimalType(38, scale) for name, scale in _decimal_scales(rows).items()}
+    return rows.withColumns({name: F.col(name).cast(kind) for name, kind in widest.items()})

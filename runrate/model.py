@@ -46,7 +46,7 @@ class RevenueModel:
         as_of = self._assumptions.as_of
         self._spine = _once(share, lambda: revenue.date_spine(*self._accounts, as_of))
         self._revenue = _once(share, lambda: revenue.monthly_mrr(*self._accounts, as_of))
-        self._customers = _once(share, lambda: revenue.monthly_customers(*self._accounts, as_of))
+        self._headcount = _once(share, lambda: revenue.monthly_customers(*self._accounts, as_of))
         self._movements = _once(share, lambda: bridge.monthly_movements(self._events))
         self._summary = _once(share, self._build_summary)
 
@@ -59,7 +59,7 @@ class RevenueModel:
         return self._sources.table("mrr_events", "event_date", "event_type", "delta_mrr")
 
     def _revenue_per_customer(self) -> DataFrame:
-        return revenue.with_arpu(self._revenue(), self._customers())
+        return revenue.with_arpu(self._revenue(), self._headcount())
 
     def _retention(self) -> DataFrame:
         return retention.with_retention(self._revenue(), self._movements())

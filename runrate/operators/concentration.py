@@ -11,8 +11,9 @@ from runrate.functions.periods import month_start
 from runrate.operators import spans
 from runrate.operators.accounts import paying_runs, with_profile
 from runrate.operators.revenue import align_months
-from runrate.operators.skew import OrderedGroups, join_null_safe, spread
+from runrate.operators.skew import OrderedGroups, join_null_safe
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import spread
 
 
 def top_customers(

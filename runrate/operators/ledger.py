@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from runrate.functions.money import or_zero
 from runrate.functions.movements import movement_name
 from runrate.operators.accounts import identified, look_up_profile
-from runrate.operators.skew import OrderedGroups, lookup_join, measured
+from runrate.operators.skew import OrderedGroups, lookup_join
 from runrate.operators.spans import live_on, valid_periods
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import measured
 
 
 def derive_ledger(subscriptions: DataFrame, through: date) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from runrate.functions.movements import GAIN_TYPES, LOSS_TYPES
 from runrate.functions.names import slug
 from runrate.operators.accounts import identified
-from runrate.operators.skew import lookup_join, measured
+from runrate.operators.skew import lookup_join
 from runrate.sources.schemas import REVENUE_TABLES
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import measured
 
 LABEL_COLUMNS = {
     "customers": ["segment", "acquisition_channel"],

@@ -20,7 +20,8 @@ from runrate.functions.windows import so_far
 from runrate.operators import spans
 from runrate.operators.accounts import identified
 from runrate.operators.activity import activity_bits, count_active
-from runrate.operators.skew import join_null_safe, lookup_join, measured
+from runrate.operators.skew import join_null_safe, lookup_join, many_to_many_left_join
+from runrate.sources.sizing import measured
 
 CUSTOMER_DIMENSIONS = ("segment", "acquisition_channel")
 DIMENSIONS = (*CUSTOMER_DIMENSIONS, "plan")
@@ -52,7 +53,7 @@ def described_spans(customers: DataFrame, subscriptions: DataFrame, as_of: date)
     """Subscriptions as spans of months, once per customer row, with its segment and channel."""
     attributes = customers.select("customer_id", *CUSTOMER_DIMENSIONS)
     active = spans.month_spans(subscriptions, as_of).drop("start_date", "end_date")
-    return lookup_join(active, attributes, ["customer_id"])
+    return many_to_many_left_join(active, attributes, "customer_id")
 
 
 def subscription_months(described: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from runrate.functions import cells as cell
 from runrate.functions import names
-from runrate.operators.skew import lookup_join, measured
+from runrate.operators.skew import lookup_join
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import measured
 
 SHEET_COLUMN = ["sheet_id", "col_no"]
 SHEET_ROW = ["sheet_id", "row_no"]

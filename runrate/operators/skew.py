@@ -14,12 +14,13 @@ from runrate.functions.columns import ColumnOrName, named
 from runrate.functions.money import or_zero
 from runrate.functions.windows import before, so_far
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import is_broadcastable, measured, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.runrate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Hot keys are looked for in this many shares of the key space, and this many are taken from each.
-# Any other key is a small fraction of the rows and takes the ordinary path, with the same result.
+# The key space is divided among this many sketches, and each names its most frequent keys. Any
+# other key is a small fraction of the rows and takes the ordinary path, with the same result.
 SKETCHES = 32
 HOT_KEYS_PER_SKETCH = 32
 
@@ -46,22 +47,6 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([row.item for row in hottest]) if hottest else None
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of their size is within the session's limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """Rows that may be far fewer than Spark can foresee, stored unless known to be small anyway."""
-    return rows if is_broadcastable(rows) else materialize(rows)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out few rows to all cores, before a step that turns each of them into many."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on ``keys`` in which null is a value like any other."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -90,8 +75,7 @@ def lookup_join(
     inspected = rows if keys_from is None else keys_from
     if is_broadcastable(lookup) or (is_hot := hot_key_filter(inspected, keys)) is None:
         return join(rows, lookup, list(keys))
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, ways).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     # The input partition tells exact copies apart and, unlike a random number, survives a retry.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     replicated = lookup.withColumns(
@@ -100,6 +84,20 @@ def lookup_join(
     return join(salted, replicated, [*keys, _SALT]).drop(_SALT)
 
 
+def many_to_many_left_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """A left join in which either side may have hot keys.
+
+    The keys that are hot among ``partners`` are joined with the sides swapped, so that it is their
+    partners that are spread out. They are sure to match, so an inner join loses none of their rows.
+    """
+    partners = partners.where(F.isnotnull(key))
+    if is_broadcastable(partners) or (crowded := hot_key_filter(partners, [key])) is None:
+        return lookup_join(rows, partners, [key])
+    return lookup_join(rows.where(~crowded), partners.where(~crowded), [key]).unionByName(
+        lookup_join(partners.where(crowded), measured(rows.where(crowded)), [key], "inner")
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Running sums, lag and lead within groups of any size.
@@ -194,5 +192,5 @@ class OrderedGroups:
             .agg(*named(summaries))
             .withColumns({name: across(name, slices) for name in summaries})
         )
-        # One row per hot key, of which there is a fixed most, plus one per shuffle partition.
+        # At most SKETCHES * HOT_KEYS_PER_SKETCH rows, plus one per shuffle partition.
         return join_null_safe(rows, F.broadcast(carried), slice_key, "left")

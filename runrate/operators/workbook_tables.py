@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from runrate.functions import cells as cell
 from runrate.functions.money import zero_filled
 from runrate.operators import sheets
-from runrate.operators.skew import spread
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import spread
 from runrate.sources.workbooks import UNREADABLE, DecodedWorkbooks
 
 # The type of each column of a table, from left to right; None for a column without values.

@@ -4,12 +4,14 @@ Rows are first written to a folder of their own and only then made visible, by p
 catalog at it. A write that fails or is stopped leaves the table as it was.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from runrate.sources.scratch import unique_name
+from runrate.sources import files
+from runrate.sources.scratch import is_unique_name, unique_name
 
 # A finished table waits under its name plus this until it has taken over from its predecessor.
 _SUCCESSOR_SUFFIX = "__next"
@@ -33,6 +35,12 @@ def _string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    """The folder of a table; empty for a view."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON").first()[0]
+    return json.loads(details).get("location", "")
+
+
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema unless it exists, at ``location`` or else in the warehouse folder."""
     place = f"LOCATION {_string(location)}" if location else ""
@@ -98,9 +106,7 @@ def add_columns(spark: SparkSession, name: str, columns: StructType) -> None:
 
 def add_partition(spark: SparkSession, name: str, rows: DataFrame, key: str, value: str) -> None:
     """Add ``rows``, which lack the partition column, to a table: all of them or none."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect()
-    location = [row.data_type for row in details if row.col_name == "Location"][-1]
-    rows.write.parquet(f"{location}/{key}={value}")
+    rows.write.parquet(f"{_location(spark, name)}/{key}={value}")
     spark.sql(f"ALTER TABLE {quoted(name)} ADD PARTITION ({quoted(key)} = {_string(value)})")
 
 
@@ -110,3 +116,12 @@ def partition_values(spark: SparkSession, name: str) -> set[str]:
         return set()
     partitions = spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect()
     return {row.partition.partition("=")[2] for row in partitions}
+
+
+def superseded_folders(spark: SparkSession, schema: str) -> list[str]:
+    """The staged folders of a schema that none of its tables uses. Ask while no job is writing."""
+    home = spark.catalog.getDatabase(quoted(schema)).locationUri
+    locations = [_location(spark, f"{schema}.{table}") for table in table_names(spark, schema)]
+    used = {location.rpartition("/")[2] for location in locations}
+    staged = filter(is_unique_name, files.list_names(spark, home))
+    return [f"{home}/{folder}" for folder in staged if folder not in used]

@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -45,10 +46,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed again when the Spark application ends."""
-    system, located = _locate(spark, path)
-    if system.exists(located):
-        raise FileExistsError(path)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
+class TemporaryFolder:
+    """A newly made folder, removed on request or else when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch_{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)

@@ -119,9 +119,11 @@ class PartedTable:
             return Manifest()
         return Manifest(**json.loads(files.read_text(self.spark, f"{folder}/{MANIFEST}")))
 
-    def read(self, parts: Collection[PartName] | None = None) -> DataFrame:
-        """The current rows of all parts, or of those named. Later commits do not affect them."""
-        manifest = self.manifest()
+    def read(
+        self, parts: Collection[PartName] | None = None, state: Manifest | None = None
+    ) -> DataFrame:
+        """The rows of all parts or of those named, as they are now or were in ``state``."""
+        manifest = state or self.manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been stored under {self.root}")
         wanted = manifest.parts if parts is None else manifest.parts.keys() & map(str, parts)

@@ -3,15 +3,21 @@
 Intermediate results are kept there rather than on executors, so losing one costs nothing.
 """
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.sources import files
+from runrate.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -30,18 +36,16 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
 
 
+def is_unique_name(name: str) -> bool:
+    """Whether ``name`` has the form that :func:`unique_name` gives."""
+    return re.fullmatch(r".+_[0-9a-f]{16}", name) is not None
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder in the shared folder, for results that are kept."""
     return f"{shared_folder(spark)}/runrate/{unique_name(purpose)}"
 
 
-def temporary_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder that lasts as long as the Spark application."""
-    folder = new_folder(spark, "scratch")
-    files.create_temporary_folder(spark, folder)
-    return folder
-
-
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new ``path`` and return them as read back from there."""
     rows.write.parquet(path, partitionBy=partition_by)
@@ -52,9 +56,21 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once for several uses.
 
     This cuts their lineage and tells Spark their true size, so that it broadcasts them in a join
-    only if they really are small.
+    only if they really are small. They are kept until the application or a :func:`scratch_scope`
+    around the call ends.
     """
-    return store(rows, f"{temporary_folder(rows.sparkSession)}/rows", *partition_by)
+    folder = TemporaryFolder(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/runrate")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return store(rows, f"{folder.path}/rows", *partition_by)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what this thread materializes inside the block, so that endless jobs pile up nothing."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

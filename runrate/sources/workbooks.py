@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from runrate.functions.cells import HEADER_ROW, as_number, this_cell
 from runrate.functions.shipping import ship_with_tasks
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import spread
 from runrate.sources.xlsx import Workbook
 
 ship_with_tasks(__name__)
@@ -98,11 +99,8 @@ class DecodedWorkbooks:
     @classmethod
     def of(cls, workbooks: DataFrame) -> "DecodedWorkbooks":
         """Decode a workbooks table. Unreadable files are set aside and never stop the job."""
-        uploads = workbooks.select("workbook_id", "file_name", "file_bytes")
-        # Decoding costs far more than reading, so even a small input should use every core.
-        cores = workbooks.sparkSession.sparkContext.defaultParallelism
-        if uploads.rdd.getNumPartitions() < cores:
-            uploads = uploads.repartition(cores, "workbook_id")
+        # Decoding costs far more than shuffling, and new files may all lie in one partition.
+        uploads = spread(workbooks.select("workbook_id", "file_name", "file_bytes"), "workbook_id")
         decoded = cls(materialize(uploads.mapInArrow(_decode_files, from_arrow_schema(_DECODED))))
         if failures := decoded.unreadable.count():
             log.warning("%d files are not readable XLSX files and add nothing", failures)

@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from runrate.functions.money import with_widest_decimals
 from runrate.sources.releases import PartedTable
+from runrate.sources.scratch import scratch_scope
 
 # This many stored parts of similar age are merged into one.
 PARTS_PER_MERGE = 4
@@ -38,7 +40,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.target}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -48,6 +50,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.store(batch, batch_id)
+
 
 class UpsertTable:
     """A keyed table whose upserts cost in proportion to the batch, not to the table.
@@ -75,15 +81,18 @@ class UpsertTable:
             rows.write.format("noop").mode("append").save()
         else:
             self._merge_older_parts()
-            self._table.commit(rows, f"0:{batch_id}", notes={"batch_id": batch_id})
+            # Summing widens a decimal, but merged and new parts must have the same schema.
+            widened = with_widest_decimals(rows)
+            self._table.commit(widened, f"0:{batch_id}", notes={"batch_id": batch_id})
         return self._table.read([f"0:{batch_id}"])
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """One row per key: all of them, or those that match a row of ``keys``."""
-        rows = self._table.read()
+        state = self._table.manifest()
+        rows = self._table.read(state=state)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return self._merge(rows)
+        return self._merge(rows) if len(state.parts) > 1 else rows
 
     def _merge_older_parts(self) -> None:
         """Parts are named ``level:batch``. A full level becomes one part of the next."""

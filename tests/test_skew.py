@@ -5,7 +5,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runrate.functions.windows import so_far
-from runrate.operators.skew import OrderedGroups, hot_key_filter, lookup_join
+from runrate.operators.skew import (
+    OrderedGroups,
+    hot_key_filter,
+    lookup_join,
+    many_to_many_left_join,
+)
 from runrate.sources.scratch import checkpoint
 from tests.support import assert_rows
 
@@ -44,6 +49,13 @@ def test_a_salted_join_spreads_even_exact_copies(spark, rows, as_if_huge):
     assert largest_task(joined) < HOT_ROWS * 0.75
 
 
+def test_a_join_may_be_skewed_on_either_side(spark, rows, as_if_huge):
+    few = spark.range(-5, 40).selectExpr("nullif(id, 0) AS key", "id AS x")
+    joined = many_to_many_left_join(few, rows, "key")
+    assert_rows(joined, few.join(rows, "key", "left"))
+    assert largest_task(joined) < HOT_ROWS * 0.75
+
+
 def test_sliced_groups_give_the_results_of_plain_windows(rows, as_if_huge):
     amount, kept = F.coalesce("value", F.lit(0)), ~F.col("position").between(100, 400)
     sliced = (

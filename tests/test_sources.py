@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate import RevenueModel, Sources
 from runrate.plans import accounts, loading, loading_sql
-from runrate.sources import catalog
+from runrate.sources import catalog, files
 from runrate.sources.releases import (
     PartedTable,
     new_release,
@@ -14,7 +14,7 @@ from runrate.sources.releases import (
     superseded_releases,
 )
 from runrate.sources.schemas import SchemaError, conform
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialize, scratch_scope
 from tests import small_business
 from tests.support import Stopped, assert_matches_sql, assert_rows, frame, write_tables
 
@@ -105,6 +105,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, inside)
+    assert not files.exists(spark, inside)
+    assert outside.count() == 3
+
+
 def test_a_release_counts_only_once_it_is_complete(spark, tmp_path):
     root = str(tmp_path)
     publish(root, numbers=spark.range(1))
@@ -139,3 +148,14 @@ def test_a_table_replacement_stopped_in_its_last_step_is_finished(spark, schema)
     catalog.replace_table(spark, f"{schema}.numbers__next", spark.range(2))
     assert catalog.table_exists(spark, f"{schema}.numbers")
     assert spark.table(f"{schema}.numbers").count() == 2
+
+
+def test_a_replaced_table_stays_readable_until_its_folder_is_deleted(spark, schema, tmp_path):
+    catalog.create_schema(spark, schema, str(tmp_path / "it's home"))
+    catalog.replace_table(spark, f"{schema}.numbers", spark.range(1))
+    earlier = spark.table(f"{schema}.numbers")
+    catalog.replace_table(spark, f"{schema}.numbers", earlier.union(earlier))
+
+    assert (earlier.count(), spark.table(f"{schema}.numbers").count()) == (1, 2)
+    (superseded,) = catalog.superseded_folders(spark, schema)
+    assert spark.read.parquet(superseded).count() == 1

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -98,9 +100,9 @@ def test_an_upsert_table_merges_its_parts_as_batches_pile_up(spark, tmp_path):
         return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
 
     table = UpsertTable(spark, str(tmp_path), merge)
-    batch = spark.range(0, 2, numPartitions=1).withColumn("seen", F.lit(1).cast("long"))
+    batch = spark.range(0, 2, numPartitions=1).withColumn("seen", F.lit(Decimal("0.25")))
     for batch_id in [*range(18), 17]:
         table.upsert(batch, batch_id)
 
-    assert_rows(table.read(), [(0, 18), (1, 18)])
+    assert_rows(table.read(), [(0, 4.5), (1, 4.5)])
     assert len(table.read().inputFiles()) == 3
