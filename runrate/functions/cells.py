@@ -1,7 +1,8 @@
 """Reading typed values out of spreadsheet cells, which have a ``kind`` and a ``cell_value``.
 
-Each ``as_...`` function takes a cell as a struct of those two. It gives null for a cell that
-cannot be read that way, and never fails.
+Each ``as_...`` function takes the SQL for a struct of those two, by default the current row's. It
+gives null for a cell that cannot be read that way, and never fails. They are written as SQL
+because a load builds one for every column of every table, which is slow with column objects.
 """
 
 from collections.abc import Callable
@@ -11,9 +12,15 @@ from pyspark.sql import functions as F
 
 from runrate.functions.columns import ColumnOrName, column
 
-CellReader = Callable[[Column], Column]
+CellReader = Callable[[str], Column]
 
 HEADER_ROW = 1
+THIS_CELL = "struct(kind, cell_value)"
+
+# Conditions on a table of cells. Errors, blanks and empty texts are no values; spaces are.
+HAS_VALUE = "kind NOT IN ('error', 'blank') AND cell_value != ''"
+IS_HEADER = f"{HAS_VALUE} AND row_no = {HEADER_ROW}"
+IS_DATA = f"{HAS_VALUE} AND row_no > {HEADER_ROW}"
 
 # A column is expected to hold dates if its name contains one of these anywhere.
 TEMPORAL_NAME_PARTS = ("date", "dt", "time")
@@ -26,75 +33,64 @@ _US_FORM = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})\z"
 _DOUBLE_DIGITS = 15
 
 
-def this_cell() -> Column:
-    """The current row of a table of cells, as a struct."""
-    return F.struct("kind", "cell_value")
-
-
-def has_value() -> Column:
-    """Whether the current cell holds anything. Errors, blanks and empty texts do not; spaces do."""
-    return ~F.col("kind").isin("error", "blank") & (F.col("cell_value") != "")
-
-
-def is_header() -> Column:
-    """Whether the current cell is a value in the header row."""
-    return has_value() & (F.col("row_no") == HEADER_ROW)
-
-
-def is_data() -> Column:
-    """Whether the current cell is a value below the header row."""
-    return has_value() & (F.col("row_no") > HEADER_ROW)
-
-
 def has_temporal_name(name: ColumnOrName) -> Column:
     """Whether a column's tidied name suggests dates. ``bandwidth`` does; its values decide."""
     return column(name).rlike("|".join(TEMPORAL_NAME_PARTS))
 
 
-def _text_if(cell: Column, *kinds: str) -> Column:
-    return F.when(cell.kind.isin(*kinds), cell.cell_value)
+def _cast_if(cell: str, kind: str, sql_type: str) -> str:
+    return f"try_cast(if({cell}.kind = '{kind}', {cell}.cell_value, NULL) AS {sql_type})"
 
 
-def as_text(cell: Column) -> Column:
+def as_text(cell: str = THIS_CELL) -> Column:
     """A cell of any kind, as it is stored."""
-    return cell.cell_value
+    return F.expr(f"{cell}.cell_value")
 
 
-def as_boolean(cell: Column) -> Column:
+def as_boolean(cell: str = THIS_CELL) -> Column:
     """A boolean cell."""
-    return _text_if(cell, "boolean").try_cast("boolean")
+    return F.expr(_cast_if(cell, "boolean", "boolean"))
 
 
-def as_number(cell: Column) -> Column:
+def as_number(cell: str = THIS_CELL) -> Column:
     """A number cell as a double."""
-    return _text_if(cell, "number").try_cast("double")
+    return F.expr(_cast_if(cell, "number", "double"))
 
 
-def as_whole_number(cell: Column) -> Column:
-    """A number cell that is whole and fits 64 bits, such as ``30.0`` or ``7E3``, exactly."""
-    number, exact = as_number(cell), cell.cell_value.try_cast("decimal(38,19)")
-    # A double is exact for short numbers and far cheaper to parse, so it settles nearly all cells.
-    is_short = (F.length(cell.cell_value) <= _DOUBLE_DIGITS) & (F.abs(number) < 10**_DOUBLE_DIGITS)
-    whole = F.when(is_short, number.cast("long")).when(exact % 1 == 0, exact.try_cast("long"))
-    return F.when(number == F.rint(number), whole)
+def as_money(cell: str = THIS_CELL) -> Column:
+    """A number cell in cents, halves going away from zero."""
+    return F.expr(_cast_if(cell, "number", "decimal(38, 2)"))
 
 
-def as_money(cell: Column) -> Column:
-    """A number cell in cents, halves going away from zero."""
-    return _text_if(cell, "number").try_cast("decimal(38,2)")
+def as_whole_number(cell: str = THIS_CELL) -> Column:
+    """A number cell that is whole and fits 64 bits, such as ``30.0`` or ``7E3``, exactly."""
+    number, exact = _cast_if(cell, "number", "double"), _cast_if(cell, "number", "decimal(38, 19)")
+    # A double is exact for short numbers and far cheaper to parse, so it settles nearly all cells.
+    return F.expr(f"""
+        CASE
+            WHEN {number} != rint({number}) THEN NULL
+            WHEN length({cell}.cell_value) <= {_DOUBLE_DIGITS}
+                AND abs({number}) < 1e{_DOUBLE_DIGITS} THEN bigint({number})
+            WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
+        END
+    """)
 
 
-def as_timestamp(cell: Column) -> Column:
+def as_timestamp(cell: str = THIS_CELL) -> Column:
     """A date or text cell that is a real date in one of the accepted forms."""
-    text = _text_if(cell, "date", "text")
-    reordered = F.regexp_replace(text, _US_FORM, "$3-$1-$2")
-    iso = F.when(text.rlike(_ISO_FORM), text).when(text.rlike(_US_FORM), reordered)
-    return iso.try_cast("timestamp_ntz")
+    text = f"{cell}.cell_value"
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {cell}.kind NOT IN ('date', 'text') THEN NULL
+            WHEN {text} RLIKE r'{_ISO_FORM}' THEN {text}
+            WHEN {text} RLIKE r'{_US_FORM}' THEN regexp_replace({text}, r'{_US_FORM}', '$3-$1-$2')
+        END AS timestamp_ntz)
+    """)
 
 
-def as_date(cell: Column) -> Column:
+def as_date(cell: str = THIS_CELL) -> Column:
     """Like :func:`as_timestamp`, without the time of day."""
-    return as_timestamp(cell).cast("date")
+    return F.to_date(as_timestamp(cell))
 
 
 READERS: dict[str, CellReader] = {
@@ -106,12 +102,13 @@ READERS: dict[str, CellReader] = {
 }
 
 
-def value_type(cell: Column) -> Column:
-    """The narrowest column type that holds a cell's value, as a key of :data:`READERS`."""
+def value_type() -> Column:
+    """The narrowest column type that holds the current cell's value, a key of :data:`READERS`."""
+    kind = F.col("kind")
     return (
-        F.when(as_whole_number(cell).isNotNull(), "long")
-        .when(cell.kind == "number", "double")
-        .when(cell.kind == "boolean", "boolean")
-        .when(cell.kind == "date", "timestamp")
+        F.when(F.isnotnull(as_whole_number()), "long")
+        .when(kind == "number", "double")
+        .when(kind == "boolean", "boolean")
+        .when(kind == "date", "timestamp")
         .otherwise("string")
     )

@@ -20,6 +20,7 @@ from runrate.operators.workbook_tables import Layout, WorkbookTables
 from runrate.sources import catalog
 from runrate.sources.schemas import has_no_values
 from runrate.sources.scratch import materialize, unique_name
+from runrate.sources.sizing import measured
 
 # No sheet or header can be given these names: slugs have no leading or double underscores.
 UPLOAD_LOG = "upload__log"
@@ -69,8 +70,9 @@ class RawTables:
 
         def per_row(table: str) -> DataFrame:
             rows = self.table(table)
-            filled = [F.isnotnull(name) for name in rows.columns if not name.startswith("_")]
-            values = F.size(F.array_remove(F.array(*filled), False))
+            own = [name for name in rows.columns if not name.startswith("_")]
+            filled = ", ".join(f"`{name}` IS NOT NULL" for name in own)
+            values = F.expr(f"size(array_remove(array({filled}), false))")
             return rows.select(F.lit(table), ROW_NO, values)
 
         nothing = self.spark.createDataFrame([], "table_name string, row_no int, values int")
@@ -103,7 +105,9 @@ class RawTables:
     ) -> LoadReport:
         """Add the files that are not in the log yet. It is safe to repeat, also after a stop."""
         if catalog.table_exists(self.spark, self._name(UPLOAD_LOG)):
-            workbooks = workbooks.join(self.upload_log(), "workbook_id", "left_anti")
+            # Comparing the ids alone keeps the bytes of earlier files out of the shuffle.
+            new = workbooks.select("workbook_id").subtract(self.upload_log().select("workbook_id"))
+            workbooks = workbooks.join(measured(new), "workbook_id", "left_semi")
         batch = WorkbookTables.of(workbooks, overrides)
         return self._load(batch, batch.layouts(), append=True)
 
@@ -158,19 +162,19 @@ class RawTables:
     def _extend(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Append by column name. Earlier rows are rewritten only if one of their types widens."""
         name, stored = self._name(table), self.table(table)
-        common = {
-            column: _lossless_type(column, stored, rows)
-            for column in rows.columns
-            if column in stored.columns
+        conflicts = {
+            field.name: _lossless_type(field.name, stored, rows)
+            for field in rows.schema
+            if field.name in stored.columns and field.dataType != stored.schema[field.name].dataType
         }
-        casts = {column: F.col(column).cast(kind) for column, kind in common.items()}
+        casts = {column: F.col(column).cast(kind) for column, kind in conflicts.items()}
         rows = rows.withColumns(casts)
-        if any(stored.schema[column].dataType != kind for column, kind in common.items()):
+        if any(stored.schema[column].dataType != kind for column, kind in conflicts.items()):
             added = rows.withColumn(LOAD_ID, F.lit(load_id))
             widened = stored.withColumns(casts)
             self._rewrite(table, widened.unionByName(added, allowMissingColumns=True))
             return
-        if new_columns := [field for field in rows.schema if field.name not in common]:
+        if new_columns := [field for field in rows.schema if field.name not in stored.columns]:
             catalog.add_columns(self.spark, name, StructType(new_columns))
         catalog.add_partition(self.spark, name, rows, LOAD_ID, load_id)
 
@@ -178,7 +182,7 @@ class RawTables:
 def _lossless_type(column: str, stored: DataFrame, added: DataFrame) -> DataType:
     """The narrowest type that holds both the stored and the added values of ``column``."""
     old, new = stored.schema[column].dataType, added.schema[column].dataType
-    if old == new or has_no_values(stored, column):
+    if old == StringType() and has_no_values(stored, column):
         return new
     if {old, new} == {LongType(), DoubleType()}:
         whole_numbers = stored if old == LongType() else added

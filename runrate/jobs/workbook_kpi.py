@@ -16,7 +16,7 @@ from runrate.functions import cells as cell
 from runrate.functions.money import with_doubles
 from runrate.jobs.concurrency import run_all
 from runrate.model import RevenueModel
-from runrate.operators.sheets import SUBSCRIPTION_FIELDS, NoDataError, read_fields
+from runrate.operators.sheets import SUBSCRIPTION_FIELDS, NoDataError, named_cell, read_fields
 from runrate.operators.workbook_tables import WorkbookTables
 from runrate.sources import catalog
 from runrate.sources.tables import Sources
@@ -44,18 +44,12 @@ FIELDS: dict[str, dict[str, cell.CellReader]] = {
 
 def _unreadable_values(table: str, rows: DataFrame) -> DataFrame:
     """Per column of one table, how many of its values there are and how many were made null."""
-    counts = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count(F.col("cells")[name]).alias("value_count"),
-            (F.count(F.col("cells")[name]) - F.count(read(F.col("cells")[name]))).alias(
-                "unreadable_count"
-            ),
-        )
-        for name, read in FIELDS[table].items()
-    ]
-    return rows.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+    counts = []
+    for name, read in FIELDS[table].items():
+        given, readable = F.count(F.expr(named_cell(name))), F.count(read(named_cell(name)))
+        counts.append(F.struct(F.lit(table), F.lit(name), given, given - readable))
+    per_column = rows.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+    return per_column.toDF("table_name", "column_name", "value_count", "unreadable_count")
 
 
 def summarize_workbooks(

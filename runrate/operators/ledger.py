@@ -125,12 +125,15 @@ def ledger_outliers(customers: DataFrame, events: DataFrame, factor: int = 50) -
     """Entries more than ``factor`` times the median size for their type and customer segment."""
     group = ["event_type", "segment"]
     amounts = events.where(F.col("delta_mrr") != 0).select(
-        "event_id", "customer_id", "event_type", "delta_mrr"
+        "event_id", "customer_id", "event_type", "delta_mrr", F.abs("delta_mrr").alias("size")
     )
-    entries = look_up_profile(amounts, customers, "segment").withColumn("size", F.abs("delta_mrr"))
-    typical = materialize(_lower_medians(entries, group, "size").toDF(*group, "typical_mrr"))
+    medians = _lower_medians(look_up_profile(amounts, customers, "segment"), group, "size")
+    typical = materialize(medians.withColumnRenamed("size", "typical_mrr"))
+    # Most entries are below even the lowest threshold, and need not be joined a second time.
+    lowest = typical.agg(F.min("typical_mrr") * factor).first()[0]
+    suspects = look_up_profile(amounts.where(F.col("size") > lowest), customers, "segment")
     return (
-        lookup_join(entries, typical, group, null_safe=True)
+        lookup_join(suspects, typical, group, null_safe=True)
         .where(F.col("size") > F.col("typical_mrr") * factor)
         .select("event_id", "customer_id", *group, "delta_mrr", "typical_mrr")
     )

@@ -44,7 +44,7 @@ def sheet_extents(cells: DataFrame) -> DataFrame:
     """
     row_count = F.max("row_no").cast("long") - cell.HEADER_ROW
     return (
-        cells.where(cell.has_value())
+        cells.where(cell.HAS_VALUE)
         .groupBy(*SHEET_ROW)
         .agg(F.max("col_no").alias("width"))
         .groupBy("sheet_id")
@@ -58,7 +58,7 @@ def sheet_extents(cells: DataFrame) -> DataFrame:
 
 
 def _with_data(sheets: DataFrame, cells: DataFrame) -> DataFrame:
-    return sheets.join(cells.where(cell.is_data()).select("sheet_id").distinct(), "sheet_id")
+    return sheets.join(cells.where(cell.IS_DATA).select("sheet_id").distinct(), "sheet_id")
 
 
 def nonempty_sheets(sheets: DataFrame, cells: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def normalize_columns(cells: DataFrame) -> DataFrame:
     header = F.when(F.col("row_no") == cell.HEADER_ROW, F.struct("col_no", "cell_value"))
     in_order = F.transform(F.sequence(F.lit(1), "width"), lambda at: F.try_element_at("known", at))
     return (
-        cells.where(cell.has_value() & (F.col("col_no") >= 1))
+        cells.where(f"{cell.HAS_VALUE} AND col_no >= 1")
         .groupBy("sheet_id", header.alias("header"))
         .agg(F.max("col_no").alias("width"))
         .groupBy("sheet_id")
@@ -125,15 +125,15 @@ def column_profiles(cells: DataFrame) -> DataFrame:
     That is their ``value_count``, the bits of their ``types`` and whether they are ``all_dates``.
     Profiles of several sheets combine by sum, ``bit_or`` and ``bool_and``.
     """
-    value, is_data = cell.this_cell(), F.col("row_no") > cell.HEADER_ROW
+    is_data = F.col("row_no") > cell.HEADER_ROW
     bits = F.create_map(*[F.lit(item) for pair in _TYPE_BITS.items() for item in pair])
     return (
-        cells.where(cell.has_value())
+        cells.where(cell.HAS_VALUE)
         .groupBy(*SHEET_COLUMN)
         .agg(
             F.count_if(is_data).alias("value_count"),
-            F.bit_or(F.when(is_data, bits[cell.value_type(value)])).alias("types"),
-            F.bool_and(F.when(is_data, cell.as_timestamp(value).isNotNull())).alias("all_dates"),
+            F.bit_or(F.when(is_data, bits[cell.value_type()])).alias("types"),
+            F.bool_and(F.when(is_data, cell.as_timestamp().isNotNull())).alias("all_dates"),
         )
     )
 
@@ -154,7 +154,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
 
 
 def _headers(cells: DataFrame) -> DataFrame:
-    return cells.where(cell.is_header()).select(
+    return cells.where(cell.IS_HEADER).select(
         *SHEET_COLUMN,
         F.col("cell_value").alias("header"),
         names.slug("cell_value").alias("header_slug"),
@@ -168,11 +168,11 @@ def coerce_temporal(cells: DataFrame) -> DataFrame:
     """
     candidates = _headers(cells).where(cell.has_temporal_name("header_slug"))
     values = lookup_join(
-        cells.where(cell.is_data()),
+        cells.where(cell.IS_DATA),
         materialize(candidates.select(*SHEET_COLUMN)),
         SHEET_COLUMN,
         "left_semi",
-    ).withColumn("parsed_at", cell.as_timestamp(cell.this_cell()))
+    ).withColumn("parsed_at", cell.as_timestamp())
     verdicts = values.groupBy(*SHEET_COLUMN).agg(
         F.bool_and(F.isnotnull("parsed_at")).alias("converted")
     )
@@ -194,7 +194,7 @@ def names_by_position(columns: DataFrame) -> DataFrame:
 
 def with_column_names(cells: DataFrame, named_sheets: DataFrame) -> DataFrame:
     """The data cells of ``named_sheets``, each with the ``column_name`` that its sheet gives it."""
-    values = cells.where(cell.is_data()).select(*SHEET_ROW, "col_no", "kind", "cell_value")
+    values = cells.where(cell.IS_DATA).select(*SHEET_ROW, "col_no", "kind", "cell_value")
     return (
         lookup_join(values, named_sheets, ["sheet_id"], "inner")
         .withColumn("column_name", F.try_element_at("names", "col_no"))
@@ -204,15 +204,20 @@ def with_column_names(cells: DataFrame, named_sheets: DataFrame) -> DataFrame:
 
 def assemble_rows(named_cells: DataFrame, *keys: str) -> DataFrame:
     """One row per sheet row, with its named ``cells`` as a map by column name."""
-    entry = F.when(F.col("column_name").isNotNull(), F.struct("column_name", cell.this_cell()))
+    entry = F.when(F.isnotnull("column_name"), F.struct("column_name", F.expr(cell.THIS_CELL)))
     return named_cells.groupBy(*SHEET_ROW, *keys).agg(
         F.map_from_entries(F.collect_list(entry)).alias("cells")
     )
 
 
+def named_cell(column_name: str) -> str:
+    """The SQL for one cell of an assembled row."""
+    return f"cells[{column_name!r}]"
+
+
 def read_fields(fields: Mapping[str, cell.CellReader]) -> list[Column]:
     """The typed columns of an assembled row. A column that its sheet lacks is null."""
-    return [read(F.col("cells")[name]).alias(name) for name, read in fields.items()]
+    return [read(named_cell(name)).alias(name) for name, read in fields.items()]
 
 
 def stack_sheets(
@@ -241,7 +246,7 @@ def schema_drift(sheets: DataFrame, cells: DataFrame) -> DataFrame:
         "sheet_id", names.slug("sheet_name").alias("sheet_slug")
     )
     totals = loadable.groupBy("sheet_slug").agg(F.count("*").alias("total_sheets"))
-    kinds = cells.where(cell.is_data()).select(*SHEET_COLUMN, "kind").distinct()
+    kinds = cells.where(cell.IS_DATA).select(*SHEET_COLUMN, "kind").distinct()
     columns = (
         _headers(cells)
         .join(kinds, SHEET_COLUMN, "left")

@@ -75,13 +75,20 @@ def lookup_join(
     inspected = rows if keys_from is None else keys_from
     if is_broadcastable(lookup) or (is_hot := hot_key_filter(inspected, keys)) is None:
         return join(rows, lookup, list(keys))
+    return join(*_salted(rows, lookup, keys, is_hot), [*keys, _SALT]).drop(_SALT)
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with one of many salts if their key is hot, and ``lookup`` with each such salt."""
     salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     # The input partition tells exact copies apart and, unlike a random number, survives a retry.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     replicated = lookup.withColumns(
         {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     ).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(salted, replicated, [*keys, _SALT]).drop(_SALT)
+    return salted, replicated
 
 
 def many_to_many_left_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Where a lookup's partitions turn out this small, a hash join spares the large side its sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Reports share most of their generated code; the default cache is too small to notice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams keep state for every account, which would outgrow the executors' heaps.

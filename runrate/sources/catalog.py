@@ -69,7 +69,7 @@ def stage_table(
 ) -> StagedTable:
     """Write ``rows`` to a new folder in the schema of ``schema.table``, unseen by its readers."""
     schema, _, table = name.rpartition(".")
-    path = f"{spark.catalog.getDatabase(quoted(schema)).locationUri}/{unique_name(table)}"
+    path = f"{spark.catalog.getDatabase(schema).locationUri}/{unique_name(table)}"
     rows.write.parquet(path, partitionBy=partition_by)
     return StagedTable(path, rows.schema, partition_by)
 
@@ -120,7 +120,7 @@ def partition_values(spark: SparkSession, name: str) -> set[str]:
 
 def superseded_folders(spark: SparkSession, schema: str) -> list[str]:
     """The staged folders of a schema that none of its tables uses. Ask while no job is writing."""
-    home = spark.catalog.getDatabase(quoted(schema)).locationUri
+    home = spark.catalog.getDatabase(schema).locationUri
     locations = [_location(spark, f"{schema}.{table}") for table in table_names(spark, schema)]
     used = {location.rpartition("/")[2] for location in locations}
     staged = filter(is_unique_name, files.list_names(spark, home))

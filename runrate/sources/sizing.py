@@ -1,6 +1,7 @@
 """Decisions that depend on how large a DataFrame is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runrate.sources.scratch import materialize
 
@@ -33,4 +34,5 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to at least every core, before a step that turns each into many."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     by_size = min(estimated_bytes(rows) // BYTES_PER_HEAVY_TASK, shuffle_partitions(rows))
-    return rows.repartition(max(cores, by_size), *keys)
+    # On the bare keys, Spark would drop the shuffle after a join that it may then coalesce.
+    return rows.repartition(max(cores, by_size), F.xxhash64(*keys))

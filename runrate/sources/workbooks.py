@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from runrate.functions.cells import HEADER_ROW, as_number, this_cell
+from runrate.functions.cells import HEADER_ROW, as_number
 from runrate.functions.shipping import ship_with_tasks
 from runrate.sources.scratch import materialize
 from runrate.sources.sizing import spread
@@ -140,5 +140,5 @@ class DecodedWorkbooks:
             "col_no",
             "kind",
             F.when(F.col("kind") != "number", F.col("cell_value")).alias("text_value"),
-            as_number(this_cell()).alias("number_value"),
+            as_number().alias("number_value"),
         )
