@@ -12,6 +12,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from runrate.functions.columns import ColumnOrName
 from runrate.functions.shipping import ship_with_tasks
@@ -21,6 +22,10 @@ ship_with_tasks(__name__)
 # SQL keywords that sheets are often named after, and that cannot name a table.
 RESERVED_TABLE_NAMES = ("user", "order", "select", "table", "group", "where")
 
+_SHEET_COLUMNS = pa.list_(
+    pa.struct({"col_no": pa.int32(), "header": pa.string(), "column_name": pa.string()})
+)
+
 
 def slugify(text: str) -> str:
     """``text`` in lower case without accents, its runs of letters and digits joined by "_"."""
@@ -56,18 +61,25 @@ def _slug_batch(texts: pa.Array) -> pa.Array:
     return slugs.take(encoded.indices)
 
 
-def _column_names_batch(header_rows: pa.Array) -> pa.Array:
-    return pa.array(map(unique_column_names, header_rows.to_pylist()), pa.list_(pa.string()))
+def _columns_batch(header_maps: pa.Array, widths: pa.Array) -> pa.Array:
+    def columns(known: dict[int, str], width: int) -> list[tuple[int, str | None, str]]:
+        places = range(1, width + 1)
+        headers = [known.get(col_no) for col_no in places]
+        return list(zip(places, headers, unique_column_names(headers)))
+
+    sheets = map(columns, map(dict, header_maps.to_pylist()), widths.to_pylist())
+    return pa.array(sheets, _SHEET_COLUMNS)
 
 
 def slug(text: ColumnOrName) -> Column:
-    """:func:`slugify` for a column."""
-    return F.arrow_udf(_slug_batch, "string")(text)
+    """:func:`slugify` for a column. The slug of null is empty."""
+    # Were it nullable, Spark would run the UDF once more for the null filter of any join on it.
+    return F.coalesce(F.arrow_udf(_slug_batch, "string")(text), F.lit(""))
 
 
-def column_names(headers: ColumnOrName) -> Column:
-    """:func:`unique_column_names` for a column of header rows."""
-    return F.arrow_udf(_column_names_batch, "array<string>")(headers)
+def sheet_columns(headers: ColumnOrName, width: ColumnOrName) -> Column:
+    """A sheet's columns with their unique names, from a map of its headers by ``col_no``."""
+    return F.arrow_udf(_columns_batch, from_arrow_type(_SHEET_COLUMNS))(headers, width)
 
 
 def table_name(sheet_slug: Column) -> Column:

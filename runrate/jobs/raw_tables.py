@@ -61,6 +61,10 @@ class RawTables:
         """The stored rows of one table."""
         return self.spark.table(catalog.quoted(self._name(table)))
 
+    def contents(self, table: str) -> DataFrame:
+        """The stored rows of one table, without the columns that say where they came from."""
+        return self.table(table).drop(WORKBOOK_ID, ROW_NO, LOAD_ID)
+
     def upload_log(self) -> DataFrame:
         """One row per file of every finished load."""
         return self.table(UPLOAD_LOG)

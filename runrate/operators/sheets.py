@@ -102,7 +102,6 @@ def route_sheets(
 def normalize_columns(cells: DataFrame) -> DataFrame:
     """A unique, safe ``column_name`` for each column of each sheet, up to its last used one."""
     header = F.when(F.col("row_no") == cell.HEADER_ROW, F.struct("col_no", "cell_value"))
-    in_order = F.transform(F.sequence(F.lit(1), "width"), lambda at: F.try_element_at("known", at))
     return (
         cells.where(f"{cell.HAS_VALUE} AND col_no >= 1")
         .groupBy("sheet_id", header.alias("header"))
@@ -112,10 +111,8 @@ def normalize_columns(cells: DataFrame) -> DataFrame:
             F.max("width").alias("width"),
             F.map_from_entries(F.collect_list("header")).alias("known"),
         )
-        .select("sheet_id", in_order.alias("header"))
-        .withColumn("column_name", names.column_names("header"))
-        .select("sheet_id", F.posexplode(F.arrays_zip("header", "column_name")))
-        .select("sheet_id", (F.col("pos") + 1).alias("col_no"), "col.header", "col.column_name")
+        .withColumn("columns", names.sheet_columns("known", "width"))
+        .select("sheet_id", F.inline_outer("columns"))
     )
 
 

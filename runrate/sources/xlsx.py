@@ -18,6 +18,10 @@ from runrate.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The size of a sheet's grid.
+MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
+
 # Day 0 of the two date systems.
 EPOCH_1900 = datetime(1899, 12, 30)
 EPOCH_1904 = datetime(1904, 1, 1)
@@ -79,16 +83,28 @@ class Workbook:
         """Every cell with a value, tab by tab. Errors and empty texts are left out."""
         for sheet_no, tab in enumerate(self._tabs, start=1):
             link = next(value for key, value in tab.attrib.items() if key.endswith("}id"))
-            sheet_name, row_no = tab.attrib["name"], 0
-            for row in self._elements(self._links[link][1], "row"):
-                row_no, col_no = int(row.get("r", row_no + 1)), 0
-                for element in row:
-                    letters = element.get("r", "").rstrip("0123456789")
-                    col_no = _column_number(letters) if letters else col_no + 1
+            sheet_name = tab.attrib["name"]
+            for row_no, row in self._rows(self._links[link][1]):
+                for col_no, element in row.items():
                     kind, value = self._value(element)
                     if value:
                         yield sheet_no, sheet_name, row_no, col_no, kind, value
 
+    def _rows(self, part: str) -> Iterator[tuple[int, dict[int, Element]]]:
+        """Each row's number and its cells by column. One without an address follows the last."""
+        row_no, seen = 0, set()
+        for row in self._elements(part, "row"):
+            row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, {}
+            for element in row:
+                letters = element.get("r", "").rstrip("0123456789")
+                col_no = _column_number(letters) if letters else col_no + 1
+                cells[col_no] = element
+            on_grid = 1 <= row_no <= MAX_ROWS and all(1 <= at <= MAX_COLUMNS for at in cells)
+            if row_no in seen or not on_grid:
+                raise ValueError(f"row {row_no} of {part} is repeated or off the grid")
+            seen.add(row_no)
+            yield row_no, cells
+
     def _relationships(self, part: str) -> dict[str, tuple[str, str]]:
         """By link id, the role and the archive path of the parts that ``part`` points to."""
         folder, name = posixpath.split(part)

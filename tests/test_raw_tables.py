@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from runrate.jobs.raw_tables import LOAD_ID, ROW_NO, UPLOAD_LOG, WORKBOOK_ID, RawTables
+from runrate.jobs.raw_tables import ROW_NO, UPLOAD_LOG, WORKBOOK_ID, RawTables
 from runrate.operators.sheets import NoDataError
 from runrate.plans import loading, streams
 from runrate.sources import catalog
@@ -20,10 +20,6 @@ def files(spark, *books: dict, first_id: int = 1):
     return frame(spark, "workbooks", uploads(*map(xlsx, books), first_id=first_id))
 
 
-def contents(tables: RawTables, table: str):
-    return tables.table(table).drop(WORKBOOK_ID, ROW_NO, LOAD_ID)
-
-
 def test_sample_files_load_whole(spark, sample_tables, schema):
     sheet_count, row_count, value_count = Counter(), Counter(), Counter()
     for *_, content in read_rows(sample_tables, "workbooks"):
@@ -49,7 +45,7 @@ def test_sheets_stack_by_column_name_and_are_typed_by_all_their_values(spark, ta
     for _ in range(2):
         report = tables.replace(workbooks, overrides={"Sales": "order_t"})
 
-    stored = contents(tables, "order_t").select("id", "due_date", "width", "code", "paid")
+    stored = tables.contents("order_t").select("id", "due_date", "width", "code", "paid")
     assert (report.written, report.failed) == (["order_t"], {})
     assert [kind for _, kind in stored.dtypes] == [
         "bigint",
@@ -82,7 +78,7 @@ def test_a_failed_table_spares_the_others_and_is_filled_by_a_rerun(spark, tables
 
     assert not tables.append(workbooks).failed
 
-    assert_rows(contents(tables, "a").union(contents(tables, "b")), [(1,), (2,)])
+    assert_rows(tables.contents("a").union(tables.contents("b")), [(1,), (2,)])
     assert_rows(tables.upload_log().select("workbook_id", "status"), [(1, "loaded")])
 
 
@@ -94,10 +90,10 @@ def test_appending_adds_columns_and_widens_types_without_losing_values(spark, ta
     tables.append(files(spark, later, first_id=2))
 
     assert_rows(
-        contents(tables, "t"),
+        tables.contents("t"),
         [(1.0, str(beyond_double), "7", True, None), (1.5, "0.5", "A7", None, "new")],
     )
-    assert_rows(contents(tables, "u"), [(1, None), (None, "new")])
+    assert_rows(tables.contents("u"), [(1, None), (None, "new")])
 
 
 def test_an_append_stopped_before_its_log_doubles_nothing(spark, tables):

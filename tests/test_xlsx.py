@@ -74,6 +74,14 @@ def test_cells_keep_their_places_and_tabs_their_order():
     assert [cell[:4] for cell in cells] == [(2, "Q&A", 7, 28), (2, "Q&A", 7, 29), (2, "Q&A", 8, 1)]
 
 
+@pytest.mark.parametrize(
+    "rows", ['<row r="2"/><row r="2"/>', '<row r="2000000000"/>', '<row><c r="ZZZZ1"/></row>']
+)
+def test_impossible_places_make_a_file_unreadable(rows):
+    with pytest.raises(ValueError, match="repeated or off the grid"):
+        list(Workbook(xlsx({"Sheet": rows})).cells())
+
+
 VALUES = st.one_of(
     st.text(st.characters(categories=["L", "N", "P", "Zs"], exclude_characters="_"), min_size=1),
     st.integers(),
