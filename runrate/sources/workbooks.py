@@ -81,6 +81,7 @@ def _decode_file(workbook_id: int, file_name: str, content: bytes) -> list[pa.Re
         raise
     except Exception as error:
         reason = f"{type(error).__name__}: {error}"
+        log.warning("could not read %s (%s)", file_name, reason)
         return [_record_batch(workbook_id, [(None, file_name, None, None, UNREADABLE, reason)])]
 
 
