@@ -1,8 +1,7 @@
 """The stored subscriptions table, kept current from the change log instead of being reloaded."""
 
 import logging
-from collections import Counter
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,18 +64,16 @@ class SubscriptionStore:
         return surviving_rows(self._table.read())
 
     def merge(self, changes: DataFrame) -> MergeCounts:
-        """Apply a batch of the change log in one step."""
+        """Apply a batch of the change log in one step. Its counts are stored with the table."""
         bucket = _bucket(self._table.manifest().notes["buckets"])
         effective = materialize(self._effective(materialize(latest_changes(changes))))
-        tally = effective.groupBy(bucket.alias("bucket"), "outcome").count().collect()
-        if touched := {row.bucket for row in tally}:
+        tallies = [F.count_if(F.col("outcome") == field.name) for field in fields(MergeCounts)]
+        touched, *totals = effective.agg(F.collect_set(bucket), *tallies).first()
+        counts = MergeCounts(*totals)
+        if touched:
             kept = untouched_by(effective, self._table.read(touched))
             merged = kept.unionByName(effective.drop("outcome"))
-            self._table.commit(merged, bucket, touched)
-        outcomes: Counter[str] = Counter()
-        for row in tally:
-            outcomes[row.outcome] += row["count"]
-        counts = MergeCounts(outcomes["inserted"], outcomes["updated"], outcomes["deleted"])
+            self._table.commit(merged, bucket, touched, {"last_merge": asdict(counts)})
         log.info("merged subscription changes: %s", counts)
         return counts
 

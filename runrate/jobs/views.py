@@ -7,6 +7,7 @@ the operators do, by steps and runs, and the tests hold the two to the same resu
 
 import logging
 import re
+from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,34 +113,36 @@ def statements(script: str) -> list[str]:
     return [text.strip() for text in found if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()]
 
 
-def run_sql_files(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    """Run the ``.sql`` files in ``folder`` in name order, with ``schema`` as the current one.
+def read_sql_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The text of each ``.sql`` file in ``folder``, by file name."""
+    names = [name for name in files.list_names(spark, folder) if name.lower().endswith(".sql")]
+    if not names:
+        raise FileNotFoundError(f"there is no .sql file in {folder}")
+    return {name: files.read_text(spark, f"{folder}/{name}") for name in names}
+
+
+def run_sql_files(spark: SparkSession, scripts: Mapping[str, str], schema: str) -> DataFrame | None:
+    """Run SQL files in the order of their names, with ``schema`` as the current one.
 
     Returns the rows of the last statement that yields any columns.
 
     Raises:
         SqlFileError: For the first file that fails. Later files are not run.
     """
-    result, previous_schema = None, spark.catalog.currentDatabase()
+    results, previous_schema = [], spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(schema)
     try:
-        for name in files.list_names(spark, folder):
-            if name.lower().endswith(".sql"):
-                result = _run_file(spark, f"{folder}/{name}") or result
+        for name in sorted(scripts):
+            results += _run_file(spark, name, scripts[name])
     finally:
         spark.catalog.setCurrentDatabase(previous_schema)
-    return result
+    return results[-1] if results else None
 
 
-def _run_file(spark: SparkSession, path: str) -> DataFrame | None:
-    log.info("running %s", path)
-    result = None
+def _run_file(spark: SparkSession, name: str, script: str) -> list[DataFrame]:
+    log.info("running %s", name)
     try:
-        for statement in statements(files.read_text(spark, path)):
-            rows = spark.sql(statement)
-            if rows.columns:
-                # Queries are lazy. Running each now pins its errors on the file that holds it.
-                result = checkpoint(rows)
+        # Queries are lazy. Running each at once pins its errors on the file that holds it.
+        return [checkpoint(rows) for rows in map(spark.sql, statements(script)) if rows.columns]
     except Exception as error:
-        raise SqlFileError(f"{path} failed: {error}") from error
-    return result
+        raise SqlFileError(f"{name} failed: {error}") from error

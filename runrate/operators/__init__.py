@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. Money comes back as exact decimals."""
+"""Transformations from DataFrames to DataFrames. Money comes back as exact decimals.
+
+Some look for hot keys or store a result that they use twice, so calling one may run a Spark job.
+"""

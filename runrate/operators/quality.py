@@ -31,7 +31,7 @@ def rules(table: str) -> dict[str, Column]:
         "null_amount": F.isnull(amount_column),
     }
     if table != "customers":
-        broken["unknown_customer"] = F.isnull("_listed")
+        broken["unknown_customer"] = F.isnull("customer_id") | F.col("_unlisted")
     if table == "subscriptions":
         broken["ends_before_start"] = F.col("end_date") < F.to_date("start_date")
     if table == "mrr_events":
@@ -42,6 +42,10 @@ def rules(table: str) -> dict[str, Column]:
     return broken
 
 
+def _customer_ids(rows: DataFrame) -> DataFrame:
+    return identified(rows).select("customer_id").distinct()
+
+
 def offending_rows(rows: DataFrame, table: str, customers: DataFrame) -> DataFrame:
     """The rows of ``table`` that break any rule, with the names of their ``broken_rules``."""
     id_column = REVENUE_TABLES[table][0]
@@ -50,10 +54,12 @@ def offending_rows(rows: DataFrame, table: str, customers: DataFrame) -> DataFra
         .agg((F.count(id_column) > 1).alias("_repeated"))
         .where(F.col("_repeated"))
     )
+    # Only the offending ids are joined back. They are usually few, and the rows then stay put.
     marked = rows
     if table != "customers":
-        listed = identified(customers).select("customer_id", F.lit(True).alias("_listed"))
-        marked = lookup_join(marked, listed.distinct(), ["customer_id"])
+        unlisted = _customer_ids(rows).join(_customer_ids(customers), "customer_id", "left_anti")
+        flagged = measured(unlisted).withColumn("_unlisted", F.lit(True))
+        marked = lookup_join(marked, flagged, ["customer_id"])
     marked = lookup_join(marked, measured(repeated), [id_column], keys_from=rows)
     names = F.array(*[F.when(broken, name) for name, broken in rules(table).items()])
     return marked.where(F.greatest(*rules(table).values())).select(

@@ -1,7 +1,7 @@
 """Named reports and jobs, each ready to run as ``function(spark, location)``.
 
-``location`` is a folder of raw Parquet tables or, except for the streams, a catalog schema given
-as ``catalog:NAME``. Money comes back as doubles. Jobs that write take a ``target`` folder and
+``location`` is a folder of raw Parquet tables or, except for the streams, anything else that
+``Sources.at`` takes. Money comes back as doubles. Jobs that write take a ``target`` folder and
 otherwise use a new one in the cluster's shared folder.
 
 Beside each module lies one of plain DuckDB SQL that states the same results the slow and obvious

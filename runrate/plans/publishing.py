@@ -66,8 +66,12 @@ def install_views(
         raw_schema = schema
         views.register_folder(spark, location, raw_schema)
     views.install_views(spark, raw_schema, schema, assumptions)
-    with resources.as_file(resources.files(__package__) / "analyst_sql") as examples:
-        return views.run_sql_files(spark, sql_folder or f"file://{examples}", schema)
+    if sql_folder:
+        scripts = views.read_sql_files(spark, sql_folder)
+    else:
+        examples = resources.files(__package__) / "analyst_sql"
+        scripts = {example.name: example.read_text() for example in examples.iterdir()}
+    return views.run_sql_files(spark, scripts, schema)
 
 
 def export_dashboard(

@@ -29,7 +29,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, located = _locate(spark, folder)
     if not system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+    # Joined in the JVM, a listing of any length crosses over to Python in a single call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -127,7 +127,7 @@ class PartedTable:
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been stored under {self.root}")
         wanted = manifest.parts if parts is None else manifest.parts.keys() & map(str, parts)
-        paths = [f"{self.root}/{manifest.parts[name]}" for name in wanted]
+        paths = [f"{self.root}/{manifest.parts[name]}" for name in sorted(wanted)]
         schema = StructType.fromJson(manifest.schema)
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)

@@ -6,9 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.sources.schemas import SCHEMAS, conform
+from runrate.sources.schemas import SCHEMAS, SchemaError, conform
+from runrate.sources.workbooks import read_workbook_folder
 
 CATALOG_PREFIX = "catalog:"
+XLSX_PREFIX = "xlsx:"
 
 # A stream works off a backlog in batches of about this size, which is the most a stop can cost.
 BYTES_PER_BATCH = 256 * 2**30
@@ -34,8 +36,13 @@ class Sources:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Sources":
-        """The tables in a folder of Parquet files, or in a schema given as ``catalog:NAME``."""
+        """The tables in a folder of Parquet files, or in a schema given as ``catalog:NAME``.
+
+        ``xlsx:PATH`` gives a spreadsheet file, or a folder of them, as the workbooks table.
+        """
         location = str(location)
+        if location.startswith(XLSX_PREFIX):
+            return cls.of(workbooks=read_workbook_folder(spark, location.removeprefix(XLSX_PREFIX)))
         if location.startswith(CATALOG_PREFIX):
             schema = location.removeprefix(CATALOG_PREFIX)
             return cls(lambda table: spark.table(catalog_name(spark, schema, table)))
@@ -44,7 +51,13 @@ class Sources:
     @classmethod
     def of(cls, **tables: DataFrame) -> "Sources":
         """Tables that the caller already holds as DataFrames, by name."""
-        return cls(tables.__getitem__)
+
+        def open_table(name: str) -> DataFrame:
+            if name not in tables:
+                raise SchemaError(f"table {name} is missing; there are only: {', '.join(tables)}")
+            return tables[name]
+
+        return cls(open_table)
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """A table with its declared columns, or only those named."""

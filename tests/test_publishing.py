@@ -99,7 +99,7 @@ def test_sql_files_run_in_name_order_until_one_fails(spark, schema, tmp_path):
         (tmp_path / name).write_text(script)
 
     with pytest.raises(views.SqlFileError, match="2_fails_when_run.sql"):
-        views.run_sql_files(spark, str(tmp_path), schema)
+        views.run_sql_files(spark, views.read_sql_files(spark, str(tmp_path)), schema)
 
     assert catalog.table_names(spark, schema) == ["first", "second"]
     assert spark.catalog.currentDatabase() == "default"
