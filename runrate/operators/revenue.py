@@ -21,7 +21,7 @@ from runrate.operators import spans
 from runrate.operators.accounts import identified
 from runrate.operators.activity import activity_bits, count_active
 from runrate.operators.skew import join_null_safe, lookup_join, many_to_many_left_join
-from runrate.sources.sizing import measured
+from runrate.sources.sizing import measured, spread_if_small
 
 CUSTOMER_DIMENSIONS = ("segment", "acquisition_channel")
 DIMENSIONS = (*CUSTOMER_DIMENSIONS, "plan")
@@ -52,6 +52,7 @@ def align_months(months: DataFrame, *series: DataFrame) -> DataFrame:
 def described_spans(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Subscriptions as spans of months, once per customer row, with its segment and channel."""
     attributes = customers.select("customer_id", *CUSTOMER_DIMENSIONS)
+    subscriptions = spread_if_small(subscriptions, "subscription_id", "start_date")
     active = spans.month_spans(subscriptions, as_of).drop("start_date", "end_date")
     return many_to_many_left_join(active, attributes, "customer_id")
 

@@ -5,7 +5,9 @@ catalog at it. A write that fails or is stopped leaves the table as it was.
 """
 
 import json
+import logging
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,8 @@ from pyspark.sql.types import StructType
 from runrate.sources import files
 from runrate.sources.scratch import is_unique_name, unique_name
 
+log = logging.getLogger(__name__)
+
 # A finished table waits under its name plus this until it has taken over from its predecessor.
 _SUCCESSOR_SUFFIX = "__next"
 
@@ -35,10 +39,19 @@ def _string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _location(spark: SparkSession, name: str) -> str:
-    """The folder of a table; empty for a view."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON").first()[0]
-    return json.loads(details).get("location", "")
+def _details(spark: SparkSession, name: str) -> dict[str, Any]:
+    """What the catalog knows of a table or view, such as its ``type`` and ``location``."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON").first()[0])
+
+
+def _retire(spark: SparkSession, name: str) -> None:
+    """Free a table's name and keep its files. Dropping a managed table would delete them."""
+    if _details(spark, name)["type"] == "MANAGED":
+        kept_as = unique_name(f"{name}__replaced")
+        spark.sql(f"ALTER TABLE {quoted(name)} RENAME TO {quoted(kept_as)}")
+        log.warning("the previous table %s is kept as %s", name, kept_as)
+    else:
+        spark.sql(f"DROP TABLE {quoted(name)}")
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -88,7 +101,7 @@ def register_table(spark: SparkSession, name: str, staged: StagedTable) -> None:
     if staged.partition_by:
         spark.catalog.recoverPartitions(new_name)
     if replaces:
-        spark.sql(f"DROP TABLE {quoted(name)}")
+        _retire(spark, name)
         spark.sql(f"ALTER TABLE {new_name} RENAME TO {quoted(name)}")
 
 
@@ -106,7 +119,8 @@ def add_columns(spark: SparkSession, name: str, columns: StructType) -> None:
 
 def add_partition(spark: SparkSession, name: str, rows: DataFrame, key: str, value: str) -> None:
     """Add ``rows``, which lack the partition column, to a table: all of them or none."""
-    rows.write.parquet(f"{_location(spark, name)}/{key}={value}")
+    location = _details(spark, name)["location"]
+    rows.write.parquet(f"{location}/{key}={value}")
     spark.sql(f"ALTER TABLE {quoted(name)} ADD PARTITION ({quoted(key)} = {_string(value)})")
 
 
@@ -121,7 +135,7 @@ def partition_values(spark: SparkSession, name: str) -> set[str]:
 def superseded_folders(spark: SparkSession, schema: str) -> list[str]:
     """The staged folders of a schema that none of its tables uses. Ask while no job is writing."""
     home = spark.catalog.getDatabase(schema).locationUri
-    locations = [_location(spark, f"{schema}.{table}") for table in table_names(spark, schema)]
-    used = {location.rpartition("/")[2] for location in locations}
+    tables = [_details(spark, f"{schema}.{table}") for table in table_names(spark, schema)]
+    used = {table.get("location", "").rpartition("/")[2] for table in tables}
     staged = filter(is_unique_name, files.list_names(spark, home))
     return [f"{home}/{folder}" for folder in staged if folder not in used]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from runrate.sources.scratch import materialize
 
-# Where each row makes much work, this much input is enough for one task.
+# Where each row makes much work: the least input that is worth a task, and what is plenty for one.
+MIN_BYTES_PER_HEAVY_TASK = 2**17
 BYTES_PER_HEAVY_TASK = 2**20
 
 
@@ -36,3 +37,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     by_size = min(estimated_bytes(rows) // BYTES_PER_HEAVY_TASK, shuffle_partitions(rows))
     # On the bare keys, Spark would drop the shuffle after a join that it may then coalesce.
     return rows.repartition(max(cores, by_size), F.xxhash64(*keys))
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`spread`, but only for an input so small that its scan would leave cores idle."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // MIN_BYTES_PER_HEAVY_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 and is_broadcastable(rows) else rows

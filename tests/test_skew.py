@@ -12,6 +12,7 @@ from runrate.operators.skew import (
     many_to_many_left_join,
 )
 from runrate.sources.scratch import checkpoint
+from runrate.sources.sizing import spread_if_small
 from tests.support import assert_rows
 
 HOT_ROWS = 400
@@ -56,6 +57,14 @@ def test_a_join_may_be_skewed_on_either_side(spark, rows, as_if_huge):
     assert largest_task(joined) < HOT_ROWS * 0.75
 
 
+def test_only_a_small_input_is_dealt_out_before_it_is_expanded(spark):
+    def partitions(size: int) -> int:
+        return spread_if_small(spark.range(0, size, numPartitions=1), "id").rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert [partitions(size) for size in (10, 10**6, 10**9)] == [1, cores, 1]
+
+
 def test_sliced_groups_give_the_results_of_plain_windows(rows, as_if_huge):
     amount, kept = F.coalesce("value", F.lit(0)), ~F.col("position").between(100, 400)
     sliced = (

@@ -159,3 +159,11 @@ def test_a_replaced_table_stays_readable_until_its_folder_is_deleted(spark, sche
     assert (earlier.count(), spark.table(f"{schema}.numbers").count()) == (1, 2)
     (superseded,) = catalog.superseded_folders(spark, schema)
     assert spark.read.parquet(superseded).count() == 1
+
+
+def test_replacing_a_managed_table_keeps_its_rows_under_another_name(spark, schema):
+    catalog.create_schema(spark, schema)
+    spark.range(3).write.saveAsTable(f"{schema}.numbers")
+    catalog.replace_table(spark, f"{schema}.numbers", spark.range(1))
+    tables = catalog.table_names(spark, schema)
+    assert [spark.table(f"{schema}.{table}").count() for table in tables] == [1, 3]
