@@ -103,7 +103,7 @@ COHORT_IRR = f"""{COHORT_MEMBER_TABLES},
 search AS (
     SELECT cohort_month, acquisition_channel, cost::DOUBLE AS cac_total,
            list({{'months': age + 1, 'margin': 0.8 * mrr::DOUBLE}}) AS flows,
-           -32::DOUBLE AS low, 32::DOUBLE AS half
+           -64::DOUBLE AS low, 64::DOUBLE AS half
     FROM channel_ages WHERE cost > 0 AND mrr > 0 GROUP BY 1, 2, 3
     UNION ALL
     SELECT cohort_month, acquisition_channel, cac_total, flows,
