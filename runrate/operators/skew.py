@@ -4,6 +4,7 @@ Most metrics avoid the problem by summing per key and period before anything els
 are for the rest, which need every single row. They change where rows are processed, never which.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -84,7 +85,8 @@ def _salted(
     """``rows`` with one of many salts if their key is hot, and ``lookup`` with each such salt."""
     salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     # The input partition tells exact copies apart and, unlike a random number, survives a retry.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*hashable, F.spark_partition_id()), salts))
     replicated = lookup.withColumns(
         {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     ).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
