@@ -1,7 +1,7 @@
 """Safe table and column names from what people type into spreadsheets.
 
-Spark has no Unicode decomposition, so these run as Arrow UDFs. They see only sheet names and
-header rows, never the data below.
+Spark has no Unicode decomposition, so these run as Arrow UDFs. They see only sheet names, header
+rows and distinct labels, never the data below.
 """
 
 import re
@@ -27,11 +27,14 @@ _SHEET_COLUMNS = pa.list_(
 )
 
 
+def _plain(text: str) -> str:
+    decomposed = unicodedata.normalize("NFKD", text)
+    return "".join(char for char in decomposed if unicodedata.category(char)[0] != "M").lower()
+
+
 def slugify(text: str) -> str:
     """``text`` in lower case without accents, its runs of letters and digits joined by "_"."""
-    decomposed = unicodedata.normalize("NFKD", text)
-    unmarked = "".join(char for char in decomposed if unicodedata.category(char)[0] != "M")
-    return "_".join(re.findall("[a-z0-9]+", unmarked.lower()))
+    return "_".join(re.findall("[a-z0-9]+", _plain(text)))
 
 
 def unique_column_names(headers: Sequence[str | None]) -> list[str]:
@@ -61,6 +64,11 @@ def _slug_batch(texts: pa.Array) -> pa.Array:
     return slugs.take(encoded.indices)
 
 
+def _letters_batch(texts: pa.Array) -> pa.Array:
+    plain = (_plain(text or "") for text in texts.to_pylist())
+    return pa.array(("".join(filter(str.isalnum, text)) for text in plain), pa.string())
+
+
 def _columns_batch(header_maps: pa.Array, widths: pa.Array) -> pa.Array:
     def columns(known: dict[int, str], width: int) -> list[tuple[int, str | None, str]]:
         places = range(1, width + 1)
@@ -77,6 +85,11 @@ def slug(text: ColumnOrName) -> Column:
     return F.coalesce(F.arrow_udf(_slug_batch, "string")(text), F.lit(""))
 
 
+def bare_letters(text: ColumnOrName) -> Column:
+    """Only the letters and digits of a text, of any script, in lower case and without accents."""
+    return F.arrow_udf(_letters_batch, "string")(text)
+
+
 def sheet_columns(headers: ColumnOrName, width: ColumnOrName) -> Column:
     """A sheet's columns with their unique names, from a map of its headers by ``col_no``."""
     return F.arrow_udf(_columns_batch, from_arrow_type(_SHEET_COLUMNS))(headers, width)

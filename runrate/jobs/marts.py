@@ -33,6 +33,9 @@ MARTS = {
     "channel_kpi": RevenueModel.channel_kpi,
 }
 
+# The other tables have only a few rows per month. Spark lists a partition column last.
+PARTITIONED_BY = {"mrr_extension": "month_start"}
+
 PANELS = {
     "arr_waterfall": RevenueModel.arr_waterfall,
     "retention_trend": RevenueModel.retention_trend,
@@ -67,7 +70,8 @@ def publish_marts(
     catalog.create_schema(spark, schema, schema_location)
 
     def stage(table: str) -> catalog.StagedTable:
-        return catalog.stage_table(spark, f"{schema}.{table}", with_doubles(MARTS[table](model)))
+        rows = with_doubles(MARTS[table](model))
+        return catalog.stage_table(spark, f"{schema}.{table}", rows, PARTITIONED_BY.get(table))
 
     with submitted(spark, stage, MARTS) as staged:
         for table, future in staged.items():

@@ -1,23 +1,20 @@
 """The stored subscription-by-month history: built in resumable runs, then refreshed by changes."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.functions.money import zero_filled
+from runrate.functions.money import or_zero, zero_filled
 from runrate.functions.periods import first_day_of, month_of
 from runrate.operators import spans
-from runrate.operators.changes import (
-    latest_changes,
-    newer_than,
-    surviving_rows,
-    touched_by,
-    untouched_by,
-)
+from runrate.operators.changes import latest_changes, newer_than, surviving_rows, untouched_by
 from runrate.operators.revenue import described_spans, mrr_extension, subscription_months
+from runrate.sources.keyed import UpsertTable, rows_with_keys
 from runrate.sources.releases import PartedTable
 from runrate.sources.scratch import materialize
 
@@ -25,13 +22,20 @@ log = logging.getLogger(__name__)
 
 MONTHS_PER_STEP = 12
 
+# The row count and the MRR of each month.
+Totals = dict[date, tuple[int, Decimal]]
+
 
 class MonthHistory:
-    """The rows of ``mrr_extension``, stored so that any month can be read or replaced alone."""
+    """The rows of ``mrr_extension``, stored so that any month can be read or replaced alone.
+
+    The manifest keeps each month's row count and MRR. The deciding changes are kept whole beside
+    the months, so that months added later obey them too.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._months = PartedTable(spark, f"{root}/months")
-        self._applied = PartedTable(spark, f"{root}/applied_changes")
+        self._applied = UpsertTable(spark, f"{root}/changes", latest_changes, "subscription_id")
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The stored rows of all months, or only of those whose first days are given."""
@@ -42,6 +46,10 @@ class MonthHistory:
         runs = self._months.manifest().notes.get("completed", {})
         return {date.fromisoformat(month): run_no for month, run_no in runs.items()}
 
+    def totals(self) -> DataFrame:
+        """The ``row_count`` and ``mrr`` of each stored month, without reading any of its rows."""
+        return _as_frame(self._months.spark, self._totals())
+
     def progress(self) -> DataFrame:
         """Per stored month: its ``row_count``, its ``mrr`` and the ``run_no`` that completed it."""
         runs = F.create_map(*[F.lit(item) for pair in self.completed().items() for item in pair])
@@ -52,6 +60,18 @@ class MonthHistory:
             .withColumn("run_no", runs[F.col("month_start")].cast("long"))
         )
 
+    def _totals(self) -> Totals:
+        noted = self._months.manifest().notes.get("totals", {})
+        return {date.fromisoformat(month): (n, Decimal(mrr)) for month, (n, mrr) in noted.items()}
+
+    def _totals_after(self, differences: Iterable[tuple[date, int, Decimal]]) -> dict[str, tuple]:
+        """The totals to note once the months' counts and sums have moved by ``differences``."""
+        totals = self._totals()
+        for month, added_rows, added_mrr in differences:
+            row_count, mrr = totals.get(month, (0, 0))
+            totals[month] = row_count + added_rows, mrr + added_mrr
+        return {str(month): (n, str(mrr)) for month, (n, mrr) in totals.items() if n}
+
     def backfill(
         self,
         customers: DataFrame,
@@ -66,12 +86,17 @@ class MonthHistory:
         costs one step at most. ``months_per_step=None`` takes a single step. ``stop_after`` ends
         the run early, to fit a long backfill into several maintenance windows.
         """
+        if self._applied.next_batch_id():
+            applied = self._applied.read()
+            subscriptions = untouched_by(applied, subscriptions).unionByName(surviving_rows(applied))
         completed = self.completed()
         run_no = max(completed.values(), default=0) + 1
         last = month_of(min(as_of, stop_after or as_of))
         earliest = F.least(F.min("start"), F.lit(last))
         first = spans.month_spans(subscriptions, as_of).agg(earliest).first()[0]
-        missing = sorted(set(range(first, last + 1)) - set(map(month_of, completed)))
+        # A change that reaches back before the first month has been written by its refresh.
+        present = map(month_of, [*completed, *self._totals()])
+        missing = sorted(set(range(first, last + 1)).difference(present))
         if not missing:
             return []
         step = months_per_step or len(missing)
@@ -95,7 +120,11 @@ class MonthHistory:
         )
         days = [first_day_of(month) for month in months]
         rows = subscription_months(clipped).where(F.col("month_start").isin(days))
-        notes = {"completed": {str(month): run_no for month, run_no in completed.items()}}
+        added = spans.monthly_sums(clipped, [], mrr="price_mrr").where(F.col("period").isin(months))
+        notes = {
+            "completed": {str(month): run_no for month, run_no in completed.items()},
+            "totals": self._totals_after(added.select("month_start", "live", "mrr").collect()),
+        }
         self._months.commit(rows, F.col("month_start"), days, notes)
 
     def refresh(self, customers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -104,42 +133,43 @@ class MonthHistory:
         Only months whose rows really differ are rewritten, all in one step. A change that is
         older than one applied earlier is ignored.
         """
-        before = self.read()
-        latest = latest_changes(changes)
-        if self._applied.exists():
-            latest = newer_than(latest, self._applied.read())
-        latest = materialize(latest)
+        before, latest = self.totals(), materialize(latest_changes(changes))
+        if batch_id := self._applied.next_batch_id():
+            applied = self._applied.read(latest.select("subscription_id"))
+            latest = materialize(newer_than(latest, applied))
+        if latest.isEmpty():
+            return _restatement(before, before)
         fresh = mrr_extension(customers, surviving_rows(latest), max(self.completed()))
-        stale = touched_by(latest, before)
-        if months := _months_that_differ(stale, fresh):
+        stale = rows_with_keys(self.read(), latest.select("subscription_id"))
+        differences = _differences(stale, fresh).collect()
+        if months := [row.month_start for row in differences]:
             kept = untouched_by(latest, self.read(months))
             rows = fresh.where(F.col("month_start").isin(months)).unionByName(kept)
-            self._months.commit(rows, F.col("month_start"), months)
+            notes = {"totals": self._totals_after(differences)}
+            self._months.commit(rows, F.col("month_start"), months, notes)
         # Should the job stop right here, its rerun finds no month that differs and ends the same.
-        self._remember(latest.select("subscription_id", "change_id"))
+        self._applied.upsert(latest, batch_id)
         log.info("restated %d months", len(months))
-        return _restatement(before, self.read())
+        return _restatement(before, self.totals())
 
-    def _remember(self, marks: DataFrame) -> None:
-        if self._applied.exists():
-            marks = marks.union(self._applied.read().join(marks, "subscription_id", "left_anti"))
-        self._applied.commit(marks, "all")
 
-
-def _months_that_differ(stale: DataFrame, fresh: DataFrame) -> list[date]:
+def _differences(stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each month whose rows differ in any way, with the rows and the MRR that it gains."""
     signed = stale.withColumn("sign", F.lit(-1)).unionByName(fresh.withColumn("sign", F.lit(1)))
     unmatched = signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("net")).where("net != 0")
-    return [row.month_start for row in unmatched.select("month_start").distinct().collect()]
+    gained = or_zero(F.sum(F.col("net") * F.col("price_mrr")))
+    return unmatched.groupBy("month_start").agg(F.sum("net"), gained)
 
 
-def _restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    def totals(rows: DataFrame, when: str) -> DataFrame:
-        return rows.groupBy("month_start").agg(
-            F.count("*").alias(f"rows_{when}"), F.sum("price_mrr").alias(f"mrr_{when}")
-        )
+def _as_frame(spark: SparkSession, totals: Totals) -> DataFrame:
+    kinds = {"month_start": pa.date32(), "row_count": pa.int64(), "mrr": pa.decimal128(38, 10)}
+    rows = [dict(zip(kinds, (month, *figures))) for month, figures in totals.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(kinds)))
 
+
+def _restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
-        totals(before, "before")
-        .join(totals(after, "after"), "month_start", "full")
+        before.toDF("month_start", "rows_before", "mrr_before")
+        .join(after.toDF("month_start", "rows_after", "mrr_after"), "month_start", "full")
         .select("month_start", *zero_filled("rows_before", "rows_after", "mrr_before", "mrr_after"))
     )

@@ -2,9 +2,10 @@
 
 Besides its sheet's columns, every row records where it came from: ``_workbook_id``, ``_row_no``
 and the ``_load_id`` that partitions the table. A log beside the tables lists every file of every
-finished load. A schema has one loader at a time.
+finished load, and another what could not be loaded. A schema has one loader at a time.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -20,12 +21,16 @@ from runrate.operators.workbook_tables import Layout, WorkbookTables
 from runrate.sources import catalog
 from runrate.sources.schemas import has_no_values
 from runrate.sources.scratch import materialize, unique_name
-from runrate.sources.sizing import measured
+
+log = logging.getLogger(__name__)
 
 # No sheet or header can be given these names: slugs have no leading or double underscores.
-UPLOAD_LOG = "upload__log"
+UPLOAD_LOG, PROBLEM_LOG = "upload__log", "load__problems"
 WORKBOOK_ID, ROW_NO, LOAD_ID = "_workbook_id", "_row_no", "_load_id"
 
+CHANGED_FILE, FAILED_TABLE = "changed_file", "failed_table"
+
+FEW_FILES_PER_CORE = 64
 LARGEST_EXACT_DOUBLE = 2**53
 
 
@@ -69,6 +74,11 @@ class RawTables:
         """One row per file of every finished load."""
         return self.table(UPLOAD_LOG)
 
+    def problems(self) -> DataFrame | None:
+        """What loads have left out, if anything: each failed table and each changed file."""
+        exists = catalog.table_exists(self.spark, self._name(PROBLEM_LOG))
+        return self.table(PROBLEM_LOG).drop(LOAD_ID) if exists else None
+
     def sizes(self, tables: list[str]) -> DataFrame:
         """The stored ``sheet_count``, ``row_count`` and non-null ``value_count`` of ``tables``."""
 
@@ -107,14 +117,46 @@ class RawTables:
     def append(
         self, workbooks: DataFrame, overrides: Mapping[str, str] | None = None
     ) -> LoadReport:
-        """Add the files that are not in the log yet. It is safe to repeat, also after a stop."""
+        """Add the files that are not in the log yet. It is safe to repeat, also after a stop.
+
+        A file that has changed since its rows were loaded is not loaded beside them, but listed
+        among the :meth:`problems`. One whose earlier version gave no rows counts as new.
+        """
         if catalog.table_exists(self.spark, self._name(UPLOAD_LOG)):
-            # Comparing the ids alone keeps the bytes of earlier files out of the shuffle.
-            new = workbooks.select("workbook_id").subtract(self.upload_log().select("workbook_id"))
-            workbooks = workbooks.join(measured(new), "workbook_id", "left_semi")
+            unseen = materialize(self._unseen(workbooks))
+            changed = unseen.where("has_rows").select(F.lit(CHANGED_FILE), "file_name", "digest")
+            if not changed.isEmpty():
+                self._report(changed)
+            new = unseen.where("NOT has_rows").select("workbook_id")
+            workbooks = workbooks.join(new, "workbook_id", "left_semi")
+            cores = self.spark.sparkContext.defaultParallelism
+            if new.count() <= FEW_FILES_PER_CORE * cores:
+                # So few files may all lie in one partition of the scan.
+                workbooks = workbooks.repartition(cores, F.xxhash64("workbook_id"))
         batch = WorkbookTables.of(workbooks, overrides)
         return self._load(batch, batch.layouts(), append=True)
 
+    def _unseen(self, workbooks: DataFrame) -> DataFrame:
+        """The files whose contents the log lacks. Comparing digests keeps bytes out of shuffles."""
+        logged = self.upload_log().groupBy("workbook_id").agg(
+            F.collect_set("digest").alias("digests"), F.sum("row_count").alias("row_count")
+        )
+        return (
+            workbooks.select("workbook_id", "file_name", content_digest())
+            .join(logged, "workbook_id", "left")
+            .where("digests IS NULL OR NOT array_contains(digests, digest)")
+            .selectExpr("workbook_id", "file_name", "digest", "zeroifnull(row_count) > 0 has_rows")
+        )
+
+    def _report(self, problems: DataFrame) -> None:
+        name, load_id = self._name(PROBLEM_LOG), unique_name("load")
+        rows = problems.toDF("problem", "name", "detail").withColumn("found_at", F.localtimestamp())
+        if catalog.table_exists(self.spark, name):
+            catalog.add_partition(self.spark, name, rows, LOAD_ID, load_id)
+        else:
+            self._rewrite(PROBLEM_LOG, rows.withColumn(LOAD_ID, F.lit(load_id)))
+        log.warning("not everything was loaded; see the table %s", name)
+
     def _name(self, table: str) -> str:
         return f"{self.schema}.{table}"
 
@@ -141,7 +183,8 @@ class RawTables:
             else:
                 self._rewrite(table, rows.withColumn(LOAD_ID, F.lit(load_id)))
 
-        failed = write_each(self.spark, write, layouts)
+        if failed := write_each(self.spark, write, layouts):
+            self._report(self.spark.createDataFrame((FAILED_TABLE, *it) for it in failed.items()))
         uploads = materialize(batch.uploads())
         # The log comes last and takes a load only if it is whole, so a rerun completes any other.
         if not (append and catalog.table_exists(self.spark, self._name(UPLOAD_LOG))):

@@ -1,25 +1,32 @@
 """The stored subscriptions table, kept current from the change log instead of being reloaded."""
 
 import logging
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.operators.changes import (
-    SUBSCRIPTION_COLUMNS,
+    VALUE_COLUMNS,
     is_delete,
     latest_changes,
+    newer_than,
     surviving_rows,
     touched_by,
     untouched_by,
 )
+from runrate.sources.keyed import rows_with_keys, sorted_by
 from runrate.sources.releases import PartedTable
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import estimated_bytes
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BUCKETS = 16
+BASE = "base"
+
+# This many parts of changes become one, or go into the base if they have this share of its size.
+MOST_CHANGE_PARTS = 16
+COMPACTION_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -31,15 +38,21 @@ class MergeCounts:
     deleted: int
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("subscription_id"), F.lit(buckets))
+@dataclass(frozen=True)
+class Merge:
+    """What one batch did: its counts, the subscription rows that it removed and those it added."""
+
+    counts: MergeCounts
+    removed: DataFrame
+    added: DataFrame
 
 
 class SubscriptionStore:
-    """Subscriptions in hash buckets of their id. A merge rewrites only the buckets it changes.
+    """A base sorted by id, and a small part for each merge that hides the rows it replaces.
 
-    A row remembers the change that wrote it, and a deleted id stays behind as a hidden marker.
-    Batches can therefore come twice or in any order.
+    A merge looks up only its own ids and writes only its own changes. A row remembers the change
+    that wrote it, and a deleted id stays behind as a hidden marker. Batches can therefore come
+    twice or in any order.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -49,49 +62,77 @@ class SubscriptionStore:
         """Whether the store has been loaded."""
         return self._table.exists()
 
-    def load(self, subscriptions: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-        """Start over from a full export. More buckets make small merges cheaper."""
+    def version(self) -> int:
+        """A number that rises whenever the contents change."""
+        return self._table.manifest().notes.get("version", 0)
+
+    def load(self, subscriptions: DataFrame) -> None:
+        """Start over from a full export."""
         unchanged = subscriptions.select(
-            *SUBSCRIPTION_COLUMNS,
+            "subscription_id",
             F.lit(None).cast("long").alias("change_id"),
             F.lit(None).cast("string").alias("op"),
+            *VALUE_COLUMNS,
         )
-        everything, notes = self._table.manifest().parts, {"buckets": buckets}
-        self._table.commit(unchanged, _bucket(buckets), everything, notes)
+        self._replace_all(unchanged, self.version() + 1)
 
     def read(self) -> DataFrame:
         """The current subscriptions."""
-        return surviving_rows(self._table.read())
+        return surviving_rows(self._rows_and_markers())
 
-    def merge(self, changes: DataFrame) -> MergeCounts:
+    def merge(self, changes: DataFrame) -> Merge:
         """Apply a batch of the change log in one step. Its counts are stored with the table."""
-        bucket = _bucket(self._table.manifest().notes["buckets"])
-        effective = materialize(self._effective(materialize(latest_changes(changes))))
-        tallies = [F.count_if(F.col("outcome") == field.name) for field in fields(MergeCounts)]
-        touched, *totals = effective.agg(F.collect_set(bucket), *tallies).first()
-        counts = MergeCounts(*totals)
-        if touched:
-            kept = untouched_by(effective, self._table.read(touched))
-            merged = kept.unionByName(effective.drop("outcome"))
-            self._table.commit(merged, bucket, touched, {"last_merge": asdict(counts)})
-        log.info("merged subscription changes: %s", counts)
-        return counts
-
-    def _effective(self, latest: DataFrame) -> DataFrame:
-        """The changes that are newer than what is stored, each with its ``outcome``."""
-        stored = (
-            touched_by(latest, self._table.read())
-            .groupBy("subscription_id")
-            .agg(F.max("change_id").alias("applied_id"), F.bool_or(~is_delete()).alias("existed"))
-        )
-        existed = F.col("existed")
-        outcome = (
-            F.when(is_delete(), F.when(existed, "deleted"))
-            .when(existed, "updated")
-            .otherwise("inserted")
+        self._tidy()
+        latest = materialize(latest_changes(changes))
+        stored = materialize(self._rows_and_markers(latest.select("subscription_id")))
+        applied = stored.groupBy("subscription_id").agg(
+            F.max("change_id").alias("change_id"), F.bool_or(~is_delete()).alias("existed")
         )
-        return (
-            latest.join(stored, "subscription_id", "left")
-            .where(F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id")))
-            .select(*latest.columns, outcome.alias("outcome"))
+        effective = materialize(newer_than(latest, applied))
+        existed = F.col("existed").eqNullSafe(True)
+        outcomes = ~is_delete() & ~existed, ~is_delete() & existed, is_delete() & existed
+        n_changes, *tallies = (
+            effective.join(applied, "subscription_id", "left")
+            .agg(F.count("*"), *map(F.count_if, outcomes))
+            .first()
         )
+        counts, version = MergeCounts(*tallies), self.version() + 1
+        if n_changes:
+            notes = {"version": version, "last_merge": asdict(counts)}
+            self._table.commit(effective, f"changes:{version}", notes=notes)
+        log.info("merged subscription changes: %s", counts)
+        removed = surviving_rows(touched_by(effective, stored))
+        return Merge(counts, removed, surviving_rows(effective))
+
+    def compact(self) -> None:
+        """Fold all changes into the base. Merges do so themselves once there are enough."""
+        self._replace_all(self._rows_and_markers(), self.version())
+
+    def _change_parts(self) -> list[str]:
+        return [part for part in self._table.manifest().parts if part.startswith("changes:")]
+
+    def _rows_and_markers(self, ids: DataFrame | None = None) -> DataFrame:
+        parts = self._change_parts()
+        base = self._table.read(self._table.manifest().parts.keys() - parts)
+        if ids is not None:
+            base = rows_with_keys(base, ids)
+        if not parts:
+            return base
+        changes = self._table.read(parts)
+        if ids is not None:
+            changes = rows_with_keys(changes, ids)
+        return untouched_by(changes, base).unionByName(latest_changes(changes))
+
+    def _replace_all(self, rows: DataFrame, version: int) -> None:
+        everything, notes = self._table.manifest().parts, {"version": version}
+        self._table.commit(sorted_by(rows, "subscription_id"), BASE, everything, notes)
+
+    def _tidy(self) -> None:
+        if len(parts := self._change_parts()) < MOST_CHANGE_PARTS:
+            return
+        changes = self._table.read(parts)
+        if estimated_bytes(changes) > COMPACTION_SHARE * estimated_bytes(self._table.read([BASE])):
+            self.compact()
+        else:
+            merged = latest_changes(changes).sortWithinPartitions("subscription_id")
+            self._table.commit(merged, parts[-1], parts)

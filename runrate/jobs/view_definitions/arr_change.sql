@@ -5,3 +5,4 @@ SELECT
     12 * contraction_mrr AS contraction_arr,
     12 * churn_mrr AS churn_arr
 FROM {schema}.mrr_change
+ORDER BY month_start

@@ -5,3 +5,4 @@ SELECT
     closing.arr AS end_arr
 FROM {schema}.arr_change AS movements
 LEFT JOIN {schema}.arr AS closing USING (month_start)
+ORDER BY month_start

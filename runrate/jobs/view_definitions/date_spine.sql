@@ -10,3 +10,4 @@ WITH earliest AS (
 SELECT explode(sequence(first_month, {as_of}, INTERVAL 1 MONTH)) AS month_start
 FROM earliest
 WHERE first_month <= {as_of}
+ORDER BY month_start

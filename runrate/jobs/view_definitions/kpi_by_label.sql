@@ -23,3 +23,4 @@ SELECT
     cost / accounts AS cac_per_customer
 FROM {schema}.date_spine
 LEFT JOIN groups USING (month_start)
+ORDER BY month_start, {label} NULLS LAST

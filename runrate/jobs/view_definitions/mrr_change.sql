@@ -27,3 +27,4 @@ SELECT
     DOUBLE(zeroifnull(churned)) AS churn_mrr
 FROM {schema}.date_spine
 LEFT JOIN movements USING (month_start)
+ORDER BY month_start

@@ -1,3 +1,28 @@
+-- The rows of the largest accounts are salted, so that no task has to expand one of them alone.
+WITH hot AS (
+    SELECT customer_id AS hot_id, INT(ceil(count(*) / {hot_key_rows})) AS salts
+    FROM {subscriptions}
+    GROUP BY customer_id
+    HAVING salts > 1
+    ORDER BY salts DESC, hot_id
+    LIMIT {most_hot_keys}
+),
+
+spans AS (
+    SELECT /*+ BROADCAST(hot) */
+        spans.*, pmod(hash(subscription_id, first_month, stop_month), coalesce(salts, 1)) AS salt
+    FROM {schema}.subscription_spans AS spans
+    LEFT JOIN hot ON customer_id <=> hot_id
+),
+
+labels AS (
+    SELECT /*+ BROADCAST(hot) */
+        customer_id, segment, acquisition_channel,
+        explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+    FROM {customers}
+    LEFT JOIN hot ON customer_id <=> hot_id
+)
+
 SELECT
     month_start,
     last_day(month_start) AS month_end,
@@ -7,6 +32,6 @@ SELECT
     acquisition_channel,
     plan,
     DOUBLE(price_mrr) AS price_mrr
-FROM {schema}.subscription_spans
-LEFT JOIN (SELECT customer_id, segment, acquisition_channel FROM {customers}) USING (customer_id)
+FROM spans
+LEFT JOIN labels USING (customer_id, salt)
 LATERAL VIEW explode(sequence(first_month, date_sub(stop_month, 1), INTERVAL 1 MONTH)) AS month_start

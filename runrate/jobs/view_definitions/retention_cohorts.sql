@@ -45,3 +45,4 @@ SELECT
     beg_cohort_mrr,
     try_divide(cohort_mrr, beg_cohort_mrr) AS retention_rate
 FROM active_runs
+ORDER BY cohort_month, months_since_signup

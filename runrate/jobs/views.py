@@ -10,10 +10,12 @@ import re
 from collections.abc import Mapping
 from importlib import resources
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.assumptions import Assumptions
 from runrate.model import RevenueModel
+from runrate.operators import skew
 from runrate.sources import catalog, files
 from runrate.sources.schemas import REVENUE_TABLES
 from runrate.sources.scratch import checkpoint
@@ -96,6 +98,8 @@ def install_views(
         "as_of": "current_date()" if follow_clock else f"DATE '{assumptions.as_of}'",
         "gross_margin": f"{float(assumptions.gross_margin)}D",
         "fallback_months": int(assumptions.fallback_lifetime_months),
+        "hot_key_rows": skew.hot_key_rows(spark),
+        "most_hot_keys": skew.SKETCHES * skew.HOT_KEYS_PER_SKETCH,
     }
     for table in REVENUE_TABLES:
         values[table] = catalog.quoted(catalog_name(spark, raw_schema, table))
@@ -124,25 +128,41 @@ def read_sql_files(spark: SparkSession, folder: str) -> dict[str, str]:
 def run_sql_files(spark: SparkSession, scripts: Mapping[str, str], schema: str) -> DataFrame | None:
     """Run SQL files in the order of their names, with ``schema`` as the current one.
 
-    Returns the rows of the last statement that yields any columns.
+    Returns the rows of the last statement that yields any columns. Earlier queries are run, so
+    that their errors show, but their rows are not stored.
 
     Raises:
         SqlFileError: For the first file that fails. Later files are not run.
     """
-    results, previous_schema = [], spark.catalog.currentDatabase()
+    steps = [(name, text) for name in sorted(scripts) for text in statements(scripts[name])]
+    queries = [number for number, (_, text) in enumerate(steps) if _is_query(spark, text)]
+    result, previous_schema = None, spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(schema)
     try:
-        for name in sorted(scripts):
-            results += _run_file(spark, name, scripts[name])
+        for number, (name, text) in enumerate(steps):
+            result = _run(spark, name, text, keep=number >= max(queries, default=0)) or result
     finally:
         spark.catalog.setCurrentDatabase(previous_schema)
-    return results[-1] if results else None
+    return result
 
 
-def _run_file(spark: SparkSession, name: str, script: str) -> list[DataFrame]:
-    log.info("running %s", name)
+def _is_query(spark: SparkSession, statement: str) -> bool:
     try:
-        # Queries are lazy. Running each at once pins its errors on the file that holds it.
-        return [checkpoint(rows) for rows in map(spark.sql, statements(script)) if rows.columns]
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    except ParseException:
+        return False
+    return True
+
+
+def _run(spark: SparkSession, file_name: str, statement: str, keep: bool) -> DataFrame | None:
+    """Queries are lazy. Running each at once pins its errors on the file that holds it."""
+    log.info("running a statement of %s", file_name)
+    try:
+        rows = spark.sql(statement)
+        if rows.columns and keep:
+            return checkpoint(rows)
+        if rows.columns:
+            rows.write.format("noop").mode("append").save()
     except Exception as error:
-        raise SqlFileError(f"{name} failed: {error}") from error
+        raise SqlFileError(f"{file_name} failed: {error}") from error
+    return None

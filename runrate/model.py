@@ -28,7 +28,7 @@ def _once(share: Share, build: Callable[[], DataFrame]) -> Callable[[], DataFram
 class RevenueModel:
     """Revenue, movements, retention and unit economics by month.
 
-    Nearly every result is a view of four series with one row per month: the reporting months, the
+    Nearly every result is a view of a few series with one row per month: the reporting months, the
     revenue, the customers and the ledger's movements. Each takes a pass over the raw tables. A job
     that needs many results passes ``share=materialize``, so that those passes are made only once.
 
@@ -45,7 +45,8 @@ class RevenueModel:
         self._assumptions = assumptions or Assumptions()
         as_of = self._assumptions.as_of
         self._spine = _once(share, lambda: revenue.date_spine(*self._accounts, as_of))
-        self._revenue = _once(share, lambda: revenue.monthly_mrr(*self._accounts, as_of))
+        self._revenue = _once(share, lambda: revenue.calendar_mrr(*self._accounts, as_of))
+        self._active_revenue = _once(share, self._build_active_revenue)
         self._headcount = _once(share, lambda: revenue.monthly_customers(*self._accounts, as_of))
         self._movements = _once(share, lambda: bridge.monthly_movements(self._events))
         self._summary = _once(share, self._build_summary)
@@ -58,16 +59,20 @@ class RevenueModel:
     def _events(self) -> DataFrame:
         return self._sources.table("mrr_events", "event_date", "event_type", "delta_mrr")
 
+    def _build_active_revenue(self) -> DataFrame:
+        active = revenue.monthly_mrr(*self._accounts, self._assumptions.as_of)
+        return active.withColumn("is_active", F.lit(True))
+
     def _revenue_per_customer(self) -> DataFrame:
         return revenue.with_arpu(self._revenue(), self._headcount())
 
     def _retention(self) -> DataFrame:
-        return retention.with_retention(self._revenue(), self._movements())
+        return retention.with_retention(self._active_revenue(), self._movements())
 
     def _build_summary(self) -> DataFrame:
         retained = retention.with_retention(self._revenue_per_customer(), self._movements())
         signups = economics.monthly_signups(self._sources.customers)
-        return economics.monthly_summary(self._spine(), retained, signups, self._assumptions)
+        return economics.monthly_summary(retained, signups, self._assumptions)
 
     def check_sources(self) -> tuple[DataFrame, ...]:
         """Open the three raw tables now. That checks their schemas and fixes their files."""
@@ -96,15 +101,16 @@ class RevenueModel:
 
     def mrr(self) -> DataFrame:
         """Monthly recurring revenue at each month end."""
-        return self._revenue().select("month_start", "mrr")
+        return self._active_revenue().select("month_start", "mrr")
 
     def arr(self) -> DataFrame:
         """Annual recurring revenue at each month end."""
-        return self._revenue().select("month_start", "arr")
+        return self._active_revenue().select("month_start", "arr")
 
     def active_customers(self) -> DataFrame:
         """Distinct customers at each month end."""
-        return self._revenue_per_customer().select("month_start", "active_customers")
+        active = self._revenue_per_customer().where(F.col("is_active"))
+        return active.select("month_start", "active_customers")
 
     def mrr_change(self) -> DataFrame:
         """New, expansion, contraction and churn MRR."""
@@ -116,11 +122,11 @@ class RevenueModel:
 
     def arr_revenue_bridge(self) -> DataFrame:
         """Opening ARR, the four movements and closing ARR."""
-        return bridge.arr_revenue_bridge(self.arr_change(), self._revenue())
+        return bridge.arr_revenue_bridge(self._revenue(), self._movements())
 
     def bridge_reconciliation(self) -> DataFrame:
         """How far the ledger falls short of explaining each month's change in MRR."""
-        return bridge.bridge_reconciliation(self._spine(), self._revenue(), self._movements())
+        return bridge.bridge_reconciliation(self._revenue(), self._movements())
 
     def nrr_grr(self) -> DataFrame:
         """Gross and net revenue retention and the revenue churn rate."""
@@ -175,9 +181,10 @@ class RevenueModel:
         return self._kpi_by("acquisition_channel", prefix="ch")
 
     def _kpi_by(self, dimension: str, prefix: str) -> DataFrame:
-        return economics.dimension_kpi(
-            self._spine(), self.revenue_by(dimension), self._sources.customers, dimension, prefix
-        )
+        inputs = *self._accounts, self._assumptions.as_of, [dimension]
+        totals, counts = revenue.calendar_mrr(*inputs), revenue.monthly_customers(*inputs)
+        groups = revenue.with_arpu(totals, counts, [dimension])
+        return economics.dimension_kpi(groups, self._sources.customers, dimension, prefix)
 
     def arr_waterfall(self) -> DataFrame:
         """The ARR bridge as the bars of a waterfall chart."""
@@ -189,7 +196,7 @@ class RevenueModel:
 
     def revenue_trend(self) -> DataFrame:
         """MRR and ARR with their monthly growth."""
-        return dashboard.revenue_trend(self._revenue())
+        return dashboard.revenue_trend(self._active_revenue())
 
     def kpi_health(self) -> DataFrame:
         """The executive table with its health flags."""

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 HORIZON_MONTHS = 6
 
-# How long before the newest known outcome each training snapshot lies: one from every season.
+# By default a model learns from one month end in every season of the latest year.
 TRAINING_LAGS = (0, 3, 6, 9)
 
 LABELS = ("segment", "acquisition_channel")
@@ -82,10 +82,6 @@ def snapshots(
     )
 
 
-def _training_months(origin: int) -> list[int]:
-    return [origin - HORIZON_MONTHS - lag for lag in TRAINING_LAGS]
-
-
 def train(examples: DataFrame) -> PipelineModel:
     """Fit the model to snapshots with known outcomes."""
     # One featureless example of each outcome is a weak prior. It keeps the model defined, and its
@@ -137,21 +133,32 @@ def backtest_quality(scored: DataFrame) -> DataFrame:
 
 
 def churn_risk(
-    customers: DataFrame, subscriptions: DataFrame, as_of: date, target: str
+    customers: DataFrame,
+    subscriptions: DataFrame,
+    as_of: date,
+    target: str,
+    training_lags: Sequence[int] = TRAINING_LAGS,
 ) -> DataFrame:
     """Scores for the as-of month, and back-test scores for the month one horizon earlier.
 
     Each origin has its own model, trained on what was known then. The current ``model`` and the
     ``backtest`` quality are published under ``target``.
+
+    ``training_lags`` bounds the labelled rows: a model learns from all paying accounts of the month
+    ends that lie this many months before the newest one whose outcome is known. ``range(60)``
+    takes every month of five years.
     """
+    if not training_lags or min(training_lags) < 0:
+        raise ValueError("training_lags must name at least one month, and none in the future")
     spark, now = subscriptions.sparkSession, month_of(as_of)
     origins = (now - HORIZON_MONTHS, now)
-    months = [month for origin in origins for month in (origin, *_training_months(origin))]
+    training = {at: [at - HORIZON_MONTHS - lag for lag in training_lags] for at in origins}
+    months = [month for origin in origins for month in (origin, *training[origin])]
     accounts = materialize(snapshots(customers, subscriptions, as_of, months))
     with new_release(spark, target) as folder:
 
         def score_origin(origin: int) -> DataFrame:
-            model = train(accounts.where(F.col("month").isin(_training_months(origin))))
+            model = train(accounts.where(F.col("month").isin(training[origin])))
             scored = score(model, accounts.where(F.col("month") == origin))
             if origin == now:
                 model.save(f"{folder}/model")

@@ -28,7 +28,6 @@ LEVELS = ("segment", "cost_band", "acquisition_channel")
 # A group with this many accounts is trusted as much as the wider group it is part of.
 HALF_CREDIBILITY = 25
 
-# In training, revenue above this quantile counts as if at it, so that no one giant sets a group.
 OUTLIER_QUANTILE = 0.999
 
 
@@ -57,11 +56,15 @@ def _with_cost_band(accounts: DataFrame) -> DataFrame:
     return accounts.withColumn("cost_band", F.floor(F.log2("cac")))
 
 
-def train(accounts: DataFrame) -> DataFrame:
-    """The model: per group at each ``depth`` of the hierarchy, its ``accounts`` and ``revenue``."""
+def train(accounts: DataFrame, outlier_quantile: float = OUTLIER_QUANTILE) -> DataFrame:
+    """The model: per group at each ``depth`` of the hierarchy, its ``accounts`` and ``revenue``.
+
+    Revenue above ``outlier_quantile`` counts as if at it, so that no one giant sets the estimate
+    of a group. At 1 nothing is clipped.
+    """
     known = accounts.where(F.col("actual_revenue").isNotNull())
     revenue = F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0))
-    ceiling = known.agg(or_zero(F.percentile_approx(revenue, OUTLIER_QUANTILE))).first()[0]
+    ceiling = known.agg(or_zero(F.percentile_approx(revenue, outlier_quantile))).first()[0]
     return (
         _with_cost_band(known)
         .rollup(*LEVELS)
@@ -103,18 +106,25 @@ def _test_error(tested: DataFrame, training_mean: float | None) -> DataFrame:
 
 
 def signup_value_model(
-    customers: DataFrame, subscriptions: DataFrame, as_of: date, train_before: date, target: str
+    customers: DataFrame,
+    subscriptions: DataFrame,
+    as_of: date,
+    train_before: date,
+    target: str,
+    outlier_quantile: float = OUTLIER_QUANTILE,
 ) -> DataFrame:
     """Learn from the signups before ``train_before`` and predict for all later ones.
 
     The ``model`` and its ``test_error`` on the later accounts are published under ``target``.
+    :func:`train` explains ``outlier_quantile``.
     """
     accounts = materialize(first_year_revenue(customers, subscriptions, as_of))
     is_earlier = F.col("signup_date") < train_before
     training = accounts.where(is_earlier)
     training_mean = training.agg(F.avg("actual_revenue").cast("double")).first()[0]
     with new_release(accounts.sparkSession, target) as folder:
-        tested = predict(store(train(training), f"{folder}/model"), accounts.where(~is_earlier))
+        model = store(train(training, outlier_quantile), f"{folder}/model")
+        tested = predict(model, accounts.where(~is_earlier))
         error = store(_test_error(tested, training_mean), f"{folder}/test_error")
     log.info("signup value test: %s", error.first().asDict())
     return tested.select("customer_id", "actual_revenue", "predicted_revenue")

@@ -83,12 +83,8 @@ def paying_runs(subscriptions: DataFrame, as_of: date) -> DataFrame:
     return mrr_runs(subscriptions, as_of).where(F.col("mrr") > 0).drop("live")
 
 
-def customer_mrr_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Every change in an account's month-end MRR, named as a movement.
-
-    The changes come from the subscriptions themselves, so unlike the ledger's they always add up
-    to the change in total MRR.
-    """
+def named_movements(runs: DataFrame, as_of: date) -> DataFrame:
+    """The runs that change an account's ``mrr``, with its ``beg_mrr`` and the ``movement``."""
     history = spans.timeline("customer_id")
     opening, closing = F.col("beg_mrr"), F.col("mrr")
     starts_paying = (opening <= 0) & (closing > 0)
@@ -100,21 +96,29 @@ def customer_mrr_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
         .otherwise("contraction")
     )
     return (
-        mrr_runs(subscriptions, as_of)
-        .withColumns(
+        runs.withColumns(
             {
                 "beg_mrr": or_zero(F.lag(closing).over(history)),
                 "paid_before": F.bool_or(closing > 0).over(before(history)),
             }
         )
         .where((opening != closing) & (F.col("start") <= month_of(as_of)))
-        .select(
-            "customer_id",
-            month_start("start").alias("month_start"),
-            opening,
-            closing.alias("end_mrr"),
-            movement.alias("movement"),
-        )
+        .withColumn("movement", movement)
+    )
+
+
+def customer_mrr_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Every change in an account's month-end MRR, named as a movement.
+
+    The changes come from the subscriptions themselves, so unlike the ledger's they always add up
+    to the change in total MRR.
+    """
+    return named_movements(mrr_runs(subscriptions, as_of), as_of).select(
+        "customer_id",
+        month_start("start").alias("month_start"),
+        "beg_mrr",
+        F.col("mrr").alias("end_mrr"),
+        "movement",
     )
 
 

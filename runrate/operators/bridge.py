@@ -4,7 +4,7 @@ Balances come from subscriptions and movements from the ledger. Nothing makes th
 :func:`bridge_reconciliation` measures how far apart they are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import named, sums
@@ -62,26 +62,29 @@ def mrr_change(spine: DataFrame, movements: DataFrame) -> DataFrame:
     return align_months(spine, movements).select("month_start", *zero_filled(*MOVEMENT_COLUMNS))
 
 
+def _yearly_movements() -> list[Column]:
+    return named({f"{name}_arr": annualized(or_zero(f"{name}_mrr")) for name in MOVEMENTS})
+
+
 def arr_change(changes: DataFrame) -> DataFrame:
     """The result of :func:`mrr_change` at yearly rates."""
-    yearly = {f"{movement}_arr": annualized(f"{movement}_mrr") for movement in MOVEMENTS}
-    return changes.select("month_start", *named(yearly))
+    return changes.select("month_start", *_yearly_movements())
 
 
-def arr_revenue_bridge(yearly_changes: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Opening ARR, the movements of :func:`arr_change` and closing ARR.
+def arr_revenue_bridge(revenue: DataFrame, movements: DataFrame) -> DataFrame:
+    """Opening ARR, the movements at yearly rates and closing ARR, for every month of ``revenue``.
 
     A month without revenue closes at null, and the next one opens at 0.
     """
-    return align_months(yearly_changes, revenue).select(
+    return align_months(revenue, movements).select(
         "month_start",
         or_zero(previous_month("arr")).alias("beg_arr"),
-        *[f"{movement}_arr" for movement in MOVEMENTS],
+        *_yearly_movements(),
         F.col("arr").alias("end_arr"),
     )
 
 
-def bridge_reconciliation(spine: DataFrame, revenue: DataFrame, movements: DataFrame) -> DataFrame:
+def bridge_reconciliation(revenue: DataFrame, movements: DataFrame) -> DataFrame:
     """Per month, the ``gap`` between the change in MRR and the net of the ledger's movements.
 
     ``ignored_mrr`` is the signed sum of the entries that count as no movement, a first suspect.
@@ -89,7 +92,7 @@ def bridge_reconciliation(spine: DataFrame, revenue: DataFrame, movements: DataF
     new, expansion, contraction, churn = map(F.col, MOVEMENT_COLUMNS)
     ledger_net = or_zero(new + expansion - contraction - churn)
     return (
-        align_months(spine, revenue, movements)
+        align_months(revenue, movements)
         .select(
             "month_start",
             or_zero(previous_month("mrr")).alias("beg_mrr"),

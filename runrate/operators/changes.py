@@ -14,10 +14,11 @@ def is_delete() -> Column:
     return F.col("op").eqNullSafe("delete")
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The deciding change of each subscription: the one with the highest ``change_id``."""
+def latest_changes(changes: DataFrame, *within: str) -> DataFrame:
+    """Per subscription and value of ``within``, the deciding change: the highest ``change_id``."""
+    keys = ("subscription_id", *within)
     latest = F.max_by(F.struct("change_id", "op", *VALUE_COLUMNS), "change_id").alias("latest")
-    return changes.groupBy("subscription_id").agg(latest).select("subscription_id", "latest.*")
+    return changes.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def surviving_rows(latest: DataFrame) -> DataFrame:

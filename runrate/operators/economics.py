@@ -37,14 +37,14 @@ def monthly_signups(customers: DataFrame) -> DataFrame:
 
 
 def monthly_summary(
-    spine: DataFrame, retained_revenue: DataFrame, signups: DataFrame, assumptions: Assumptions
+    retained_revenue: DataFrame, signups: DataFrame, assumptions: Assumptions
 ) -> DataFrame:
     """Revenue, retention, signups, ``ltv`` and ``payback_period`` of every reporting month.
 
     What a month lacks, such as signups or active subscriptions, stays null.
     """
     margin = float(assumptions.gross_margin)
-    return align_months(spine, retained_revenue, signups).withColumns(
+    return align_months(retained_revenue, signups).withColumns(
         {
             "gross_margin": F.lit(margin),
             "ltv": lifetime_value(margin, assumptions.fallback_lifetime_months),
@@ -54,7 +54,7 @@ def monthly_summary(
 
 
 def dimension_kpi(
-    spine: DataFrame, revenue: DataFrame, customers: DataFrame, dimension: str, prefix: str
+    revenue: DataFrame, customers: DataFrame, dimension: str, prefix: str
 ) -> DataFrame:
     """Monthly ``revenue`` by a customer dimension, beside that group's signups and their cost.
 
@@ -67,8 +67,7 @@ def dimension_kpi(
         .groupBy("month_start", dimension)
         .agg(F.count("*").alias("new_customers"), F.sum("cac").alias("total_cac"))
     )
-    groups = revenue.join(signups, ["month_start", dimension], "left")
-    return spine.join(groups, "month_start", "left").select(
+    return revenue.join(signups, ["month_start", dimension], "left").select(
         "month_start",
         dimension,
         F.col("arr").alias(f"{prefix}_arr"),
@@ -111,7 +110,7 @@ def ltv_sensitivity(
         return F.explode(F.lit(list(values)).cast("array<bigint>"))
 
     return (
-        summary.where(F.col("active_customers").isNotNull())
+        summary.where(F.col("is_active"))
         .withColumn("gross_margin_pct", each(margin_percentages))
         .withColumn("fallback_months", each(fallback_lifetimes))
         .select(

@@ -3,12 +3,8 @@
 A customer is on the plan of its highest-priced active subscription; ties go to the first name.
 """
 
-import math
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +13,12 @@ from runrate.functions.columns import sums
 from runrate.functions.money import or_zero, ratio
 from runrate.functions.periods import month_of, month_start
 from runrate.operators import spans
+from runrate.operators.markov import discounted_values
 from runrate.sources.scratch import materialize
 
-# Up to this many kinds of move, the plan values are solved in memory rather than by joins.
-MAX_LOCAL_MOVES = 100_000
 
-# Months are followed until all later ones together weigh less than this.
-NEGLIGIBLE_WEIGHT = 1e-16
+def _complete(subscriptions: DataFrame) -> DataFrame:
+    return subscriptions.dropna(subset=["customer_id", "plan", "price_mrr"])
 
 
 def plan_runs(subscriptions: DataFrame, as_of: date) -> DataFrame:
@@ -31,21 +26,20 @@ def plan_runs(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
     A maximum cannot be taken back like a sum, so each span is looked at in every month where any
     of the account's spans starts or stops. Spans over the same months are merged beforehand.
+    Plans and prices must not be null.
     """
     account = Window.partitionBy("customer_id")
     start, stop, cut = F.col("start"), F.col("stop"), F.col("cut")
-    complete = subscriptions.dropna(subset=["customer_id", "plan", "price_mrr"])
     best = F.min(F.when(cut < stop, F.struct(-F.col("top_price"), "plan")))
     return (
-        spans.month_spans(complete, as_of)
+        spans.month_spans(subscriptions, as_of)
         .groupBy("customer_id", "plan", start, stop)
         .agg(F.max("price_mrr").alias("top_price"), F.sum("price_mrr").alias("mrr"))
         .withColumn(
             "cuts",
             F.array_union(F.collect_set(start).over(account), F.collect_set(stop).over(account)),
         )
-        .withColumn("cut", F.explode("cuts"))
-        .where(cut.between(start, stop))
+        .withColumn("cut", F.explode(F.filter("cuts", lambda month: month.between(start, stop))))
         .groupBy("customer_id", cut)
         .agg(best.plan.alias("plan"), or_zero(F.sum(F.when(cut < stop, F.col("mrr")))).alias("mrr"))
         .withColumnRenamed("cut", "start")
@@ -57,7 +51,7 @@ def plan_migration(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Each month's moves between plans. A null plan stands for joining or leaving."""
     history = spans.timeline("customer_id")
     return (
-        plan_runs(subscriptions, as_of)
+        plan_runs(_complete(subscriptions), as_of)
         .select(
             "start",
             F.lag("plan").over(history).alias("from_plan"),
@@ -71,48 +65,7 @@ def plan_migration(subscriptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _solve_in_memory(plans: DataFrame, moves: DataFrame, months: int) -> DataFrame:
-    """Value iteration, one month per step, for a table of moves that is known to be small."""
-    table, edges = plans.toArrow(), moves.toArrow()
-    source, target = (
-        pc.index_in(edges[end], table["plan"]).to_numpy() for end in ("plan", "next_plan")
-    )
-    margin, weight = table["ltv"].to_numpy(), edges["weight"].to_numpy()
-    value = margin
-    for _ in range(months):
-        value = margin + np.bincount(source, weight * value[target], minlength=len(margin))
-    solved = table.drop_columns("ltv").append_column("ltv", pa.array(value, pa.float64()))
-    return plans.sparkSession.createDataFrame(solved)
-
-
-def _solve_by_joins(plans: DataFrame, moves: DataFrame, months: int) -> DataFrame:
-    """Value iteration for any number of plans. Each step doubles the months that are covered."""
-    for _ in range(months.bit_length()):
-        if moves.isEmpty():
-            break
-        reached = plans.select(F.col("plan").alias("next_plan"), "ltv")
-        later = (
-            moves.join(reached, "next_plan")
-            .groupBy("plan")
-            .agg(F.sum(F.col("weight") * F.col("ltv")).alias("later"))
-        )
-        plans = materialize(
-            plans.join(later, "plan", "left")
-            .withColumn("ltv", F.col("ltv") + or_zero("later"))
-            .drop("later")
-        )
-        moves = materialize(
-            moves.toDF("plan", "via", "first")
-            .join(moves.toDF("via", "next_plan", "second"), "via")
-            .groupBy("plan", "next_plan")
-            .agg(F.sum(F.col("first") * F.col("second")).alias("weight"))
-        )
-    return plans
-
-
-def plan_lifetime_value(
-    subscriptions: DataFrame, assumptions: Assumptions, max_local_moves: int = MAX_LOCAL_MOVES
-) -> DataFrame:
+def plan_lifetime_value(subscriptions: DataFrame, assumptions: Assumptions) -> DataFrame:
     """The expected discounted margin of a customer on each plan, until it leaves.
 
     Plans are the states of a Markov chain with the observed month-to-month shares as its
@@ -120,7 +73,7 @@ def plan_lifetime_value(
     """
     length = F.col("stop") - F.col("start")
     endings = materialize(
-        plan_runs(subscriptions, assumptions.as_of)
+        plan_runs(_complete(subscriptions), assumptions.as_of)
         .withColumn("next_plan", F.lead("plan").over(spans.timeline("customer_id")))
         .where(F.col("plan").isNotNull())
         .groupBy("plan", "next_plan")
@@ -135,23 +88,20 @@ def plan_lifetime_value(
     totals = endings.groupBy("plan").agg(*sums("months", "revenue", "stays", "exits"))
     arpu = ratio("revenue", "months")
     plans = totals.select(
-        "plan",
+        F.col("plan").alias("state"),
         F.col("months").alias("customer_months"),
         arpu.alias("arpu"),
-        (arpu * assumptions.gross_margin).alias("ltv"),
+        (arpu * assumptions.gross_margin).alias("reward"),
     )
-    discount = assumptions.monthly_discount
+    weight = ratio("cases", F.col("stays") + F.col("exits")) * assumptions.monthly_discount
     moves = materialize(
         endings.select("plan", "next_plan", F.col("exits").alias("cases"))
         .union(totals.select("plan", "plan", "stays"))
         .where(F.col("next_plan").isNotNull() & (F.col("cases") > 0))
         .join(totals, "plan")
-        .select(
-            "plan",
-            "next_plan",
-            (ratio("cases", F.col("stays") + F.col("exits")) * discount).alias("weight"),
-        )
+        .select("plan", "next_plan", weight)
+        .toDF("state", "next_state", "weight")
+    )
+    return discounted_values(plans, moves).select(
+        F.col("state").alias("plan"), "customer_months", "arpu", F.col("value").alias("ltv")
     )
-    months = math.ceil(math.log(NEGLIGIBLE_WEIGHT * (1 - discount), discount)) if discount else 0
-    solve = _solve_in_memory if endings.count() <= max_local_moves else _solve_by_joins
-    return solve(plans, moves, months)

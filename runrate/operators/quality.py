@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.movements import GAIN_TYPES, LOSS_TYPES
-from runrate.functions.names import slug
+from runrate.functions.names import bare_letters
 from runrate.operators.accounts import identified
 from runrate.operators.skew import lookup_join
+from runrate.operators.workbook_tables import WorkbookTables
 from runrate.sources.schemas import REVENUE_TABLES
 from runrate.sources.scratch import materialize
 from runrate.sources.sizing import measured
+from runrate.sources.workbooks import content_digest
 
 LABEL_COLUMNS = {
     "customers": ["segment", "acquisition_channel"],
@@ -20,6 +22,11 @@ LABEL_COLUMNS = {
     "mrr_events": ["event_type"],
 }
 
+# Shorter labels often differ by one letter on purpose, and longer ones are pasted, not typed.
+TYPO_LENGTHS = (5, 64)
+
+_FAMILY = ("table_name", "column_name", "letters")
+
 
 def rules(table: str) -> dict[str, Column]:
     """By name, the conditions under which a row of ``table`` is bad."""
@@ -68,43 +75,93 @@ def offending_rows(rows: DataFrame, table: str, customers: DataFrame) -> DataFra
 
 
 def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The labels that differ from a more common one only in case, spacing, accents or marks.
+    """The labels that look like misspellings, each with its ``usual_label`` and its ``problem``.
 
     Labels compare exactly everywhere else, so each variant splits off a group of its own, and a
-    misspelled event type drops out of the movements altogether.
+    misspelled event type drops out of the movements altogether. The usual label is a valid event
+    type or else the most common spelling. A problem is one of:
+
+    - ``format``: it differs only in case, accents, spacing or punctuation.
+    - ``typo``: a letter is missing, added, replaced or moved.
     """
-    counts = [
+    labels = materialize(_label_counts(tables).withColumn("letters", bare_letters("label")))
+    # Without any letter or digit, a label is like no other.
+    labels = labels.where(F.col("letters") != "")
+    standing = F.struct(~F.col("is_valid"), -F.col("row_count"), "label", "letters")
+    families = materialize(labels.groupBy(*_FAMILY).agg(F.min(standing).alias("usual")))
+    return (
+        lookup_join(labels, _with_typos_resolved(families), _FAMILY)
+        .where("label != usual.label")
+        .select(
+            "table_name",
+            "column_name",
+            "label",
+            F.col("usual.label").alias("usual_label"),
+            "row_count",
+            F.expr("if(letters = usual.letters, 'format', 'typo') AS problem"),
+        )
+    )
+
+
+def _label_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every label with its ``row_count``. The valid event types are there even without rows."""
+    found = [
         tables[table]
         .unpivot([], columns, "column_name", "label")
-        .groupBy(F.lit(table).alias("table_name"), "column_name", "label")
-        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(table).alias("table_name"), "*", F.lit(False).alias("is_valid"))
         for table, columns in LABEL_COLUMNS.items()
     ]
-    # A label without Latin letters or digits has an empty slug, and is like no other.
-    labels = materialize(
-        reduce(DataFrame.union, counts).withColumn("slug", slug("label")).where("slug != ''")
-    )
-    family = ["table_name", "column_name", "slug"]
-    most_common = F.min(F.struct(-F.col("row_count"), "label")).label
-    usual = labels.groupBy(*family).agg(most_common.alias("usual_label"))
+    types = F.explode(F.lit([*GAIN_TYPES, *LOSS_TYPES]))
+    one_row = found[0].sparkSession.range(0, 1, numPartitions=1)
+    valid = one_row.select(F.lit("mrr_events"), F.lit("event_type"), types, F.lit(True))
     return (
-        lookup_join(labels, usual, family)
-        .where("label != usual_label")
-        .select("table_name", "column_name", "label", "usual_label", "row_count")
+        reduce(DataFrame.union, [*found, valid])
+        .groupBy("table_name", "column_name", "label")
+        .agg(F.count_if(~F.col("is_valid")).alias("row_count"), F.max("is_valid").alias("is_valid"))
     )
 
 
+def _with_typos_resolved(families: DataFrame) -> DataFrame:
+    """Give each family the best ``usual`` label among those that it may be a typo of.
+
+    Two spellings meet in a block if they are equal once each has lost at most one letter. Only a
+    block's best member is passed on, so no pairs are formed. Digits are never taken for typos.
+    """
+    letters, block = F.col("letters"), ["table_name", "column_name", "block"]
+
+    def without(place: Column) -> Column:
+        rest = F.concat(F.left(letters, place), F.substr(letters, place + 2))
+        return F.when(~F.substr(letters, place + 1, F.lit(1)).rlike("[0-9]"), rest)
+
+    blocks = F.array_compact(F.transform(F.sequence(F.lit(0), F.length(letters)), without))
+    members = families.where(F.length(letters).between(*TYPO_LENGTHS))
+    members = members.withColumn("block", F.explode(blocks))
+    best = members.groupBy(*block).agg(F.min("usual").alias("usual"))
+    offers = lookup_join(members.drop("usual"), best, block, "inner").drop("block")
+    return families.unionByName(offers).groupBy(*_FAMILY).agg(F.min("usual").alias("usual"))
+
+
 def duplicate_uploads(workbooks: DataFrame) -> DataFrame:
-    """The files whose very bytes were uploaded before, and whose rows therefore load twice."""
+    """The files whose very bytes were uploaded before, with the ``doubled_rows`` that they load.
+
+    One file is decoded for each content that repeats. Its ``status`` is that of a load, so a
+    repeat that is ``unreadable`` or ``empty`` doubles nothing.
+    """
     digests = materialize(
-        workbooks.select(
-            "workbook_id", "file_name", "uploaded_at", F.sha2("file_bytes", 256).alias("digest")
-        )
+        workbooks.select("workbook_id", "file_name", "uploaded_at", content_digest())
     )
     earliest = F.min(F.struct("uploaded_at", "workbook_id")).workbook_id
-    originals = digests.groupBy("digest").agg(earliest.alias("original_id"))
+    originals = materialize(
+        digests.groupBy("digest")
+        .agg(earliest.alias("workbook_id"), F.count("*").alias("uploads"))
+        .where("uploads > 1")
+    )
+    loads = WorkbookTables.of(workbooks.join(originals, "workbook_id", "left_semi")).uploads()
+    outcomes = loads.selectExpr(
+        "digest", "workbook_id AS original_id", "status", "row_count AS doubled_rows"
+    )
     return (
-        lookup_join(digests, originals, ["digest"])
+        lookup_join(digests, materialize(outcomes), ["digest"], "inner")
         .where("workbook_id != original_id")
         .drop("digest")
     )

@@ -28,16 +28,18 @@ RETENTION_MOVEMENTS = ("expansion_mrr", "contraction_mrr", "churn_mrr")
 def with_retention(revenue: DataFrame, movements: DataFrame) -> DataFrame:
     """Add ``beg_mrr``, the movements, ``grr``, ``nrr`` and ``churn_rate`` to monthly revenue.
 
-    A month opens with the MRR of the previous month that has a row, even across a gap.
+    A month opens with the MRR of the previous one that ``is_active``, even across a gap. The other
+    months have no rates.
     """
+    rates = {name: F.when(F.col("is_active"), rate) for name, rate in retention_rates().items()}
     return (
         align_months(revenue, movements.select("month_start", *RETENTION_MOVEMENTS))
         .select(
             *revenue.columns,
-            or_zero(F.lag("mrr").over(month_order())).alias("beg_mrr"),
+            or_zero(F.lag("mrr").over(month_order("is_active"))).alias("beg_mrr"),
             *zero_filled(*RETENTION_MOVEMENTS),
         )
-        .withColumns(retention_rates())
+        .withColumns(rates)
     )
 
 

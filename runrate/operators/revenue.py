@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import sums
@@ -99,20 +99,67 @@ def _split(dimensions: Sequence[str]) -> tuple[list[str], list[str]]:
     return of_customer, [name for name in dimensions if name not in of_customer]
 
 
-def monthly_mrr(
-    customers: DataFrame, subscriptions: DataFrame, as_of: date, dimensions: Sequence[str] = ()
-) -> DataFrame:
-    """``mrr`` and ``arr`` per month and value of ``dimensions`` with an active subscription.
+def _with_listings(rows: DataFrame, customers: DataFrame, of_customer: Sequence[str]) -> DataFrame:
+    """Add the customer's dimensions, and the ``count`` of the customer rows that have them.
 
     Repeated customer rows are counted and multiply the price, rather than being joined one by one.
     """
-    of_customer, of_subscription = _split(dimensions)
     listed = identified(customers).groupBy("customer_id", *of_customer).count()
     if not of_customer:
         # Only repeated accounts change the total, and they are usually few enough to broadcast.
         listed = measured(listed.where("count > 1"))
+    return lookup_join(rows, listed, ["customer_id"])
+
+
+def monthly_mrr(
+    customers: DataFrame, subscriptions: DataFrame, as_of: date, dimensions: Sequence[str] = ()
+) -> DataFrame:
+    """``mrr`` and ``arr`` per month and value of ``dimensions`` with an active subscription."""
+    of_customer, of_subscription = _split(dimensions)
     active = spans.priced_spans(subscriptions, as_of, *of_subscription)
-    totals = weighted_mrr(lookup_join(active, listed, ["customer_id"]), dimensions)
+    totals = weighted_mrr(_with_listings(active, customers, of_customer), dimensions)
+    return totals.withColumn("arr", annualized("mrr"))
+
+
+def calendar_mrr(
+    customers: DataFrame, subscriptions: DataFrame, as_of: date, dimensions: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`monthly_mrr` and :func:`date_spine` from a single pass over the subscriptions.
+
+    A reporting month without any active subscription has one row of nulls; ``is_active`` tells
+    it from the others. To that end every start date, and the first signup, opens a span without
+    labels or revenue that lasts to the end of the calendar.
+    """
+    of_customer, of_subscription = _split(dimensions)
+    start, stop = spans.month_bounds(subscriptions, as_of)
+    bounded = subscriptions.withColumns({"start": start, "stop": stop}).select(
+        "customer_id", *of_subscription, "start", "stop", "start_date", "price_mrr"
+    )
+    pooled = (
+        _with_listings(bounded, customers, of_customer)
+        .groupBy(*dimensions, "count", "start", "stop")
+        .agg(*sums("price_mrr"), F.to_date(F.min("start_date")).alias("first_day"))
+        .unionByName(customers.agg(F.min("signup_date").alias("first_day")), True)
+        .withColumn("is_real", F.expr("explode(array(true, false))"))
+    )
+    is_real = F.col("is_real")
+    both_kinds = spans.with_span(
+        pooled.withColumns({name: F.when(is_real, F.col(name)) for name in dimensions}),
+        F.when(is_real, F.col("start")).otherwise(month_number("first_day")),
+        F.when(is_real, F.col("stop")).otherwise(month_of(as_of) + 1),
+    )
+    totals = spans.monthly_sums(
+        both_kinds,
+        dimensions,
+        mrr=F.expr("if(is_real, price_mrr * coalesce(count, 1), 0)"),
+        priced=F.expr("int(is_real AND price_mrr IS NOT NULL)"),
+        real=F.expr("int(is_real)"),
+    ).selectExpr(
+        "month_start", *dimensions, "if(priced > 0, mrr, NULL) AS mrr", "real > 0 AS is_active"
+    )
+    if dimensions:
+        any_active = F.bool_or("is_active").over(Window.partitionBy("month_start"))
+        totals = totals.withColumn("any", any_active).where("is_active OR NOT any").drop("any")
     return totals.withColumn("arr", annualized("mrr"))
 
 

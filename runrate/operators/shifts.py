@@ -4,9 +4,10 @@ Two rates are watched, both relative to a month's opening MRR: ``retention``, th
 expansion less contraction and churn, and ``growth``, the change in subscription MRR.
 
 1. Accounts are summed into *cells* by segment, channel, plan and signup year. Accounts without a
-   subscription at the month's opening form the cohort ``joining``.
+   subscription at the month's opening form the cohort ``joining``. What is missing reads
+   ``(unknown)``, and the rows without a customer count as one unknown account.
 2. A month is unusual if its rate lies far from the median of the months before, measured in their
-   median absolute deviations.
+   median absolute deviations. The fewer such months there are, the less a distance counts.
 3. A cell's *excess* is its change in such a month less what its own recent past would suggest.
 4. Cells are rolled up into every combination of the four dimensions. A combination explains the
    month well if it holds a large share of the excess but a small share of the revenue.
@@ -23,7 +24,7 @@ from runrate.functions.movements import movement_name
 from runrate.functions.periods import last_close, month_number, month_of, month_start
 from runrate.functions.windows import before, so_far
 from runrate.operators import spans
-from runrate.operators.accounts import identified, with_profile
+from runrate.operators.accounts import with_profile
 from runrate.operators.plan_moves import plan_runs
 from runrate.sources.scratch import materialize
 
@@ -36,6 +37,9 @@ JOINING, UNKNOWN, ANY = "joining", "(unknown)", "(any)"
 # The median absolute deviation of normally distributed values, in standard deviations.
 MAD_PER_SIGMA = 0.6745
 
+# The median absolute deviation is as exact as a standard deviation from this share of the values.
+MAD_EFFICIENCY = 0.37
+
 # Rates are taken to vary by at least this, so that a flat past cannot make a trifle look huge.
 MIN_DEVIATION = 1e-4
 
@@ -45,19 +49,23 @@ def _cells(
 ) -> DataFrame:
     """Per numbered ``period`` and cell: its ``opening`` MRR and its change in both metrics."""
     horizon, history = month_of(as_of), spans.timeline("customer_id")
-    holdings = plan_runs(subscriptions, as_of).select(
+    plan = F.coalesce(F.when(F.isnotnull("customer_id"), F.col("plan")), F.lit(UNKNOWN))
+    labelled = subscriptions.withColumns({"plan": plan, "price_mrr": or_zero("price_mrr")})
+    holdings = plan_runs(labelled, as_of).select(
         "customer_id", "start", F.struct("plan", "mrr").alias("holding")
     )
     booked = (
-        identified(events)
-        .where(movement_name() != "new")
+        events.where(movement_name() != "new")
         .groupBy("customer_id", month_number("event_date").alias("start"))
         .agg(F.sum("delta_mrr").alias("retention"))
     )
     held = F.last("holding", ignorenulls=True)
     eventful_months = (
-        holdings.join(booked, ["customer_id", "start"], "full")
+        holdings.unionByName(booked, allowMissingColumns=True)
         .where(F.col("start") <= horizon)
+        .repartition("customer_id")
+        .groupBy("customer_id", "start")
+        .agg(F.max("holding").alias("holding"), *sums("retention"))
         .withColumns(
             {
                 "was": held.over(before(history)),
@@ -109,12 +117,15 @@ def _median(values: Column) -> Column:
 
 
 def _unusual_months(cells: DataFrame, count: int, baseline_months: int) -> DataFrame:
-    """The ``count`` most unusual months of each metric, among those with a whole baseline."""
+    """The ``count`` most unusual months of each metric, judged by the baseline that they have."""
     rate, is_held = F.col("rate"), F.col("cohort") != JOINING
     baseline = Window.partitionBy("metric").orderBy("month").rangeBetween(-baseline_months, -1)
     deviation = _median(F.transform("past", lambda past: F.abs(past - F.col("usual_rate"))))
     sigma = F.greatest(deviation / MAD_PER_SIGMA, F.lit(MIN_DEVIATION))
-    strangest = Window.partitionBy("metric").orderBy(F.abs("surprise").desc(), "month")
+    # A deviation estimated from few months is itself uncertain, as in Student's t distribution.
+    freedom = MAD_EFFICIENCY * (F.col("baseline_months") - 1)
+    evidence = freedom * F.log1p(ratio(F.pow("surprise", 2), freedom))
+    strangest = Window.partitionBy("metric").orderBy(evidence.desc(), "month")
     past_opening = F.sum("opening").over(baseline)
     return (
         cells.groupBy("metric", F.col("period").alias("month"))
@@ -128,12 +139,13 @@ def _unusual_months(cells: DataFrame, count: int, baseline_months: int) -> DataF
                 "scale": ratio("opening", past_opening),
             }
         )
-        .where(F.size("past") == baseline_months)
+        .withColumn("baseline_months", F.size("past").cast("long"))
+        .where(F.col("baseline_months") > 0)
         .withColumn("usual_rate", _median(F.col("past")))
         .withColumn("surprise", (rate - F.col("usual_rate")) / sigma)
         .withColumn("rank", F.row_number().over(strangest))
         .where(F.col("rank") <= count)
-        .select(*SHIFT, "rate", "usual_rate", "surprise", "held_rate", "scale")
+        .select(*SHIFT, "rate", "usual_rate", "baseline_months", "surprise", "held_rate", "scale")
     )
 
 
@@ -175,7 +187,8 @@ def explain_retention_shifts(
 ) -> DataFrame:
     """For the most unusual ``months`` of each metric, the ``places`` best explanations.
 
-    Only closed months are judged, since a running one lacks days and would always stand out.
+    Only closed months are judged, since a running one lacks days and would always stand out. A
+    month is compared with up to ``baseline_months`` before it, and the result says how many.
 
     ``surprise`` is the month's distance from ``usual_rate`` in robust standard deviations. A
     dimension that an explanation does not restrict reads ``(any)``. ``explained_share`` is its
@@ -196,10 +209,10 @@ def explain_retention_shifts(
     unrestricted = sum((F.col(name) == ANY).cast("int") for name in DIMENSIONS)
     score = F.least("explained_share", F.lit(1.0)) - F.col("revenue_share")
     # Of combinations that select the very same cells, only the simplest is worth reporting.
-    twins = Window.partitionBy(*SHIFT, "members").orderBy(unrestricted.desc(), *DIMENSIONS)
-    ranking = Window.partitionBy(*SHIFT).orderBy(
-        F.round(score, 9).desc(), unrestricted.desc(), *DIMENSIONS
-    )
+    unknown = sum((F.col(name) == UNKNOWN).cast("int") for name in DIMENSIONS)
+    simplest = unknown, unrestricted.desc(), *DIMENSIONS
+    twins = Window.partitionBy(*SHIFT, "members").orderBy(*simplest)
+    ranking = Window.partitionBy(*SHIFT).orderBy(F.round(score, 9).desc(), *simplest)
     return (
         combinations.groupBy(*SHIFT, *DIMENSIONS)
         .agg(*sums("actual", "expected", "weight"), F.bit_xor("cell").alias("members"))
@@ -220,6 +233,7 @@ def explain_retention_shifts(
             month_start("month").alias("month_start"),
             "rate",
             "usual_rate",
+            "baseline_months",
             "surprise",
             F.col("place").cast("long"),
             *DIMENSIONS,

@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runrate.functions.columns import ColumnOrName, named
@@ -29,12 +29,17 @@ _SALT = "_salt"
 _SLICE = "_slice"
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows that a key may have before it is split over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys too large for one task, or None if there are none.
 
     This takes one pass over the key columns, and shuffles only frequent-item sketches.
     """
-    most_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    most_rows = hot_key_rows(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     frequent = f"approx_top_k(key_hash, {HOT_KEYS_PER_SKETCH}, {8 * HOT_KEYS_PER_SKETCH})"
     hottest = (

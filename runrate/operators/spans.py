@@ -19,18 +19,22 @@ from runrate.functions.periods import day_of, month_number, month_of, month_star
 from runrate.functions.windows import so_far
 
 
-def month_spans(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Subscriptions as spans of the months on whose last day they are active.
+def month_bounds(subscriptions: DataFrame, as_of: date) -> tuple[Column, Column]:
+    """The start and stop of the months on whose last day a subscription is active.
 
-    Both dates are inclusive and a null end is open. The as-of month is judged on its last day
-    too. Rows that cover no month end are left out.
+    Both dates are inclusive and a null end is open. The as-of month is judged on its last day too.
     """
     start = month_number("start_date")
     if not isinstance(subscriptions.schema["start_date"].dataType, DateType):
         # A month is judged at 00:00 of its last day; a start later that day misses it.
         start += (F.col("start_date") > F.last_day("start_date")).cast("int")
     stop = F.least(month_number(F.date_add("end_date", 1)), F.lit(month_of(as_of) + 1))
-    return with_span(subscriptions, start, stop)
+    return start, stop
+
+
+def month_spans(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Subscriptions as spans with their :func:`month_bounds`, if they cover any month end."""
+    return with_span(subscriptions, *month_bounds(subscriptions, as_of))
 
 
 def priced_spans(subscriptions: DataFrame, as_of: date, *labels: str) -> DataFrame:

@@ -23,12 +23,10 @@ class WorkbookTables:
     """A batch of files, decoded once and with every sheet routed to its table.
 
     Attributes:
-        workbooks: The files.
-        decoded: Their cells.
+        decoded: The files and their cells.
         loaded: The sheets that load, each with ``table_name``, ``row_count`` and column ``names``.
     """
 
-    workbooks: DataFrame
     decoded: DecodedWorkbooks
     loaded: DataFrame
 
@@ -41,7 +39,7 @@ class WorkbookTables:
         with_data = decoded.sheets.where(F.col("row_count") > 0)
         names = sheets.names_by_position(sheets.normalize_columns(decoded.cells))
         loaded = sheets.with_routes(with_data, overrides).where("wins").join(names, "sheet_id")
-        return cls(workbooks, decoded, materialize(loaded))
+        return cls(decoded, materialize(loaded))
 
     def table_names(self) -> set[str]:
         """The tables that at least one sheet goes to."""
@@ -90,7 +88,7 @@ class WorkbookTables:
         )
 
     def uploads(self) -> DataFrame:
-        """Per file: its ``status``, the sheets and rows it loads, and any ``error``."""
+        """Per file: its ``status``, the sheets and rows it loads, any ``error``, its ``digest``."""
         totals = self.loaded.groupBy(F.col("book_id").alias("workbook_id")).agg(
             F.count("*").alias("sheet_count"), F.sum("row_count").alias("row_count")
         )
@@ -100,8 +98,7 @@ class WorkbookTables:
             .otherwise("loaded")
         )
         return (
-            self.workbooks.select("workbook_id", "file_name")
-            .join(totals, "workbook_id", "left")
+            self.decoded.files.join(totals, "workbook_id", "left")
             .join(self.decoded.unreadable.drop("file_name"), "workbook_id", "left")
             .select(
                 "workbook_id",
@@ -109,5 +106,6 @@ class WorkbookTables:
                 status.alias("status"),
                 *zero_filled("sheet_count", "row_count"),
                 "error",
+                "digest",
             )
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.assumptions import Assumptions
-from runrate.operators import cohorts, economics, lifecycle, plan_moves
+from runrate.operators import advertising, cohorts, economics, lifecycle, plan_moves
 from runrate.plans.common import MID_JUNE_2025, model_at, monthly_report, report
 from runrate.sources.tables import Sources
 
@@ -96,3 +96,12 @@ def plan_lifetime_value(
 ) -> DataFrame:
     """A customer's expected discounted margin on each plan, following the observed plan moves."""
     return plan_moves.plan_lifetime_value(Sources.at(spark, location).subscriptions, assumptions)
+
+
+def blended_cac(
+    spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
+) -> DataFrame:
+    """Monthly advertising spend per signup by channel, beside the recorded cost and the blend."""
+    raw = Sources.at(spark, location)
+    inputs = raw.customers, raw.table("ad_campaigns"), raw.table("ad_spend"), assumptions.as_of
+    return monthly_report(advertising.blended_cac(*inputs), "acquisition_channel")

@@ -154,3 +154,28 @@ ahead AS (
 SELECT plan, customer_months, arpu, sum(margin) AS ltv
 FROM plans JOIN ahead USING (plan) GROUP BY ALL
 """
+
+BLENDED_CAC = """
+WITH counted AS (
+    FROM ad_spend
+    QUALIFY row_number() OVER (PARTITION BY campaign_id, spend_date
+                               ORDER BY exported_at DESC, spend DESC NULLS LAST) = 1
+),
+facts AS (
+    SELECT spend_date AS day, acquisition_channel, spend
+    FROM counted LEFT JOIN ad_campaigns USING (campaign_id)
+    UNION ALL BY NAME
+    SELECT signup_date AS day, acquisition_channel, cac, 1 AS signup FROM customers
+),
+channels AS (
+    SELECT date_trunc('month', day)::DATE AS month_start, acquisition_channel,
+           ifnull(sum(spend), 0)::DOUBLE AS total_spend, count(signup) AS new_customers,
+           ifnull(sum(cac), 0)::DOUBLE AS total_cac,
+           total_spend / nullif(new_customers, 0) AS spend_per_customer,
+           sum(cac) / nullif(new_customers, 0) AS cac_per_customer
+    FROM facts WHERE day < '2025-07-01' GROUP BY month_start, acquisition_channel
+)
+SELECT *, sum(total_spend) OVER same_month / nullif(sum(new_customers) OVER same_month, 0)
+           AS blended_cac
+FROM channels WINDOW same_month AS (PARTITION BY month_start)
+"""

@@ -1,5 +1,9 @@
 """DuckDB SQL for what the loading jobs report. It cannot read the spreadsheet files."""
 
+from runrate.plans.accounts_sql import DEDUPE_CUSTOMERS
+from runrate.plans.economics_sql import KPI
+from runrate.plans.streams_sql import STREAM_LEDGER_UPSERT
+
 LOAD_DATABASE = """
 SELECT 'customers' AS table_name, count(*) AS row_count,
        (SELECT list_sum([*COLUMNS(*)])::BIGINT
@@ -69,21 +73,60 @@ WITH labels AS (
     UNION ALL SELECT 'subscriptions', 'plan', plan FROM subscriptions
     UNION ALL SELECT 'mrr_events', 'event_type', event_type FROM mrr_events
 ),
+valid AS (
+    SELECT 'mrr_events' AS table_name, 'event_type' AS column_name, true AS is_valid,
+           unnest(['new', 'upgrade', 'reactivation', 'downgrade', 'churn']) AS label
+),
 spellings AS (
-    SELECT *, regexp_extract_all(lower(strip_accents(label)), '[a-z0-9]+') AS words,
-           count(*) AS row_count
-    FROM labels GROUP BY ALL
+    SELECT *, regexp_replace(lower(strip_accents(label)), '[^\\pL\\pN]', '', 'g') AS letters,
+           [letters[:place] || letters[place + 2:] FOR place IN range(length(letters) + 1)
+            IF length(letters) BETWEEN 5 AND 64 AND letters[place + 1] !~ '[0-9]'] AS shortened
+    FROM (SELECT *, count(*) AS row_count FROM labels GROUP BY ALL)
+    FULL JOIN valid USING (table_name, column_name, label)
 )
-SELECT table_name, column_name, label,
-       first(label) OVER (PARTITION BY column_name, words ORDER BY row_count DESC, label)
-           AS usual_label,
-       row_count
-FROM spellings WHERE len(words) > 0 QUALIFY label <> usual_label
+SELECT table_name, column_name, own.label, other.label AS usual_label, own.row_count,
+       if(own.letters = other.letters, 'format', 'typo') AS problem
+FROM spellings AS own JOIN spellings AS other USING (table_name, column_name)
+WHERE own.letters <> ''
+  AND (own.letters = other.letters OR list_has_any(own.shortened, other.shortened))
+QUALIFY own.label <> other.label AND row_number() OVER (
+    PARTITION BY column_name, own.label
+    ORDER BY other.is_valid NULLS LAST, other.row_count DESC, other.label
+) = 1
 """
 
-DUPLICATE_UPLOADS = """
+# Which files repeat which. What they load is beyond SQL.
+REPEATED_FILES = """
 SELECT workbook_id, file_name, uploaded_at,
        first(workbook_id) OVER (PARTITION BY file_bytes ORDER BY uploaded_at, workbook_id)
            AS original_id
 FROM workbooks QUALIFY workbook_id <> original_id
 """
+
+_HEADLINE_FIGURES = f"""
+FROM (SELECT month_start, COLUMNS(* EXCLUDE month_start)::DOUBLE FROM ({KPI}))
+UNPIVOT INCLUDE NULLS (figure FOR metric IN (COLUMNS(* EXCLUDE month_start)))
+"""
+
+CLEAN_AND_RESTATE = f"""
+WITH clean_customers AS MATERIALIZED (
+    SELECT * REPLACE (cac::DECIMAL(18, 2) AS cac) FROM ({DEDUPE_CUSTOMERS})
+),
+clean_subscriptions AS MATERIALIZED (
+    FROM subscriptions WHERE subscription_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY subscription_id
+                               ORDER BY price_mrr, start_date, end_date, customer_id, plan) = 1
+),
+clean_events AS MATERIALIZED (
+    SELECT * REPLACE (lower(trim(event_type, ' ')) AS event_type,
+                      delta_mrr::DECIMAL(18, 2) AS delta_mrr)
+    FROM ({STREAM_LEDGER_UPSERT})
+),
+clean AS (
+    WITH customers AS (FROM clean_customers), subscriptions AS (FROM clean_subscriptions),
+         mrr_events AS (FROM clean_events)
+    FROM ({_HEADLINE_FIGURES})
+)
+SELECT month_start, metric, raw.figure AS raw_value, clean.figure AS clean_value
+FROM ({_HEADLINE_FIGURES}) AS raw FULL JOIN clean USING (month_start, metric)
+"""

@@ -1,5 +1,7 @@
 """Learned models, each with its back-test or its description written to ``target``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.assumptions import Assumptions
@@ -18,11 +20,17 @@ def churn_risk(
     location: str,
     assumptions: Assumptions = MID_JUNE_2025,
     target: str | None = None,
+    training_lags: Sequence[int] = churn.TRAINING_LAGS,
 ) -> DataFrame:
-    """Every paying customer's risk of being gone in six months, now and six months ago."""
+    """Every paying customer's risk of being gone in six months, now and six months ago.
+
+    It learns from the month ends that lie ``training_lags`` before the newest known outcome.
+    """
     raw = Sources.at(spark, location)
     target = target or new_folder(spark, "churn_risk")
-    return churn.churn_risk(raw.customers, raw.subscriptions, assumptions.as_of, target)
+    return churn.churn_risk(
+        raw.customers, raw.subscriptions, assumptions.as_of, target, training_lags
+    )
 
 
 def signup_value_model(
@@ -30,8 +38,12 @@ def signup_value_model(
     location: str,
     assumptions: Assumptions = MID_JUNE_2025,
     target: str | None = None,
+    outlier_quantile: float = signup_value.OUTLIER_QUANTILE,
 ) -> DataFrame:
-    """Each recent signup's first-year revenue, predicted from what was known at signup."""
+    """Each recent signup's first-year revenue, predicted from what was known at signup.
+
+    In training, revenue is clipped at ``outlier_quantile``; 1 turns that off.
+    """
     raw = Sources.at(spark, location)
     predictions = signup_value.signup_value_model(
         raw.customers,
@@ -39,6 +51,7 @@ def signup_value_model(
         assumptions.as_of,
         train_before=first_day_of(month_of(assumptions.as_of) - HELD_OUT_MONTHS + 1),
         target=target or new_folder(spark, "signup_value"),
+        outlier_quantile=outlier_quantile,
     )
     return report(predictions)
 

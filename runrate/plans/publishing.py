@@ -1,6 +1,7 @@
 """Jobs that publish results and keep stored tables current."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from importlib import resources
@@ -9,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.assumptions import Assumptions
+from runrate.functions.periods import last_day_of, month_of
 from runrate.jobs import marts, views
 from runrate.jobs.month_history import MonthHistory
+from runrate.jobs.rollover import roll_over
 from runrate.jobs.subscription_store import SubscriptionStore
 from runrate.operators import changes
 from runrate.plans.common import MID_JUNE_2025, report
 from runrate.sources import catalog
 from runrate.sources.releases import publish
-from runrate.sources.scratch import new_folder
+from runrate.sources.scratch import new_folder, unique_name
 from runrate.sources.tables import CATALOG_PREFIX, Sources
 
 
@@ -142,3 +145,22 @@ def subscription_history(
     versions = changes.subscription_history(Sources.at(spark, location).changes)
     stored = publish(target or new_folder(spark, "subscription_history"), history=versions)
     return report(stored["history"])
+
+
+def month_rollover(
+    spark: SparkSession,
+    location: str,
+    assumptions: Assumptions = MID_JUNE_2025,
+    schema: str | None = None,
+) -> DataFrame:
+    """Rehearse the turn of a month: build the stored results, then carry them one month on.
+
+    Both runs share a new folder and, by default, a new schema. ``jobs.rollover.roll_over`` is the
+    single run that belongs on a schedule.
+    """
+    target, schema = new_folder(spark, "rollover"), schema or unique_name("live")
+    month_end = last_day_of(month_of(assumptions.as_of) + 1)
+    later = month_end.replace(day=min(assumptions.as_of.day, month_end.day))
+    first = roll_over(spark, location, target, assumptions, schema)
+    second = roll_over(spark, location, target, replace(assumptions, as_of=later), schema)
+    return report(first.union(second), "as_of", "store", "item")

@@ -1,6 +1,6 @@
 """DuckDB SQL for what the publishing jobs store and report."""
 
-from runrate.plans import economics_sql, retention_sql, revenue_sql
+from runrate.plans import economics_sql, retention_sql, revenue_sql, streams_sql
 from runrate.plans.common_sql import CHANGED_SUBSCRIPTIONS, MONTH_END_TABLES
 
 
@@ -80,3 +80,33 @@ FROM turns
 WINDOW log AS (PARTITION BY subscription_id ORDER BY change_id)
 QUALIFY state <> 'gone'
 """
+
+
+def _stored_figures(as_of: str) -> str:
+    """What freshly built stores hold on a day."""
+    balances = streams_sql.STREAM_CUSTOMER_BALANCE.replace("2025-06-15", as_of)
+    return f"""
+        WITH changed AS ({CHANGED_SUBSCRIPTIONS}),
+        month_ends AS (
+            SELECT last_day(unnest(generate_series(date_trunc('month', min(start_date)),
+                                                   DATE '{as_of}', INTERVAL 1 MONTH))) AS day
+            FROM changed
+        ),
+        items AS (
+            SELECT 'history' AS store, strftime(day, '%Y-%m') AS item, price_mrr AS amount
+            FROM month_ends JOIN changed ON day BETWEEN start_date AND ifnull(end_date, 'infinity')
+            LEFT JOIN customers USING (customer_id)
+            UNION ALL
+            SELECT 'plans', plan, price_mrr FROM changed
+            WHERE last_day(DATE '{as_of}') BETWEEN start_date AND ifnull(end_date, 'infinity')
+            UNION ALL
+            SELECT 'balances', if(churned, 'churned', 'not_churned'), balance::DECIMAL(18, 2)
+            FROM ({balances})
+        )
+        SELECT DATE '{as_of}' AS as_of, store, item, count(*) AS item_count,
+               ifnull(sum(amount), 0)::DOUBLE AS amount
+        FROM items GROUP BY ALL
+    """
+
+
+MONTH_ROLLOVER = f"({_stored_figures('2025-06-15')}) UNION ALL ({_stored_figures('2025-07-15')})"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.assumptions import Assumptions
-from runrate.operators import concentration, revenue, sketches
+from runrate.operators import concentration, expansion, restatement, revenue, sketches
 from runrate.plans.common import MID_JUNE_2025, model_at, monthly_report, report
 from runrate.sources.releases import publish
 from runrate.sources.scratch import new_folder
@@ -148,3 +148,20 @@ def approx_active_customers(
     monthly = sketches.monthly_customer_sketches(subscriptions, assumptions.as_of)
     stored = publish(target or new_folder(spark, "customer_sketches"), sketches=monthly)
     return sketches.estimate_active_customers(stored["sketches"])
+
+
+def mrr_as_reported(
+    spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
+) -> DataFrame:
+    """Every month's MRR as known on each day of the change log, and how that day restated it."""
+    raw = Sources.at(spark, location)
+    inputs = raw.customers, raw.subscriptions, raw.changes, assumptions.as_of
+    return report(restatement.mrr_as_reported(*inputs), "known_on", "month_start")
+
+
+def price_volume_mix(
+    spark: SparkSession, location: str, assumptions: Assumptions = MID_JUNE_2025
+) -> DataFrame:
+    """Each month's expansion, split into price rises, plan changes and added subscriptions."""
+    subscriptions = Sources.at(spark, location).subscriptions
+    return monthly_report(expansion.price_volume_mix(subscriptions, assumptions.as_of))

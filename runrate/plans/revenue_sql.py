@@ -1,5 +1,6 @@
 """DuckDB SQL for the revenue reports."""
 
+from runrate.plans.accounts_sql import CUSTOMER_MRR_MOVEMENTS
 from runrate.plans.common_sql import COMPANY_TABLES, MONTH_END_TABLES
 
 DATE_SPINE = f"{MONTH_END_TABLES} SELECT month_start FROM calendar"
@@ -105,3 +106,77 @@ SELECT month_start, n AS paying_customers, total::DOUBLE AS mrr,
        sum((x / total) ** 2) AS hhi, sum((2 * i - n - 1) * x) / (n * total) AS gini
 FROM ranked GROUP BY month_start, n, total
 """
+
+MRR_AS_REPORTED = """
+WITH days AS (
+    SELECT unnest(generate_series(min(changed_at)::DATE - 1, max(changed_at)::DATE,
+                                  INTERVAL 1 DAY))::DATE AS known_on
+    FROM subscription_changes
+),
+deciding AS (
+    FROM days JOIN subscription_changes ON changed_at::DATE <= known_on
+    QUALIFY row_number() OVER (PARTITION BY known_on, subscription_id ORDER BY change_id DESC) = 1
+),
+states AS (
+    FROM (FROM days, subscriptions) ANTI JOIN deciding USING (known_on, subscription_id)
+    UNION ALL BY NAME
+    FROM deciding WHERE op <> 'delete'
+),
+calendar AS (
+    SELECT unnest(generate_series(date_trunc('month', min(start_date)), DATE '2025-06-01',
+                                  INTERVAL 1 MONTH))::DATE AS month_start
+    FROM states
+),
+totals AS (
+    SELECT known_on, month_start, sum(price_mrr) AS mrr
+    FROM calendar
+    JOIN states ON last_day(month_start) BETWEEN start_date AND ifnull(end_date, 'infinity')
+    LEFT JOIN customers USING (customer_id)
+    GROUP BY ALL
+)
+SELECT known_on, month_start, ifnull(now.mrr, 0)::DOUBLE AS mrr,
+       (ifnull(now.mrr, 0) - ifnull(was.mrr, 0))::DOUBLE AS restated_by
+FROM totals AS now
+FULL JOIN (SELECT * REPLACE (known_on + 1 AS known_on) FROM totals) AS was
+    USING (known_on, month_start)
+WHERE known_on IN (FROM days) AND known_on - 1 IN (FROM days)
+"""
+
+PRICE_VOLUME_MIX = f"""
+WITH rises AS (
+    FROM ({CUSTOMER_MRR_MOVEMENTS}) WHERE movement IN ('expansion', 'reactivation')
+),
+moved AS (
+    SELECT customer_id, month_start, plan, ifnull(price_mrr, 0) AS price,
+           (last_day(month_start) BETWEEN start_date AND ifnull(end_date, 'infinity'))::INT
+           - (month_start - 1 BETWEEN start_date AND ifnull(end_date, 'infinity'))::INT AS side
+    FROM rises JOIN subscriptions USING (customer_id) WHERE side <> 0
+),
+by_plan AS (
+    SELECT customer_id, month_start, side, avg(price) OVER own_side AS price,
+           row_number() OVER own_side <= count(*) OVER both_sides - count(*) OVER own_side AS paired
+    FROM moved
+    WINDOW both_sides AS (PARTITION BY customer_id, month_start, plan),
+           own_side AS (PARTITION BY customer_id, month_start, plan, side)
+),
+effects AS (
+    SELECT month_start, side * price AS amount, 'price' AS effect FROM by_plan WHERE paired
+    UNION ALL
+    SELECT month_start, side * avg(price) OVER own_side,
+           if(row_number() OVER own_side <= count(*) OVER both_sides - count(*) OVER own_side,
+              'plan', 'volume')
+    FROM by_plan WHERE NOT paired
+    WINDOW both_sides AS (PARTITION BY customer_id, month_start),
+           own_side AS (PARTITION BY customer_id, month_start, side)
+)
+FROM (
+    SELECT month_start, count(*) AS expanding_customers, sum(end_mrr - beg_mrr) AS expansion_mrr
+    FROM rises GROUP BY ALL
+)
+JOIN (
+    SELECT month_start, sum(if(effect = 'price', amount, 0)) AS price_effect,
+           sum(if(effect = 'plan', amount, 0)) AS plan_effect,
+           sum(if(effect = 'volume', amount, 0)) AS volume_effect
+    FROM effects GROUP BY ALL
+) USING (month_start)
+"""

@@ -6,6 +6,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files dated a week behind the newest, as moved or restored ones are.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ nothing, and earlier results stay readable while it runs. A folder has one write
 """
 
 import json
+import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -27,8 +28,8 @@ PartName = str | int | date
 
 
 def _release_numbers(spark: SparkSession, root: str) -> list[int]:
-    names = [name for name in files.list_names(spark, root) if name.startswith(RELEASE_PREFIX)]
-    return sorted(int(name.removeprefix(RELEASE_PREFIX)) for name in names)
+    found = (re.fullmatch(rf"{RELEASE_PREFIX}(\d+)", name) for name in files.list_names(spark, root))
+    return sorted(int(match[1]) for match in found if match)
 
 
 def _release_folder(root: str, number: int) -> str:

@@ -53,6 +53,8 @@ SCHEMAS = {
     "sheet_cells": _table(
         sheet_id=ID, row_no=POSITION, col_no=POSITION, kind=TEXT, cell_value=TEXT
     ),
+    "ad_campaigns": _table(campaign_id=ID, acquisition_channel=TEXT),
+    "ad_spend": _table(campaign_id=ID, spend_date=DATE, spend=MONEY, exported_at=TIME),
 }
 
 # The id, date and amount column of each table that revenue is computed from.

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.sources.files import FILES_OF_ANY_AGE
+from runrate.sources.releases import current_release
 from runrate.sources.schemas import SCHEMAS, SchemaError, conform
 from runrate.sources.workbooks import read_workbook_folder
 
@@ -38,7 +40,8 @@ class Sources:
     def at(cls, spark: SparkSession, location: str) -> "Sources":
         """The tables in a folder of Parquet files, or in a schema given as ``catalog:NAME``.
 
-        ``xlsx:PATH`` gives a spreadsheet file, or a folder of them, as the workbooks table.
+        ``xlsx:PATH`` gives a spreadsheet file, or a folder of them, as the workbooks table. Of a
+        folder to which tables were published, the current release is read.
         """
         location = str(location)
         if location.startswith(XLSX_PREFIX):
@@ -46,7 +49,8 @@ class Sources:
         if location.startswith(CATALOG_PREFIX):
             schema = location.removeprefix(CATALOG_PREFIX)
             return cls(lambda table: spark.table(catalog_name(spark, schema, table)))
-        return cls(lambda table: spark.read.parquet(table_path(location, table)))
+        folder = current_release(spark, location) or location
+        return cls(lambda table: spark.read.parquet(table_path(folder, table)))
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Sources":
@@ -96,7 +100,8 @@ def stream_table(
     spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A raw table in ``folder`` as a stream of Parquet files with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, **FILES_OF_ANY_AGE)
     # A file stream takes a plain path for a folder; a pattern may match a single file as well.
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
     return reader.parquet(table_path(literal_folder, f"{{{table}}}"))

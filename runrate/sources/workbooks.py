@@ -1,20 +1,21 @@
 """Many XLSX files as one table of cells. Files are decoded in parallel, each by one task."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from urllib.parse import unquote
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from runrate.functions.cells import HEADER_ROW, as_number
 from runrate.functions.shipping import ship_with_tasks
+from runrate.operators.skew import lookup_join
+from runrate.sources.files import FILES_OF_ANY_AGE
 from runrate.sources.scratch import materialize
-from runrate.sources.sizing import spread
+from runrate.sources.sizing import is_broadcastable, measured, spread
 from runrate.sources.xlsx import Workbook
 
 ship_with_tasks(__name__)
@@ -22,9 +23,9 @@ ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 CELLS_PER_BATCH = 20_000
-UNREADABLE = "unreadable"
+FILE, UNREADABLE = "file", "unreadable"
 
-# An unreadable file is one row of that kind, with its name and the reason in the text columns.
+# Rows of those two kinds are no cells. They hold a file's name, and its digest or its error.
 _DECODED = pa.schema(
     {
         "workbook_id": pa.int64(),
@@ -50,39 +51,65 @@ def _as_uploads(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
+
+
+def _without_bytes(found: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but gives them no row, and they must be reported too."""
+    spark, uris = found.sparkSession, found._jdf.inputFiles()
+    if found.count() == len(uris):
+        return found.limit(0)
+    # The listing goes straight from Spark's index of files into a table.
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    as_list = spark._jvm.scala.Predef.genericWrapArray(uris).toList()
+    listed = DataFrame(spark._jsparkSession.createDataset(as_list, strings).toDF(), spark)
+    path = F.expr("regexp_replace(url_decode(replace(value, '+', '%2B')), '^(\\\\w+:)///', '$1/')")
+    empty = listed.select(path.alias("path")).join(found, "path", "left_anti")
+    return materialize(found.limit(0).unionByName(empty.withColumn("content", F.lit(b"")), True))
+
+
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files under ``folder`` as a workbooks table. A file's path decides its id."""
-    found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
-    # Spark lists files of no bytes but gives them no row, and they must be reported too.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(found, "path", "left_anti").withColumn("content", F.lit(b""))
-    return _as_uploads(found.unionByName(empty, allowMissingColumns=True))
+    found = _list_files(spark, folder)
+    return _as_uploads(found.union(_without_bytes(found)))
+
+
+def read_empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of :func:`read_workbook_folder` that a stream lacks: the files of no bytes."""
+    return _as_uploads(_without_bytes(_list_files(spark, folder)))
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_workbook_folder`, as a stream. It passes over files of no bytes."""
-    reader = spark.readStream
-    return _as_uploads(reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_FOLDER_OPTIONS))
+    reader = spark.readStream.options(**_FOLDER_OPTIONS, **FILES_OF_ANY_AGE)
+    return _as_uploads(reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA))
+
 
+def content_digest() -> Column:
+    """Tells files apart by their bytes."""
+    return F.sha2("file_bytes", 256).alias("digest")
 
-def _record_batch(workbook_id: int, rows: list[tuple]) -> pa.RecordBatch:
+
+def _record_batch(workbook_id: int, rows: Sequence[tuple]) -> pa.RecordBatch:
     return pa.record_batch([[workbook_id] * len(rows), *zip(*rows)], schema=_DECODED)
 
 
-def _decode_file(workbook_id: int, file_name: str, content: bytes) -> list[pa.RecordBatch]:
-    """All cells of a file or, if any part of it is broken, only the reason."""
+def _decode_file(
+    workbook_id: int, file_name: str, digest: str, content: bytes
+) -> Iterator[pa.RecordBatch]:
+    """The file's own record, its cells a batch at a time and, if it breaks off, the reason."""
+    yield _record_batch(workbook_id, [(None, file_name, None, None, FILE, digest)])
     try:
-        cells = Workbook(content).cells()
-        chunks = iter(lambda: list(islice(cells, CELLS_PER_BATCH)), [])
-        return [_record_batch(workbook_id, chunk) for chunk in chunks]
+        for cells in batched(Workbook(content).cells(), CELLS_PER_BATCH):
+            yield _record_batch(workbook_id, cells)
     except MemoryError:
-        # This is the task's trouble and not the file's, so Spark must see it and retry.
+        # No file is held whole, so this is the task's trouble, and Spark must see it and retry.
         raise
     except Exception as error:
         reason = f"{type(error).__name__}: {error}"
         log.warning("could not read %s (%s)", file_name, reason)
-        return [_record_batch(workbook_id, [(None, file_name, None, None, UNREADABLE, reason)])]
+        yield _record_batch(workbook_id, [(None, file_name, None, None, UNREADABLE, reason)])
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,33 +120,44 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class DecodedWorkbooks:
-    """The outcome of decoding a batch of files once."""
+    """The outcome of decoding a batch of files once: all records, and those of readable files."""
 
     records: DataFrame
+    readable: DataFrame
 
     @classmethod
     def of(cls, workbooks: DataFrame) -> "DecodedWorkbooks":
         """Decode a workbooks table. Unreadable files are set aside and never stop the job."""
-        # Decoding costs far more than shuffling, and new files may all lie in one partition.
-        uploads = spread(workbooks.select("workbook_id", "file_name", "file_bytes"), "workbook_id")
-        decoded = cls(materialize(uploads.mapInArrow(_decode_files, from_arrow_schema(_DECODED))))
-        if failures := decoded.unreadable.count():
-            log.warning("%d files are not readable XLSX files and add nothing", failures)
-        return decoded
+        # Files are decoded where they are read, unless they are too few to keep all cores busy.
+        if is_broadcastable(workbooks):
+            workbooks = spread(workbooks, "workbook_id")
+        uploads = workbooks.select("workbook_id", "file_name", content_digest(), "file_bytes")
+        records = materialize(uploads.mapInArrow(_decode_files, from_arrow_schema(_DECODED)))
+        broken = records.where(F.col("kind") == UNREADABLE).select("workbook_id")
+        if not (failures := broken.count()):
+            return cls(records, records)
+        log.warning("%d files are not readable XLSX files and add nothing", failures)
+        return cls(records, lookup_join(records, measured(broken), ["workbook_id"], "left_anti"))
+
+    def _about_files(self, kind: str, value: str) -> DataFrame:
+        return self.records.where(F.col("kind") == kind).select(
+            "workbook_id", F.col("sheet_name").alias("file_name"), F.col("cell_value").alias(value)
+        )
+
+    @property
+    def files(self) -> DataFrame:
+        """``workbook_id``, ``file_name`` and ``digest`` of every file."""
+        return self._about_files(FILE, "digest")
 
     @property
     def unreadable(self) -> DataFrame:
         """``workbook_id``, ``file_name`` and ``error`` of each file that could not be read."""
-        return self.records.where(F.col("kind") == UNREADABLE).select(
-            "workbook_id",
-            F.col("sheet_name").alias("file_name"),
-            F.col("cell_value").alias("error"),
-        )
+        return self._about_files(UNREADABLE, "error")
 
     @property
     def cells(self) -> DataFrame:
         """The cells as the sheet operators take them, each with its file and its tab."""
-        return self.records.where(F.col("kind") != UNREADABLE).withColumn(
+        return self.readable.where(F.col("kind") != FILE).withColumn(
             "sheet_id", F.struct("workbook_id", "sheet_no")
         )
 

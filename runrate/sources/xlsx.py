@@ -22,6 +22,9 @@ ship_with_tasks(__name__)
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+# Sheets are streamed. The other parts are held in memory, so they must unpack to less than this.
+MAX_HELD_PART_BYTES = 2**29
+
 # Day 0 of the two date systems.
 EPOCH_1900 = datetime(1899, 12, 30)
 EPOCH_1904 = datetime(1904, 1, 1)
@@ -64,7 +67,7 @@ class Workbook:
     def __init__(self, content: bytes) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main_part = dict(self._relationships("").values())["officeDocument"]
-        book = ElementTree.fromstring(self._archive.read(main_part))
+        book = ElementTree.fromstring(self._archive.read(self._held(main_part)))
         if not book.tag.endswith("workbook"):
             raise ValueError("the archive holds no workbook")
         self._namespace = book.tag.removesuffix("workbook")
@@ -76,7 +79,8 @@ class Workbook:
         self._epoch = EPOCH_1904 if uses_1904 else EPOCH_1900
         parts = dict(self._links.values())
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
-        items = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        strings = parts.get("sharedStrings")
+        items = self._elements(self._held(strings), "si") if strings else ()
         self._strings = [self._joined_text(item) for item in items]
 
     def cells(self) -> Iterator[Cell]:
@@ -90,6 +94,12 @@ class Workbook:
                     if value:
                         yield sheet_no, sheet_name, row_no, col_no, kind, value
 
+    def _held(self, part: str) -> str:
+        """``part``, unless holding it could exhaust the task's memory at every retry."""
+        if self._archive.getinfo(part).file_size > MAX_HELD_PART_BYTES:
+            raise ValueError(f"{part} unpacks to more than {MAX_HELD_PART_BYTES} bytes")
+        return part
+
     def _rows(self, part: str) -> Iterator[tuple[int, dict[int, Element]]]:
         """Each row's number and its cells by column. One without an address follows the last."""
         row_no, seen = 0, set()
@@ -108,7 +118,7 @@ class Workbook:
     def _relationships(self, part: str) -> dict[str, tuple[str, str]]:
         """By link id, the role and the archive path of the parts that ``part`` points to."""
         folder, name = posixpath.split(part)
-        listing = self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
+        listing = self._archive.read(self._held(posixpath.join(folder, "_rels", f"{name}.rels")))
         return {
             link.attrib["Id"]: (
                 posixpath.basename(link.attrib["Type"]),
@@ -127,7 +137,7 @@ class Workbook:
                     element.clear()
 
     def _read_date_styles(self, part: str) -> set[str]:
-        styles = ElementTree.fromstring(self._archive.read(part))
+        styles = ElementTree.fromstring(self._archive.read(self._held(part)))
         shows_date = dict.fromkeys(BUILT_IN_DATE_FORMATS, True)
         for custom in styles.findall("{*}numFmts/{*}numFmt"):
             shows_date[int(custom.attrib["numFmtId"])] = is_date_format(custom.attrib["formatCode"])

@@ -1,18 +1,12 @@
-"""What all stream jobs share: starting, resuming, and a table that takes each batch once."""
+"""What all stream jobs share: starting, resuming and storing batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from runrate.functions.money import with_widest_decimals
-from runrate.sources.releases import PartedTable
 from runrate.sources.scratch import scratch_scope
 
-# This many stored parts of similar age are merged into one.
-PARTS_PER_MERGE = 4
-
 
 class StreamJob(ABC):
     """A stream that keeps stored tables current. It resumes from the checkpoint in ``target``."""
@@ -53,54 +47,3 @@ class StreamJob(ABC):
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.store(batch, batch_id)
-
-
-class UpsertTable:
-    """A keyed table whose upserts cost in proportion to the batch, not to the table.
-
-    Each batch is stored as a part of its own, and ``merge`` reduces rows of the same key to one
-    when the table is read. It must not care in which groups it meets the rows, as sums and maxima
-    do not. Parts of similar age are merged for good, so their number, and how often a row is
-    rewritten, grow only with the logarithm of the number of batches.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        self._table = PartedTable(spark, root)
-        self._merge = merge
-
-    def has(self, batch_id: int) -> bool:
-        """Whether that batch is stored already."""
-        return batch_id <= self._table.manifest().notes.get("batch_id", -1)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch with one row per key, unless it is there already. Returns it as stored."""
-        if self.has(batch_id):
-            # A stateful stream saves its state only for batches that are read to the end.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._merge_older_parts()
-            # Summing widens a decimal, but merged and new parts must have the same schema.
-            widened = with_widest_decimals(rows)
-            self._table.commit(widened, f"0:{batch_id}", notes={"batch_id": batch_id})
-        return self._table.read([f"0:{batch_id}"])
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """One row per key: all of them, or those that match a row of ``keys``."""
-        state = self._table.manifest()
-        rows = self._table.read(state=state)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self._merge(rows) if len(state.parts) > 1 else rows
-
-    def _merge_older_parts(self) -> None:
-        """Parts are named ``level:batch``. A full level becomes one part of the next."""
-        level = 0
-        while len(parts := self._parts_of(level)) >= PARTS_PER_MERGE:
-            level += 1
-            newest = parts[-1].partition(":")[2]
-            self._table.commit(self._merge(self._table.read(parts)), f"{level}:{newest}", parts)
-
-    def _parts_of(self, level: int) -> list[str]:
-        return [part for part in self._table.manifest().parts if part.startswith(f"{level}:")]

@@ -16,11 +16,10 @@ from runrate.functions.money import or_zero
 from runrate.functions.movements import counts_as
 from runrate.operators.accounts import identified, profiles
 from runrate.operators.bridge import movement_totals, pivot_movements
+from runrate.operators.ledger import DELIVERY_RANK
+from runrate.sources.keyed import UpsertTable
 from runrate.sources.scratch import materialize
-from runrate.streaming.job import StreamJob, UpsertTable
-
-# Of several deliveries of an entry, the greatest in these columns wins. Null is lowest.
-DELIVERY_RANK = ("recorded_at", "delta_mrr", "event_date", "event_type", "customer_id")
+from runrate.streaming.job import StreamJob
 
 
 def _most_complete(updates: DataFrame, *keys: str) -> DataFrame:
@@ -31,11 +30,13 @@ def _most_complete(updates: DataFrame, *keys: str) -> DataFrame:
 
 
 class KeyedStreamJob(StreamJob):
-    """A stream job that upserts every batch into one table."""
+    """A stream job that upserts every batch into one table. A large one names its ``key``."""
+
+    key: str | None = None
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.table = UpsertTable(spark, f"{target}/table", self.merge)
+        self.table = UpsertTable(spark, f"{target}/table", self.merge, self.key)
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -67,6 +68,8 @@ class CleanLedgerStream(KeyedStreamJob):
     The stored table is the job's only state, so a correction may come any time later.
     """
 
+    key = "event_id"
+
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         self._quarantine = UpsertTable(spark, f"{target}/quarantine", merge=lambda rows: rows)
@@ -100,10 +103,15 @@ class CleanLedgerStream(KeyedStreamJob):
 class CustomerBalanceStream(KeyedStreamJob):
     """Each account's MRR balance and churn status, from entries dated up to ``as_of``.
 
+    Entries dated later are stored by the day on which they fall ``due``, and count once the job
+    runs with an ``as_of`` that has reached it. That date may therefore advance but not go back.
+
     ``on_change`` is called with the accounts that each batch changed and with the batch's id. It
     may see the last batch twice after a stop.
     """
 
+    key = "customer_id"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -114,30 +122,39 @@ class CustomerBalanceStream(KeyedStreamJob):
         super().__init__(spark, target)
         self._as_of = as_of
         self._on_change = on_change
+        if str(as_of) < (reached := self.table.notes().get("as_of", "")):
+            raise ValueError(f"the balances in {target} already count entries through {reached}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         event_type, day = F.col("event_type"), F.col("event_date")
-        left = F.max(F.when(event_type == "churn", day))
-        came = F.max(F.when(event_type.isin("new", "reactivation"), day))
-        return (
-            identified(stream)
-            .where(day <= self._as_of)
-            .groupBy("customer_id")
-            .agg(
-                or_zero(F.sum("delta_mrr")).alias("balance"),
-                F.count("*").alias("event_count"),
-                F.max(day).alias("last_event_date"),
-                F.coalesce(left > came, left.isNotNull()).alias("churned"),
-            )
+        return identified(stream.where(day.isNotNull())).select(
+            "customer_id",
+            day.alias("due"),
+            or_zero("delta_mrr").alias("balance"),
+            F.lit(1).alias("event_count"),
+            day.alias("last_event_date"),
+            F.when(event_type == "churn", day).alias("left_on"),
+            F.when(event_type.isin("new", "reactivation"), day).alias("came_on"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.table.upsert(batch, batch_id)
+        stored = self.table.upsert(self.merge(batch), batch_id, {"as_of": str(self._as_of)})
         if self._on_change:
-            self._on_change(changed, batch_id)
+            changed = stored.where(F.isnull("due")).select("customer_id")
+            self._on_change(self._balances(self.table.read(changed)), batch_id)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return _most_complete(rows, "customer_id")
+        still_due = F.when(F.col("due") > self._as_of, F.col("due")).alias("due")
+        latest = (F.max(name).alias(name) for name in ("last_event_date", "left_on", "came_on"))
+        return rows.groupBy("customer_id", still_due).agg(*sums("balance", "event_count"), *latest)
+
+    def result(self) -> DataFrame:
+        return self._balances(self.table.read())
+
+    def _balances(self, stored: DataFrame) -> DataFrame:
+        churned = F.coalesce(F.col("left_on") > F.col("came_on"), F.isnotnull("left_on"))
+        counted = self.merge(stored).where(F.isnull("due"))
+        return counted.withColumn("churned", churned).drop("due", "left_on", "came_on")
 
 
 class SegmentChurnStream(KeyedStreamJob):

@@ -4,24 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from runrate.functions.columns import sums
 from runrate.functions.money import or_zero
-from runrate.operators.changes import latest_changes, newer_than, surviving_rows, touched_by
+from runrate.jobs.subscription_store import SubscriptionStore
 from runrate.operators.spans import live_on
-from runrate.sources.scratch import materialize
-from runrate.streaming.job import StreamJob, UpsertTable
-
-
-def _per_plan(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("plan").agg(*sums("active_subscriptions", "mrr"))
+from runrate.sources.releases import PartedTable
+from runrate.streaming.job import StreamJob
 
 
 class PlanRevenueStream(StreamJob):
     """The subscriptions that are live on ``closing_day`` and their MRR, per plan.
 
-    The totals start from an export of ``subscriptions``, which must stay the same across restarts.
-    Each batch withdraws what its subscriptions contributed before and adds what they do now.
+    The first run stores the export of ``subscriptions`` by id. Each batch then looks up its own
+    subscriptions, withdraws what they contributed before and adds what they do now. The totals
+    record what they were worked out for, and are rebuilt when the closing day moves.
     """
 
     def __init__(
@@ -30,33 +28,31 @@ class PlanRevenueStream(StreamJob):
         super().__init__(spark, target)
         self._exported = subscriptions
         self._closing_day = closing_day
-        self._totals = UpsertTable(spark, f"{target}/totals", _per_plan)
-        self._applied = UpsertTable(spark, f"{target}/applied_changes", latest_changes)
+        self._subscriptions = SubscriptionStore(spark, f"{target}/subscriptions")
+        self._totals = PartedTable(spark, f"{target}/plan_totals")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self._subscriptions.exists():
+            self._subscriptions.load(self._exported)
+        # The totals are also behind after a stop between a batch's two writes.
+        if self._totals.manifest().notes != self._basis():
+            self._write_totals(self._contribution(self._subscriptions.read(), 1))
+        return super().start(stream, every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._applied.has(batch_id):
-            return
-        effective = first_changes = materialize(latest_changes(batch))
-        if batch_id == 0:
-            adjustments = self._contribution(self._exported, 1)
-        else:
-            earlier = materialize(self._applied.read(keys=effective.select("subscription_id")))
-            effective = newer_than(effective, earlier)
-            first_changes = effective.join(earlier, "subscription_id", "left_anti")
-            outdated = earlier.join(effective, "subscription_id", "left_semi")
-            adjustments = self._contribution(surviving_rows(outdated), -1)
-        replaced = touched_by(first_changes, self._exported.where(live_on(self._closing_day)))
-        adjustments = adjustments.union(self._contribution(replaced, -1)).union(
-            self._contribution(surviving_rows(effective), 1)
-        )
-        # The totals go first: they are worked out from the changes applied before this batch.
-        self._totals.upsert(_per_plan(adjustments), batch_id)
-        self._applied.upsert(effective, batch_id)
+        merge = self._subscriptions.merge(batch)
+        withdrawn, added = self._contribution(merge.removed, -1), self._contribution(merge.added, 1)
+        self._write_totals(self.result().union(withdrawn).union(added))
 
     def result(self) -> DataFrame:
-        if not self._totals.has(0):
-            return _per_plan(self._contribution(self._exported, 1))
-        return self._totals.read().where(F.col("active_subscriptions") > 0)
+        return self._totals.read()
+
+    def _basis(self) -> dict[str, str | int]:
+        return {"closing_day": str(self._closing_day), "version": self._subscriptions.version()}
+
+    def _write_totals(self, contributions: DataFrame) -> None:
+        totals = contributions.groupBy("plan").agg(*sums("active_subscriptions", "mrr"))
+        self._totals.commit(totals.where("active_subscriptions > 0"), "all", notes=self._basis())
 
     def _contribution(self, subscriptions: DataFrame, sign: int) -> DataFrame:
         return subscriptions.where(live_on(self._closing_day)).select(

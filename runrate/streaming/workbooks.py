@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from runrate.jobs.raw_tables import LOAD_ID, RawTables
+from runrate.sources.workbooks import read_empty_workbooks
 from runrate.streaming.job import StreamJob
 
 
@@ -12,20 +13,28 @@ class WorkbookLoadStream(StreamJob):
     """Appends each batch of files to ``tables``, every file once, and logs each upload.
 
     An unreadable file is logged and skipped. A table that cannot be written stops the stream
-    instead, so that the restart completes the batch and no rows are lost.
+    instead, so that the restart completes the batch and no rows are lost. If the stream watches
+    a ``folder``, name it too, and its files of no bytes are logged as well.
     """
 
     def __init__(
-        self, tables: RawTables, target: str, overrides: Mapping[str, str] | None = None
+        self,
+        tables: RawTables,
+        target: str,
+        overrides: Mapping[str, str] | None = None,
+        folder: str | None = None,
     ) -> None:
         super().__init__(tables.spark, target)
         self._tables = tables
         self._overrides = overrides
+        self._folder = folder
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._folder:
+            batch = read_empty_workbooks(self.spark, self._folder).union(batch)
         report = self._tables.append(batch, self._overrides)
         if report.failed:
             raise RuntimeError(f"batch {batch_id} could not be stored whole: {report.failed}")
 
     def result(self) -> DataFrame:
-        return self._tables.upload_log().drop(LOAD_ID)
+        return self._tables.upload_log().drop(LOAD_ID, "digest")

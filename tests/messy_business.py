@@ -29,7 +29,7 @@ TRIAL = [
 
 
 def tables(seed: int = 11) -> dict[str, list[tuple]]:
-    """Customers, subscriptions, ledger entries and subscription changes."""
+    """Customers, subscriptions, ledger entries, subscription changes and advertising."""
     rng = random.Random(seed)
 
     def with_nulls(*values: object) -> tuple:
@@ -92,9 +92,15 @@ def tables(seed: int = 11) -> dict[str, list[tuple]]:
         values = () if op == "delete" else previous[number]
         changes.append((change_id, moment, op, number, *values))
 
+    def spend_row() -> tuple:
+        booked = with_nulls(day(), rng.choice(PRICES))
+        return rng.choice([1, 1, 2, 3, 4, 5]), *booked, datetime(2025, 7, rng.choice([1, 2]))
+
     return {
         "customers": with_copies(customers),
         "subscriptions": TRIAL + with_copies(subscriptions),
         "mrr_events": with_copies(events),
         "subscription_changes": with_copies(changes),
+        "ad_campaigns": [(1, "paid"), (2, "Paid"), (3, None), (4, "podcast"), (9, "unused")],
+        "ad_spend": with_copies([spend_row() for _ in range(500)]),
     }

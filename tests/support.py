@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import os
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -11,7 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from runrate.sources.schemas import SCHEMAS
@@ -53,6 +55,24 @@ def stopped_at(
         yield
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Gather every DataFrame that is written as Parquet inside the block."""
+    frames, original = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *args, **kwargs) -> None:
+        frames.append(writer._df)
+        original(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield frames
+
+
 def _typed(value: object, kind: pa.DataType) -> object:
     if value is None:
         return None
@@ -87,11 +107,18 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, rows: Iterable[Sequence]) -> str:
+def backdate(file: Path, days: int) -> None:
+    """Give a file an old modification time, as moving or restoring it would leave it."""
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+def deliver(folder: Path, name: str, rows: Iterable[Sequence], days_old: int = 0) -> str:
     """Add one more file to a raw table that is read as a stream, and return the tables' folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    file = table / f"{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    backdate(file, days_old)
     return str(folder)
 
 
@@ -103,11 +130,9 @@ def read_rows(folder: str, name: str) -> list[tuple]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,15 +1,18 @@
 from datetime import date
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from runrate import Sources
+from runrate.jobs import subscription_store
 from runrate.jobs.month_history import MonthHistory
 from runrate.jobs.subscription_store import MergeCounts, SubscriptionStore
 from runrate.operators.revenue import mrr_extension
 from runrate.plans import publishing, publishing_sql, revenue_sql
 from runrate.plans.common import report
 from runrate.plans.common_sql import CHANGED_SUBSCRIPTIONS
-from runrate.sources import files
+from runrate.sources import files, keyed
 from tests.small_business import ASSUMPTIONS, CUSTOMERS, FEB, JAN, JUN, MAR, MAY, SUBSCRIPTIONS
 from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stopped_at
 
@@ -63,7 +66,7 @@ def test_batches_may_be_merged_in_any_order_and_twice(spark, messy_tables, store
     store.merge(raw.changes.where("change_id > 100"))
     store.merge(raw.changes.where("change_id < 120"))
 
-    assert store.merge(raw.changes) == MergeCounts(0, 0, 0)
+    assert store.merge(raw.changes).counts == MergeCounts(0, 0, 0)
     merged = report(store.read())
     assert_matches_sql(merged, messy_tables, publishing_sql.MERGE_SUBSCRIPTION_CHANGES)
 
@@ -82,10 +85,35 @@ def test_a_merge_is_counted_and_takes_effect_whole_or_not_at_all(spark, store, s
         store.merge(changes)
     assert_rows(store.read(), subscriptions)
 
-    assert store.merge(changes) == MergeCounts(inserted=1, updated=1, deleted=1)
+    assert store.merge(changes).counts == MergeCounts(inserted=1, updated=1, deleted=1)
     assert untouched & set(store.read().inputFiles())
 
 
+@pytest.mark.parametrize("listed_keys", [500, 5])
+def test_a_hundred_changes_write_a_hundred_rows(spark, store, tmp_path, listed_keys):
+    store.load(frame(spark, "subscriptions", [(number, 1) for number in range(5000)]))
+    loaded = set(tmp_path.rglob("*.parquet"))
+
+    with mock.patch.object(keyed, "MOST_LISTED_KEYS", listed_keys):
+        merge = store.merge(log(spark, *[(n, "update", (50 * n, 2)) for n in range(100)]))
+
+    written = set(tmp_path.rglob("*.parquet")) - loaded
+    assert sum(pq.read_metadata(file).num_rows for file in written) == merge.counts.updated == 100
+    assert_rows(store.read().groupBy("customer_id").count(), [(1, 4900), (2, 100)])
+
+
+@pytest.mark.parametrize("share, keeps_base", [(0, False), (100, True)])
+def test_parts_that_pile_up_are_merged_or_compacted(spark, store, monkeypatch, share, keeps_base):
+    monkeypatch.setattr(subscription_store, "MOST_CHANGE_PARTS", 2)
+    monkeypatch.setattr(subscription_store, "COMPACTION_SHARE", share)
+    store.load(frame(spark, "subscriptions", [(1, 1), (2, 1), (None, 1)]))
+    base = set(store.read().inputFiles())
+    for change in (5, "delete", (1,)), (6, "update", (2, 9)), (4, "update", (1, 8)):
+        store.merge(log(spark, change))
+    assert_rows(store.read().select("subscription_id", "customer_id"), [(2, 9), (None, 1)])
+    assert (base <= set(store.read().inputFiles())) == keeps_base
+
+
 def test_a_paused_backfill_is_finished_by_the_next_run(spark, messy_tables, tmp_path, history):
     progress = publishing.backfill_months(spark, messy_tables, target=str(tmp_path))
 
@@ -150,3 +178,14 @@ def test_a_refresh_touches_only_the_months_that_change(spark, history, customers
     history.refresh(customers, changes.union(log(spark, (1, "update", SUBSCRIPTIONS[6]))))
     history.refresh(customers, log(spark, (2, "update", SUBSCRIPTIONS[7])))
     assert set(history.read().inputFiles()) == refreshed_files
+
+
+def test_a_refresh_searches_the_history_once_and_takes_totals_from_the_manifest(
+    spark, history, customers, subscriptions
+):
+    history.backfill(customers, subscriptions, AS_OF)
+    with mock.patch.object(history, "read", wraps=history.read) as read:
+        restated = history.refresh(customers, log(spark, (1, "delete", (109,))))
+    assert read.call_args_list == [mock.call(), mock.call([date(2024, 6, 1)])]
+    assert restated.inputFiles() == []
+    assert_rows(history.totals(), history.progress().drop("run_no"))

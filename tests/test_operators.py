@@ -1,18 +1,17 @@
 """Cases that the comparisons with SQL are too small or too tidy to reach."""
 
-from dataclasses import replace
 from datetime import date, timedelta
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runrate import Sources
-from runrate.operators import accounts, chains, cohorts, ledger, plan_moves, revenue
+from runrate.operators import accounts, chains, cohorts, ledger, markov, revenue
 from runrate.plans import revenue as revenue_reports
 from runrate.plans import revenue_sql
-from runrate.plans.common import MID_JUNE_2025
 from runrate.plans.common_sql import MONTH_END_TABLES
 from tests.small_business import ASSUMPTIONS, JUN, MAY
 from tests.support import assert_matches_sql, assert_rows, frame, run_sql, tuples, write_tables
@@ -86,13 +85,16 @@ def test_payback_is_judged_below_the_cent(spark):
     assert_rows(paybacks.select("acquisition_channel", "payback_age"), [("short", 1), ("even", 0)])
 
 
-def test_plan_values_are_the_same_when_solved_by_joins(spark, messy_tables):
-    subscriptions = Sources.at(spark, messy_tables).subscriptions
-    assumptions = replace(MID_JUNE_2025, monthly_discount=0.5)
-    assert_rows(
-        plan_moves.plan_lifetime_value(subscriptions, assumptions, max_local_moves=0),
-        plan_moves.plan_lifetime_value(subscriptions, assumptions),
-    )
+def test_the_values_of_a_sparse_chain_equal_a_direct_solution(spark):
+    rng = np.random.default_rng(1)
+    weights = rng.random((40, 40)) * (rng.random((40, 40)) < 0.2) + 8 * np.eye(40)
+    weights *= 0.99 / weights.sum(axis=1, keepdims=True)
+    rewards, (origins, ends) = rng.normal(50, 40, 40), np.nonzero(weights)
+    states = pa.table({"state": range(40), "reward": rewards})
+    moves = pa.table({"state": origins, "next_state": ends, "weight": weights[origins, ends]})
+    solved = markov.discounted_values(*map(spark.createDataFrame, (states, moves)))
+    expected = np.linalg.solve(np.eye(40) - weights, rewards)
+    assert_rows(solved.select("state", "value"), enumerate(expected))
 
 
 def test_estimated_customers_are_within_five_percent(spark, larger_tables):

@@ -5,10 +5,7 @@ import re
 import pytest
 
 from runrate.plans import accounts, economics, ledger, retention, revenue
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(
@@ -54,3 +51,17 @@ def test_the_ledger_is_read_without_its_notes_and_filtered_at_the_scan(spark, sm
 def test_the_top_customers_are_picked_before_the_shuffle_too(spark, small_tables):
     plan = plan_of(revenue.top_customers(spark, small_tables))
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    "report, scans",
+    [
+        (economics.kpi, 2),
+        (economics.cac_ltv, 2),
+        (economics.segment_kpi, 2),
+        (economics.channel_kpi, 2),
+        (revenue.arr_revenue_bridge, 1),
+    ],
+)
+def test_the_calendar_costs_no_scan_of_its_own(spark, small_tables, report, scans):
+    assert len(re.findall("FileScan.*start_date", plan_of(report(spark, small_tables)))) == scans

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -11,8 +12,9 @@ from runrate.sources import catalog
 from runrate.sources.releases import published_path
 from runrate.sources.scratch import unique_name
 from tests import small_business
+from tests.messy_business import HOT_CUSTOMER
 from tests.small_business import ASSUMPTIONS, JUN
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, tuples
 
 SQL = {
     "ASSUMPTIONS": "SELECT 0.8::DOUBLE AS gross_margin",
@@ -42,7 +44,12 @@ def test_a_failed_table_stops_the_publishing_and_a_rerun_completes_it(spark, mes
     assert_matches_sql(extents, messy_tables, publishing_sql.PUBLISH_MARTS)
     assert catalog.table_names(spark, schema) == sorted(marts.MARTS)
     for table in marts.MARTS:
-        assert_matches_sql(spark.table(f"{schema}.{table}"), messy_tables, SQL[table.upper()])
+        stored = spark.table(f"{schema}.{table}")
+        if key := marts.PARTITIONED_BY.get(table):
+            stored = stored.select(key, *stored.drop(key).columns)
+        assert_matches_sql(stored, messy_tables, SQL[table.upper()])
+    one_month = spark.table(f"{schema}.mrr_extension").where("month_start = '2024-01-01'")
+    assert re.search(r"PartitionFilters: \[[^\]]*month_start#\d+ = 2024-01-01", plan_of(one_month))
 
 
 def test_an_export_replaces_the_previous_one_in_month_order(
@@ -69,6 +76,30 @@ def test_an_export_replaces_the_previous_one_in_month_order(
 def test_each_view_gives_the_rows_of_its_report(spark, messy_tables, live_schema, view):
     rows = spark.sql(f"SELECT * FROM {live_schema}.{view}")
     assert_matches_sql(rows, messy_tables, SQL[view.upper()])
+    if view != "mrr_extension":
+        places = [[(value is None, value) for value in row[:2]] for row in tuples(rows)]
+        assert places == sorted(places)
+
+
+def test_the_view_of_subscription_months_spreads_a_hot_account(
+    spark, messy_tables, schema, as_if_huge
+):
+    publishing.install_views(spark, messy_tables, schema=schema)
+    rows = spark.table(f"{schema}.mrr_extension")
+    assert_matches_sql(rows, messy_tables, revenue_sql.MRR_EXTENSION)
+    placed = tuples(rows.selectExpr("customer_id", "spark_partition_id()"))
+    assert len({task for customer, task in placed if customer == HOT_CUSTOMER}) > 2
+
+
+def test_only_the_last_query_is_stored_and_it_outlives_its_view(spark, schema):
+    catalog.create_schema(spark, schema)
+    scripts = {
+        "1.sql": "CREATE VIEW numbers AS SELECT * FROM range(3); SELECT * FROM numbers",
+        "2.sql": "-- the answer\nSELECT sum(id) FROM numbers; DROP VIEW numbers",
+    }
+    with mock.patch.object(views, "checkpoint", wraps=views.checkpoint) as stored:
+        assert_rows(views.run_sql_files(spark, scripts, schema), [(3,)])
+    assert stored.call_count == 1
 
 
 def test_views_show_a_reloaded_table_and_may_be_installed_twice(spark, schema):

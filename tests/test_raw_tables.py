@@ -75,6 +75,7 @@ def test_a_failed_table_spares_the_others_and_is_filled_by_a_rerun(spark, tables
     with stopped_at(catalog, "register_table", lambda _, name, staged: name.endswith(".a")):
         report = tables.replace(workbooks)
     assert (report.written, list(report.failed)) == (["b"], ["a"])
+    assert_rows(tables.problems().select("problem", "name"), [("failed_table", "a")])
 
     assert not tables.append(workbooks).failed
 
@@ -108,6 +109,16 @@ def test_an_append_stopped_before_its_log_doubles_nothing(spark, tables):
     assert_rows(tables.table("t").select(WORKBOOK_ID, ROW_NO), [(1, 2), (1, 3), (2, 2), (2, 3)])
 
 
+def test_a_changed_file_is_reported_unless_its_earlier_version_gave_no_rows(spark, tables):
+    tables.append(files(spark, {"T": [["x"], [1]]}, {"T": [["x"]]}))
+    assert tables.problems() is None
+
+    tables.append(files(spark, {"T": [["x"], [10]]}, {"T": [["x"], [20]]}))
+
+    assert_rows(tables.contents("t"), [(1,), (20,)])
+    assert_rows(tables.problems().select("problem", "name"), [("changed_file", "file_1.xlsx")])
+
+
 def test_append_report_shows_what_the_later_uploads_added(spark, tmp_path):
     early = xlsx({"A": [["x"], [1], [2]], "B": [["x"], [1]]})
     late = xlsx({"A": [["x"], [], [3]], "C": [["x"], [1]]})
@@ -123,7 +134,7 @@ def test_the_stream_logs_every_upload_and_resumes_a_stopped_batch(spark, tmp_pat
     # The second file is made up for the test: it is no spreadsheet at all.
     folder = deliver(tmp_path, "workbooks", uploads(book, b"a,b", xlsx({"T": [["x"]]})))
     streams.stream_workbook_load(spark, folder, target, schema)
-    deliver(tmp_path, "workbooks", uploads(book, first_id=4))
+    deliver(tmp_path, "workbooks", uploads(book, first_id=4), days_old=365)
     with stopped_at(catalog, "add_partition", lambda _, name, *rest: name.endswith(UPLOAD_LOG)):
         with pytest.raises(Exception, match="stopped at"):
             streams.stream_workbook_load(spark, folder, target, schema)

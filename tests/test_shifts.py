@@ -1,6 +1,9 @@
 import random
 from datetime import date, timedelta
 
+import pytest
+
+from runrate import Assumptions, RevenueModel, Sources
 from runrate.operators.shifts import ANY, JOINING, explain_retention_shifts
 from runrate.plans import retention
 from tests.support import assert_rows, frame
@@ -26,9 +29,28 @@ def business_with_two_shocks() -> dict[str, list[tuple]]:
     return {"customers": customers, "subscriptions": subscriptions, "mrr_events": events}
 
 
-def test_planted_shocks_are_found_and_pinned_on_the_right_customers(spark):
-    tables = [frame(spark, name, rows) for name, rows in business_with_two_shocks().items()]
-    best = explain_retention_shifts(*tables, date(2024, 12, 15), months=1, places=1)
+def with_gaps(business: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The same business, but paid SMB has no plans, and some other rows have no customer."""
+    subscriptions, events = [], []
+    for (number, _, *labels), subscription, event in zip(*business.values()):
+        is_paid_smb = labels == ["SMB", "paid"]
+        owner = number if is_paid_smb or number % 50 else None
+        subscriptions.append(
+            (number, owner, None if is_paid_smb else subscription[2], *subscription[3:])
+        )
+        events.append((number, owner, *event[2:]))
+    return {**business, "subscriptions": subscriptions, "mrr_events": events}
+
+
+@pytest.mark.parametrize("altered", [dict, with_gaps])
+def test_planted_shocks_are_found_and_pinned_on_the_right_customers(spark, altered):
+    as_of, business = date(2024, 12, 15), altered(business_with_two_shocks())
+    tables = {name: frame(spark, name, rows) for name, rows in business.items()}
+    best = explain_retention_shifts(*tables.values(), as_of, months=1, places=1)
+    model = RevenueModel(Sources.of(**tables), Assumptions(as_of))
+    nrr = model.nrr_grr().where("month_start = '2024-03-01'").first().nrr
+    growth = model.revenue_trend().where("month_start = '2024-09-01'").first().growth_rate
+    assert_rows(best.select("metric", "rate"), [("retention", nrr - 1), ("growth", growth)])
     assert_rows(
         best.select("metric", "month_start", "segment", "acquisition_channel", "plan", "cohort"),
         [
@@ -44,3 +66,10 @@ def test_messy_tables_give_whole_ranked_explanations(spark, messy_tables):
     assert rows.revenue_share.between(0, 1).all()
     places = rows.groupby(["metric", "month_start"]).place.apply(sorted)
     assert places.tolist() == [[1, 2, 3, 4, 5]] * 6
+
+
+def test_a_young_business_is_judged_by_the_months_that_it_has(spark):
+    tables = [frame(spark, name, rows) for name, rows in business_with_two_shocks().items()]
+    rows = explain_retention_shifts(*tables, date(2022, 9, 15), months=12, places=1).collect()
+    assert len(rows) > 6
+    assert all(row.baseline_months == row.month_start.month - 2 for row in rows)

@@ -16,6 +16,7 @@ from runrate.sources.releases import (
 from runrate.sources.schemas import SchemaError, conform
 from runrate.sources.scratch import materialize, scratch_scope
 from tests import small_business
+from tests.spreadsheets import xlsx
 from tests.support import Stopped, assert_matches_sql, assert_rows, frame, write_tables
 
 
@@ -80,17 +81,46 @@ def test_misspelled_labels_are_listed_with_their_usual_spelling(spark, messy_tab
     assert_rows(variants.where("label = 'SMB '").select("usual_label"), [("SMB",)])
 
 
-def test_a_repeated_upload_points_to_the_earliest_one(spark, tmp_path):
+def test_variants_of_every_kind_are_found_and_valid_types_are_never_among_them(spark, tmp_path):
+    segments = ["Enterprise"] * 3 + ["Enterprize", "公共", "公共", "公共 ", "SMB", "SME", "", "?"]
+    types = ["Churn", "Churn", "churn", "Upgrade", "re-activation", "chrun", "renewal", None]
+    folder = write_tables(
+        tmp_path,
+        customers=[(1, None, segment) for segment in segments],
+        subscriptions=[(1, 1, "tier 1"), (1, 1, "tier 1"), (1, 1, "tier 2")],
+        mrr_events=[(1, 1, None, event_type) for event_type in types],
+    )
+    assert_rows(
+        loading.label_variants(spark, folder).drop("table_name", "column_name"),
+        [
+            ("Enterprize", "Enterprise", 1, "typo"),
+            ("公共 ", "公共", 1, "format"),
+            ("Churn", "churn", 2, "format"),
+            ("Upgrade", "upgrade", 1, "format"),
+            ("re-activation", "reactivation", 1, "format"),
+            ("chrun", "churn", 1, "typo"),
+        ],
+    )
+
+
+def test_a_repeated_upload_points_to_the_earliest_one_and_says_what_it_doubles(spark, tmp_path):
+    book = xlsx({"Data": [["id"], [1], [2]]})
+    # The last three files are made up for the test: they are no spreadsheets at all.
     uploads = [
-        (1, "again", "2025-04-02", b"same"),
-        (2, "first", "2025-04-01", b"same"),
-        (3, "at the same time", "2025-04-01", b"same"),
+        (1, "again", "2025-04-02", book),
+        (2, "first", "2025-04-01", book),
+        (3, "tied", "2025-04-01", book),
         (4, "first", "2025-04-01", b"other"),
+        (5, "broken", "2025-04-01", b"torn"),
+        (6, "broken again", "2025-04-02", b"torn"),
     ]
     folder = write_tables(tmp_path, workbooks=uploads)
     repeats = loading.duplicate_uploads(spark, folder)
-    assert_matches_sql(repeats, folder, loading_sql.DUPLICATE_UPLOADS)
-    assert_rows(repeats.select("workbook_id", "original_id"), [(1, 2), (3, 2)])
+    assert_matches_sql(repeats.drop("status", "doubled_rows"), folder, loading_sql.REPEATED_FILES)
+    assert_rows(
+        repeats.drop("file_name", "uploaded_at"),
+        [(1, 2, "loaded", 2), (3, 2, "loaded", 2), (6, 5, "unreadable", 0)],
+    )
 
 
 def test_customers_without_an_id_are_quarantined(spark, tmp_path):

@@ -1,3 +1,5 @@
+import re
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -5,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from runrate.plans import streams, streams_sql
+from runrate.sources.keyed import UpsertTable
+from runrate.sources.releases import PartedTable
 from runrate.sources.tables import stream_table
-from runrate.streaming.job import UpsertTable
 from runrate.streaming.ledger import CleanLedgerStream, CustomerBalanceStream, WinbackStream
 from tests.small_business import ASSUMPTIONS
 from tests.support import (
@@ -14,8 +17,10 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     deliver,
+    plan_of,
     read_rows,
     write_tables,
+    written_frames,
 )
 
 STREAMED_TABLES = {
@@ -29,25 +34,25 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
-def test_a_stream_stopped_in_a_batch_ends_with_the_batch_result(
+def test_a_stream_loses_nothing_to_a_stop_or_to_files_dated_long_ago(
     spark, messy_tables, tmp_path, monkeypatch, stream
 ):
     table, target = STREAMED_TABLES[stream], str(tmp_path / "job")
     fixed = {name: read_rows(messy_tables, name) for name in ("customers", "subscriptions")}
     folder, rows = write_tables(tmp_path, **fixed), read_rows(messy_tables, table)
-    upsert = UpsertTable.upsert
+    commit = PartedTable.commit
 
-    def upsert_then_stop(*args):
-        upsert(*args)
+    def commit_then_stop(*args, **kwargs):
+        commit(*args, **kwargs)
         raise Stopped
 
     deliver(tmp_path, table, rows[0::3])
     stream(spark, folder, target=target)
     deliver(tmp_path, table, rows[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(UpsertTable, "upsert", upsert_then_stop)
+        patch.setattr(PartedTable, "commit", commit_then_stop)
         stream(spark, folder, target=target)
-    deliver(tmp_path, table, rows[2::3])
+    deliver(tmp_path, table, rows[2::3], days_old=365)
 
     result = stream(spark, folder, target=target)
 
@@ -106,3 +111,47 @@ def test_an_upsert_table_merges_its_parts_as_batches_pile_up(spark, tmp_path):
 
     assert_rows(table.read(), [(0, 4.5), (1, 4.5)])
     assert len(table.read().inputFiles()) == 3
+
+
+def test_reading_the_ledger_regroups_only_the_entries_of_newer_parts(spark, tmp_path):
+    deliver(tmp_path, "mrr_events", [(number, 1) for number in range(100)])
+    folder = deliver(tmp_path, "mrr_events", [(7, 2), (100, 2)], days_old=-1)
+    job = CleanLedgerStream(spark, str(tmp_path / "job"))
+    ledger = job.catch_up(stream_table(spark, folder, "mrr_events", bytes_per_batch=1))
+    assert_rows(ledger.agg(F.count("*"), F.sum("deliveries")), [(101, 102)])
+
+    regrouped = []
+    table = UpsertTable(spark, f"{job.target}/table", lambda r: regrouped.append(r) or r, job.key)
+    table.read()
+    assert_rows(regrouped[0].select("event_id"), [(7,), (7,), (100,)])
+
+
+def test_a_batch_of_changes_looks_up_only_its_own_subscriptions(spark, tmp_path):
+    exported = [(number, 1, "team", "2025-01-01", None, 10) for number in range(100)]
+    folder, target = write_tables(tmp_path, subscriptions=exported), str(tmp_path / "job")
+    deliver(tmp_path, "subscription_changes", [(1, "2025-06-16", "delete", 5)])
+    streams.stream_subscription_mrr(spark, folder, target=target)
+    deliver(tmp_path, "subscription_changes", [(2, "2025-06-17", "delete", 6)])
+
+    with written_frames() as frames:
+        totals = streams.stream_subscription_mrr(spark, folder, target=target)
+
+    assert_rows(totals, [("team", 98, 980)])
+    assert not any("subscriptions.parquet" in str(rows.inputFiles()) for rows in frames)
+    (lookup,) = [rows for rows in frames if "/job/subscriptions/" in str(rows.inputFiles())]
+    scans = re.findall("FileScan.*", plan_of(lookup))
+    assert scans and all("EqualTo(subscription_id,6)" in scan for scan in scans)
+
+
+def test_entries_dated_ahead_count_once_they_are_due(spark, tmp_path):
+    entries = [(1, 1, "2025-01-01", "new", 100), (2, 1, "2025-07-01", "churn", -100)]
+    ledger = stream_table(spark, deliver(tmp_path, "mrr_events", entries), "mrr_events")
+
+    def balances(month: int):
+        job = CustomerBalanceStream(spark, str(tmp_path / "job"), date(2025, month, 15))
+        return job.catch_up(ledger)
+
+    assert_rows(balances(6), [(1, 100, 1, "2025-01-01", False)])
+    assert_rows(balances(7), [(1, 0, 2, "2025-07-01", True)])
+    with pytest.raises(ValueError, match="already count entries"):
+        balances(5)

@@ -6,12 +6,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from runrate import Sources
 from runrate.plans import loading
+from runrate.sources import workbooks
 from runrate.sources.releases import read_published
 from runrate.sources.workbooks import DecodedWorkbooks, read_workbook_folder
 from runrate.sources.xlsx import Workbook, is_date_format
 from tests.spreadsheets import uploads, xlsx
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, frame, plan_of, write_tables, written_frames
 
 
 def values_of(cells_xml: str, **options) -> list[tuple[str, str]]:
@@ -137,3 +139,25 @@ def test_a_folder_is_read_like_a_table_of_files(spark, tmp_path):
 
     assert_rows(decoded.cells.select("cell_value"), [("id",), ("1",)])
     assert_rows(decoded.unreadable.select("file_name"), [(f"file:{tmp_path}/no bytes.xlsx",)])
+
+
+def test_many_files_are_decoded_where_they_are_read(spark, sample_tables, as_if_huge):
+    with written_frames() as frames:
+        DecodedWorkbooks.of(Sources.at(spark, sample_tables).workbooks)
+    assert "MapInArrow" in plan_of(frames[0])
+    assert "Exchange" not in plan_of(frames[0])
+
+
+def test_cells_leave_in_batches_yet_a_file_that_breaks_off_late_adds_none(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "CELLS_PER_BATCH", 2)
+    # This file is broken on purpose, made up for the test.
+    torn = xlsx({"Fine": [[1, 2, 3, 4]], "Torn": "<row>"})
+    decoded = DecodedWorkbooks.of(frame(spark, "workbooks", uploads(torn)))
+    assert decoded.records.where("kind = 'number'").count() == 4
+    assert decoded.cells.isEmpty()
+
+
+def test_a_part_too_large_to_hold_makes_a_file_unreadable(monkeypatch):
+    monkeypatch.setattr("runrate.sources.xlsx.MAX_HELD_PART_BYTES", 10)
+    with pytest.raises(ValueError, match="unpacks to more than"):
+        Workbook(xlsx({"Sheet": [[1]]}))
