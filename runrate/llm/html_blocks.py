@@ -61,6 +61,7 @@ class _Element:
 
     tag: str = ""
     block_tag: str = ""
+    block_depth: int = 1
     level: int = UNMARKED
     level_depth: int = 0
     furniture: _Furniture | None = None
@@ -79,6 +80,7 @@ class Block:
     text: str
     link_length: int
     tag: str
+    depth: int
     level: int
     level_depth: int
     joint_depth: int
@@ -151,13 +153,13 @@ class _Splitter(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             at = self._stack[-1]
-            place = at.block_tag, at.level, at.level_depth, self._joint_depth, at.furniture
-            self.blocks.append(Block(text, self._link_length, *place))
+            place = at.block_tag, at.block_depth, at.level, at.level_depth, self._joint_depth
+            self.blocks.append(Block(text, self._link_length, *place, at.furniture))
             self._joint_depth = len(self._stack)
         self._texts, self._link_length = [], 0
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        parent, is_block = self._stack[-1], tag in BLOCK_TAGS
+        parent, depth, is_block = self._stack[-1], len(self._stack) + 1, tag in BLOCK_TAGS
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
@@ -177,8 +179,9 @@ class _Splitter(HTMLParser):
         return _Element(
             tag,
             tag if is_block else parent.block_tag,
+            depth if is_block else parent.block_depth,
             max(level, parent.level),
-            len(self._stack) + 1 if level > parent.level else parent.level_depth,
+            depth if level > parent.level else parent.level_depth,
             furniture,
             parent.is_link or tag == "a" and "href" in attrs,
             parent.is_unread or is_hidden or tag in UNREAD_TAGS or is_furniture and not is_block,

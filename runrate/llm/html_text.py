@@ -35,7 +35,7 @@ class _Neighbour(NamedTuple):
 
     closeness: float
     label: str
-    tag: str = ""
+    block: Block | None = None
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -102,11 +102,12 @@ def _labels_in_context(blocks: list[Block], labels: list[str], is_article: bool)
             good, bad = (before, after) if before.label == GOOD else (after, before)
             if is_article:
                 belongs = bad.closeness <= max(good.closeness, block.level_depth)
-            elif good.closeness != bad.closeness:
-                belongs = good.closeness > bad.closeness
+            elif label == NEARLY_GOOD or block.tag in HEADINGS and good is after:
+                belongs = good.closeness >= bad.closeness
             else:
-                leads_in = block.tag in HEADINGS and good is after
-                belongs = leads_in or label == NEARLY_GOOD or block.tag == good.tag
+                # A scrap has to stand in the same container as the good block.
+                is_nearer = good.closeness + (block.tag == good.block.tag) > bad.closeness
+                belongs = is_nearer and good.closeness >= good.block.depth - 1
             yield GOOD if belongs else BAD
 
 
@@ -117,5 +118,5 @@ def _nearest_decided(steps: Iterable[tuple[Block, str, int]], edge: _Neighbour)
         nearest = nearest._replace(closeness=min(nearest.closeness, joint_depth))
         found.append(nearest)
         if label in (GOOD, BAD):
-            nearest = _Neighbour(math.inf, label, block.tag)
+            nearest = _Neighbour(math.inf, label, block)
     return found
