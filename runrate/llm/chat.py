@@ -125,7 +125,8 @@ def _rendered(views: DataFrame, template: Template) -> DataFrame:
     def framed(message: Column) -> Column:
         speaker = message["speaker"]
         is_own = speaker == F.col("assistant")
-        user = F.concat(F.lit("user name="), F.regexp_replace(template.defused(speaker), r"\s", "_"))
+        name = F.regexp_replace(template.defused(speaker), r"\s", "_")
+        user = F.concat(F.lit("user name="), name)
         role = F.when(is_own, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise(user)
         said = F.concat(template.defused(message["text"]), F.lit(template.end))
         text = F.concat(F.lit(template.start), role, F.lit("\n"), said, F.lit("\n"))

@@ -73,7 +73,8 @@ def _marked_part(blocks: list[Block]) -> tuple[list[Block], bool]:
 def _label_alone(block: Block, rules: BlockRules, is_article: bool) -> str:
     length = len(block.text)
     is_headline = is_article and block.tag == "h1"
-    if block.is_furniture or block.link_length > rules.max_link_density * length and not is_headline:
+    is_link = block.link_length > rules.max_link_density * length
+    if block.is_furniture or (is_link and not is_headline):
         return BAD
     if length < rules.short_length:
         return BAD if "©" in block.text and not is_article else DOUBTFUL

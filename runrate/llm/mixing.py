@@ -8,10 +8,10 @@ keys are shuffled; the texts stay where they are.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.llm.prefix_sums import slice_of_hash, sum_before
+from runrate.llm.prefix_sums import sum_before
 from runrate.llm.words import word_count
 from runrate.operators.skew import lookup_join
 from runrate.sources.scratch import materialize
@@ -53,14 +53,14 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     size = mixture.size(F.col("text")).alias("size")
     sized = materialize(docs.select("doc_id", "source", mixture.key.alias("key"), size))
-    budgeted = lookup_join(sized, _budgets(sized, mixture), ["source"], "inner", null_safe=True)
-    slice_number = slice_of_hash(sized, "key", F.col("share_of_rows"))
-    summed = sum_before(budgeted, ["source"], ["key"], F.col("size"), "before", slice_number)
+    summed = sum_before(sized, ["source"], ["key"], F.col("size"), "before")
+    budgets = _budgets(sized, mixture)
+    budgeted = lookup_join(summed, budgets, ["source"], "inner", keys_from=sized, null_safe=True)
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     full_epochs = F.call_function("div", budget, epoch)
     in_last_epoch = F.least(F.greatest(budget % epoch - F.col("before"), F.lit(0)), "size")
     taken = (full_epochs * F.col("size") + in_last_epoch).alias("taken")
-    return summed.select("doc_id", "source", "key", "size", "source_size", "target", taken)
+    return budgeted.select("doc_id", "source", "key", "size", "source_size", "target", taken)
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -74,11 +74,11 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     joined = lookup_join(keyed, cuts, ["source"], "inner", null_safe=True)
     at_cut = F.col("key") == F.col("last_key")
     # Repeated rows share a key, and the cut may fall among them.
-    among_repeats = F.row_number().over(Window.partitionBy("source").orderBy("key"))
+    ties = sum_before(materialize(joined.where(at_cut)), ["source"], ["key"], F.lit(1), "rank")
     decided = (
         joined.where(~at_cut)
         .withColumn("again", F.col("key") < F.col("last_key"))
-        .unionByName(joined.where(at_cut).withColumn("again", among_repeats <= F.col("last_rows")))
+        .unionByName(ties.withColumn("again", F.col("rank") < F.col("last_rows")).drop("rank"))
     )
     copies = F.col("most_copies") - F.when(F.col("again"), 0).otherwise(1)
     repeated = decided.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
@@ -99,9 +99,9 @@ def _cuts(plan: DataFrame) -> DataFrame:
 
 
 def _budgets(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per source, with its source_size, target and share_of_rows."""
-    sizes = F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
-    sources = _weighted(materialize(sized.groupBy("source").agg(*sizes)), mixture.weights)
+    """One row per source, with its source_size and its target."""
+    sizes = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = _weighted(sizes, mixture.weights)
     weight, most = F.col("weight"), F.col("source_size") * mixture.max_epochs
     # The words per unit of weight rise until no further source runs into its limit.
     level, n_full = 0.0, -1
@@ -112,18 +112,12 @@ def _budgets(sized: DataFrame, mixture: Mixture) -> DataFrame:
             F.sum(F.when(is_full, most).otherwise(0)).alias("full_size"),
             F.sum(F.when(~is_full, weight)).alias("open_weight"),
             F.sum("source_size").alias("size"),
-            F.sum("n_rows").alias("n_rows"),
         ).first()
         if totals.n_full <= n_full or not totals.open_weight:
             break
         n_full = totals.n_full
         level = (totals.size * mixture.scale - totals.full_size) / totals.open_weight
-    return sources.select(
-        "source",
-        "source_size",
-        F.least(most, weight * level).alias("target"),
-        (F.col("n_rows") / (totals.n_rows or 1)).alias("share_of_rows"),
-    )
+    return sources.select("source", "source_size", F.least(most, weight * level).alias("target"))
 
 
 def _weighted(

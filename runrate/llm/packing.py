@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,7 @@ from runrate.llm.batches import once_per_worker, per_slice
 from runrate.llm.packing_plan import Placement, plan_packing
 from runrate.llm.prefix_sums import slice_of_hash, sum_before
 from runrate.llm.tokenizer import CACHED_SLICE_BYTES, Encoder, read_tokenizer
+from runrate.operators.skew import hot_key_filter
 from runrate.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -78,8 +79,7 @@ def pack(
     # Both tables have a few rows per possible length, however many pieces there are.
     counts = _table(pieces, ("length", "n_of_length"), list(histogram.items()))
     places = _table(pieces, Placement._fields, placements)
-    key = F.xxhash64("doc_id", "piece").alias("key")
-    keyed = pieces.select(F.struct("*").alias("row"), length.alias("length"), key)
+    keyed = pieces.select(F.struct("*").alias("row"), length.alias("length"), _tie_break(pieces))
     share = F.col("n_of_length") / max(sum(histogram.values()), 1)
     ranked = sum_before(
         keyed.join(F.broadcast(counts), "length"),
@@ -115,6 +115,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _tie_break(stored: DataFrame) -> Column:
+    """A hash of each piece's name. Where very many share one, their place on storage is added."""
+    name = ["doc_id", "piece"]
+    if (is_hot := hot_key_filter(stored, name)) is None:
+        return F.xxhash64(*name).alias("key")
+    return F.xxhash64(*name, F.when(is_hot, F.col("_metadata.row_index"))).alias("key")
+
+
 def _table(beside: DataFrame, names: tuple[str, ...], rows: list[tuple[int, ...]]) -> DataFrame:
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
     return beside.sparkSession.createDataFrame(pa.table(dict(zip(names, columns))))

@@ -71,7 +71,8 @@ DETECTORS = (
     Detector(
         "secret",
         "[=:]",
-        rf"{_SECRET_LABEL}[\"']? *[=:] *(?:[\"']\K[\w+/.=-]{{8,}}+|\K(?=[\w+/=-]*[0-9])[\w+/=-]{{8,}}+)",
+        rf"{_SECRET_LABEL}[\"']? *+[=:] *+"
+        r"(?:[\"']\K[\w+/.=-]{8,}+|\K(?=[\w+/=-]{0,64}[0-9])[\w+/=-]{8,}+)",
         ".",
         Surrogates.secret,
     ),
@@ -124,7 +125,8 @@ DETECTORS = (
     Detector(
         "phone",
         "[0-9]",
-        r"(?<!\w)\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})[ .-]?\K\(?[0-9](?:\)?[ .-]?[0-9]){6,11}(?!\w)",
+        r"(?<!\w)\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})[ .-]?"
+        r"\K\(?[0-9](?:\)?[ .-]?[0-9]){6,11}(?!\w)",
         "[0-9]",
         Surrogates.digits,
     ),
@@ -142,7 +144,7 @@ _TITLE = "|".join(TITLES)
 _PERSON = Detector(
     "person",
     rf"\p{{Lu}}\p{{Ll}}++ \p{{Lu}}|\.(?<=\b(?:{_TITLE})\.)",
-    rf"\b(?:(?:{_TITLE})\.? )*+{_CAPITALIZED}(?: (?:\p{{Lu}}\. )?{_CAPITALIZED})*+",
+    rf"\b(?:(?:{_TITLE})\.? ){{0,3}}+{_CAPITALIZED}(?: (?:\p{{Lu}}\. )?{_CAPITALIZED})*+",
     ".",
     Surrogates.name,
 )

@@ -105,7 +105,10 @@ def _report(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
-    spellings = sorted({*stop_words, *map(str.capitalize, stop_words)})
+    def is_stop_word(word: Column) -> Column:
+        spellings = {*stop_words, *map(str.capitalize, stop_words)}
+        return F.rtrim(word, F.lit(".,")).isin(sorted(spellings))
+
     padded = F.concat(F.lit(" "), text)
     counts = {
         "n_words": F.size(words),
@@ -113,7 +116,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_letterless_words": F.regexp_count(padded, F.lit(WORD_WITHOUT_LETTER)),
-        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_stop_words": F.size(F.filter(words, is_stop_word)),
         "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),

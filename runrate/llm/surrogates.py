@@ -22,6 +22,8 @@ STRETCH = 64
 NAME_POOLS = {name: pool for pool in map(str.split, GIVEN_NAMES.values()) for name in pool}
 
 _ALPHABET_OF = {char: alphabet for alphabet in ALPHABETS for char in alphabet}
+# These would not come back from upper case as they were.
+_FIXED_LETTERS = "ßς"
 # In a secret, hexadecimal digits stay hexadecimal.
 _SECRET_ALPHABETS = (string.digits, string.ascii_lowercase[:6], string.ascii_lowercase[6:])
 _SECRET_ALPHABET_OF = {char: alphabet for alphabet in _SECRET_ALPHABETS for char in alphabet}
@@ -125,8 +127,8 @@ def _ending(word: str) -> str:
 
 def _neighbours(char: str) -> str:
     """For a letter or digit of any other script, those of its kind that Unicode lists beside it."""
-    if not char.isalnum() or char in "ßς":
+    if not char.isalnum() or char in _FIXED_LETTERS:
         return char
     block, category = ord(char) // 32 * 32, unicodedata.category(char)
-    nearby = (other for other in map(chr, range(block, block + 32)) if other not in "ßς")
-    return "".join(c for c in nearby if unicodedata.category(c) == category and c not in _ALPHABET_OF)
+    alike = (c for c in map(chr, range(block, block + 32)) if unicodedata.category(c) == category)
+    return "".join(c for c in alike if c not in _ALPHABET_OF and c not in _FIXED_LETTERS)

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "word",
     "12 34 !?",
-    "İstanbul ΣΟΦΟΣ café 中文 😀\x00\x1c x",
+    "İstanbul ΣΟΦΟΣ cafe\u0301 中文 😀\x00\x1c\xa0x",
     "it's <|endoftext|> we'll 'RE 100.0",
     "x" * 5000,
 ]

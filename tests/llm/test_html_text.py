@@ -16,6 +16,7 @@ FIRST, SECOND, NOISE = prose(1, 50), prose(2, 60), prose(3, 70)
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>All the news</a></ul>"
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><h2>Part two</h2><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = f"Title\n{FIRST}\nShort.\nPart two\n{SECOND}\nEnd."
+SCRAPS = [*"< </ > <![ <!-- --> <? p a h1 main article form x &# = '".split(), " "]
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}"
@@ -54,8 +55,8 @@ def test_a_long_block_without_stop_words_goes_unless_it_is_in_the_article():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> Fish &amp;amp;\n\tch<b>ip</b>s&#x21; <!-- x --><a href=/>&lt;3</a><br>a<br> <br>b"
-    assert main_text(page) == "Fish &amp; chips! <3 a\nb"
+    page = "<article><p> Fish &amp;amp;\n\tch<b>ip</b>s&#x21; <!-- x --><a href=/>&lt;3</a>"
+    assert main_text(f"{page}<br>a<br> <br>b") == "Fish &amp; chips! <3 a\nb"
 
 
 def test_very_long_and_deeply_nested_pages_stay_whole():
@@ -63,7 +64,7 @@ def test_very_long_and_deeply_nested_pages_stay_whole():
     assert main_text(page) == "\n".join([FIRST] * 3000) + "\N{REPLACEMENT CHARACTER}"
 
 
-@given(st.lists(st.sampled_from("< </ > <![ <!-- --> <? p a h1 main article form x &# = ' ".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_is_survived(pieces):
     assert all(line == line.strip() for line in main_text("".join(pieces)).split("\n"))
 

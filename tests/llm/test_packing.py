@@ -76,7 +76,8 @@ def test_sequences_give_back_every_document(spark, encode, any_size):
         pieces = np.split(np.frombuffer(token_ids, "<u4"), offsets[1:])
         found.update(zip(doc_ids, map(tuple, pieces)))
     encoded = [(doc_id, (*encode(text), 1)) for doc_id, text in rows]
-    assert found == Counter((i, ids[a : a + 64]) for i, ids in encoded for a in range(0, len(ids), 64))
+    expected = [(i, ids[at : at + 64]) for i, ids in encoded for at in range(0, len(ids), 64)]
+    assert found == Counter(expected)
 
 
 def test_packing_does_not_depend_on_partitions_or_extra_columns(spark):
@@ -92,13 +93,14 @@ def test_empty_tables_and_pieces_that_cannot_fit(spark):
         pack(table(spark, PIECES, [(1, 0, 11), (2, 0, None), (3, 0, 10)]), 10)
 
 
-def test_sample_documents_need_hardly_more_sequences_than_their_tokens(spark, sample_tables, encode):
+def test_sample_documents_are_packed_with_hardly_any_padding(spark, sample_tables, encode):
     docs = by_id(queries.read_table(spark, sample_tables, "documents"))
     ids = {doc["doc_id"]: np.array([*encode(doc["text"]), 1], "<u4") for doc in docs}
     pieces = queries.packed_pieces(spark, sample_tables).collect()
     for row in pieces:
         own = ids[row.doc_id][row.start : row.start + 4096]
-        assert (row.start, row.length, row.ids_crc32) == (4096 * row.piece, len(own), zlib.crc32(own))
+        assert (row.start, row.length) == (4096 * row.piece, len(own))
+        assert row.ids_crc32 == zlib.crc32(own)
     total = sum(map(len, ids.values()))
     assert sum(row.length for row in pieces) == total
     placed = [(row.sequence_id, row.offset, row.length) for row in pieces]

@@ -130,7 +130,9 @@ def test_nulls_long_texts_extra_columns_and_empty_tables(spark):
 
 
 def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, larger_tables):
-    private = re.compile(r"\S+@\S+com|\(\d{3}\) 555-\d{4}|\b\d{16}\b|\d+(?:\.\d+){3}|\b[0-9a-fA-F]{40}\b")
+    private = re.compile(
+        r"\S+@\S+com|\(\d{3}\) 555-\d{4}|\b\d{16}\b|\d+(?:\.\d+){3}|\b[0-9a-fA-F]{40}\b"
+    )
     replaced = queries.pseudonymized_texts(spark, larger_tables)
     assert plan_of(replaced).count("ArrowEvalPython") == 1
     docs = by_id(queries.read_table(spark, larger_tables, "documents"))

@@ -65,7 +65,8 @@ def test_extra_columns_repeated_rows_and_empty_tables(spark):
     docs = with_clashes(documents(spark, [prose(1, 30), None]), "kept", "n_words", "report")
     docs = docs.union(docs)
     assessed = by_id(assess_quality(docs))
-    assert [(row["n_words"], row["report"]) for row in assessed[1:3]] == [(30, "extra"), (0, "extra")]
+    assert [row["n_words"] for row in assessed] == [30, 30, 0, 0]
+    assert all(row["report"] == row["odd.name"] == "extra" for row in assessed)
     assert by_id(keep_quality(docs)) == by_id(docs)[:2]
     assert assess_quality(documents(spark, [])).collect() == []
 

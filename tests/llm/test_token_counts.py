@@ -16,10 +16,12 @@ from tests.support import plan_of
 
 # Contractions, accents that compose or reorder, letters that grow in lower case, special strings.
 TRICKY = [
-    *"''stremvld \n.!0AİΣß中😀 ̸̣́=한Å",
+    *"''stremvld \n.!=0AİΣß中😀",
+    *"\u00a0\u0301\u0323\u0338\u1112\u1161\u11ab\u212b",
     *["<|endoftext|>", "<|", "|>", "</w>", "the", "ing"],
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=16).map("".join) | st.text(), max_size=8)
+TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=16).map("".join)
+TEXTS = st.lists(TRICKY_TEXT | st.text(), max_size=8)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,7 @@ def test_a_full_cache_changes_nothing(encoder, encode):
 
 
 def test_huge_words_take_linear_time(counter, encode):
-    texts = [prose(1, 20_000).replace(" ", ""), "é" * 30_000]
+    texts = [prose(1, 20_000).replace(" ", ""), "e\u0301" * 30_000]
     for counts, text in zip(counter.count(pa.array(texts)).to_pylist(), texts):
         assert (counts[40_000], counts[-1]) == (len(encode(text[:40_001])), len(encode(text)))
 
