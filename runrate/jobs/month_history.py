@@ -88,7 +88,8 @@ class MonthHistory:
         """
         if self._applied.next_batch_id():
             applied = self._applied.read()
-            subscriptions = untouched_by(applied, subscriptions).unionByName(surviving_rows(applied))
+            untouched = untouched_by(applied, subscriptions)
+            subscriptions = untouched.unionByName(surviving_rows(applied))
         completed = self.completed()
         run_no = max(completed.values(), default=0) + 1
         last = month_of(min(as_of, stop_after or as_of))

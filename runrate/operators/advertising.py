@@ -36,6 +36,7 @@ def blended_cac(
         F.col("cac").alias("total_cac"),
     )
     spend, month = or_zero("total_spend"), Window.partitionBy("month_start")
+    blended = ratio(F.sum(spend).over(month), F.sum("new_customers").over(month))
     return (
         spent.unionByName(signups, allowMissingColumns=True)
         .groupBy(*CHANNEL_MONTH)
@@ -45,6 +46,6 @@ def blended_cac(
             *zero_filled("total_spend", "new_customers", "total_cac"),
             ratio(spend, "new_customers").alias("spend_per_customer"),
             ratio("total_cac", "new_customers").alias("cac_per_customer"),
-            ratio(F.sum(spend).over(month), F.sum("new_customers").over(month)).alias("blended_cac"),
+            blended.alias("blended_cac"),
         )
     )

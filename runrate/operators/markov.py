@@ -53,7 +53,7 @@ def discounted_values(states: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _pushed(states: DataFrame, moves: DataFrame) -> DataFrame:
     """Per state with moves: the weighted sum of the newest basis vector where they lead."""
-    newest = states.select(F.col("state").alias("next_state"), F.element_at("basis", -1).alias("at"))
+    newest = states.select("state", F.element_at("basis", -1)).toDF("next_state", "at")
     reached = lookup_join(moves, newest, ["next_state"], "inner")
     return reached.groupBy("state").agg(F.sum(F.col("weight") * F.col("at")).alias("rest"))
 

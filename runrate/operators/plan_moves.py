@@ -5,7 +5,7 @@ A customer is on the plan of its highest-priced active subscription; ties go to
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.assumptions import Assumptions
@@ -71,7 +71,7 @@ def plan_lifetime_value(subscriptions: DataFrame, assumptions: Assumptions) -> D
     Plans are the states of a Markov chain with the observed month-to-month shares as its
     probabilities: a plan's value is its margin plus the discounted value of where it leads.
     """
-    length = F.col("stop") - F.col("start")
+    length, goes_on = F.col("stop") - F.col("start"), F.equal_null("plan", "next_plan")
     endings = materialize(
         plan_runs(_complete(subscriptions), assumptions.as_of)
         .withColumn("next_plan", F.lead("plan").over(spans.timeline("customer_id")))
@@ -80,26 +80,30 @@ def plan_lifetime_value(subscriptions: DataFrame, assumptions: Assumptions) -> D
         .agg(
             F.sum(length).alias("months"),
             F.sum(F.col("mrr") * length).alias("revenue"),
-            # Every month of a run but its last is followed by the same plan.
-            F.sum(length - 1).alias("stays"),
-            F.count_if(F.col("stop") <= month_of(assumptions.as_of)).alias("exits"),
+            # Every month of a run but its last is followed by the same plan, and that may be too.
+            F.sum(length - 1 + goes_on.cast("int")).alias("stays"),
+            F.count_if(~goes_on & (F.col("stop") <= month_of(assumptions.as_of))).alias("exits"),
         )
     )
     totals = endings.groupBy("plan").agg(*sums("months", "revenue", "stays", "exits"))
-    arpu = ratio("revenue", "months")
+    arpu, discount = ratio("revenue", "months"), assumptions.monthly_discount
+
+    def discounted_share(cases: str) -> Column:
+        return or_zero(ratio(cases, F.col("stays") + F.col("exits"))) * discount
+
+    # Staying on a plan is a geometric series, so only the moves between plans are left to solve.
+    stay = 1 / (1 - discounted_share("stays"))
     plans = totals.select(
         F.col("plan").alias("state"),
         F.col("months").alias("customer_months"),
         arpu.alias("arpu"),
-        (arpu * assumptions.gross_margin).alias("reward"),
+        (stay * arpu * assumptions.gross_margin).alias("reward"),
     )
-    weight = ratio("cases", F.col("stays") + F.col("exits")) * assumptions.monthly_discount
     moves = materialize(
-        endings.select("plan", "next_plan", F.col("exits").alias("cases"))
-        .union(totals.select("plan", "plan", "stays"))
-        .where(F.col("next_plan").isNotNull() & (F.col("cases") > 0))
+        endings.where("plan != next_plan")
+        .select("plan", "next_plan", F.col("exits").alias("cases"))
         .join(totals, "plan")
-        .select("plan", "next_plan", weight)
+        .select("plan", "next_plan", stay * discounted_share("cases"))
         .toDF("state", "next_state", "weight")
     )
     return discounted_values(plans, moves).select(

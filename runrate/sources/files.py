@@ -6,7 +6,7 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# By default a file stream skips files dated a week behind the newest, as moved or restored ones are.
+# By default a file stream skips files dated a week behind the newest, as restored ones are.
 FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
 
 

@@ -77,7 +77,8 @@ class UpsertTable:
             self._merge_older_parts(notes)
             # Summing widens a decimal, but merged and new parts must have the same schema.
             widened = self._in_key_order(with_widest_decimals(rows))
-            self._table.commit(widened, f"0:{batch_id}", (), {**(notes or {}), "batch_id": batch_id})
+            notes = {**(notes or {}), "batch_id": batch_id}
+            self._table.commit(widened, f"0:{batch_id}", notes=notes)
         return self._table.read([f"0:{batch_id}"])
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:

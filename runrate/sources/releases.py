@@ -28,7 +28,7 @@ PartName = str | int | date
 
 
 def _release_numbers(spark: SparkSession, root: str) -> list[int]:
-    found = (re.fullmatch(rf"{RELEASE_PREFIX}(\d+)", name) for name in files.list_names(spark, root))
+    found = map(re.compile(rf"{RELEASE_PREFIX}(\d+)").fullmatch, files.list_names(spark, root))
     return sorted(int(match[1]) for match in found if match)
 
 

@@ -138,7 +138,8 @@ def test_ledger_outliers(spark, tmp_path):
     amounts = [0, 0, None, 1, 2, 2, 3, 100, -100.01]
     entries = [(number, 1, JAN, "upgrade", amount) for number, amount in enumerate(amounts)]
     entries += [(10, 1, JAN, "Upgrade", 5000), (11, None, JAN, "upgrade", 5000)]
-    folder = write_tables(tmp_path, customers=[(1, JAN, "SMB"), (1, JAN, "ENT")], mrr_events=entries)
+    customers = [(1, JAN, "SMB"), (1, JAN, "ENT")]
+    folder = write_tables(tmp_path, customers=customers, mrr_events=entries)
     assert_rows(ledger.ledger_outliers(spark, folder), [(8, 1, "upgrade", "ENT", -100.01, 2)])
 
 

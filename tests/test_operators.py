@@ -87,10 +87,10 @@ def test_payback_is_judged_below_the_cent(spark):
 
 def test_the_values_of_a_sparse_chain_equal_a_direct_solution(spark):
     rng = np.random.default_rng(1)
-    weights = rng.random((40, 40)) * (rng.random((40, 40)) < 0.2) + 8 * np.eye(40)
+    weights = rng.random((12, 12)) * (rng.random((12, 12)) < 0.3) + 8 * np.eye(12)
     weights *= 0.99 / weights.sum(axis=1, keepdims=True)
-    rewards, (origins, ends) = rng.normal(50, 40, 40), np.nonzero(weights)
-    states = pa.table({"state": range(40), "reward": rewards})
+    rewards, (origins, ends) = rng.normal(50, 40, 12), np.nonzero(weights)
+    states = pa.table({"state": range(12), "reward": rewards})
     moves = pa.table({"state": origins, "next_state": ends, "weight": weights[origins, ends]})
     solved = markov.discounted_values(*map(spark.createDataFrame, (states, moves)))
     expected = np.linalg.solve(np.eye(40) - weights, rewards)

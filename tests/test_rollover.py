@@ -20,7 +20,10 @@ def test_skipped_months_obey_earlier_changes_even_after_a_stop(spark, tmp_path,
     folder = write_tables(
         tmp_path / "raw",
         customers=[],
-        subscriptions=[(1, 1, "team", "2025-06-01", None, 100), (2, 2, "team", "2025-06-01", None, 5)],
+        subscriptions=[
+            (1, 1, "team", "2025-06-01", None, 100),
+            (2, 2, "team", "2025-06-01", None, 5),
+        ],
         subscription_changes=[
             (1, "2025-06-16", "delete", 1),
             (2, "2025-06-16", "update", 2, 2, "team", "2025-05-01", None, 10),
