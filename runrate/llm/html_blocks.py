@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 
 # How firmly the markup says that an element holds the main text.
 UNMARKED, CONTENT, ARTICLE = range(3)
@@ -15,6 +16,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "figcaption figure footer form header hr legend li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+CONTAINER_TAGS = frozenset("article center div main section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -43,12 +45,14 @@ FURNITURE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and none this long is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Furniture:
     """A mark that an element shares with all it holds. It is lifted if the article is inside."""
 
@@ -62,6 +66,7 @@ class _Element:
     tag: str = ""
     block_tag: str = ""
     block_depth: int = 1
+    container: int = 0
     level: int = UNMARKED
     level_depth: int = 0
     furniture: _Furniture | None = None
@@ -73,14 +78,16 @@ class _Element:
 class Block:
     """Text between two block-level tags.
 
-    ``level`` comes from an element at ``level_depth``. ``joint_depth`` is the depth of the
-    innermost element that holds both this block and the one before it.
+    ``container`` numbers the innermost layout element around it. ``level`` comes from an element
+    at ``level_depth``. ``joint_depth`` is the depth of the innermost element that holds both this
+    block and the one before it.
     """
 
     text: str
     link_length: int
     tag: str
     depth: int
+    container: int
     level: int
     level_depth: int
     joint_depth: int
@@ -109,6 +116,7 @@ class _Splitter(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._stack, self._open = [_Element()], Counter()
+        self._containers = count(1)
         self._texts: list[str] = []
         self._link_length = self._joint_depth = self._line_breaks = 0
 
@@ -153,15 +161,17 @@ class _Splitter(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             at = self._stack[-1]
-            place = at.block_tag, at.block_depth, at.level, at.level_depth, self._joint_depth
-            self.blocks.append(Block(text, self._link_length, *place, at.furniture))
+            place = at.block_tag, at.block_depth, at.container, at.level, at.level_depth
+            self.blocks.append(
+                Block(text, self._link_length, *place, self._joint_depth, at.furniture)
+            )
             self._joint_depth = len(self._stack)
         self._texts, self._link_length = [], 0
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent, depth, is_block = self._stack[-1], len(self._stack) + 1, tag in BLOCK_TAGS
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
         is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
         level = UNMARKED
         if tag == "article" or attrs.get("itemprop") == "articleBody":
@@ -175,11 +185,14 @@ class _Splitter(HTMLParser):
             furniture = None
             if wrapper.furniture:
                 wrapper.furniture.holds = False
+        elif tag == "h1" and parent.level == CONTENT:
+            furniture = None
         is_hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
         return _Element(
             tag,
             tag if is_block else parent.block_tag,
             depth if is_block else parent.block_depth,
+            next(self._containers) if tag in CONTAINER_TAGS else parent.container,
             max(level, parent.level),
             depth if level > parent.level else parent.level_depth,
             furniture,

@@ -5,6 +5,7 @@ second gives the blocks that are still in doubt the label of their nearest decid
 """
 
 import math
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -52,6 +53,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, in page order."""
     blocks, is_article = _marked_part(split_blocks(html))
+    if not is_article:
+        blocks = _under_headline(blocks)
     labels = [_label_alone(block, rules, is_article) for block in blocks]
     if GOOD not in labels and (open_ones := [i for i, x in enumerate(labels) if x != BAD]):
         labels[max(open_ones, key=lambda i: len(blocks[i].text))] = GOOD
@@ -70,6 +73,28 @@ def _marked_part(blocks: list[Block]) -> tuple[list[Block], bool]:
     return blocks, False
 
 
+def _under_headline(blocks: list[Block]) -> list[Block]:
+    """The smallest element that holds the container with most prose and the headline before it.
+
+    Comments and notices read like prose. Where no name gives them away, their place still does.
+    """
+    prose = Counter()
+    for block in blocks:
+        prose[block.container] += block.prose_length
+    fullest = max(prose, key=prose.get, default=None)
+    body = [at for at, block in enumerate(blocks) if block.container == fullest]
+    headlines = [at for at, block in enumerate(blocks) if block.tag == "h1" and at < body[-1]]
+    if not headlines:
+        return blocks
+    start, end = min(headlines[-1], body[0]), body[-1] + 1
+    depth = min(block.joint_depth for block in blocks[start + 1 : end])
+    while start > 0 and blocks[start].joint_depth >= depth:
+        start -= 1
+    while end < len(blocks) and blocks[end].joint_depth >= depth:
+        end += 1
+    return blocks[start:end]
+
+
 def _label_alone(block: Block, rules: BlockRules, is_article: bool) -> str:
     length = len(block.text)
     is_headline = is_article and block.tag == "h1"

@@ -25,6 +25,9 @@ LAYOUTS = {
     f"<div class='right sidebar'><p>{NOISE}</div><div id=comments><p>{NOISE}</div>",
     "no hints": f"<div>Welcome back</div><div>{LINKS}</div><div>{STORY}</div>"
     f"<div><h3>More</h3>{LINKS}</div><div>Imprint</div><div>&copy; Nobody</div>",
+    "nameless notices and comments": f"<div class=a1><p>{NOISE}</div><div class=b2>{STORY}</div>"
+    f"<div class=c3><div><b>Someone</b><p>{NOISE}</div><div><p>{FIRST}</div></div>",
+    "descriptive classes": f"<div class='page has-sidebar'><div class=tag-social>{STORY}",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Powered by nothing</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>",
     "comments as articles": f"<article>{STORY}</article>"
@@ -42,6 +45,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == STORY_TEXT
 
 
+def test_an_article_in_several_containers_stays_whole():
+    page = f"<div><div><h1>Title</h1><p>{FIRST}</div><div><p>{NOISE}</div><div><p>{SECOND}</div>"
+    assert main_text(page) == f"Title\n{FIRST}\n{NOISE}\n{SECOND}"
+
+
 def test_short_blocks_take_the_label_of_their_neighbours():
     link = "<p><a href=/>Back to the top</a>"
     page = f"{link}<p>Lost{link}<p>{FIRST}<div>Kept</div><p>{SECOND}"
