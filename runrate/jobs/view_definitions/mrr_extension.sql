@@ -1,9 +1,9 @@
 -- The rows of the largest accounts are salted, so that no task has to expand one of them alone.
 WITH hot AS (
-    SELECT customer_id AS hot_id, INT(ceil(count(*) / {hot_key_rows})) AS salts
+    SELECT customer_id AS hot_id, INT(4 * count(*) / {hot_key_rows}) AS salts
     FROM {subscriptions}
     GROUP BY customer_id
-    HAVING salts > 1
+    HAVING count(*) > {hot_key_rows}
     ORDER BY salts DESC, hot_id
     LIMIT {most_hot_keys}
 ),

@@ -6,7 +6,7 @@ Intermediate results are kept there rather than on executors, so losing one cost
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -59,10 +59,21 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     only if they really are small. They are kept until the application or a :func:`scratch_scope`
     around the call ends.
     """
-    folder = TemporaryFolder(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/runrate")
+    return store(rows, _scratch_path(rows.sparkSession), *partition_by)
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free all that it has materialized on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope():
+        return store(build(), path)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/runrate")
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
-    return store(rows, f"{folder.path}/rows", *partition_by)
+    return f"{folder.path}/rows"
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from runrate.sources.releases import (
     superseded_releases,
 )
 from runrate.sources.schemas import SchemaError, conform
-from runrate.sources.scratch import materialize, scratch_scope
+from runrate.sources.scratch import materialize, materialize_only, scratch_scope
 from tests import small_business
 from tests.spreadsheets import xlsx
 from tests.support import Stopped, assert_matches_sql, assert_rows, frame, write_tables
@@ -144,6 +144,13 @@ def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_only_the_result_of_a_computation_needs_to_be_kept(spark):
+    steps = []
+    result = materialize_only(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0])
+    assert result.count() == 3
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_release_counts_only_once_it_is_complete(spark, tmp_path):
     root = str(tmp_path)
     publish(root, numbers=spark.range(1))
