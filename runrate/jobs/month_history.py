@@ -34,7 +34,7 @@ class MonthHistory:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._months = PartedTable(spark, f"{root}/months")
+        self._months = PartedTable(spark, f"{root}/months", "subscription_id")
         self._applied = UpsertTable(spark, f"{root}/changes", latest_changes, "subscription_id")
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:

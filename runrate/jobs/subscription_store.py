@@ -15,7 +15,7 @@ from runrate.operators.changes import (
     touched_by,
     untouched_by,
 )
-from runrate.sources.keyed import rows_with_keys, sorted_by
+from runrate.sources.keyed import rows_with_keys
 from runrate.sources.releases import PartedTable
 from runrate.sources.scratch import materialize
 from runrate.sources.sizing import estimated_bytes
@@ -56,7 +56,7 @@ class SubscriptionStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = PartedTable(spark, root)
+        self._table = PartedTable(spark, root, "subscription_id")
 
     def exists(self) -> bool:
         """Whether the store has been loaded."""
@@ -125,7 +125,7 @@ class SubscriptionStore:
 
     def _replace_all(self, rows: DataFrame, version: int) -> None:
         everything, notes = self._table.manifest().parts, {"version": version}
-        self._table.commit(sorted_by(rows, "subscription_id"), BASE, everything, notes)
+        self._table.commit(rows.repartitionByRange(*rows.columns), BASE, everything, notes)
 
     def _tidy(self) -> None:
         if len(parts := self._change_parts()) < MOST_CHANGE_PARTS:
@@ -134,5 +134,4 @@ class SubscriptionStore:
         if estimated_bytes(changes) > COMPACTION_SHARE * estimated_bytes(self._table.read([BASE])):
             self.compact()
         else:
-            merged = latest_changes(changes).sortWithinPartitions("subscription_id")
-            self._table.commit(merged, parts[-1], parts)
+            self._table.commit(latest_changes(changes), parts[-1], parts)

@@ -17,11 +17,6 @@ PARTS_PER_MERGE = 4
 MOST_LISTED_KEYS = 500
 
 
-def sorted_by(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` in the order in which :func:`rows_with_keys` can skip most of them once stored."""
-    return rows.repartitionByRange(key, *rows.drop(key).columns).sortWithinPartitions(key)
-
-
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``stored`` rows that match the one column of ``keys``, which should be cheap to read.
 
@@ -54,7 +49,7 @@ class UpsertTable:
         merge: Callable[[DataFrame], DataFrame],
         key: str | None = None,
     ) -> None:
-        self._table = PartedTable(spark, root)
+        self._table = PartedTable(spark, root, *([key] if key else []))
         self._merge = merge
         self._key = key
 
@@ -76,7 +71,7 @@ class UpsertTable:
         else:
             self._merge_older_parts(notes)
             # Summing widens a decimal, but merged and new parts must have the same schema.
-            widened = self._in_key_order(with_widest_decimals(rows))
+            widened = with_widest_decimals(rows)
             notes = {**(notes or {}), "batch_id": batch_id}
             self._table.commit(widened, f"0:{batch_id}", notes=notes)
         return self._table.read([f"0:{batch_id}"])
@@ -96,16 +91,13 @@ class UpsertTable:
         merged = self._merge(oldest.join(newer_keys, self._key, "left_semi").unionByName(newer))
         return merged.unionByName(oldest.join(newer_keys, self._key, "left_anti"))
 
-    def _in_key_order(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self._key) if self._key else rows
-
     def _merge_older_parts(self, notes: Mapping[str, Any] | None) -> None:
         """Parts are named ``level:batch``. A full level becomes one part of the next."""
         level = 0
         while len(parts := self._parts_of(level)) >= PARTS_PER_MERGE:
             level += 1
             newest = parts[-1].partition(":")[2]
-            merged = self._in_key_order(self._merge(self._table.read(parts)))
+            merged = self._merge(self._table.read(parts))
             self._table.commit(merged, f"{level}:{newest}", parts, notes)
 
     def _parts_of(self, level: int) -> list[str]:

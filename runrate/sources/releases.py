@@ -102,12 +102,13 @@ class PartedTable:
 
     A release holds only the parts it rewrote, and a manifest that also points to the unchanged
     parts of earlier releases. Progress notes are part of the manifest, so they can never disagree
-    with the rows.
+    with the rows. Files are sorted by the columns in ``order``, so that filters on them skip pages.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, *order: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._order = order
 
     def exists(self) -> bool:
         """Whether anything has been committed yet."""
@@ -161,10 +162,11 @@ class PartedTable:
     def _write(self, rows: DataFrame, part: Column | str, path: str) -> dict[str, str]:
         relative = path.removeprefix(f"{self.root}/")
         if isinstance(part, str):
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(*self._order) if self._order else rows).write.parquet(path)
             return {part: relative}
         # Rebalancing gives a small part one file and splits a large one over many tasks.
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        balanced.sortWithinPartitions(_PART, *self._order).write.parquet(path, partitionBy=_PART)
         prefix = f"{_PART}="
         folders = [name for name in files.list_names(self.spark, path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{relative}/{name}" for name in folders}
