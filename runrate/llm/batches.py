@@ -42,13 +42,16 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
 def per_slice(
     function: Callable[[pa.Array], pa.Array], returns: str, most_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """A column function from one that maps an array of texts to as many results."""
+    """A column function from one that maps an array of texts to as many results.
+
+    Bytes that are not valid UTF-8 arrive as the replacement character.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, slices(texts, most_bytes))
 
-    return F.arrow_udf(apply, returns)
+    return lambda text: F.arrow_udf(apply, returns)(F.make_valid_utf8(text))
 
 
 def per_text(function: Callable[[str | None], Any], returns: str) -> Callable[..., Column]:

@@ -54,7 +54,8 @@ def rotate_perspectives(
     Messages are ordered by turn, null last, then by role and text. Repeated rows all stay. A null
     role is the speaker "unknown", a null text is empty, and null conv_ids are one conversation.
     """
-    speaker, text = F.coalesce("role", F.lit(UNKNOWN_SPEAKER)), or_empty("text")
+    speaker = F.make_valid_utf8(F.coalesce("role", F.lit(UNKNOWN_SPEAKER)))
+    text = F.make_valid_utf8(or_empty("text"))
     framing = len(template.start + template.end) + len("user name=\n\n")
     messages = conversations.select(
         "conv_id",

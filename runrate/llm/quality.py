@@ -69,10 +69,10 @@ def assess_quality(
     ``stop_words`` breaks that rule, so pass the words of every language that is wanted.
     """
     report = _report(rules, stop_words)
-    judged = docs.select(F.struct("*").alias("row"), report.alias("report"))
+    assessed = docs.select(F.struct("*").alias("row"), report.alias("report"))
     results = ["report.counts.*", "report.broken_rules", _passes(F.col("report")).alias("kept")]
-    carried = docs.drop(*judged.select(*results).columns).columns
-    return judged.select(*(F.col("row")[name].alias(name) for name in carried), *results)
+    carried = docs.drop(*assessed.select(*results).columns).columns
+    return assessed.select(*(F.col("row")[name].alias(name) for name in carried), *results)
 
 
 def keep_quality(
@@ -92,7 +92,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _report(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
-    def judge(counts: Column) -> Column:
+    def apply_rules(counts: Column) -> Column:
         names = F.array(*(F.when(rule.is_broken(counts), rule.name) for rule in rules))
         broken = F.array_compact(names.cast("array<string>"))
         return F.struct(counts.alias("counts"), broken.alias("broken_rules"))
@@ -101,7 +101,7 @@ def _report(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
     parts = F.struct(words_of(text).alias("words"), lines.alias("lines"))
     counts = _once(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words))
-    return _once(counts, judge)
+    return _once(counts, apply_rules)
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:

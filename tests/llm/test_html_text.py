@@ -85,6 +85,11 @@ def test_nulls_extra_columns_repeated_rows_and_empty_tables(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_bytes_that_are_not_valid_text_are_replaced(spark):
+    pages = spark.sql("SELECT string(X'3C703E61FF62') AS html")
+    assert extract_main_text(pages).select("text").first().text == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_sample_pages_give_exactly_their_articles(spark, larger_tables):
     extracted = queries.page_texts(spark, larger_tables)
     assert "Exchange" not in plan_of(extracted)
