@@ -44,7 +44,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments go. Null or
     empty html gives an empty text, and broken markup is read as far as it makes sense. A column
-    named ``text`` is replaced; all rows stay. No rows are shuffled.
+    named ``text`` is replaced; repeated rows all stay, and an empty table gives no rows.
     """
     extract = per_text(lambda html: main_text(html or "", rules), "string")
     return pages.withColumn("text", extract("html"))

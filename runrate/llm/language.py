@@ -112,7 +112,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from each whole ``text`` alone.
 
     A text that is null or has no letter gets "und" and 0, as do all if the model knows no
-    language. Columns of those names are replaced; all rows stay. No rows are shuffled.
+    language. Ties go to the first language by name. Columns of those names are replaced; repeated
+    rows all stay, and an empty table gives no rows.
     """
     shared = once_per_worker(docs.sparkSession, model)
     predict = per_text(lambda text: shared.value.predict(text), "struct<lang string, score double>")

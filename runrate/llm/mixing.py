@@ -49,7 +49,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Returns doc_id, source, key, size, source_size, the source's target and taken, which counts
     repeats. A source's taken words add up to its target, rounded: one document is cut for that.
-    A null source is a source, a null text has size 0, and each repeated row is a document.
+    A null source is a source, a null text has size 0, and each repeated row is a document,
+    whatever its id. Other columns are ignored, and an empty table gives no rows.
     """
     size = mixture.size(F.col("text")).alias("size")
     sized = materialize(docs.select("doc_id", "source", mixture.key.alias("key"), size))
@@ -67,7 +68,7 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`plan_mix` takes it.
 
     Documents stay whole: the one at a source's cut is taken if at least half of it fits. Texts
-    without words follow their neighbours in the random order.
+    without words follow their neighbours in the random order; a source of only such texts goes.
     """
     keyed = docs.select(F.struct("*").alias("row"), "source", mixture.key.alias("key"))
     cuts = materialize(_cuts(plan_mix(docs, mixture)))

@@ -64,7 +64,8 @@ def near_duplicate_classes(
 
     ``n_links`` counts the other rows that are similar enough, exact copies and repeated rows
     included. ``class_id`` is the least doc_id that a chain of links reaches. A null, empty or
-    blank text has no links and is a class of its own. Ids may be null or repeated.
+    blank text has no links and is a class of its own. Ids may be null or repeated. Texts of any
+    length are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     return similarity_classes(docs, banding.method())
 

@@ -37,7 +37,8 @@ def cut_pieces(
 
     Returns doc_id, piece (from 0), start, length and token_ids, as little-endian unsigned 32-bit
     integers. A null or empty text is one piece that holds only the end id. Every row is a
-    document, so repeated rows give repeated pieces.
+    document, whatever its id, so repeated rows give repeated pieces. Other columns are ignored,
+    and an empty table gives no pieces.
     """
     encoder = once_per_worker(docs.sparkSession, Encoder(read_tokenizer(tokenizer_path)))
     kind = to_arrow_type(DataType.fromDDL(_PIECES))
@@ -120,7 +121,8 @@ def _tie_break(stored: DataFrame) -> Column:
     name = ["doc_id", "piece"]
     if (is_hot := hot_key_filter(stored, name)) is None:
         return F.xxhash64(*name).alias("key")
-    return F.xxhash64(*name, F.when(is_hot, F.col("_metadata.row_index"))).alias("key")
+    place = stored.metadataColumn("_metadata")["row_index"]
+    return F.xxhash64(*name, F.when(is_hot, place)).alias("key")
 
 
 def _table(beside: DataFrame, names: tuple[str, ...], rows: list[tuple[int, ...]]) -> DataFrame:

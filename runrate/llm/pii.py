@@ -155,7 +155,8 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
 
     A value has one surrogate in all its spellings, and a person keeps one name when mentioned by
     a part of it. Whoever holds ``key`` can reverse the mapping, so keep it secret. A null text
-    stays null, with no entities. A column named ``entities`` is replaced; all rows stay.
+    stays null, with no entities. A column named ``entities`` is replaced; repeated rows all stay,
+    and an empty table gives no rows.
     """
     replaced = without_personal_data("text", key)
     return docs.withColumns({name: replaced[name] for name in ("text", "entities")})

@@ -66,7 +66,8 @@ def assess_quality(
 
     A null text counts as an empty one, which is too short. Repeated rows are judged alike and all
     stay. Input columns named like a result are replaced. Text in a language that has none of the
-    ``stop_words`` breaks that rule, so pass the words of every language that is wanted.
+    ``stop_words`` breaks that rule, so pass the words of every language that is wanted. An empty
+    table gives no rows.
     """
     report = _report(rules, stop_words)
     assessed = docs.select(F.struct("*").alias("row"), report.alias("report"))
