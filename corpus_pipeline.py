@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor ke
 columns of ``docs``; only the last returns pieces instead. An empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from runrate.llm.packing import cut_pieces, pack
 from runrate.llm.pii import without_personal_data
 from runrate.llm.quality import keep_quality
 from runrate.llm.queries import MIXTURE, read_table, surrogate_key
-from runrate.sources.scratch import new_folder, scratch_scope, store
+from runrate.session import create_session
+from runrate.sources.releases import current_release, publish, published_path, read_published
+from runrate.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +59,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, and store each result under ``target``.
+
+    That is a new folder in the shared one by default. Stages that it already holds are not run
+    again, so a stopped run goes on where it was. Take another ``target`` for other documents.
+    """
+    docs, target = read_table(spark, sf_dir, "documents"), target or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        folder = f"{target}/{name}"
+        if current_release(spark, folder) is None:
+            with scratch_scope():
+                publish(folder, rows=stage(spark, docs, sf_dir))
+        docs = read_published(spark, folder, "rows")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print where its result lies."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder for the result of each stage")
+    args, spark = parser.parse_args(), create_session("corpus-pipeline")
+    run(spark, args.source, args.target)
+    print(published_path(spark, f"{args.target}/{STAGES[-1][0]}", "rows"))
+
+
+if __name__ == "__main__":
+    main()
