@@ -1,5 +1,7 @@
 """Each operator applied to its whole table with production settings, as ``(spark, location)``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from runrate.llm.pii import replace_personal_data
 from runrate.llm.quality import assess_quality
 from runrate.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 TOKEN_LIMIT = 2048
 MIXTURE = Mixture(weights=(5, 2, 1), scale=1.0, max_epochs=3)
 # The markers that are single tokens in the default vocabulary.
@@ -33,7 +37,10 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so anyone can reverse these surrogates", SURROGATE_KEY_SETTING)
+    return PUBLIC_SURROGATE_KEY
 
 
 def quality_rules(spark: SparkSession, location: str) -> DataFrame:

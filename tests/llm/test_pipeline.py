@@ -1,8 +1,10 @@
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from runrate.sources.scratch import store
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, edited, prose, table, with_clashes
+from tests.support import Stopped, stopped_at
 
 # This address is made up for the test.
 ADDRESS = "jo.doe@mail.example.com"
@@ -31,6 +33,10 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path, encode):
     assert tokens == [[*encode(row["text"]), 1] for row in mixed]
 
 
-def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path):
+def test_a_stopped_run_goes_on_and_a_corpus_of_junk_gives_no_pieces(spark, tmp_path):
     table(spark, DOCUMENTS, enumerate(ODD_TEXTS)).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    folders = str(tmp_path), str(tmp_path / "stages")
+    with stopped_at(corpus_pipeline, "mix"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, *folders)
+    with stopped_at(corpus_pipeline, "drop_near_duplicates"):
+        assert corpus_pipeline.run(spark, *folders).collect() == []
