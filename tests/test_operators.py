@@ -93,7 +93,7 @@ def test_the_values_of_a_sparse_chain_equal_a_direct_solution(spark):
     states = pa.table({"state": range(12), "reward": rewards})
     moves = pa.table({"state": origins, "next_state": ends, "weight": weights[origins, ends]})
     solved = markov.discounted_values(*map(spark.createDataFrame, (states, moves)))
-    expected = np.linalg.solve(np.eye(40) - weights, rewards)
+    expected = np.linalg.solve(np.eye(12) - weights, rewards)
     assert_rows(solved.select("state", "value"), enumerate(expected))
 
 
