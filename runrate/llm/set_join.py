@@ -10,8 +10,10 @@ A :class:`SetMethod` turns a text into a set, and a set into buckets that simila
 4. A tile's overlaps are one matrix product. It returns link counts and a spanning forest.
 
 In a large family, the nodes within half the allowed distance of a central set are its *core*.
-Jaccard distance is a metric, so they are all linked, and are counted without being compared. A
-flood of pages from one template thus costs linear time.
+Jaccard distance is a metric, so they are all linked, and are counted without being compared.
+A flood of pages from one template thus costs linear time.
+
+Texts pass a Bloom filter before any join, so that mostly only those of candidates are shuffled.
 """
 
 from collections.abc import Callable
@@ -28,8 +30,9 @@ from pyspark.sql import functions as F
 from runrate.functions.columns import ColumnOrName
 from runrate.llm.batches import per_text
 from runrate.llm.components import connected_components
+from runrate.llm.sieve import sift
 from runrate.operators.skew import lookup_join
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialize, materialize_only
 
 BLOCK_NODES = 512
 BLOCK_ELEMENTS = 2**19
@@ -60,42 +63,60 @@ def similarity_classes(docs: DataFrame, method: SetMethod) -> DataFrame:
     A link joins two rows whose sets are at least as similar as the threshold. A class is all that
     is connected by links, named by its least doc_id. An empty set is linked to nothing.
     """
-    rows, classes = _link(docs, method)
-    return lookup_join(rows, classes.drop("node"), ["digest"]).select(
-        "node.doc_id",
-        F.coalesce("root", "node")["doc_id"].alias("class_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+
+    def classify() -> DataFrame:
+        rows, classes = _link(docs, method)
+        return lookup_join(rows, classes.drop("node"), ["digest"]).select(
+            "node.doc_id",
+            F.coalesce("root", "node")["doc_id"].alias("class_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+
+    return materialize_only(docs.sparkSession, classify)
 
 
 def keep_one_per_class(docs: DataFrame, method: SetMethod) -> DataFrame:
     """Of each of the :func:`similarity_classes`, one row with the least doc_id, unchanged."""
-    rows, classes = _link(docs, method)
-    classed = lookup_join(rows, classes.select("digest", "root"), ["digest"], "inner")
-    losers = materialize(classed.where("node != root").select("node"))
-    return _one_row_per_node(docs).join(losers, "node", "anti").select("row.*")
 
+    def decide() -> DataFrame:
+        rows, classes = _link(docs, method)
+        counted = rows.groupBy("node", "digest").count()
+        return (
+            lookup_join(counted, classes.select("digest", "root"), ["digest"], keys_from=rows)
+            .selectExpr("node", "node = coalesce(root, node) AS wins", "count")
+            .where("NOT wins OR count > 1")
+        )
 
-def _node() -> Column:
+    decisions = materialize_only(docs.sparkSession, decide)
+    suspects, others = sift(_with_node(docs), decisions.select("node"))
+    winners = _one_row_per_node(suspects).join(decisions.where("NOT wins"), "node", "anti")
+    return others.unionByName(winners).select("row.*")
+
+
+def _node(docs: DataFrame) -> Column:
     """Names a row even where ids are null or repeated. It sorts by id, null last."""
-    return F.struct(
-        F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("node")
+    node = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With the very type that it has once stored, a join on it can reuse an earlier shuffle.
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return node.cast(f"struct<no_id boolean, doc_id {id_type}, text_hash long>").alias("node")
+
 
+def _with_node(docs: DataFrame) -> DataFrame:
+    return docs.select(_node(docs), F.struct("*").alias("row"))
 
-def _one_row_per_node(docs: DataFrame) -> DataFrame:
+
+def _one_row_per_node(rows: DataFrame) -> DataFrame:
     """Rows with the same id and text become one. Each task drops its own before the shuffle."""
     by_other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(by_other_columns))
-    wrapped = docs.select(_node(), F.struct("*").alias("row"))
-    return wrapped.withColumn("rank", rank).where("rank = 1").drop("rank")
+    return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def _link(docs: DataFrame, method: SetMethod) -> tuple[DataFrame, DataFrame]:
     """Every row's node and digest; and for every digest with links, their number and its root."""
     docs = docs.select("doc_id", "text")
     sign = per_text(partial(_sign, method), "struct<digest binary, buckets array<long>>")
-    rows = materialize(docs.select(_node(), sign("text").alias("set")).select("node", "set.*"))
+    rows = materialize(docs.select(_node(docs), sign("text").alias("set")).select("node", "set.*"))
     nodes = materialize(
         rows.where(F.isnotnull("digest"))
         .groupBy("digest")
@@ -106,12 +127,12 @@ def _link(docs: DataFrame, method: SetMethod) -> tuple[DataFrame, DataFrame]:
         )
     )
     elements = per_text(method.elements, "array<long>")("row.text").alias("elements")
-    candidates = materialize(
-        _one_row_per_node(docs)
-        .join(_families(nodes), "node")
-        .select("node", "copies", "family", "buckets", elements)
-    )
-    found = _verify(candidates, method.threshold)
+    families = materialize(_families(nodes))
+    suspects, _ = sift(_with_node(docs), families.select("node"))
+    texts = _one_row_per_node(suspects).join(families, "node")
+    candidates = materialize(texts.select(*families.columns, elements))
+    grouped = materialize(_grouped(candidates, method.threshold))
+    found = _verify(candidates, grouped, method.threshold)
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("peer").alias("b")))
     own_copies = nodes.where("copies > 1").select("node", (F.col("copies") - 1).alias("n_links"))
     classes = (
@@ -141,7 +162,8 @@ def _families(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "copies", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"))
     largest = F.max(F.struct("count", "bucket")).over(Window.partitionBy("node"))
-    members = lookup_join(members, shared, ["bucket"], "inner")
+    suspects, _ = sift(members, shared.select("bucket"))
+    members = lookup_join(materialize(suspects), shared, ["bucket"], "inner")
     members = materialize(members.select("node", "copies", "bucket", largest.alias("largest")))
     nearby = materialize(members.groupBy("bucket").agg(F.max("largest").alias("family")))
     return (
@@ -151,12 +173,11 @@ def _families(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
+def _verify(candidates: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:
     """Rows (node, peer, n_links) that connect all linked nodes and add up to their links."""
-    grouped = materialize(_grouped(candidates, threshold))
     blocks = F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_ELEMENTS)
     groups = grouped.groupBy("group").agg(
-        F.ceil(blocks).alias("n_blocks"),
+        F.least(F.ceil(blocks), F.count("*")).alias("n_blocks"),
         F.sum("copies").alias("all_copies"),
         F.min("node").alias("peer"),
     )
@@ -184,7 +205,7 @@ def _grouped(candidates: DataFrame, threshold: float) -> DataFrame:
     """
     n_nodes = F.col("family.count")
     is_sampled = F.pmod(F.xxhash64("node"), n_nodes) < CENTRE_SAMPLE
-    centres = (
+    centres = materialize(
         candidates.where((n_nodes > BLOCK_NODES) & is_sampled)
         .select("family", F.explode("elements").alias("element"))
         .groupBy("family", "element")
@@ -193,9 +214,10 @@ def _grouped(candidates: DataFrame, threshold: float) -> DataFrame:
         .groupBy("family")
         .agg(F.collect_list("element").alias("centre"))
     )
-    is_near = jaccard("elements", "centre") >= (1 + threshold) / 2
-    is_core = F.isnotnull("centre") & is_near
-    return lookup_join(candidates, materialize(centres), ["family"]).select(
+    nearness = jaccard("elements", "centre")
+    least = (1 + threshold) / 2
+    is_core = F.isnotnull("centre") & (nearness >= least)
+    return lookup_join(candidates, centres, ["family"]).select(
         "node",
         "copies",
         "buckets",

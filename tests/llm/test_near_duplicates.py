@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from runrate.llm import queries, set_join
+from runrate.llm import queries, set_join, sieve
 from runrate.llm.components import connected_components
 from runrate.llm.near_duplicates import MinHashBanding, drop_near_duplicates, near_duplicate_classes
 from runrate.llm.queries_sql import NEAR_DUPLICATE_CLASSES
@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, tuples
 
 
 def shingles(text: str | None) -> set[tuple[bytes, ...]]:
@@ -52,12 +52,32 @@ def test_large_families_are_cut_into_blocks_and_lose_no_link(spark, as_if_huge,
     assert_exact(spark, texts)
 
 
-def test_a_flood_of_close_copies_is_linked_without_comparisons(spark, monkeypatch):
+@pytest.fixture
+def compared_nodes(monkeypatch) -> list[int]:
+    """How many nodes each join sends to tiles, with families counting as large early."""
+    counts, find_tiles = [], set_join._tiles
+
+    def counting(placed):
+        counts.append(find_tiles(placed).count())
+        return find_tiles(placed)
+
     monkeypatch.setattr(set_join, "BLOCK_NODES", 16)
-    tiles, find_tiles = [], set_join._tiles
-    monkeypatch.setattr(set_join, "_tiles", lambda rows: tiles.append(find_tiles(rows)) or tiles[0])
+    monkeypatch.setattr(set_join, "_tiles", counting)
+    return counts
+
+
+def test_a_flood_of_close_copies_is_linked_without_comparisons(spark, compared_nodes):
     assert_exact(spark, [f"{prose(1, 200)} page {number}" for number in range(300)])
-    assert tiles[0].count() == 0
+    assert compared_nodes == [0]
+
+
+@pytest.mark.parametrize("most_keys, most_suspects", [(5000, 5500), (4999, 20_000)])
+def test_the_sieve_loses_no_match(spark, monkeypatch, most_keys, most_suspects):
+    monkeypatch.setattr(sieve, "MOST_KEYS", most_keys)
+    suspects, others = map(tuples, sieve.sift(spark.range(20_000), spark.range(5000)))
+    assert sorted(suspects + others) == [(number,) for number in range(20_000)]
+    assert min(others, default=(5000,)) >= (5000,)
+    assert len(suspects) <= most_suspects
 
 
 def test_one_row_of_each_class_stays_unchanged(spark):
