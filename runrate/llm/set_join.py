@@ -10,7 +10,8 @@ A :class:`SetMethod` turns a text into a set, and a set into buckets that simila
 4. A tile's overlaps are one matrix product. It returns link counts and a spanning forest.
 
 In a large family, the nodes within half the allowed distance of a central set are its *core*.
-Jaccard distance is a metric, so they are all linked, and are counted without being compared.
+Jaccard distance is a metric, so they are all linked, and are counted without being compared. If
+only classes are wanted, the core is wider: all that are linked to the family's most central node.
 A flood of pages from one template thus costs linear time.
 
 Texts pass a Bloom filter before any join, so that mostly only those of candidates are shuffled.
@@ -65,7 +66,7 @@ def similarity_classes(docs: DataFrame, method: SetMethod) -> DataFrame:
     """
 
     def classify() -> DataFrame:
-        rows, classes = _link(docs, method)
+        rows, classes = _link(docs, method, count_links=True)
         return lookup_join(rows, classes.drop("node"), ["digest"]).select(
             "node.doc_id",
             F.coalesce("root", "node")["doc_id"].alias("class_id"),
@@ -79,7 +80,7 @@ def keep_one_per_class(docs: DataFrame, method: SetMethod) -> DataFrame:
     """Of each of the :func:`similarity_classes`, one row with the least doc_id, unchanged."""
 
     def decide() -> DataFrame:
-        rows, classes = _link(docs, method)
+        rows, classes = _link(docs, method, count_links=False)
         counted = rows.groupBy("node", "digest").count()
         return (
             lookup_join(counted, classes.select("digest", "root"), ["digest"], keys_from=rows)
@@ -112,8 +113,11 @@ def _one_row_per_node(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
-def _link(docs: DataFrame, method: SetMethod) -> tuple[DataFrame, DataFrame]:
-    """Every row's node and digest; and for every digest with links, their number and its root."""
+def _link(docs: DataFrame, method: SetMethod, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """Every row's node and digest; and for every digest with links, their number and its root.
+
+    Without ``count_links`` only the roots are exact.
+    """
     docs = docs.select("doc_id", "text")
     sign = per_text(partial(_sign, method), "struct<digest binary, buckets array<long>>")
     rows = materialize(docs.select(_node(docs), sign("text").alias("set")).select("node", "set.*"))
@@ -131,7 +135,7 @@ def _link(docs: DataFrame, method: SetMethod) -> tuple[DataFrame, DataFrame]:
     suspects, _ = sift(_with_node(docs), families.select("node"))
     texts = _one_row_per_node(suspects).join(families, "node")
     candidates = materialize(texts.select(*families.columns, elements))
-    grouped = materialize(_grouped(candidates, method.threshold))
+    grouped = materialize(_grouped(candidates, method.threshold, count_links))
     found = _verify(candidates, grouped, method.threshold)
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("peer").alias("b")))
     own_copies = nodes.where("copies > 1").select("node", (F.col("copies") - 1).alias("n_links"))
@@ -198,7 +202,7 @@ def _verify(candidates: DataFrame, grouped: DataFrame, threshold: float) -> Data
     return materialize(in_tiles.unionByName(in_cores))
 
 
-def _grouped(candidates: DataFrame, threshold: float) -> DataFrame:
+def _grouped(candidates: DataFrame, threshold: float, count_links: bool) -> DataFrame:
     """Each node's group: the core of its family, or the rest of it.
 
     A centre is what most of a sample of the family hold. A poor one costs time but no links.
@@ -215,7 +219,11 @@ def _grouped(candidates: DataFrame, threshold: float) -> DataFrame:
         .agg(F.collect_list("element").alias("centre"))
     )
     nearness = jaccard("elements", "centre")
-    least = (1 + threshold) / 2
+    if not count_links:
+        members = lookup_join(candidates, centres, ["family"], "inner")
+        nearest = F.max_by("elements", F.struct(nearness, "node")).alias("centre")
+        centres = materialize(members.groupBy("family").agg(nearest))
+    least = (1 + threshold) / 2 if count_links else threshold
     is_core = F.isnotnull("centre") & (nearness >= least)
     return lookup_join(candidates, centres, ["family"]).select(
         "node",

@@ -71,6 +71,12 @@ def test_a_flood_of_close_copies_is_linked_without_comparisons(spark, compared_n
     assert compared_nodes == [0]
 
 
+def test_looser_copies_of_one_text_are_dropped_without_comparisons(spark, compared_nodes):
+    texts = [*(edited(prose(1, 200), seed, 4) for seed in range(300)), prose(1, 200), prose(2, 9)]
+    assert_rows(drop_near_duplicates(documents(spark, texts)).select("doc_id"), [(0,), (301,)])
+    assert compared_nodes == [0]
+
+
 @pytest.mark.parametrize("most_keys, most_suspects", [(5000, 5500), (4999, 20_000)])
 def test_the_sieve_loses_no_match(spark, monkeypatch, most_keys, most_suspects):
     monkeypatch.setattr(sieve, "MOST_KEYS", most_keys)
