@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -22,9 +23,11 @@ WORD_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
-# The cache is hashed anew for every slice of texts, so slices are of a like size.
-CACHE_BYTES = 48 * 2**20
-CACHED_SLICE_BYTES = 8 * 2**20
+# The whole cache is searched for every slice of texts, so those slices are larger than usual.
+CACHE_BYTES = 56 * 2**20
+CACHED_SLICE_BYTES = 4 * 2**20
+WORDS_AT_ONCE = 2**16
+MOST_CHUNKS = 128
 
 # A digit is always a token of its own, whatever stands beside it.
 _SEPARATOR = "0"
@@ -82,22 +85,35 @@ class WordCache:
 
     def __init__(self, compute: Callable[[list[str]], pa.ListArray], kind: pa.DataType) -> None:
         self._compute = compute
-        self._words, self._lists = pa.array([], pa.string()), pa.array([], pa.list_(kind))
+        self._known = pa.schema({"word": pa.string(), "list": pa.list_(kind)}).empty_table()
 
     def expand(self, texts: pa.Array) -> pa.ListArray:
         """For every text, the lists of its words joined into one."""
         words, firsts = split_words(texts)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        n_known = len(self._words)
-        fresh = map(self._compute, map(list, batched(coded.dictionary[n_known:].tolist(), 2**16)))
-        all_lists = pa.concat_arrays([self._lists, *fresh])
-        # Frequent words are met early, so a full cache keeps its older part.
-        size = coded.dictionary.nbytes + all_lists.nbytes
-        n_kept = len(all_lists) if size <= CACHE_BYTES else n_known // 2
-        self._words, self._lists = coded.dictionary[:n_kept], all_lists[:n_kept]
-        lists = all_lists.take(coded.indices[n_known:])
+        coded = words.dictionary_encode()
+        lists = self._lists_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
 
+    def _lists_of(self, distinct: pa.Array) -> pa.ListArray:
+        # The known words are looked up among these, so the cache needs no hash table of its own.
+        places = pc.index_in(self._known["word"], distinct)
+        lists = self._known["list"].filter(places.is_valid()).chunks
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        for start in range(0, len(missing), WORDS_AT_ONCE):
+            words = distinct.take(missing[start : start + WORDS_AT_ONCE])
+            lists.append(self._compute(words.tolist()))
+            self._remember(pa.table([words, lists[-1]], schema=self._known.schema))
+        joined = pa.chunked_array(lists, self._known["list"].type).combine_chunks()
+        return joined.take(np.argsort(np.append(found, missing)))
+
+    def _remember(self, fresh: pa.Table) -> None:
+        known = pa.concat_tables([self._known, fresh])
+        if known.nbytes > CACHE_BYTES:
+            # Frequent words are met early, so a full cache keeps its older half.
+            known = known[: len(known) // 2]
+        self._known = known.combine_chunks() if known["word"].num_chunks > MOST_CHUNKS else known
+
 
 class Encoder:
     """Gives texts the ids that the library gives them, without added special tokens.
