@@ -36,7 +36,8 @@ class Template:
     def defused(self, text: Column) -> Column:
         """``text`` with a space put into any marker, so that no message can forge another."""
         inside = (f"(?<={re.escape(m[0])})(?={re.escape(m[1:])})" for m in (self.start, self.end))
-        return F.regexp_replace(text, "|".join(inside), " ")
+        has_marker = text.contains(self.start) | text.contains(self.end)
+        return F.when(has_marker, F.regexp_replace(text, "|".join(inside), " ")).otherwise(text)
 
 
 def rotate_perspectives(
@@ -53,6 +54,7 @@ def rotate_perspectives(
 
     Messages are ordered by turn, null last, then by role and text. Repeated rows all stay. A null
     role is the speaker "unknown", a null text is empty, and null conv_ids are one conversation.
+    No message is cut, however long. Other columns are ignored, and an empty table gives no rows.
     """
     speaker = F.make_valid_utf8(F.coalesce("role", F.lit(UNKNOWN_SPEAKER)))
     text = F.make_valid_utf8(or_empty("text"))
