@@ -33,7 +33,11 @@ ANCHORS = frozenset(
 )
 SIGNATURE_BITS = 48
 
-_WORD_OR_LINE_START = re.compile(r"\w+|\n")
+# Stands for the start of a line among the words. No word can hold this byte.
+_LINE_START = b"\0"
+_WIDE_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
+_ASCII_SEPARATORS = bytes(byte for byte in range(128) if re.match(r"[^\w\n]", chr(byte)))
+_TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,7 @@ class SpotSigs:
 
     def signatures(self, text: str | None) -> np.ndarray:
         """The sorted, distinct signature hashes of a whole text; none if it has no word."""
-        tokens = _WORD_OR_LINE_START.findall("\n" + (text or "").lower())
-        words = hash_words([token.encode() for token in tokens])
+        words = hash_words(_words_and_line_starts(text or ""))
         common, is_anchor = self._common_words
         nearest = np.searchsorted(common, words) % len(common)
         is_common = common[nearest] == words
@@ -69,7 +72,7 @@ class SpotSigs:
     @cached_property
     def _common_words(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of all words that are not content, and which of them are anchors."""
-        anchors = hash_words([word.encode() for word in (*self.anchors, "\n")])
+        anchors = hash_words([_LINE_START, *(word.encode() for word in self.anchors)])
         common = np.union1d(anchors, hash_words([word.encode() for word in self.stop_words]))
         return common, np.isin(common, anchors)
 
@@ -109,7 +112,8 @@ def fingerprint_classes(
 
     The result is exact. Two sets that are alike enough share one of their first signatures, so
     only those are indexed, in the set's own length partition and the next. Texts without a word
-    have no links. Ids may be null or repeated.
+    have no links. Ids may be null or repeated, and repeated rows are linked to each other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     width = _partition_width(threshold)
 
@@ -123,6 +127,13 @@ def fingerprint_classes(
     return similarity_classes(docs, SetMethod(spots.signatures, index_entries, threshold))
 
 
+def _words_and_line_starts(text: str) -> list[bytes]:
+    """The lower-cased runs of word characters. Splitting bytes is much faster than matching."""
+    text = f"\n{text.lower()}"
+    spaced = text if text.isascii() else _WIDE_SEPARATOR.sub(" ", text)
+    return spaced.encode().translate(_TO_SPACES).replace(b"\n", b" %b " % _LINE_START).split()
+
+
 def _partition_width(threshold: float) -> float:
     """How far apart the logarithms of two lengths can be at this similarity, with a margin."""
     if not 0 < threshold <= 1:

@@ -39,7 +39,7 @@ def chains(text: str | None, distance: int = 1, length: int = 2) -> set:
     return found or {word for word in words if word != "\n"}
 
 
-@given(TEXTS, TEXTS, st.integers(1, 3), st.integers(1, 3))
+@given(TEXTS, TEXTS | st.text(), st.integers(1, 3), st.integers(1, 3))
 def test_signatures_overlap_as_the_chains_of_words_do(one, other, distance, length):
     spots = SpotSigs(distance=distance, chain=length)
     a, b = (set(spots.signatures(text)) for text in (one, other))
