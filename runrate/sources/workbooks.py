@@ -26,6 +26,7 @@ CELLS_PER_BATCH = 20_000
 FILE, UNREADABLE = "file", "unreadable"
 
 # Rows of those two kinds are no cells. They hold a file's name, and its digest or its error.
+# An error has a sheet number only if cells of that file have already left the task.
 _DECODED = pa.schema(
     {
         "workbook_id": pa.int64(),
@@ -100,8 +101,10 @@ def _decode_file(
 ) -> Iterator[pa.RecordBatch]:
     """The file's own record, its cells a batch at a time and, if it breaks off, the reason."""
     yield _record_batch(workbook_id, [(None, file_name, None, None, FILE, digest)])
+    last_sheet = None
     try:
         for cells in batched(Workbook(content).cells(), CELLS_PER_BATCH):
+            last_sheet = cells[-1][0]
             yield _record_batch(workbook_id, cells)
     except MemoryError:
         # No file is held whole, so this is the task's trouble, and Spark must see it and retry.
@@ -109,7 +112,7 @@ def _decode_file(
     except Exception as error:
         reason = f"{type(error).__name__}: {error}"
         log.warning("could not read %s (%s)", file_name, reason)
-        yield _record_batch(workbook_id, [(None, file_name, None, None, UNREADABLE, reason)])
+        yield _record_batch(workbook_id, [(last_sheet, file_name, None, None, UNREADABLE, reason)])
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +123,7 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class DecodedWorkbooks:
-    """The outcome of decoding a batch of files once: all records, and those of readable files."""
+    """The outcome of decoding a batch of files once: all records, and those whose cells count."""
 
     records: DataFrame
     readable: DataFrame
@@ -133,11 +136,14 @@ class DecodedWorkbooks:
             workbooks = spread(workbooks, "workbook_id")
         uploads = workbooks.select("workbook_id", "file_name", content_digest(), "file_bytes")
         records = materialize(uploads.mapInArrow(_decode_files, from_arrow_schema(_DECODED)))
-        broken = records.where(F.col("kind") == UNREADABLE).select("workbook_id")
-        if not (failures := broken.count()):
+        broken = records.where(F.col("kind") == UNREADABLE)
+        failures, with_cells = broken.agg(F.count("*"), F.count("sheet_no")).first()
+        if failures:
+            log.warning("%d files are not readable XLSX files and add nothing", failures)
+        if not with_cells:
             return cls(records, records)
-        log.warning("%d files are not readable XLSX files and add nothing", failures)
-        return cls(records, lookup_join(records, measured(broken), ["workbook_id"], "left_anti"))
+        torn = measured(broken.select("workbook_id"))
+        return cls(records, lookup_join(records, torn, ["workbook_id"], "left_anti"))
 
     def _about_files(self, kind: str, value: str) -> DataFrame:
         return self.records.where(F.col("kind") == kind).select(
@@ -157,7 +163,7 @@ class DecodedWorkbooks:
     @property
     def cells(self) -> DataFrame:
         """The cells as the sheet operators take them, each with its file and its tab."""
-        return self.readable.where(F.col("kind") != FILE).withColumn(
+        return self.readable.where(~F.col("kind").isin(FILE, UNREADABLE)).withColumn(
             "sheet_id", F.struct("workbook_id", "sheet_no")
         )
 
