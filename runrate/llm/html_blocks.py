@@ -43,6 +43,16 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Headings of comment threads and teaser boxes, in English, German, French and Spanish.
+FURNITURE_HEADINGS = frozenset(
+    "comments, reader comments, leave a comment, leave a reply, related, related articles, "
+    "related posts, most read, advertisement, "
+    "kommentare, leserkommentare, ähnliche artikel, mehr zum thema, anzeige, "
+    "commentaires, laisser un commentaire, articles similaires, à lire aussi, publicité, "
+    "comentarios, deja un comentario, artículos relacionados, publicidad".split(", ")
+)
+# With less prose than this, furniture that holds a headline is a masthead and no wrapper.
+LEAST_WRAPPED_PROSE = 200
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
@@ -50,6 +60,7 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and none this long is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_START_OF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass(slots=True, eq=False)
@@ -57,6 +68,7 @@ class _Furniture:
     """A mark that an element shares with all it holds. It is lifted if the article is inside."""
 
     holds: bool = True
+    has_headline: bool = False
 
 
 @dataclass(slots=True)
@@ -103,14 +115,29 @@ class Block:
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page, with references decoded and white space collapsed."""
+    """The visible blocks of a page, with references decoded and white space collapsed.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it.
+    """
     splitter = _Splitter()
     splitter.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     splitter.close()
     splitter.end_block()
+    _lift_wrapper(splitter.blocks)
     return splitter.blocks
 
 
+def _lift_wrapper(blocks: list[Block]) -> None:
+    """What holds a headline and most of a page's prose is no furniture, whatever it is called."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.furniture] += len(block.text) - block.link_length
+    for wrapper, length in prose.most_common(1):
+        is_most = length >= max(LEAST_WRAPPED_PROSE, 3 * prose[None])
+        if wrapper and wrapper.has_headline and is_most:
+            wrapper.holds = False
+
+
 class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -158,9 +185,17 @@ class _Splitter(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
+    def close(self) -> None:
+        """Drop unfinished markup. The base class would scan it anew from every "<" in it."""
+        if _START_OF_MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             at = self._stack[-1]
+            if self._heads_furniture(at, text):
+                at.furniture = self._stack[at.block_depth - 2].furniture = _Furniture()
             place = at.block_tag, at.block_depth, at.container, at.level, at.level_depth
             self.blocks.append(
                 Block(text, self._link_length, *place, self._joint_depth, at.furniture)
@@ -168,6 +203,20 @@ class _Splitter(HTMLParser):
             self._joint_depth = len(self._stack)
         self._texts, self._link_length = [], 0
 
+    def _heads_furniture(self, at: _Element, text: str) -> bool:
+        """Whether a block is a heading such as "12 comments" that opens an element of its own."""
+        return (
+            at.block_tag in HEADINGS
+            and at.block_tag != "h1"
+            and 0 < self._joint_depth < at.block_depth - 1
+            and text.lower().strip("0123456789(): ") in FURNITURE_HEADINGS
+        )
+
+    def _is_reply(self, tag: str) -> bool:
+        """An article that follows the text of an article around it is a comment on that one."""
+        is_nested = tag == "article" and self._open[tag] > 0
+        return is_nested and bool(self.blocks) and self.blocks[-1].level == ARTICLE
+
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent, depth, is_block = self._stack[-1], len(self._stack) + 1, tag in BLOCK_TAGS
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
@@ -178,7 +227,9 @@ class _Splitter(HTMLParser):
             level = ARTICLE
         elif tag == "main" or not CONTENT_WORDS.isdisjoint(words):
             level = CONTENT
-        furniture = _Furniture() if is_furniture else parent.furniture
+        furniture = _Furniture() if is_furniture or self._is_reply(tag) else parent.furniture
+        if tag == "h1" and furniture and not self._open["header"]:
+            furniture.has_headline = True
         # Whole pages are wrapped in a form, or in a layout named after its sidebar.
         if tag == "main" or tag == "h1" and parent.level == ARTICLE:
             wrapper = parent if tag == "main" else self._stack[parent.level_depth - 1]

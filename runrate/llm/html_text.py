@@ -8,6 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,8 +54,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, in page order."""
     blocks, is_article = _marked_part(split_blocks(html))
-    if not is_article:
-        blocks = _under_headline(blocks)
+    blocks = _lead_articles(blocks) if is_article else _under_headline(blocks)
     labels = [_label_alone(block, rules, is_article) for block in blocks]
     if GOOD not in labels and (open_ones := [i for i, x in enumerate(labels) if x != BAD]):
         labels[max(open_ones, key=lambda i: len(blocks[i].text))] = GOOD
@@ -67,12 +67,28 @@ def _marked_part(blocks: list[Block]) -> tuple[list[Block], bool]:
     total = sum(block.prose_length for block in blocks)
     for level in (ARTICLE, CONTENT):
         part = [block for block in blocks if block.level >= level]
-        length = sum(block.prose_length for block in part if block.tag != "h1")
+        length = _body_length(part)
         if length and (3 * length >= total or any(block.tag == "h1" for block in part)):
             return part, level == ARTICLE
     return blocks, False
 
 
+def _lead_articles(blocks: list[Block]) -> list[Block]:
+    """Of several articles, those with a headline, unless they are scraps beside another one.
+
+    Teasers and comments are often marked as articles too.
+    """
+    starts = [at for at, block in enumerate(blocks) if block.joint_depth < block.level_depth]
+    articles = [blocks[start:end] for start, end in pairwise([0, *starts, len(blocks)])]
+    leads = [article for article in articles if any(block.tag == "h1" for block in article)]
+    lead = list(chain.from_iterable(leads))
+    return lead if 3 * _body_length(lead) >= max(map(_body_length, articles)) else blocks
+
+
+def _body_length(blocks: list[Block]) -> int:
+    return sum(block.prose_length for block in blocks if block.tag != "h1")
+
+
 def _under_headline(blocks: list[Block]) -> list[Block]:
     """The smallest element that holds the container with most prose and the headline before it.
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -36,6 +37,14 @@ LAYOUTS = {
     f"<div class=ad>{NOISE}</div><form><label>Name</label><input></form>"
     f"<p hidden>{NOISE}<p style='display: none'>{NOISE}</article>",
     "teasers as articles": f"<div>{STORY}</div><div><article><p>Teaser{LINKS}</article></div>",
+    "unmarked in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><footer>{NOISE}</form>",
+    "content in a form": f"<form><div>{LINKS}</div><div class=content>{STORY}</div></form>",
+    "comments longer than the story": f"<div>{STORY}</div>"
+    f"<div><h3>3 Comments</h3><p>{NOISE}<p>{NOISE}<p>{NOISE}</div>",
+    "a thread in the article": f"<article>{STORY}<section><h3>Kommentare (1)</h3><p>{NOISE}",
+    "replies in the article": f"<article>{STORY}<article><p>{NOISE}</article><article><p>{NOISE}",
+    "articles beside the article": f"<main><article><p>{NOISE}</article><article>{STORY}</article>"
+    f"<article><h3>Next</h3><p>{NOISE}</article></main>",
 }
 
 
@@ -50,6 +59,22 @@ def test_an_article_in_several_containers_stays_whole():
     assert main_text(page) == f"Title\n{FIRST}\n{NOISE}\n{SECOND}"
 
 
+def test_a_heading_amid_the_article_is_no_furniture():
+    page = f"<article><h1>Syntax</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}"
+    assert main_text(page) == f"Syntax\n{FIRST}\nComments\n{SECOND}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert main_text(f"<header><h1>Site</h1><p>{NOISE}</header><footer>{FIRST}</footer>") == ""
+
+
+@pytest.mark.parametrize("scrap", ["<a ", "<!--", "<!x", "</a", "<?", "<a b='c"])
+def test_markup_that_never_ends_is_read_once(scrap):
+    started = time.process_time()
+    assert main_text(STORY + scrap * 100_000) == STORY_TEXT
+    assert time.process_time() - started < 5
+
+
 def test_short_blocks_take_the_label_of_their_neighbours():
     link = "<p><a href=/>Back to the top</a>"
     page = f"{link}<p>Lost{link}<p>{FIRST}<div>Kept</div><p>{SECOND}"
