@@ -1,4 +1,4 @@
-"""Given names, titles and alphabets by which people are recognized and renamed."""
+"""The words and alphabets by which people and their addresses are recognized and renamed."""
 
 # Common given names that are not also everyday words, by script and gender.
 GIVEN_NAMES = {
@@ -21,6 +21,20 @@ GIVEN_NAMES = {
 # Forms of address, after which capitalized words are a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Phrases after which capitalized words are the speaker's name.
+INTRODUCTIONS = ("my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo")
+
+# Small words inside the names of people and streets. A surrogate keeps them.
+PARTICLES = "da de del della den der des di du la las le los van von".split()
+
+# Kinds of street, by language. German ones end the name. A surrogate keeps them.
+STREET_KINDS = {
+    "de": "allee gasse strasse straße".split(),
+    "en": "Avenue Boulevard Lane Road Street".split(),
+    "es": "Avenida Calle Paseo Plaza".split(),
+    "fr": "avenue boulevard impasse rue".split(),
+}
+
 # Endings that show a name's gender, the longer ones first. A surrogate keeps them.
 GENDERED_ENDINGS = tuple("ская ский ова ева ина ов ев ин ová ska ski ου ος ης ας a o а я".split())
 

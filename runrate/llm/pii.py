@@ -1,6 +1,6 @@
 """Replacing personal data and credentials by surrogates, so that texts stay natural.
 
-Detectors find e-mail addresses, secrets, account, card, phone and social security numbers, network
+Detectors find secrets, account, card, phone and social security numbers, e-mail, network and street
 addresses and people's names. :mod:`runrate.llm.surrogates` gives each a keyed stand-in of its kind.
 All of it happens row by row, without a shuffle, and a retried task gives the same result.
 """
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 
 from runrate.functions.columns import ColumnOrName
 from runrate.llm.batches import per_text
-from runrate.llm.person_names import TITLES
-from runrate.llm.surrogates import NAME_POOLS, Surrogates, iban_remainder, luhn_sum
+from runrate.llm.person_names import INTRODUCTIONS, PARTICLES, STREET_KINDS, TITLES
+from runrate.llm.surrogates import NAME_POOLS, TOKEN_PREFIX, Surrogates, iban_remainder, luhn_sum
 
 MOST_DRAWS = 100
 
@@ -25,6 +25,7 @@ class Detector(NamedTuple):
     """Finds one kind of entity. Only texts that hold a ``cue`` are searched.
 
     The characters that match ``significant`` are the value. The others are its format, and stay.
+    A match whose value is not accepted is tried again without up to ``spare_words`` at its end.
     """
 
     kind: str
@@ -33,6 +34,7 @@ class Detector(NamedTuple):
     significant: str
     draw: Callable[[Surrogates, str], str]
     accepts: Callable[[str], bool] = bool
+    spare_words: int = 0
 
 
 class Mention(NamedTuple):
@@ -49,6 +51,15 @@ def _is_card(digits: str) -> bool:
     return len(digits) == 16 or digits[0] in "3456" and luhn_sum(digits) == 0
 
 
+def _is_iban(account: str) -> bool:
+    return len(account) >= 15 and iban_remainder(account) == 1
+
+
+def _is_unmasked(secret: str) -> bool:
+    """A row of asterisks gives nothing away."""
+    return regex.search("[0-9a-z]", secret) is not None
+
+
 def _is_ipv6(address: str) -> bool:
     try:
         return ipaddress.IPv6Address(address).packed[0] != 0 and len(address) > 8
@@ -58,16 +69,60 @@ def _is_ipv6(address: str) -> bool:
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _SECRET_LABEL = r"(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)"
+_PASSWORD_CHAR = r"[\w+/=!@#$%^&*?-]"
+_CAPITALIZED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_STREET = {language: f"(?:{'|'.join(kinds)})" for language, kinds in STREET_KINDS.items()}
+_PROPER_NAME = rf"(?: {_PARTICLES}{_CAPITALIZED}){{1,3}}"
+_HOUSE = r"(?<![\w.,-])[1-9][0-9]{0,3}[A-Za-z]?(?!\w|[.,][0-9])"
 
 # In order of precedence: what one detector has found, later ones do not see.
 DETECTORS = (
+    Detector(
+        "secret",
+        "PRIVATE KEY",
+        r"PRIVATE KEY-----\K[0-9A-Za-z+/=\s\\]++(?=-----END)",
+        r"(?<!\\)[0-9A-Za-z]",
+        Surrogates.secret,
+    ),
+    Detector(
+        "secret",
+        "@",
+        r"://[^\s/:@]*+:\K[^\s/@]++(?=@)",
+        ".",
+        Surrogates.secret,
+        _is_unmasked,
+    ),
+    Detector(
+        "secret",
+        "[=:]",
+        rf"(?i:passw(?:or)?d)[\"']? *+[=:] *+(?:([\"'])\K{_PASSWORD_CHAR}{{8,}}+(?=\1)"
+        rf"|\K(?={_PASSWORD_CHAR}{{0,64}}[0-9]){_PASSWORD_CHAR}{{8,}}+)",
+        ".",
+        Surrogates.secret,
+        _is_unmasked,
+    ),
     Detector(
         "email",
         "@",
-        r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.)+\p{L}{2,}+",
+        r"(?<![\w.+%-])(?:[\w.+%-]++')?[\w.+%-]++@(?:[\w-]++\.){1,127}\p{L}{2,}+",
         ".",
         Surrogates.email,
     ),
+    Detector(
+        "secret",
+        "eyJ",
+        r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+        ".",
+        Surrogates.secret,
+    ),
+    Detector(
+        "secret",
+        "Bearer ",
+        r"\bBearer \K(?=[\w+/=-]{0,64}[0-9])[\w+/=-]{16,}+",
+        ".",
+        Surrogates.secret,
+    ),
     Detector(
         "secret",
         "[=:]",
@@ -78,8 +133,8 @@ DETECTORS = (
     ),
     Detector(
         "secret",
-        "[0-9_-]|AKIA",
-        r"\b(?:AKIA[0-9A-Z]{16}\b|(?:gh[opsu]_|sk-|xox[bp]-)[0-9A-Za-z_-]{20,}+)",
+        "[0-9_-]|AKIA|AIza",
+        rf"\b(?:AKIA[0-9A-Z]{{16}}\b|(?:AIza|{TOKEN_PREFIX})[0-9A-Za-z_-]{{20,}}+)",
         ".",
         Surrogates.secret,
     ),
@@ -89,7 +144,8 @@ DETECTORS = (
         r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b",
         r"\w",
         Surrogates.iban,
-        lambda account: iban_remainder(account) == 1,
+        _is_iban,
+        spare_words=3,
     ),
     Detector(
         "ip_address",
@@ -106,6 +162,13 @@ DETECTORS = (
         Surrogates.secret,
         _is_ipv6,
     ),
+    Detector(
+        "mac_address",
+        "[=:]",
+        r"(?<![\w:])(?i:[0-9a-f]{2}(?::[0-9a-f]{2}){5})(?![\w:])",
+        ".",
+        Surrogates.secret,
+    ),
     Detector(
         "phone",
         "[0-9]",
@@ -116,7 +179,7 @@ DETECTORS = (
     Detector(
         "card",
         "[0-9]",
-        r"(?<![\w+]|[0-9]\.)(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
+        r"(?<![\w+]|[0-9]\.)(?:[0-9]{13,19}|[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
         r"|[0-9]{6}\1[0-9]{5}))(?!\w)",
         "[0-9]",
         Surrogates.card,
@@ -137,17 +200,37 @@ DETECTORS = (
         "[0-9]",
         Surrogates.digits,
     ),
+    # Without its leading zero, a national number has the same value as its international form.
+    Detector(
+        "phone",
+        "[0-9]",
+        r"\b(?i:t[eé]l|tel[eé]fono?|(?:t[eé]l[eé])?phone|mobile?|móvil|fax)[.:]{0,2} *+"
+        r"\(?0?\K(?![0-9]{4}-[0-9]{2}-)[1-9](?:\)?[ ./-]?[0-9]){6,11}(?!\w)"
+        r"|(?<!\w|[0-9][ .,-])0\K[1-9](?:(?:[ .][0-9]{2}){4}|[0-9]{1,2} [0-9]{3,4} [0-9]{4})"
+        r"(?!\w|[ .][0-9])",
+        "[0-9]",
+        Surrogates.digits,
+    ),
+    Detector(
+        "street_address",
+        "[0-9]",
+        rf"{_HOUSE}(?:{_PROPER_NAME} {_STREET['en']}\b|,? {_STREET['fr']}{_PROPER_NAME})"
+        rf"|\b(?:\p{{Lu}}\p{{Ll}}++(?<={_STREET['de']})|{_STREET['es']}{_PROPER_NAME},?) {_HOUSE}",
+        ".",
+        Surrogates.street,
+    ),
 )
 
-_CAPITALIZED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _TITLE = "|".join(TITLES)
 _PERSON = Detector(
     "person",
-    rf"\p{{Lu}}\p{{Ll}}++ \p{{Lu}}|\.(?<=\b(?:{_TITLE})\.)",
-    rf"\b(?:(?:{_TITLE})\.? ){{0,3}}+{_CAPITALIZED}(?: (?:\p{{Lu}}\. )?{_CAPITALIZED})*+",
+    rf"\p{{Lu}}\p{{Ll}}++ {_PARTICLES}\p{{Lu}}|\.(?<=\b(?:{_TITLE})\.)",
+    rf"\b(?:(?:{_TITLE})\.? ){{0,3}}+{_CAPITALIZED}"
+    rf"(?: (?:\p{{Lu}}\. )?{_PARTICLES}{_CAPITALIZED})*+",
     ".",
     Surrogates.name,
 )
+_INTRODUCED = rf"\b(?i:{'|'.join(INTRODUCTIONS)})\K{_PROPER_NAME}"
 
 
 def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
@@ -204,21 +287,28 @@ def _take_out(detector: Detector, text: str, mentions: list[Mention]) -> str:
     """Add what a detector finds to ``mentions``, and return the text with that blanked."""
 
     def take(match: regex.Match) -> str:
-        value = _lower("".join(regex.findall(detector.significant, match[0])))
-        if not detector.accepts(value):
-            return match[0]
-        mentions.append(Mention(*match.span(), value, detector))
-        return "\0" * len(match[0])
+        for n_dropped in range(detector.spare_words + 1):
+            found, start = match[0].rsplit(" ", n_dropped)[0], match.start()
+            value = _lower("".join(regex.findall(detector.significant, found)))
+            if detector.accepts(value):
+                mentions.append(Mention(start, start + len(found), value, detector))
+                return "\0" * len(found) + match[0][len(found) :]
+        return match[0]
 
     return regex.sub(detector.pattern, take, text)
 
 
 def _names(text: str) -> Iterator[str]:
-    """The parts of the names that follow a title, or are a known given name and more."""
+    """The parts of names: after an introduction or a title, or from a known given name on."""
+    # Only a phrase's first letter may be a capital, so a plain search rules most texts out.
+    if any(phrase[1:] in text for phrase in INTRODUCTIONS):
+        for name in regex.findall(_INTRODUCED, text):
+            parts = regex.findall(r"\p{Lu}\p{L}+", name)
+            yield from (_lower(part) for part in parts if part not in TITLES)
     if not regex.search(_PERSON.cue, text):
         return
     for run in regex.findall(_PERSON.pattern, text):
-        words = run.replace(".", "").split()
+        words = [word for word in run.replace(".", "").split() if word not in PARTICLES]
         for at, word in enumerate(words[:-1]):
             first = at + (word in TITLES)
             if word in TITLES or word.lower() in NAME_POOLS and word != words[at + 1]:

@@ -13,12 +13,21 @@ import string
 import unicodedata
 from collections.abc import Sequence
 
-from runrate.llm.person_names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
+from runrate.llm.person_names import (
+    ALPHABETS,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    PARTICLES,
+    STREET_KINDS,
+)
 
 FEISTEL_ROUNDS = 8
 # Longer values are permuted in stretches of this many characters, to keep the numbers small.
 STRETCH = 64
 
+# How the access tokens of well-known services begin.
+TOKEN_PREFIX = r"gh[opsu]_|github_pat_|glpat-|sk-|[rs]k_(?:live|test)_|xox[bp]-"
+
 NAME_POOLS = {name: pool for pool in map(str.split, GIVEN_NAMES.values()) for name in pool}
 
 _ALPHABET_OF = {char: alphabet for alphabet in ALPHABETS for char in alphabet}
@@ -27,7 +36,8 @@ _FIXED_LETTERS = "ßς"
 # In a secret, hexadecimal digits stay hexadecimal.
 _SECRET_ALPHABETS = (string.digits, string.ascii_lowercase[:6], string.ascii_lowercase[6:])
 _SECRET_ALPHABET_OF = {char: alphabet for alphabet in _SECRET_ALPHABETS for char in alphabet}
-_SECRET_PREFIX = re.compile(r"akia|gh[opsu]_|sk-|xox[bp]-|")
+_SECRET_PREFIX = re.compile(rf"aiza|akia|eyj|{TOKEN_PREFIX}|")
+_STREET_WORDS = {*PARTICLES, *(kind.lower() for kinds in STREET_KINDS.values() for kind in kinds)}
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
@@ -56,6 +66,19 @@ class Surrogates:
         body, dot, top_level = address.rpartition(".")
         return re.sub(r"[^\W\d_]+|\d+", lambda word: self.name(word[0]), body) + dot + top_level
 
+    def street(self, address: str) -> str:
+        """The same kind of street with another name and house number."""
+
+        def renamed(match: re.Match) -> str:
+            if (word := match[0]) in _STREET_WORDS:
+                return word
+            if word[0] in string.digits:
+                return self.digits(word)
+            kind = next(filter(word.endswith, STREET_KINDS["de"]), "")
+            return self.name(word.removesuffix(kind)) + kind
+
+        return re.sub(r"[^\W\d_]+|[0-9]+", renamed, address)
+
     def digits(self, number: str) -> str:
         """As many digits, with a leading zero only where there was one."""
         first = "0" if number[0] == "0" else string.digits[1:]

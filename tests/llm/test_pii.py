@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -36,6 +37,20 @@ def surrogates_in(text: str, surrogates: Surrogates = SURROGATES) -> list[str]:
         ("ip_address", "2001:db8::8a2e:7334", r"\d{4}:[a-f]{2}\d::[0-9a-f]{4}:\d{4}"),
         ("secret", 'TOKEN = "00ff00ff00ff00ff"', r'TOKEN = "[0-9a-f]{16}"'),
         ("secret", "AKIA" + "TEST0000" * 2, r"AKIA[0-9A-Z]{16}"),
+        ("secret", "sk_test_" + "made0up0" * 3, r"sk_test_\w{24}"),
+        ("secret", "Bearer " + "Made0Up0" * 3, r"Bearer ([A-Z]\w{3}\d[A-Z]\w\d){3}"),
+        ("secret", "eyJmade0up0.made0up0.made0up0", r"eyJ\w{8}\.\w{8}\.\w{8}"),
+        ("secret", "sql://admin:madeup@localhost/db", r"sql://admin:[a-z]{6}@localhost/db"),
+        ("secret", 'password = "m@de!up#1"', r'password = "\w@\w\w!\w\w#\d"'),
+        ("secret", "PRIVATE KEY-----\nMade+Up0\n-----END", r"PRIVATE KEY-+\n\w{4}\+\w{3}\n-+END"),
+        ("email", "o'made%up@example.com", r"[aeiu]'\w{4}%\w\w@\w{7}\.com"),
+        ("mac_address", "00:00:5E:00:53:AF", r"([0-9A-F]{2}:){5}[A-F]{2}"),
+        ("phone", "Tel. 030 23125000", r"Tel\. 0\d\d \d{8}"),
+        ("phone", "01 99 00 12 34", r"0\d( \d\d){4}"),
+        ("street_address", "12 Old Sample Street", r"\d\d [A-Z]\w\w [A-Z]\w{5} Street"),
+        ("street_address", "Musterstraße 7a", r"[A-Z]\w{5}straße \d[a-z]"),
+        ("street_address", "3, rue de la Fable", r"\d, rue de la [A-Z]\w{4}"),
+        ("street_address", "Calle del Ejemplo, 45", r"Calle del [A-Z]\w{5}o, \d\d"),
     ],
 )
 def test_a_surrogate_has_the_type_and_format_of_its_original(kind, original, form):
@@ -52,6 +67,28 @@ def test_checksums_and_ranges_stay_valid():
     assert ipaddress.IPv4Address(address)
 
 
+@pytest.mark.parametrize("account", ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"])
+@pytest.mark.parametrize("rest", [" BIC", " 2024 EUR"])
+def test_an_account_number_ends_where_its_checksum_holds(account, rest):
+    replaced, entities = pseudonymize(account + rest, SURROGATES)
+    assert entities == [("iban", 0, len(account))]
+    assert replaced.endswith(rest) and account not in replaced
+
+
+def test_names_with_particles_and_names_after_an_introduction():
+    assert len(surrogates_in("by Peter van der Muster")) == 2
+    assert " van der " in pseudonymize("by Peter van der Muster", SURROGATES)[0]
+    _, surname, later = surrogates_in("My name is Xavo Okaro. Call me Okaro.")
+    assert surname == later != "Okaro"
+
+
+@pytest.mark.parametrize("scrap", ["b.", "a'", "eyJ-", "://a:", "password=", "1 Ab ", "Ab de "])
+def test_time_grows_in_step_with_a_repetitive_text(scrap):
+    started = time.process_time()
+    pseudonymize("a@" + scrap * (400_000 // len(scrap)), SURROGATES)
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize(
     "name, script, gender, surname_form",
     [
@@ -75,6 +112,7 @@ def test_all_mentions_of_an_entity_get_one_surrogate():
     assert later == [last, last.upper(), first]
     phones = surrogates_in("+1 (202) 555-0143") + surrogates_in("Another text: 202.555.0143")
     assert len({re.sub(r"\D", "", phone) for phone in phones}) == 1
+    assert surrogates_in("+44 20 7946 0958") == surrogates_in("020 7946 0958")
 
 
 def test_different_values_never_share_a_surrogate_and_none_stays():
@@ -107,7 +145,9 @@ def test_surrogates_depend_on_the_key():
 def test_clean_text_is_left_alone():
     text = (
         "The General Public License, version 3.1.4.1.5 of 2024-01-31 at 12:30:45, costs 1,299.00. "
-        "Pi is 3.1415926535897932, std::vector has @override, and the password: forgotten."
+        "Pi is 3.1415926535897932, std::vector has @override, and the password: forgotten. "
+        'Set password = "********" or password = "${FROM_ENV}" at https://example.com:8080/a. '
+        "Wall Street fell 3 points, by fax 2024-01-31."
     )
     assert pseudonymize(text, SURROGATES) == (text, [])
 
