@@ -53,6 +53,11 @@ class _Prefix(NamedTuple):
     apostrophe: Any = None
 
 
+def _stacks_on(last: str, mark: str) -> bool:
+    """After a mark of its own combining class, a mark can neither move nor merge with a letter."""
+    return bool(last) and unicodedata.combining(last) == unicodedata.combining(mark) > 0
+
+
 class PrefixCounter:
     """Counts the tokens of all prefixes. Broadcast it, so that workers keep its caches."""
 
@@ -111,10 +116,12 @@ class PrefixCounter:
         """The counts of all prefixes of ``word``, going on from the known ``prefixes``."""
         counts = [prefix.tokens for prefix in prefixes]
         prefix = before_cluster = prefixes[-1]
-        cluster = ""
+        cluster = normal = ""
         for char in word[len(counts) - 1 :]:
             added = self._normalized[char]
-            if char >= FIRST_COMBINING and (joined := self._joined(cluster, char)):
+            if char >= FIRST_COMBINING and _stacks_on(normal, char):
+                cluster += char
+            elif char >= FIRST_COMBINING and (joined := self._joined(cluster, char)):
                 # An accent may rewrite the characters before it, which are then read again.
                 old, new = joined
                 prefix = prefix if new.startswith(old) else before_cluster
@@ -136,8 +143,8 @@ class PrefixCounter:
         """The normal form of ``cluster`` without and with ``char``, if they belong together."""
         normalize = self._library.normalizer.normalize_str
         old, new = normalize(cluster), normalize(cluster + char)
-        is_mark = unicodedata.category(char).startswith("M")
-        return (old, new) if is_mark or new != old + self._normalized[char] else None
+        may_move = unicodedata.combining(unicodedata.normalize("NFD", char)[0]) > 0
+        return (old, new) if may_move or new != old + self._normalized[char] else None
 
     def _read(self, prefix: _Prefix, char: str) -> _Prefix:
         """The prefix that is one normalized character longer."""

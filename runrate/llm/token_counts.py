@@ -21,7 +21,8 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> Da
 
     It is what the library returns for that prefix alone, special strings included. A null or
     empty ``text`` gets an empty array. A column of that name is replaced; repeated rows all stay,
-    and an empty table gives no rows. Time and memory are linear in the length of a text.
+    and an empty table gives no rows. Time and memory are linear in the length of a text, except
+    that accents on one letter are read again whenever normalization has to reorder them.
     """
     counter = once_per_worker(docs.sparkSession, PrefixCounter(read_tokenizer(tokenizer_path)))
     counts = per_slice(lambda texts: counter.value.count(texts), "array<int>", CACHED_SLICE_BYTES)

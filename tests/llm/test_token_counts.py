@@ -1,4 +1,6 @@
 import os
+import random
+import time
 from pathlib import Path
 from unittest import mock
 
@@ -94,3 +96,20 @@ def test_sample_documents_are_counted_in_one_pass(spark, sample_tables, encode):
         assert (row["n_bytes"], row["n_tokens"]) == (len(text.encode()), n_tokens)
         assert row["over_limit"] == (n_tokens > 2048) == (row["chars_within_limit"] < len(text))
         assert len(encode(text[: row["chars_within_limit"]])) <= 2048
+
+
+def test_stacked_marks_are_counted_as_the_library_reorders_and_merges_them(encode):
+    rng = random.Random(1)
+    marks = "\u0301\u0302\u0307\u0316\u0323\u0327\u0344\u0345\u093c\u09be\u0f71\u0f73\ufe0f"
+    texts = ["".join(rng.choices("aeİωन\u09c7" + 2 * marks, k=12)) for _ in range(1000)]
+    counts = PrefixCounter(read_tokenizer()).count(pa.array(texts)).to_pylist()
+    assert counts == [[len(encode(text[:end])) for end in range(1, 13)] for text in texts]
+
+
+@pytest.mark.parametrize("mark", ["\N{COMBINING ACUTE ACCENT}", "\N{VARIATION SELECTOR-16}"])
+def test_a_very_long_run_of_marks_is_read_once(encode, mark):
+    text, counter = "a" + mark * 50_000, PrefixCounter(read_tokenizer())
+    started = time.process_time()
+    (counts,) = counter.count(pa.array([text])).to_pylist()
+    assert time.process_time() - started < 10
+    assert counts[-1] == len(encode(text))
