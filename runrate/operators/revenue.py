@@ -99,12 +99,16 @@ def _split(dimensions: Sequence[str]) -> tuple[list[str], list[str]]:
     return of_customer, [name for name in dimensions if name not in of_customer]
 
 
+def _listings(customers: DataFrame, of_customer: Sequence[str]) -> DataFrame:
+    return identified(customers).groupBy("customer_id", *of_customer).count()
+
+
 def _with_listings(rows: DataFrame, customers: DataFrame, of_customer: Sequence[str]) -> DataFrame:
     """Add the customer's dimensions, and the ``count`` of the customer rows that have them.
 
     Repeated customer rows are counted and multiply the price, rather than being joined one by one.
     """
-    listed = identified(customers).groupBy("customer_id", *of_customer).count()
+    listed = _listings(customers, of_customer)
     if not of_customer:
         # Only repeated accounts change the total, and they are usually few enough to broadcast.
         listed = measured(listed.where("count > 1"))
@@ -170,7 +174,8 @@ def monthly_customers(
     of_customer, of_subscription = _split(dimensions)
     activity = activity_bits(spans.month_spans(subscriptions, as_of), of_subscription)
     if of_customer:
-        labels = identified(customers).select("customer_id", *of_customer).distinct()
+        # The filter keeps the count from being pruned, so Spark reuses the revenue's shuffle.
+        labels = _listings(customers, of_customer).where("count > 0").drop("count")
         activity = activity.join(labels, "customer_id", "left")
     return count_active(activity, dimensions)
 

@@ -42,6 +42,12 @@ def test_customers_are_not_broadcast_once_they_are_too_many(spark, small_tables,
     assert "Broadcast" not in plan_of(economics.segment_kpi(spark, small_tables))
 
 
+def test_revenue_and_headcount_share_one_shuffle_of_the_customers(spark, small_tables, any_size):
+    rows = economics.segment_kpi(spark, small_tables)
+    rows.collect()
+    assert re.search(r"ReusedExchange \[customer_id#\w+, segment#", plan_of(rows))
+
+
 def test_the_ledger_is_read_without_its_notes_and_filtered_at_the_scan(spark, small_tables):
     plan = plan_of(ledger.ledger_mismatches(spark, small_tables))
     assert "note" not in plan
