@@ -1,6 +1,7 @@
 """Publishing the standard results: as catalog tables for analysts, as files for the dashboard."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 MARTS = {
     "assumptions": RevenueModel.assumptions,
     "date_spine": RevenueModel.date_spine,
-    "mrr_extension": RevenueModel.mrr_extension,
+    "mrr_extension": partial(RevenueModel.mrr_extension, by_year=True),
     "mrr": RevenueModel.mrr,
     "arr": RevenueModel.arr,
     "mrr_change": RevenueModel.mrr_change,
@@ -29,8 +30,8 @@ MARTS = {
     "kpi": RevenueModel.kpi,
     "retention_cohorts": RevenueModel.retention_cohorts,
     "active_customers": RevenueModel.active_customers,
-    "segment_kpi": RevenueModel.segment_kpi,
-    "channel_kpi": RevenueModel.channel_kpi,
+    "segment_kpi": partial(RevenueModel.segment_kpi, jointly=True),
+    "channel_kpi": partial(RevenueModel.channel_kpi, jointly=True),
 }
 
 # The other tables have only a few rows per month. Spark lists a partition column last.

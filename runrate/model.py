@@ -50,6 +50,12 @@ class RevenueModel:
         self._headcount = _once(share, lambda: revenue.monthly_customers(*self._accounts, as_of))
         self._movements = _once(share, lambda: bridge.monthly_movements(self._events))
         self._summary = _once(share, self._build_summary)
+        self._labelled_revenue = _once(
+            share, lambda: revenue.calendar_mrr(*self._accounts, as_of, revenue.CUSTOMER_DIMENSIONS)
+        )
+        self._labelled_headcount = _once(
+            share, lambda: revenue.labelled_customers(*self._accounts, as_of)
+        )
 
     @property
     def _accounts(self) -> tuple[DataFrame, DataFrame]:
@@ -91,9 +97,9 @@ class RevenueModel:
         """Every reporting month."""
         return self._spine()
 
-    def mrr_extension(self) -> DataFrame:
-        """One row per subscription and active month."""
-        return revenue.mrr_extension(*self._accounts, self._assumptions.as_of)
+    def mrr_extension(self, by_year: bool = False) -> DataFrame:
+        """One row per subscription and active month. ``by_year`` suits a write by month."""
+        return revenue.mrr_extension(*self._accounts, self._assumptions.as_of, by_year)
 
     def revenue_by(self, *dimensions: str) -> DataFrame:
         """Monthly revenue and customers by any of plan, segment and acquisition channel."""
@@ -172,17 +178,24 @@ class RevenueModel:
         """Each signup cohort's MRR by age."""
         return cohorts.retention_cohorts(*self._accounts, self._assumptions.as_of)
 
-    def segment_kpi(self) -> DataFrame:
-        """Revenue, signups and their cost by segment."""
-        return self._kpi_by("segment", prefix="segment")
+    def segment_kpi(self, jointly: bool = False) -> DataFrame:
+        """Revenue, signups and their cost by segment.
 
-    def channel_kpi(self) -> DataFrame:
-        """Revenue, signups and their cost by acquisition channel."""
-        return self._kpi_by("acquisition_channel", prefix="ch")
+        A job that needs :meth:`channel_kpi` too asks for both ``jointly``, to share their joins.
+        """
+        return self._kpi_by("segment", prefix="segment", jointly=jointly)
 
-    def _kpi_by(self, dimension: str, prefix: str) -> DataFrame:
-        inputs = *self._accounts, self._assumptions.as_of, [dimension]
-        totals, counts = revenue.calendar_mrr(*inputs), revenue.monthly_customers(*inputs)
+    def channel_kpi(self, jointly: bool = False) -> DataFrame:
+        """Revenue, signups and their cost by acquisition channel."""
+        return self._kpi_by("acquisition_channel", prefix="ch", jointly=jointly)
+
+    def _kpi_by(self, dimension: str, prefix: str, jointly: bool) -> DataFrame:
+        if jointly:
+            by_both = self._labelled_revenue(), self._labelled_headcount()
+            totals, counts = revenue.rolled_up(*by_both, dimension)
+        else:
+            inputs = *self._accounts, self._assumptions.as_of, [dimension]
+            totals, counts = revenue.calendar_mrr(*inputs), revenue.monthly_customers(*inputs)
         groups = revenue.with_arpu(totals, counts, [dimension])
         return economics.dimension_kpi(groups, self._sources.customers, dimension, prefix)
 

@@ -69,12 +69,19 @@ def subscription_months(described: DataFrame) -> DataFrame:
     )
 
 
-def mrr_extension(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+def mrr_extension(
+    customers: DataFrame, subscriptions: DataFrame, as_of: date, by_year: bool = False
+) -> DataFrame:
     """One row per subscription and active month, with the customer's segment and channel.
 
     Customers are joined before the months are spread, so the large result is never shuffled.
+    ``by_year`` deals the same rows out to tasks that can write them by month without spilling.
     """
-    return subscription_months(described_spans(customers, subscriptions, as_of))
+    described = described_spans(customers, subscriptions, as_of)
+    if by_year:
+        n_months = spans.count_periods(spans.month_spans(subscriptions, as_of))
+        described = spans.dealt_by_year(described, n_months, "subscription_id")
+    return subscription_months(described)
 
 
 def weighted_mrr(counted_spans: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -180,6 +187,32 @@ def monthly_customers(
     return count_active(activity, dimensions)
 
 
+def labelled_customers(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """:func:`monthly_customers` by both customer dimensions, in a form that adds up by either.
+
+    An account that is listed with one segment and two channels is in two groups. The second has
+    ``repeats_segment`` set, and likewise the other way round.
+    """
+
+    def is_repeat(name: str) -> Column:
+        alike = Window.partitionBy("customer_id", name).orderBy(*CUSTOMER_DIMENSIONS)
+        return F.row_number().over(alike) > 1
+
+    repeats = {f"repeats_{name}": is_repeat(name) for name in CUSTOMER_DIMENSIONS}
+    labels = _listings(customers, CUSTOMER_DIMENSIONS).repartition("customer_id")
+    activity = activity_bits(spans.month_spans(subscriptions, as_of))
+    labelled = activity.join(labels.withColumns(repeats), "customer_id", "left")
+    return count_active(labelled.fillna(False, list(repeats)), [*CUSTOMER_DIMENSIONS, *repeats])
+
+
+def rolled_up(totals: DataFrame, counts: DataFrame, dimension: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`calendar_mrr` by both customer dimensions, and :func:`labelled_customers`, by one."""
+    group = "month_start", dimension
+    revenue = totals.groupBy(*group).agg(*sums("mrr"), F.bool_or("is_active").alias("is_active"))
+    headcount = counts.where(~F.col(f"repeats_{dimension}")).groupBy(*group)
+    return revenue.withColumn("arr", annualized("mrr")), headcount.agg(*sums("active_customers"))
+
+
 def with_arpu(totals: DataFrame, counts: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """Add ``active_customers`` from ``counts``, and ``arpu``, to monthly revenue ``totals``."""
     if labels:

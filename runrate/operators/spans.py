@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from runrate.functions.columns import ColumnOrName, named, sums
-from runrate.functions.periods import day_of, month_number, month_of, month_start
+from runrate.functions.periods import MONTHS_PER_YEAR, day_of, month_number, month_of, month_start
 from runrate.functions.windows import so_far
+from runrate.sources.sizing import tasks_for
 
 
 def month_bounds(subscriptions: DataFrame, as_of: date) -> tuple[Column, Column]:
@@ -111,6 +112,31 @@ def runs(spans: DataFrame, keys: Sequence[str], **amounts: ColumnOrName) -> Data
     return accumulate(steps(spans, keys, **amounts), keys)
 
 
+def count_periods(spans: DataFrame) -> int:
+    """How many rows :func:`each_period` would make."""
+    return spans.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
+
+
+def dealt_by_year(spans: DataFrame, n_months: int, key: str) -> DataFrame:
+    """Spans of about ``n_months`` in all, cut at each new year and dealt out by year and ``key``.
+
+    A write by month sorts the rows of each task and opens a file for each of its months. This
+    keeps both numbers small, and moves only the spans, which are far fewer than their months.
+    """
+    start, stop = F.col("start"), F.col("stop")
+    januaries = F.sequence(start - F.pmod(start, MONTHS_PER_YEAR), stop - 1, F.lit(MONTHS_PER_YEAR))
+    pieces = spans.withColumn("january", F.explode(januaries)).withColumns(
+        {
+            "start": F.greatest(start, "january"),
+            "stop": F.least(stop, F.col("january") + MONTHS_PER_YEAR),
+        }
+    )
+    # The other columns split a key that is null or very frequent.
+    order = "january", key, *spans.drop(key).columns
+    tasks = tasks_for(spans.sparkSession, n_months)
+    return pieces.repartitionByRange(tasks, *order).drop("january")
+
+
 def each_period(spans: DataFrame) -> DataFrame:
     """One row per span and numbered ``period`` in it."""
     periods = F.explode(F.sequence("start", F.col("stop") - 1))

@@ -83,7 +83,7 @@ def stage_table(
     """Write ``rows`` to a new folder in the schema of ``schema.table``, unseen by its readers."""
     schema, _, table = name.rpartition(".")
     path = f"{spark.catalog.getDatabase(schema).locationUri}/{unique_name(table)}"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=files.TABLE_CODEC)
     return StagedTable(path, rows.schema, partition_by)
 
 

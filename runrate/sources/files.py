@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # By default a file stream skips files dated a week behind the newest, as restored ones are.
 FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
 
+# The large stored tables are mostly ids, which Spark's default codec compresses poorly.
+TABLE_CODEC = "zstd"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,6 +1,8 @@
 """Decisions that depend on how large a DataFrame is."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runrate.sources.scratch import materialize
@@ -9,6 +11,10 @@ from runrate.sources.scratch import materialize
 MIN_BYTES_PER_HEAVY_TASK = 2**17
 BYTES_PER_HEAVY_TASK = 2**20
 
+# A task sorts this many rows in a few hundred megabytes.
+ROWS_PER_TASK_SETTING = "spark.runrate.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from the sizes of the files behind ``rows``. It runs no job."""
@@ -20,6 +26,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks it takes to sort ``n_rows`` in memory; at least one for every core.
+
+    Spark sizes tasks by the compressed bytes that they read, not by the rows that these become.
+    """
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / per_task))
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's size limit for broadcast joins."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,20 +1,22 @@
 import re
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from runrate import Sources
+from runrate import RevenueModel, Sources
 from runrate.jobs import marts, views
 from runrate.plans import economics_sql, publishing, publishing_sql, retention_sql, revenue_sql
 from runrate.sources import catalog
 from runrate.sources.releases import published_path
 from runrate.sources.scratch import unique_name
+from runrate.sources.sizing import ROWS_PER_TASK_SETTING
 from tests import small_business
 from tests.messy_business import HOT_CUSTOMER
 from tests.small_business import ASSUMPTIONS, JUN
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, settings, tuples
 
 SQL = {
     "ASSUMPTIONS": "SELECT 0.8::DOUBLE AS gross_margin",
@@ -52,6 +54,34 @@ def test_a_failed_table_stops_the_publishing_and_a_rerun_completes_it(spark, mes
     assert re.search(r"PartitionFilters: \[[^\]]*month_start#\d+ = 2024-01-01", plan_of(one_month))
 
 
+def test_no_task_sorts_more_than_its_share_of_the_subscription_months(spark, schema):
+    subscriptions = [(n if n % 2 else None, n, "team", "2021-07-01", None, 1) for n in range(200)]
+    sources = Sources.of(
+        customers=frame(spark, "customers", []),
+        subscriptions=frame(spark, "subscriptions", subscriptions),
+        mrr_events=frame(spark, "mrr_events", []),
+    )
+    with settings(spark, {ROWS_PER_TASK_SETTING: "600"}):
+        stored = marts.publish_marts(spark, sources, schema, ASSUMPTIONS)["mrr_extension"]
+    names = tuples(stored.select("_metadata.file_name"))
+    rows_by_task = Counter(name.split("-")[1] for (name,) in names)
+    assert rows_by_task.total() == 200 * 36
+    assert max(rows_by_task.values()) <= 2 * 600
+
+
+def test_segments_and_channels_computed_jointly_count_each_account_once(spark):
+    labels = [("SMB", "paid"), ("SMB", "paid"), ("SMB", None), (None, "paid"), (None, None)]
+    customers = [(1, "2024-01-05", *pair, 10) for pair in labels]
+    subscriptions = [(7, owner, "team", "2024-03-01", None, 5) for owner in (1, 2, None)]
+    sources = Sources.of(
+        customers=frame(spark, "customers", customers),
+        subscriptions=frame(spark, "subscriptions", subscriptions),
+    )
+    model = RevenueModel(sources, ASSUMPTIONS)
+    assert_rows(model.segment_kpi(jointly=True), model.segment_kpi())
+    assert_rows(model.channel_kpi(jointly=True), model.channel_kpi())
+
+
 def test_an_export_replaces_the_previous_one_in_month_order(
     spark, small_tables, messy_tables, tmp_path
 ):
