@@ -14,8 +14,8 @@ from runrate.functions.periods import first_day_of, month_of
 from runrate.operators import spans
 from runrate.operators.changes import latest_changes, newer_than, surviving_rows, untouched_by
 from runrate.operators.revenue import described_spans, mrr_extension, subscription_months
-from runrate.sources.keyed import UpsertTable, rows_with_keys
-from runrate.sources.releases import PartedTable
+from runrate.sources.keyed import UpsertTable, rows_with_keys, split_by_keys
+from runrate.sources.releases import Notes, PartedTable
 from runrate.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -93,8 +93,9 @@ class MonthHistory:
         completed = self.completed()
         run_no = max(completed.values(), default=0) + 1
         last = month_of(min(as_of, stop_after or as_of))
-        earliest = F.least(F.min("start"), F.lit(last))
-        first = spans.month_spans(subscriptions, as_of).agg(earliest).first()[0]
+        active = spans.monthly_sums(spans.month_spans(subscriptions, as_of), [])
+        sizes = dict(active.select("period", "live").collect())
+        first = min([*sizes, last])
         # A change that reaches back before the first month has been written by its refresh.
         present = map(month_of, [*completed, *self._totals()])
         missing = sorted(set(range(first, last + 1)).difference(present))
@@ -107,12 +108,13 @@ class MonthHistory:
         for offset in range(0, len(missing), step):
             months = missing[offset : offset + step]
             completed |= {first_day_of(month): run_no for month in months}
-            self._write_months(described, months, completed)
+            n_rows = sum(sizes.get(month, 0) for month in months)
+            self._write_months(described, months, n_rows, completed)
             log.info("run %d completed the months through %s", run_no, first_day_of(months[-1]))
         return [first_day_of(month) for month in missing]
 
     def _write_months(
-        self, described: DataFrame, months: list[int], completed: dict[date, int]
+        self, described: DataFrame, months: list[int], n_rows: int, completed: dict[date, int]
     ) -> None:
         clipped = spans.with_span(
             described,
@@ -120,19 +122,24 @@ class MonthHistory:
             F.least("stop", F.lit(months[-1] + 1)),
         )
         days = [first_day_of(month) for month in months]
-        rows = subscription_months(clipped).where(F.col("month_start").isin(days))
-        added = spans.monthly_sums(clipped, [], mrr="price_mrr").where(F.col("period").isin(months))
-        notes = {
-            "completed": {str(month): run_no for month, run_no in completed.items()},
-            "totals": self._totals_after(added.select("month_start", "live", "mrr").collect()),
-        }
+        dealt = spans.dealt_by_year(clipped, n_rows, "subscription_id")
+        rows = subscription_months(dealt).where(F.col("month_start").isin(days))
+
+        def notes(stored: DataFrame) -> Notes:
+            added = stored.groupBy("month_start").agg(F.count("*"), or_zero(F.sum("price_mrr")))
+            return {
+                "completed": {str(month): run_no for month, run_no in completed.items()},
+                "totals": self._totals_after(added.collect()),
+            }
+
         self._months.commit(rows, F.col("month_start"), days, notes)
 
     def refresh(self, customers: DataFrame, changes: DataFrame) -> DataFrame:
         """Apply a batch of the change log to the stored months, and show how each was restated.
 
         Only months whose rows really differ are rewritten, all in one step. A change that is
-        older than one applied earlier is ignored.
+        older than one applied earlier is ignored. Rows that the batch cannot concern go from the
+        old files to the new ones without a shuffle.
         """
         before, latest = self.totals(), materialize(latest_changes(changes))
         if batch_id := self._applied.next_batch_id():
@@ -141,11 +148,15 @@ class MonthHistory:
         if latest.isEmpty():
             return _restatement(before, before)
         fresh = mrr_extension(customers, surviving_rows(latest), max(self.completed()))
-        stale = rows_with_keys(self.read(), latest.select("subscription_id"))
-        differences = _differences(stale, fresh).collect()
+        ids = latest.select("subscription_id")
+        suspects, _ = split_by_keys(self.read(), ids)
+        differences = _differences(rows_with_keys(suspects, ids), fresh).collect()
         if months := [row.month_start for row in differences]:
-            kept = untouched_by(latest, self.read(months))
-            rows = fresh.where(F.col("month_start").isin(months)).unionByName(kept)
+            suspects, others = split_by_keys(self.read(months), ids)
+            cleared = untouched_by(latest, suspects)
+            joined = fresh.where(F.col("month_start").isin(months)).unionByName(cleared)
+            # After a join every task holds every month, and would write a small file for each.
+            rows = joined.hint("rebalance", "month_start").unionByName(others)
             notes = {"totals": self._totals_after(differences)}
             self._months.commit(rows, F.col("month_start"), months, notes)
         # Should the job stop right here, its rerun finds no month that differs and ends the same.

@@ -16,6 +16,12 @@ PARTS_PER_MERGE = 4
 # Up to this many keys are handed to the Parquet reader one by one; more are, as their range.
 MOST_LISTED_KEYS = 500
 
+# A Bloom filter of 64-bit words, which lets about 3% of other keys pass. Its size is bounded for
+# the broadcast; beyond that it lets more of them pass.
+KEYS_PER_WORD = 8
+BITS_PER_KEY = 4
+MOST_WORDS = 2**22
+
 
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``stored`` rows that match the one column of ``keys``, which should be cheap to read.
@@ -30,6 +36,29 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(stored.where(in_range), keys, [key], "left_semi").select(*stored.columns)
 
 
+def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows that may match the one column of ``keys``, and those that cannot.
+
+    No stored row is shuffled for this, so only the first kind has to go through an exact join.
+    """
+    (key,) = keys.columns
+    n_words = min(keys.count() // KEYS_PER_WORD + 1, MOST_WORDS)
+    # Equal values hash alike only if they have the same type.
+    common_type = stored.select(key).union(keys).schema[key].dataType
+    hashed = F.xxhash64(F.col(key).cast(common_type))
+    bits = [f"shiftleft(1L, int((_hash >> {6 * n}) & 63))" for n in range(BITS_PER_KEY)]
+    mask = F.expr(" | ".join(bits))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        word = F.pmod(F.shiftright("_hash", 6 * BITS_PER_KEY), n_words)
+        return rows.withColumn("_hash", hashed).withColumn("_word", word)
+
+    words = placed(keys).groupBy("_word").agg(F.bit_or(mask).alias("_bits"))
+    probed = placed(stored).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(probed.where(side).select(*stored.columns) for side in (may_match, ~may_match))
+
+
 class UpsertTable:
     """A table that takes each numbered batch once and stores it as a part of its own.
 

@@ -7,7 +7,7 @@ nothing, and earlier results stay readable while it runs. A folder has one write
 
 import json
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -25,6 +25,7 @@ MANIFEST = "manifest.json"
 _PART = "_part"
 
 PartName = str | int | date
+Notes = Mapping[str, Any]
 
 
 def _release_numbers(spark: SparkSession, root: str) -> list[int]:
@@ -140,19 +141,23 @@ class PartedTable:
         rows: DataFrame,
         part: Column | str,
         replacing: Collection[PartName] = (),
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | Callable[[DataFrame], Notes] | None = None,
     ) -> None:
         """Store ``rows`` in the place of the parts in ``replacing`` and of those they belong to.
 
         Args:
-            rows: The new contents.
+            rows: The new contents. They are not shuffled: each of their tasks writes one file for
+                every part that it has rows of.
             part: One name for all rows, or an expression that names each row's part.
             replacing: Parts that go even if no new row belongs to them.
-            notes: Entries to set in the manifest's notes.
+            notes: Entries to set in the manifest's notes, or a function that derives them from the
+                new rows as stored.
         """
         previous, dropped = self.manifest(), set(map(str, replacing))
         with new_release(self.spark, self.root) as folder:
             written = self._write(rows, part, f"{folder}/rows")
+            if callable(notes):
+                notes = notes(self.read(state=Manifest(rows.schema.jsonValue(), written)))
             kept = {name: path for name, path in previous.parts.items() if name not in dropped}
             manifest = Manifest(
                 rows.schema.jsonValue(), kept | written, {**previous.notes, **(notes or {})}
@@ -162,11 +167,11 @@ class PartedTable:
     def _write(self, rows: DataFrame, part: Column | str, path: str) -> dict[str, str]:
         relative = path.removeprefix(f"{self.root}/")
         if isinstance(part, str):
-            (rows.sortWithinPartitions(*self._order) if self._order else rows).write.parquet(path)
+            in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
+            in_order.write.parquet(path, compression=files.TABLE_CODEC)
             return {part: relative}
-        # Rebalancing gives a small part one file and splits a large one over many tasks.
-        balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        balanced.sortWithinPartitions(_PART, *self._order).write.parquet(path, partitionBy=_PART)
+        in_order = rows.withColumn(_PART, part).sortWithinPartitions(_PART, *self._order)
+        in_order.write.parquet(path, partitionBy=_PART, compression=files.TABLE_CODEC)
         prefix = f"{_PART}="
         folders = [name for name in files.list_names(self.spark, path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{relative}/{name}" for name in folders}

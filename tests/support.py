@@ -13,10 +13,12 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from runrate.sources.schemas import SCHEMAS
+from runrate.sources.scratch import unique_name
 
 
 @contextmanager
@@ -60,6 +62,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list[JavaObject]]:
+    """Gather, once the block ends, Spark's figures for every stage that was run inside it."""
+    stages, context, tag = [], spark.sparkContext, unique_name("stages")
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    # Spark forgets skipped stages first.
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages.extend(map(core.statusStore().lastStageAttempt, known))
+    assert stages
+
+
 @contextmanager
 def written_frames() -> Iterator[list[DataFrame]]:
     """Gather every DataFrame that is written as Parquet inside the block."""

@@ -14,7 +14,14 @@ from runrate.plans.common import report
 from runrate.plans.common_sql import CHANGED_SUBSCRIPTIONS
 from runrate.sources import files, keyed
 from tests.small_business import ASSUMPTIONS, CUSTOMERS, FEB, JAN, JUN, MAR, MAY, SUBSCRIPTIONS
-from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stopped_at
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    finished_stages,
+    frame,
+    stopped_at,
+)
 
 AS_OF = ASSUMPTIONS.as_of
 
@@ -189,3 +196,24 @@ def test_a_refresh_searches_the_history_once_and_takes_totals_from_the_manifest(
     assert read.call_args_list == [mock.call(), mock.call([date(2024, 6, 1)])]
     assert restated.inputFiles() == []
     assert_rows(history.totals(), history.progress().drop("run_no"))
+
+
+def test_building_and_refreshing_shuffle_only_a_fraction_of_the_history(spark, history, as_if_huge):
+    rows = [(number or None, number, "team", "2020-07-01", None, 1) for number in range(1000)]
+    customers = frame(spark, "customers", [])
+    with finished_stages(spark) as stages:
+        history.backfill(customers, frame(spark, "subscriptions", rows), AS_OF, None)
+        history.refresh(customers, log(spark, (1, "delete", (999,))))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000 * 48 / 3
+    remaining = frame(spark, "subscriptions", rows[:-1])
+    assert_rows(history.read(), mrr_extension(customers, remaining, AS_OF))
+
+
+@pytest.mark.parametrize("most_words, most_suspects", [(2**22, 1500), (1, 10_001)])
+def test_splitting_by_keys_loses_no_row_and_no_match(spark, monkeypatch, most_words, most_suspects):
+    monkeypatch.setattr(keyed, "MOST_WORDS", most_words)
+    stored = spark.range(10_001).selectExpr("int(nullif(id, 10000)) AS id")
+    suspects, others = keyed.split_by_keys(stored, spark.range(1000))
+    assert_rows(suspects.union(others), stored)
+    assert others.where("id < 1000").isEmpty()
+    assert suspects.count() <= most_suspects
