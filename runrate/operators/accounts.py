@@ -29,9 +29,17 @@ def profiles(customers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> Da
     return identified(customers).groupBy("customer_id").agg(*smallest)
 
 
-def with_profile(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    """Add account attributes to rows that are already summed per account and period."""
-    return rows.join(profiles(customers, attributes), "customer_id", "left")
+def with_profile(
+    rows: DataFrame, customers: DataFrame, *attributes: str, tasks: int | None = None
+) -> DataFrame:
+    """Add account attributes to rows that are already summed per account and period.
+
+    Rows that are dealt out by account to a number of ``tasks`` stay there if that number is given.
+    """
+    known = profiles(customers, attributes)
+    if tasks:
+        known = known.repartition(tasks, "customer_id")
+    return rows.join(known, "customer_id", "left")
 
 
 def look_up_profile(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:

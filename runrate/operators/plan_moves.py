@@ -15,6 +15,7 @@ from runrate.functions.periods import month_of, month_start
 from runrate.operators import spans
 from runrate.operators.markov import discounted_values
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import tasks_for
 
 
 def _complete(subscriptions: DataFrame) -> DataFrame:
@@ -31,10 +32,13 @@ def plan_runs(subscriptions: DataFrame, as_of: date) -> DataFrame:
     account = Window.partitionBy("customer_id")
     start, stop, cut = F.col("start"), F.col("stop"), F.col("cut")
     best = F.min(F.when(cut < stop, F.struct(-F.col("top_price"), "plan")))
+    # Each span becomes at least two rows, at its start and at its stop.
+    tasks = tasks_for(subscriptions.sparkSession, 2 * subscriptions.count())
     return (
         spans.month_spans(subscriptions, as_of)
         .groupBy("customer_id", "plan", start, stop)
         .agg(F.max("price_mrr").alias("top_price"), F.sum("price_mrr").alias("mrr"))
+        .repartition(tasks, "customer_id")
         .withColumn(
             "cuts",
             F.array_union(F.collect_set(start).over(account), F.collect_set(stop).over(account)),

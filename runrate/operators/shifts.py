@@ -27,6 +27,7 @@ from runrate.operators import spans
 from runrate.operators.accounts import with_profile
 from runrate.operators.plan_moves import plan_runs
 from runrate.sources.scratch import materialize
+from runrate.sources.sizing import tasks_for
 
 DIMENSIONS = ("segment", "acquisition_channel", "plan", "cohort")
 METRICS = ("retention", "growth")
@@ -60,10 +61,11 @@ def _cells(
         .agg(F.sum("delta_mrr").alias("retention"))
     )
     held = F.last("holding", ignorenulls=True)
+    tasks = tasks_for(events.sparkSession, 2 * subscriptions.count() + events.count())
     eventful_months = (
         holdings.unionByName(booked, allowMissingColumns=True)
         .where(F.col("start") <= horizon)
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .groupBy("customer_id", "start")
         .agg(F.max("holding").alias("holding"), *sums("retention"))
         .withColumns(
@@ -74,8 +76,9 @@ def _cells(
             }
         )
     )
+    attributes = "segment", "acquisition_channel", "signup_date"
     groups = materialize(
-        with_profile(eventful_months, customers, "segment", "acquisition_channel", "signup_date")
+        with_profile(eventful_months, customers, *attributes, tasks=tasks)
         .groupBy(
             "segment",
             "acquisition_channel",

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -6,7 +7,8 @@ import pytest
 from runrate import Assumptions, RevenueModel, Sources
 from runrate.operators.shifts import ANY, JOINING, explain_retention_shifts
 from runrate.plans import retention
-from tests.support import assert_rows, frame
+from runrate.sources.sizing import ROWS_PER_TASK_SETTING
+from tests.support import assert_rows, frame, plan_of, settings, written_frames
 
 MONTHS = [date(year, month, 10) for year in (2022, 2023, 2024) for month in range(1, 13)]
 EXODUS, CAMPAIGN = date(2024, 3, 10), date(2024, 9, 10)
@@ -73,3 +75,13 @@ def test_a_young_business_is_judged_by_the_months_that_it_has(spark):
     rows = explain_retention_shifts(*tables, date(2022, 9, 15), months=12, places=1).collect()
     assert len(rows) > 6
     assert all(row.baseline_months == row.month_start.month - 2 for row in rows)
+
+
+def test_the_accounts_are_sorted_by_as_many_tasks_as_their_rows_need(spark):
+    tables = [frame(spark, name, rows) for name, rows in business_with_two_shocks().items()]
+    limits = {ROWS_PER_TASK_SETTING: "368", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits), written_frames() as written:
+        explain_retention_shifts(*tables, date(2024, 12, 15))
+    fixed = re.findall(r"\(customer_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan_of(written[0]))
+    # 1,840 subscriptions start and stop; as many ledger entries and the profiles join them.
+    assert sorted(map(int, fixed)) == [10, 15, 15]
